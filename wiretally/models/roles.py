@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.columns import log_scale, sum_if, sums
@@ -33,9 +33,13 @@ def source_profiles(flows: DataFrame) -> DataFrame:
 
 
 def cluster_sources(flows: DataFrame, model_path: str, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Fit k-means to the standardised, log-scaled profiles, and save scaling and centres."""
-    profiles = ScratchTable(source_profiles(flows), sources=F.count("*"))
-    if not profiles.metrics["sources"]:
+    """Fit k-means to the standardised, log-scaled profiles, and save scaling and centres.
+
+    If no two profiles differ there is nothing to fit or save, and all are in cluster 0.
+    """
+    varied = F.min(_logs()) != F.max(_logs())
+    profiles = ScratchTable(source_profiles(flows), sources=F.count("*"), varied=varied)
+    if not profiles.metrics["varied"]:
         return profiles.rows.withColumn("cluster_id", F.lit(0))
     # The first centres are sampled per partition, so the layout must follow from the data alone.
     tasks = profiles.metrics["sources"] // _SOURCES_PER_TASK + 1
@@ -54,5 +58,9 @@ def assign(profiles: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(_with_logs(profiles)).select("src", *FEATURES, "cluster_id")
 
 
+def _logs() -> Column:
+    return F.array(*map(log_scale, FEATURES))
+
+
 def _with_logs(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("logs", array_to_vector(F.array(*map(log_scale, FEATURES))))
+    return profiles.withColumn("logs", array_to_vector(_logs()))

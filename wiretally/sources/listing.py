@@ -31,22 +31,6 @@ def list_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": [path.rpartition("/")[2]], "path": [path]}))
 
 
-def watch_folder(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the files that appear in the folders matching `pattern`, oldest first.
-
-    Contents are not read. `arrived_at` is the modification time; no file is too old to be offered.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(pattern).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "path",
-        F.col("modificationTime").alias("arrived_at"),
-    )
-
-
 def pin_listing(per_file: DataFrame) -> DataFrame:
     """Evaluate a table with one row per listed file now, and keep it as a local relation.
 

@@ -1,13 +1,12 @@
 """Keep a store's all-time totals current, from capture files or from raw rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.jobs.imports import import_files
 from wiretally.jobs.tables import TOTALS
 from wiretally.operators.flows import stamp_run, total_flows, valid_flows
-from wiretally.schemas import RECORDS_SCHEMA
-from wiretally.sources.listing import watch_folder
+from wiretally.sources.streams import watch_folder
 from wiretally.storage.store import Store, Transaction
 from wiretally.streaming.sink import Trigger, start_query, start_updates
 
@@ -15,14 +14,6 @@ from wiretally.streaming.sink import Trigger, start_query, start_updates
 _STREAM_RUN = 0
 
 
-def stream_records(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the raw records in the Parquet files that appear at `pattern`."""
-    reader = spark.readStream.schema(RECORDS_SCHEMA).option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(pattern)
-
-
 def start_folder_import(
     store: Store, pattern: str, max_files: int | None = None, trigger: Trigger = None
 ) -> StreamingQuery:
