@@ -20,8 +20,25 @@ BORDERS = (
     "255.255.255.255"
 ).split()
 ADDRESSES = RUN + BORDERS
-BAD_ADDRESSES = [None, "", " ", "10.0.0.2 ", "10.0.0.02", "10.0.0.256", "10.0.0", "::1", "\u0967.1.1.1"]
-NAMES = ["a", "A", "a ", " ", "b", "NULL", 'x,"y"', "\\", '"', "#", "\u00e9", "e\u0301", "\uff33", "\U0001f600"]
+BAD_ADDRESSES = [
+    None, "", " ", "10.0.0.2 ", "10.0.0.02", "10.0.0.256", "10.0.0", "::1", "\u0967.1.1.1"
+]
+NAMES = [
+    "a",
+    "A",
+    "a ",
+    " ",
+    "b",
+    "NULL",
+    'x,"y"',
+    "\\",
+    '"',
+    "#",
+    "\u00e9",
+    "e\u0301",
+    "\uff33",
+    "\U0001f600",
+]
 PORTS = ["22", "3389", "022", "+22", "53", "443", "444", "445", "0", "-1", "65535", "65536"]
 VOLUMES = ["0", "0", "1", "1", "2", "-1", "-0", "+3", "40", "0000000000000000000007", str(2**40)]
 BAD_NUMBERS = [None, "", " 1", "1 ", "1.0", "1e3", "+", "\u0663", str(2**63), "0x1"]
@@ -176,14 +193,22 @@ def _inbox(rng, names):
 def _lookups(rng):
     editions = [("other", "Address,Hostname", [["10.0.0.2", "x"]]), ("hosts", None, [["a", "b"]])]
     entries = [_host_entry(rng) for _ in range(30)] + [("0.0.0.0/0", "world")]
-    for header in ("Address,Hostname", '\ufeff"ADDRESS\t", hostname', "Address,Hostname", "IP,Name"):
+    for header in (
+        "Address,Hostname", '\ufeff"ADDRESS\t", hostname', "Address,Hostname", "IP,Name"
+    ):
         editions.append(("hosts", header, [*rng.sample(entries, 22), _host_entry(rng), [], ["x"]]))
     editions.append(("hosts", "hostname,address,Hostname", [("x", *entry) for entry in entries]))
     editions.append(("hosts", "Address,Hostname", [*entries, ("10.0.0.2", "x", "")]))
     for port_title, faults in (
         ("Destination Port", []),
-        (" destintation port", [["x", "1.0", "a"], ["x", "1.0", "a"], ["x", "1"], ["x", 2**31, ""]]),
-        ("Destination Port", [["x", "1", "a"], ["x", "01", "a"], ["x", "+1", "B"], ["x ", "1", "a"]]),
+        (
+            " destintation port",
+            [["x", "1.0", "a"], ["x", "1.0", "a"], ["x", "1"], ["x", 2**31, ""]],
+        ),
+        (
+            "Destination Port",
+            [["x", "1", "a"], ["x", "01", "a"], ["x", "+1", "B"], ["x ", "1", "a"]],
+        ),
         ("Destination Port", [["x", 2**31, "a"], ["x", 2**31, "b"]]),
         ("Destination Port", [["x", "1", "a"], ["x", "1", "a", ""]]),
         ("Port", []),
@@ -191,7 +216,9 @@ def _lookups(rng):
         rows = [(*key, rng.choice(NAMES)) for key in _service_keys(rng)] + faults
         editions.append(("services", f"Destination Address,{port_title},AppName", rows))
     files = [(at, kind, header, _moment(rng, 9)) for at, (kind, header, _) in enumerate(editions)]
-    return files, [(at, _line(rng, row)) for at, edition in enumerate(editions) for row in edition[2]]
+    return files, [
+        (at, _line(rng, row)) for at, edition in enumerate(editions) for row in edition[2]
+    ]
 
 
 def _stored_totals(rng, records):

@@ -28,7 +28,10 @@ def arrow_table(rows, schema):
     fields = [field.split() for field in schema.split(", ")]
     columns = list(zip(*rows)) or [[] for _ in fields]
     return pa.table(
-        {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(fields, columns)}
+        {
+            name: pa.array(values, _ARROW_TYPES[kind])
+            for (name, kind), values in zip(fields, columns)
+        }
     )
 
 
@@ -42,7 +45,9 @@ def capture_name(minute=0, length=15, origin=MONDAY):
     return f"TAP_{start:%Y-%m-%d_%H-%M}_{start + timedelta(minutes=length):%H-%M}.csv"
 
 
-def record(src="10.0.0.1", dst="10.0.0.2", app="WEB", port=443, sent=1, received=1, minute=0, length=15):
+def record(
+    src="10.0.0.1", dst="10.0.0.2", app="WEB", port=443, sent=1, received=1, minute=0, length=15
+):
     """One raw row."""
     numbers = map(str, (port, sent + received, received, sent))
     return (capture_name(minute, length), src, dst, app, *numbers)

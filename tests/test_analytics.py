@@ -36,7 +36,9 @@ def test_a_tiled_join_is_exact_and_spreads_its_hot_key(spark):
     sides = frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int")
     joined = tiled_join(*sides, ["key"], tile_rows=5).withColumn("task", F.spark_partition_id())
 
-    expected = Counter((key, a, b) for key, a in left for other, b in right if key == other is not None)
+    expected = Counter(
+        (key, a, b) for key, a in left for other, b in right if key == other is not None
+    )
     assert bag(joined, "key", "a", "b") == expected
     assert max(bag(joined, "task").values()) < expected.total() / 3
 
@@ -52,7 +54,9 @@ def test_files_with_colliding_checksums_are_told_apart(spark):
         "f": [one, one, null],
         "g": [null, one, one],
     }
-    records = frame(spark, [(name, *row) for name, rows in files.items() for row in rows], RECORDS_SCHEMA)
+    records = frame(
+        spark, [(name, *row) for name, rows in files.items() for row in rows], RECORDS_SCHEMA
+    )
     found = capture_health.identical_files(records, row_hash=F.lit(0))
     assert mapping(found, "file_name", "original_name") == {"c": "b", "d": "a", "g": "f"}
 
@@ -62,7 +66,9 @@ def test_client_blocks_equal_the_standard_library_across_whole_subnets(spark):
     base = int(IPv4Address("10.2.0.0"))
     numbers = {*range(base - 5, base + 2**17 + 3), *rng.sample(range(600), 500), 2**32 - 1}
     clients = [IPv4Address(number) for number in numbers]
-    flows = frame(spark, [(str(src), "10.0.0.2", 443) for src in clients], "src string, dst string, dport int")
+    flows = frame(
+        spark, [(str(src), "10.0.0.2", 443) for src in clients], "src string, dst string, dport int"
+    )
     found = policy.client_blocks(flows, frame(spark, [("10.0.0.2", 443, "web")], SERVICES_SCHEMA))
     expected = {str(block): block.num_addresses for block in collapse_addresses(clients)}
     assert mapping(found, "cidr", "addresses") == expected
@@ -71,9 +77,15 @@ def test_client_blocks_equal_the_standard_library_across_whole_subnets(spark):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_sources_equal_a_comparison_of_all_pairs(spark, threshold):
     rng = random.Random(3)
-    sets = [{0, 1, *rng.sample(range(team, team + 22), rng.randrange(7, 21))} for team in [10, 20, 60] * 25]
-    sets += [set(range(100, 110))] * 5 + [set(range(100, 120)), set(range(100, 121)), set(range(250))]
-    rows = [record(f"10.0.0.{src}", f"10.1.0.{dst}") for src, each in enumerate(sets) for dst in each]
+    sets = [
+        {0, 1, *rng.sample(range(team, team + 22), rng.randrange(7, 21))}
+        for team in [10, 20, 60] * 25
+    ]
+    sets += [set(range(100, 110))] * 5
+    sets += [set(range(100, 120)), set(range(100, 121)), set(range(250))]
+    rows = [
+        record(f"10.0.0.{src}", f"10.1.0.{dst}") for src, each in enumerate(sets) for dst in each
+    ]
     expected = Counter(
         (f"10.0.0.{i}", f"10.0.0.{j}", len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)

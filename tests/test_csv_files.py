@@ -19,12 +19,12 @@ def test_every_file_is_read_by_its_own_header(spark, tmp_path):
     write_lines(tmp_path / "reordered", "Note,Beta,Alpha,Alpha", '"x,""y""",4,3,ignored')
     write_lines(tmp_path / "windows", '\ufeff"Alpha",Beta', "5,6", end="\r\n")
     (tmp_path / "unterminated").write_text("Alpha,Beta\n7,8")
-    assert bag(read(spark, tmp_path).rows(), "a", "b") == Counter(zip("1357", "2468"))
+    assert bag(read(spark, tmp_path).rows, "a", "b") == Counter(zip("1357", "2468"))
 
 
 def test_lines_keep_their_text_and_their_faults(spark, tmp_path):
     write_lines(tmp_path / "f", "Alpha,Beta", "", " x ,a\\", "short", '"",', "1,2,", "Alpha,Beta")
-    assert bag(read(spark, tmp_path).rows(), "a", "b", "overlong") == Counter(
+    assert bag(read(spark, tmp_path).rows, "a", "b", "overlong") == Counter(
         [
             (" x ", "a\\", False),
             ("short", None, False),
@@ -40,7 +40,7 @@ def test_only_the_first_line_can_be_the_header(spark, tmp_path):
     write_lines(tmp_path / "padded", "Alpha, Beta")
     write_lines(tmp_path / "fine", "Alpha,Beta")
     write_lines(tmp_path / "empty")
-    assert mapping(read(spark, tmp_path).headers(), "file_name", "missing_titles") == {
+    assert mapping(read(spark, tmp_path).headers, "file_name", "missing_titles") == {
         "late": "Alpha,Beta",
         "padded": "Beta",
         "fine": None,
@@ -51,21 +51,21 @@ def test_only_the_first_line_can_be_the_header(spark, tmp_path):
 def test_hand_typed_titles_match_loosely_and_the_last_of_the_preferred_counts(spark, tmp_path):
     write_lines(tmp_path / "f", "alpha,\u3000ALPHA ,beta,B\u00eata", "no,1,2,no")
     write_lines(tmp_path / "g", "B\u00eata,Alpha", "4,3")
-    assert bag(read(spark, tmp_path, HAND_TYPED).rows(), "a", "b") == Counter(zip("13", "24"))
+    assert bag(read(spark, tmp_path, HAND_TYPED).rows, "a", "b") == Counter(zip("13", "24"))
 
 
 def test_a_file_that_is_split_over_many_tasks_has_one_header(spark, tmp_path):
     body = ["Alpha,Beta", "Beta,Alpha", "2,1"] * 300
     write_lines(tmp_path / "f", "Beta,Alpha", *body)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        rows = read(spark, tmp_path).rows()
+        rows = read(spark, tmp_path).rows
         assert bag(rows, "b", "a") == Counter(tuple(line.split(",")) for line in body)
 
 
 def test_folder_names_are_taken_literally(spark, tmp_path):
     folder = tmp_path / "day=1 [a]{b}*+%20"
     write_lines(folder / "f", "Alpha,Beta", "1,2")
-    assert bag(read(spark, folder).rows(), "a", "b") == Counter([("1", "2")])
+    assert bag(read(spark, folder).rows, "a", "b") == Counter([("1", "2")])
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):

@@ -1,5 +1,4 @@
 import csv
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +7,6 @@ from tests.awkward_network import NAMES
 from tests.support import HEADER, MONDAY, bag, frame, settings, write_lines
 from wiretally import export, read_export, read_report
 from wiretally.cli import main
-from wiretally.jobs.export import current_export
 from wiretally.jobs.tables import restore
 from wiretally.schemas import REPORT_TITLES, TOTALS_SCHEMA
 
@@ -28,7 +26,7 @@ WORKED_REPORT = [
 
 
 def parts(folder):
-    return sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    return sorted(folder.glob("part-*"))
 
 
 def fill(store, keys):
@@ -36,7 +34,7 @@ def fill(store, keys):
     return restore(store, totals=frame(store.spark, rows, TOTALS_SCHEMA))
 
 
-def test_the_everyday_commands_give_the_worked_report(spark, tmp_path, capsys):
+def test_the_everyday_commands_give_the_worked_report(spark, tmp_path):
     write_lines(
         tmp_path / "in" / "TAP_2025-09-25_00-00_00-15.csv",
         HEADER,
@@ -73,7 +71,7 @@ def test_the_everyday_commands_give_the_worked_report(spark, tmp_path, capsys):
     ):
         assert main([*command, "--store", str(tmp_path / "store")]) == 0
 
-    (part,) = parts(capsys.readouterr().out.strip())
+    (part,) = parts(tmp_path / "report.parquet")
     assert part.read_bytes().decode() == "".join(f"{line}\n" for line in WORKED_REPORT)
 
 
@@ -94,7 +92,8 @@ def test_files_in_name_order_are_sorted_as_a_whole(spark, store, tmp_path, forma
     expected = sorted((port, f"10.0.0.{host}") for port in (9, 10, 443) for host in range(100))
     fill(store, [(src, "10.0.0.1", "WEB", port) for port, src in reversed(expected)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        files = parts(export(store, str(tmp_path / "out"), format))
+        export(store, str(tmp_path / "out"), format)
+    files = parts(tmp_path / "out")
 
     def read(file):
         if format == "csv":
@@ -109,17 +108,28 @@ def test_files_in_name_order_are_sorted_as_a_whole(spark, store, tmp_path, forma
     assert sorted(numbered) == [(place, *row) for place, row in enumerate(expected, start=1)]
 
 
-def test_a_new_export_replaces_the_earlier_one_once_it_is_complete(spark, store, tmp_path):
+def test_a_new_export_replaces_the_earlier_one_only_if_it_succeeds(spark, store, tmp_path):
     out = tmp_path / "out"
-    unrelated = Path(write_lines(out / "notes.txt", "keep me"))
-    first = export(store, str(out))
+    export(store, str(out))
+    earlier = parts(out)
+    fill(store, [("10.0.0.1", "10.0.0.2", "WEB", 1)])
+    missing_codec = {"spark.sql.parquet.compression.codec": "brotli"}
+    with settings(spark, missing_codec), pytest.raises(Exception, match="Brotli"):
+        export(store, str(out), "parquet")
+    assert parts(out) == earlier
     assert read_export(spark, str(out)).isEmpty()
-    write_lines(out / "000002.csv" / "part-0.csv", "half written")
-    assert current_export(spark, str(out)) == first
 
-    export(fill(store, [("10.0.0.1", "10.0.0.2", "WEB", 1)]), str(out), "parquet")
+    export(store, str(out), "parquet")
+    assert {part.suffix for part in parts(out)} == {".parquet"}
     assert read_export(spark, str(out)).count() == 1
-    assert unrelated.exists()
+    assert len(list(tmp_path.glob("out.history/*-replaced/part-*.csv"))) == len(earlier)
+
+
+def test_a_folder_that_is_no_export_is_left_alone(store, tmp_path):
+    write_lines(tmp_path / "out" / "notes.txt", "keep me")
+    with pytest.raises(FileExistsError):
+        export(store, str(tmp_path / "out"))
+    assert [file.name for file in (tmp_path / "out").iterdir()] == ["notes.txt"]
 
 
 def test_an_unknown_format_is_refused_before_anything_is_written(store, tmp_path):

@@ -43,7 +43,9 @@ def test_connected_components(spark):
 
 
 def test_strongly_connected_components(spark):
-    rings = [(100 + 3 * ring + at, 100 + 3 * ring + (at + 1) % 3) for ring in range(8) for at in range(3)]
+    rings = [
+        (100 + 3 * ring + at, 100 + 3 * ring + (at + 1) % 3) for ring in range(8) for at in range(3)
+    ]
     edges = random_edges(2, nodes=100, count=140) + rings + list(pairwise(range(100, 124, 3)))
     found = graph.strongly_connected_components(frame(spark, edges, EDGES))
     assert groups(found) == mutually_reachable(edges)
@@ -65,9 +67,13 @@ def test_a_ring_of_a_thousand_nodes_takes_few_iterations(spark, find, monkeypatc
 
 
 def test_best_paths_revise_a_label_when_a_longer_path_is_better(spark):
-    edges = [(1, 4, 9), (1, 2, 1), (2, 3, 1), (3, 4, 1), (4, 5, 1), (5, 1, 1), (6, 1, 1), (5, 7, None)]
+    edges = [
+        (1, 4, 9), (1, 2, 1), (2, 3, 1), (3, 4, 1), (4, 5, 1), (5, 1, 1), (6, 1, 1), (5, 7, None)
+    ]
     seeds = frame(spark, [(1, 0), (1, 5)], "node bigint, label bigint")
-    found = graph.best_paths(seeds, frame(spark, edges, f"{EDGES}, cost bigint"), F.expr("label + cost"))
+    found = graph.best_paths(
+        seeds, frame(spark, edges, f"{EDGES}, cost bigint"), F.expr("label + cost")
+    )
     assert mapping(found, "node", "label") == {1: 0, 2: 1, 3: 2, 4: 3, 5: 4}
 
 

@@ -7,9 +7,11 @@ import pytest
 
 from tests.support import HEADER, MONDAY, bag, capture_name, mapping, write_lines
 from wiretally import Store, import_flows, import_records, read_totals
+from wiretally.jobs.imports import import_files
 from wiretally.jobs.landing import land_captures
 from wiretally.jobs.recovery import restart_drill
 from wiretally.jobs.tables import LEDGER
+from wiretally.sources.listing import list_folder
 
 
 def line(volume, port=443, application="WEB"):
@@ -76,7 +78,9 @@ def test_every_file_is_accounted_for_and_only_sound_ones_count(store, mixed_inbo
 def test_the_ledger_records_name_window_and_time_in_utc(store, inbox):
     name = capture_name(1425).lower()
     write_lines(inbox / name, HEADER, line(5))
-    import_flows(store, str(inbox), now=datetime(2026, 4, 1, 2, tzinfo=timezone(timedelta(hours=2))))
+    import_flows(
+        store, str(inbox), now=datetime(2026, 4, 1, 2, tzinfo=timezone(timedelta(hours=2)))
+    )
     window = MONDAY + timedelta(minutes=1425), MONDAY + timedelta(days=1)
     assert bag(store.read(LEDGER)) == {(token(1425), name, *window, datetime(2026, 4, 1), 1, 5): 1}
 
@@ -94,6 +98,22 @@ def test_repairs_are_picked_up_and_edits_are_not(store, inbox):
     assert store.snapshot().version == 2
 
 
+def test_files_that_cannot_be_read_are_set_aside(spark, store, tmp_path):
+    inbox = tmp_path / "in box [1]"
+    damaged, vanished, fine = (capture_name(minute) for minute in (0, 15, 30))
+    # Hadoop keeps a checksum beside a file that it writes, and then notices the change.
+    store.files.publish_text(str(inbox / damaged), f"{HEADER}\n{line(100)}\n")
+    write_lines(inbox / damaged, HEADER, line(200))
+    write_lines(inbox / vanished, HEADER, line(100))
+    write_lines(inbox / fine, HEADER, line(1))
+    listing = list_folder(spark, str(inbox))
+    (inbox / vanished).unlink()
+
+    outcomes = mapping(import_files(store, listing).outcomes, "file_path", "outcome")
+    assert outcomes == {damaged: "unreadable", vanished: "unreadable", fine: "ingested"}
+    assert only_total(store) == (1, token(30))
+
+
 def test_an_empty_folder_or_one_with_only_empty_files_changes_nothing(store, inbox):
     assert import_flows(store, str(inbox)).outcomes.isEmpty()
     write_lines(inbox / capture_name(0))

@@ -16,16 +16,22 @@ SERVICE_HEADER = "Destination Address,Destination Port,AppName"
 
 
 def test_bad_host_entries_are_reported_and_the_rest_is_loaded(store, tmp_path):
-    lines = [" HOSTNAME ,address", " lan , 10.0.0.77/24", "lan,10.0.0.77/24", "v6,::1", " ,10.0.0.1"]
+    lines = [
+        " HOSTNAME ,address", " lan , 10.0.0.77/24", "lan,10.0.0.77/24", "v6,::1", " ,10.0.0.1"
+    ]
     report = load_hosts(store, write_lines(tmp_path / "hosts.csv", *lines))
 
     assert (report.loaded_rows, report.dropped_rows) == (2, 2)
-    assert mapping(report.rejects, "address", "reason") == {"::1": "bad_address", "10.0.0.1": "no_hostname"}
+    assert mapping(report.rejects, "address", "reason") == {
+        "::1": "bad_address", "10.0.0.1": "no_hostname"
+    }
     assert bag(store.read(HOSTS)) == {("10.0.0.77/24", "lan", 167772160, 167772415, 24): 2}
 
 
 def test_service_rows_are_kept_as_typed_and_the_right_port_title_is_preferred(store, tmp_path):
-    lines = [f"{SERVICE_HEADER},Destintation Port", "10.0.0.1 ,0443, Web,1", "x,-1,y,2", "x,http,y,3"]
+    lines = [
+        f"{SERVICE_HEADER},Destintation Port", "10.0.0.1 ,0443, Web,1", "x,-1,y,2", "x,http,y,3"
+    ]
     report = load_services(store, write_lines(tmp_path / "services.csv", *lines))
 
     assert bag(store.read(SERVICES)) == Counter([("10.0.0.1 ", 443, " Web"), ("x", -1, "y")])
@@ -73,7 +79,12 @@ def test_the_index_names_addresses_like_a_search_of_all_ranges(spark):
     centres = [0, 2**32 - 1, 0x0A00FFFF, 0xC0A80180]
     blocks = [IPv4Network((rng.choice(centres), rng.randrange(2, 33)), False) for _ in range(80)]
     entries = [(block, f"name{rng.randrange(99)}") for block in blocks + blocks[:20]]
-    numbers = {int(edge) + step for block in blocks for edge in (block[0], block[-1]) for step in (-1, 0, 1)}
+    numbers = {
+        int(edge) + step
+        for block in blocks
+        for edge in (block[0], block[-1])
+        for step in (-1, 0, 1)
+    }
     addresses = [IPv4Address(number) for number in numbers if 0 <= number < 2**32]
 
     def search(address):
@@ -81,7 +92,9 @@ def test_the_index_names_addresses_like_a_search_of_all_ranges(spark):
         return min(matches, default=(0, None))[1]
 
     expected = {str(address): search(address) for address in addresses} | {"::1": None, None: None}
-    typed = frame(spark, [(str(block), name) for block, name in entries], "address string, hostname string")
+    typed = frame(
+        spark, [(str(block), name) for block, name in entries], "address string, hostname string"
+    )
     rows = frame(spark, [(address,) for address in expected], "address string")
     named = HostIndex(host_ranges(typed)).name(rows, hostname="address")
     assert mapping(named, "address", "hostname") == expected

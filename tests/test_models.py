@@ -24,7 +24,9 @@ INSIDE = r"(?:10|172\.(?:1[6-9]|2\d|3[01])|192\.168)\."
 
 def exact_flows(folder):
     flows = run_sql(folder, statement("clean_flow_records")).to_pandas()
-    return flows.assign(recent=flows.start_ts >= flows.start_ts.max().floor("D") - timedelta(days=2))
+    return flows.assign(
+        recent=flows.start_ts >= flows.start_ts.max().floor("D") - timedelta(days=2)
+    )
 
 
 def log_scale(values):
@@ -42,7 +44,9 @@ def test_the_classifier_uses_volumes_and_never_the_recent_label(spark, tmp_path)
 
     result = applications.backtest(records_frame(spark, rows), str(tmp_path / "model"))
     predicted = mapping(result.predictions, "src", "predicted_application")
-    assert [predicted[src] for src in sorted(predicted)] == ["WEB", "BACKUP", "BACKUP", "WEB", "WEB"]
+    assert [predicted[src] for src in sorted(predicted)] == [
+        "WEB", "BACKUP", "BACKUP", "WEB", "WEB"
+    ]
     assert (result.labelled_keys, result.accuracy) == (1, 0)
 
 
@@ -53,10 +57,12 @@ def test_the_classifier_is_at_least_as_good_as_guessing_by_port(spark, datasets,
     by_port = training.groupby("dport").application.agg(lambda labels: labels.mode()[0])
     result = estimates.application_classifier(spark, datasets[dataset]).toPandas()
 
-    assert result.set_index(FLOW_KEY).flows.to_dict() == flows[flows.recent].groupby(FLOW_KEY).size().to_dict()
+    counts = flows[flows.recent].groupby(FLOW_KEY).size()
+    assert result.set_index(FLOW_KEY).flows.to_dict() == counts.to_dict()
     labelled = result[result.application != "UNCLASSIFIED"]
     guess = labelled.dport.map(by_port).fillna(training.application.mode()[0])
-    assert (labelled.predicted_application == labelled.application).sum() >= (guess == labelled.application).sum()
+    truth = labelled.application
+    assert (labelled.predicted_application == truth).sum() >= (guess == truth).sum()
 
 
 def test_clusters_are_tight_repeatable_and_saved(spark, datasets, tmp_path):
@@ -64,14 +70,22 @@ def test_clusters_are_tight_repeatable_and_saved(spark, datasets, tmp_path):
     result = roles.cluster_sources(flows, str(tmp_path / "model"))
     sources = result.toPandas().set_index("src").sort_index()
     exact = exact_flows(datasets["sf0.01"]).groupby("src").agg(
-        {"src": "size", "dst": "nunique", "dport": "nunique", "src_to_dst": "sum", "dst_to_src": "sum"}
+        {
+            "src": "size",
+            "dst": "nunique",
+            "dport": "nunique",
+            "src_to_dst": "sum",
+            "dst_to_src": "sum",
+        }
     )
     assert (sources[roles.FEATURES].to_numpy() == exact.to_numpy()).all()
 
     logs = log_scale(sources[roles.FEATURES])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(sources.cluster_id).mean()
-    distances = pd.DataFrame({at: ((points - centre) ** 2).sum(axis=1) for at, centre in centres.iterrows()})
+    distances = pd.DataFrame(
+        {at: ((points - centre) ** 2).sum(axis=1) for at, centre in centres.iterrows()}
+    )
     own = ((points.to_numpy() - centres.loc[sources.cluster_id].to_numpy()) ** 2).sum()
     assert set(centres.index) <= set(range(6))
     assert (distances.idxmin(axis=1) == sources.cluster_id).mean() >= 0.95
@@ -120,11 +134,15 @@ def test_the_forecast_ignores_the_volumes_of_held_out_hours(spark):
 
 def test_using_another_teams_service_is_the_greatest_surprise(spark):
     services = frame(spark, [("10.9.0.1", port, f"s{port}") for port in range(10)], SERVICES_SCHEMA)
-    habits = {(f"10.0.0.{host}", port) for host in range(20) for port in range(10) if port % 2 == host % 2}
+    habits = {
+        (f"10.0.0.{host}", port) for host in range(20) for port in range(10) if port % 2 == host % 2
+    }
     totals = [(src, "10.9.0.1", port) for src, port in habits - {("10.0.0.0", 2)}]
     uses = [("10.0.0.0", 2), ("10.0.0.2", 1), ("10.0.0.4", 2), ("10.0.0.99", 1)]
     flows = flows_frame(spark, [record(src, "10.9.0.1", port=port) for src, port in uses])
-    found = access.unexpected_accesses(flows, frame(spark, totals, "src string, dst string, dport int"), services)
+    found = access.unexpected_accesses(
+        flows, frame(spark, totals, "src string, dst string, dport int"), services
+    )
     assert mapping(found, "src", "surprise_rank") == {"10.0.0.2": 1, "10.0.0.99": 2, "10.0.0.0": 3}
 
 
@@ -142,7 +160,8 @@ def test_held_out_accesses_are_likelier_than_the_same_services_for_other_sources
     scored = access.with_likelihood(frame(spark, [*held_out, *shuffled], schema), history).collect()
 
     likelihood = {(row.src, row.app_name): row.likelihood for row in scored}
-    assert np.mean([likelihood[real] > likelihood[fake] for real in held_out for fake in shuffled]) > 0.8
+    ranked_right = [likelihood[real] > likelihood[fake] for real in held_out for fake in shuffled]
+    assert np.mean(ranked_right) > 0.8
 
 
 def test_each_kind_of_departure_raises_its_own_score(spark):
@@ -154,7 +173,9 @@ def test_each_kind_of_departure_raises_its_own_score(spark):
 
     rows = [usual(f"10.1.0.{host}") for host in range(1, 5) for _ in range(40)]
     rows += [usual("10.1.0.9", sent=10**9, port=8443, minute=60) for _ in range(40)]
-    odd = [usual("10.1.0.1", sent=10**9), usual("10.1.0.2", port=8443), usual("10.1.0.3", minute=60)]
+    odd = [
+        usual("10.1.0.1", sent=10**9), usual("10.1.0.2", port=8443), usual("10.1.0.3", minute=60)
+    ]
     scored = anomalies.score_flows(flows_frame(spark, [*rows, *odd, record(app="ONCE", sent=-5)]))
     ranked = scored.orderBy(F.desc("anomaly_score")).collect()
 
@@ -170,8 +191,13 @@ def test_each_kind_of_departure_raises_its_own_score(spark):
 
 def test_segments_are_modular_and_account_for_all_inside_traffic(spark, datasets):
     flows = exact_flows(datasets["sf0.01"])
-    flows = flows[flows.src.str.match(INSIDE) & flows.dst.str.match(INSIDE) & (flows.src != flows.dst)]
-    result = {row.address: row for row in estimates.segmentation_communities(spark, datasets["sf0.01"]).collect()}
+    flows = flows[
+        flows.src.str.match(INSIDE) & flows.dst.str.match(INSIDE) & (flows.src != flows.dst)
+    ]
+    result = {
+        row.address: row
+        for row in estimates.segmentation_communities(spark, datasets["sf0.01"]).collect()
+    }
 
     figures, ends = defaultdict(Counter), Counter()
     for flow in flows.itertuples():

@@ -7,7 +7,16 @@ import pytest
 
 from tests.support import assert_matches_sql
 from wiretally import plans
-from wiretally.plans import captures, estimates, naming, reports, security, store_upkeep, topology, usage
+from wiretally.plans import (
+    captures,
+    estimates,
+    naming,
+    reports,
+    security,
+    store_upkeep,
+    topology,
+    usage,
+)
 from wiretally.plans.statements import statement
 
 

@@ -29,7 +29,7 @@ def counts(spark, *rows):
 
 def upsert(store, table, rows):
     with store.transaction() as transaction:
-        return transaction.upsert(table, rows)
+        return transaction.upsert(table, rows).days
 
 
 def local(uri):

@@ -9,7 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, JUNK, MONDAY, arrow_table, bag, capture_name, flows_frame, frame, mapping, record, write_lines
+from tests.support import (
+    HEADER,
+    JUNK,
+    MONDAY,
+    arrow_table,
+    bag,
+    capture_name,
+    flows_frame,
+    frame,
+    mapping,
+    record,
+    write_lines,
+)
 from wiretally import read_totals
 from wiretally.jobs.tables import LEDGER, restore
 from wiretally.operators.flows import total_flows
@@ -79,7 +91,9 @@ def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path):
         os.utime(write_lines(tmp_path / "in" / str(turn) / name, header, line), (turn, turn))
 
     def catch_up():
-        imports.start_folder_import(store, f"{tmp_path}/in/*", trigger=UNTIL_DONE).awaitTermination()
+        imports.start_folder_import(
+            store, f"{tmp_path}/in/*", trigger=UNTIL_DONE
+        ).awaitTermination()
 
     deliver(10**9 + 1, capture_name(15), "broken", 100)
     deliver(10**9 + 2, capture_name(15).lower(), HEADER, 1)
@@ -99,7 +113,11 @@ def test_a_late_row_corrects_its_own_hour(store, lookups, feed):
     feed(activity.start_service_hourly, [record(), record(minute=DAY), record(port=1)])
     feed(activity.start_service_hourly, [record(minute=59), record("8.8.8.8")])
     assert bag(store.read(activity.SERVICE_HOURLY)) == Counter(
-        [(at(0), "shop", "desk", 2, 4), (at(0), "shop", "8.8.8.8", 1, 2), (at(DAY), "shop", "desk", 1, 2)]
+        [
+            (at(0), "shop", "desk", 2, 4),
+            (at(0), "shop", "8.8.8.8", 1, 2),
+            (at(DAY), "shop", "desk", 1, 2),
+        ]
     )
 
 
@@ -134,7 +152,9 @@ def test_a_new_flow_raises_one_alert_in_its_first_batch(spark, store, lookups, f
 
 def test_fanout_adds_up_across_batches_and_midnight(store, feed):
     start = partial(alerts.start_fanout_alerts, min_endpoints=3)
-    feed(start, [record(port=1, minute=-30), record(port=2, minute=-16), record(port=2, minute=-15)])
+    feed(
+        start, [record(port=1, minute=-30), record(port=2, minute=-16), record(port=2, minute=-15)]
+    )
     assert store.read(alerts.FANOUT_ALERTS).isEmpty()
     feed(start, [record(dst="10.0.0.3", port=1, minute=14)])
     feed(start, [record(port=3, minute=-45)])

@@ -1,8 +1,19 @@
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import JUNK, MONDAY, bag, capture_name, flows_frame, frame, mapping, record, records_frame
+from tests.support import (
+    JUNK,
+    MONDAY,
+    bag,
+    capture_name,
+    flows_frame,
+    frame,
+    mapping,
+    record,
+    records_frame,
+)
 from wiretally import Store, import_records, read_totals
 from wiretally.jobs import history, maintenance
 from wiretally.jobs.landing import write_clean_flows
@@ -37,6 +48,14 @@ def test_retracting_gives_the_store_that_never_saw_the_capture(spark, store, tmp
     assert store.snapshot().version == version
 
 
+def test_retracting_refuses_to_delete_history_that_it_was_not_shown(spark, store):
+    imported(store, [record(), record(minute=30)])
+    only_recent = flows_frame(spark, [record(minute=30)])
+    with pytest.raises(ValueError, match="lack traffic"):
+        maintenance.retract(store, only_recent, F.col("basename") == capture_name(30))
+    assert store.snapshot().version == 1
+
+
 def test_expiry_moves_only_flows_that_are_silent_for_longer_than_the_limit(spark, store):
     imported(store, [record(port=1, minute=-1), record(port=2), record(port=3, minute=-9 * DAY)])
     not_imported_yet = flows_frame(spark, [record(port=3, minute=21 * DAY)])
@@ -54,7 +73,9 @@ def test_a_late_file_corrects_only_its_own_day(spark, store):
     on_time, late = [record(), record(minute=DAY)], [record(minute=15)]
     records = records_frame(spark, on_time + late)
     monday, tuesday = date(2026, 3, 23), date(2026, 3, 24)
-    assert history.update_daily_totals(store, listing_of(spark, on_time), records) == [monday, tuesday]
+    assert history.update_daily_totals(store, listing_of(spark, on_time), records) == [
+        monday, tuesday
+    ]
 
     arrivals = listing_of(spark, late, MONDAY + timedelta(days=9))
     assert history.update_daily_totals(store, arrivals, records) == [monday]
@@ -68,7 +89,9 @@ def test_a_late_file_corrects_only_its_own_day(spark, store):
 def test_cleaning_counts_its_rows_and_divides_them_by_day(spark, tmp_path):
     records = records_frame(spark, [record(), record(), record(minute=DAY)])
     report = write_clean_flows(records, str(tmp_path / "flows"))
-    assert (report.rows_read, report.rows_kept, report.rows_dropped) == (3 + len(JUNK), 3, len(JUNK))
+    assert (report.rows_read, report.rows_kept, report.rows_dropped) == (
+        3 + len(JUNK), 3, len(JUNK)
+    )
     assert sorted(folder.name for folder in (tmp_path / "flows").glob("flow_day=*")) == [
         "flow_day=2026-03-23",
         "flow_day=2026-03-24",

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions import clock, windows
-from wiretally.functions.columns import sum_if, sums
+from wiretally.functions.columns import named, record, sum_if, sums, sums_or_zero
 from wiretally.operators import captures
 from wiretally.operators.flows import field_fault, typed_numbers, valid_flows
 from wiretally.operators.ordering import with_earlier_max, with_position
 from wiretally.schemas import FLOW_FIELDS, FLOW_KEY, VOLUMES
+from wiretally.sources.csv_files import CsvFiles
 from wiretally.sources.listing import records_of
 from wiretally.storage.scratch import ScratchTable, materialize
 
@@ -65,12 +66,37 @@ def quality_stats(listing: DataFrame, records: DataFrame) -> DataFrame:
         .withColumn("valid", windows.is_capture_name(F.col("file_name")) & field_fault().isNull())
         .withColumns(typed_numbers())
         .groupBy("file_name", *FLOW_KEY)
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     return (
         per_key.unionByName(listing.select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(*(F.sum(F.zeroifnull(name)).alias(name) for name in counts))
+        .agg(*sums_or_zero(*counts))
+    )
+
+
+def header_variants(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per distinct header among archived captures: when it was in use, and its rows' quality.
+
+    A sensor update that renames or moves a column shows here before it shows in the totals.
+    """
+    files = captures.only_captures(deliveries.withColumnRenamed("file_path", "file_name"))
+    parsed, overlong = CsvFiles(captures.CAPTURE_LAYOUT, files, lines), F.col("overlong")
+    counts = {
+        "raw_rows": F.count("*"),
+        "overlong_rows": F.count_if(overlong),
+        "valid_rows": F.count_if(~overlong & field_fault().isNull()),
+    }
+    per_file = parsed.rows.groupBy("file_id").agg(*named(counts))
+    return (
+        parsed.headers.join(per_file, "file_id", "left")
+        .groupBy("header_text", "missing_titles")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            *sums_or_zero(*counts),
+        )
     )
 
 
@@ -78,17 +104,16 @@ def coverage_gaps(listing: DataFrame, flows: DataFrame) -> DataFrame:
     """The stretches that no flow's window covers, and how many listed captures fall into each."""
     window = F.col("window")
     start, end = windows.start_minute(window), windows.end_minute(window)
-    covered = flows.select("file_name").distinct().select(
-        windows.window_in(F.col("file_name")).alias("window")
-    )
+    covered = flows.select(window).distinct()
     gaps = (
         with_earlier_max(covered, "since", end, bucket=clock.date_at(start), order=[start, end])
         .select("since", start.alias("until"))
         .where(F.col("since") < F.col("until"))
     )
     # No window is longer than a day, so one that reaches into a gap starts at most a day before.
-    days = F.sequence(clock.floor_to(F.col("since"), clock.DAY) - clock.DAY, "until", F.lit(clock.DAY))
-    files = captures.only_captures(listing).select(window, clock.floor_to(start, clock.DAY).alias("day"))
+    day_before = clock.floor_to(F.col("since"), clock.DAY) - clock.DAY
+    days = F.sequence(day_before, "until", F.lit(clock.DAY))
+    files = captures.only_captures(listing).withColumn("day", clock.floor_to(start, clock.DAY))
     return (
         gaps.withColumn("day", F.explode(days))
         .join(files, "day", "left")
@@ -104,24 +129,28 @@ def coverage_gaps(listing: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def overlaps(records: DataFrame) -> DataFrame:
-    """Pairs of files whose windows share time, with the traffic of the flow keys in both."""
-    pairs = materialize(_overlapping_pairs(valid_flows(records).select("file_name").distinct()))
-    involved = pairs.select(F.explode(F.array("file_a", "file_b")).alias("file_name")).distinct()
+    """Pairs of files whose windows share time, with the traffic of the flow keys in both.
+
+    The keys of the smaller file are looked up in the larger, so a day-long capture isn't copied
+    for each of the quarter-hours that it covers.
+    """
+    pairs = materialize(_overlapping_pairs(valid_flows(records).groupBy("file_name").count()))
+    involved = pairs.select(F.explode(F.array("small", "large")).alias("file_name")).distinct()
     volumes = materialize(
         valid_flows(records_of(involved, records))
         .groupBy("file_name", *FLOW_KEY)
-        .agg(F.sum("total_volume"))
-    )
-    side_a, side_b = (volumes.toDF(f"file_{side}", *FLOW_KEY, f"volume_{side}") for side in "ab")
-    shared = (
-        pairs.join(side_a, "file_a")
-        .join(side_b, ["file_b", *FLOW_KEY])
-        .withColumn("shared_keys", F.lit(1))
+        .agg(*sums("total_volume"))
     )
+    small, large = (volumes.toDF(side, *FLOW_KEY, f"{side}_volume") for side in ("small", "large"))
+    shared = pairs.join(small, "small").join(large, ["large", *FLOW_KEY])
+    sides = [record(file=side, volume=f"{side}_volume") for side in ("small", "large")]
+    a, b = F.least(*sides), F.greatest(*sides)
     return (
         pairs.unionByName(shared, allowMissingColumns=True)
-        .groupBy("file_a", "file_b", "overlap_minutes")
-        .agg(*(F.sum(F.zeroifnull(c)).alias(c) for c in ("shared_keys", "volume_a", "volume_b")))
+        .groupBy("small", "large", "overlap_minutes")
+        .agg(F.count("src").alias("shared_keys"), *sums_or_zero("small_volume", "large_volume"))
+        .select(a.file, b.file, "overlap_minutes", "shared_keys", a.volume, b.volume)
+        .toDF("file_a", "file_b", "overlap_minutes", "shared_keys", "volume_a", "volume_b")
     )
 
 
@@ -178,19 +207,19 @@ def lateness_by_day(listing: DataFrame, flows: DataFrame, grace_minutes: int = 6
 def _overlapping_pairs(files: DataFrame) -> DataFrame:
     """Two windows overlap if one starts in a minute of the other, so only true pairs are formed."""
     window = windows.window_in(F.col("file_name"))
-    files = materialize(
-        files.select("file_name", windows.start_minute(window), windows.end_minute(window)).toDF(
-            "name", "start", "end"
-        )
-    )
-    minutes = files.withColumn("minute", F.explode(F.sequence("start", F.col("end") - 1)))
+    start, end = windows.start_minute(window), windows.end_minute(window)
+    file = record(flows="count", id="file_name", start=start, end=end)
+    files = materialize(files.select(file.alias("file")))
+    one, later = F.col("one"), F.col("later")
     return (
-        minutes.join(files.toDF("later_name", "minute", "later_end"), "minute")
-        .where((F.col("start") < F.col("minute")) | (F.col("name") < F.col("later_name")))
+        files.toDF("one")
+        .withColumn("minute", F.explode(F.sequence(one.start, one.end - 1)))
+        .join(files.toDF("later"), F.col("minute") == later.start)
+        .where((one.start < later.start) | (one.id < later.id))
         .select(
-            F.least("name", "later_name").alias("file_a"),
-            F.greatest("name", "later_name").alias("file_b"),
-            (F.least("end", "later_end") - F.col("minute")).cast("int").alias("overlap_minutes"),
+            F.least(one, later).id.alias("small"),
+            F.greatest(one, later).id.alias("large"),
+            (F.least(one.end, later.end) - later.start).cast("int").alias("overlap_minutes"),
         )
     )
 

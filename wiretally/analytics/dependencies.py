@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wiretally.functions import ipv4
 from wiretally.functions.columns import record
 from wiretally.operators import graph
+from wiretally.operators.flows import with_numbered_ends
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.services import with_service
 from wiretally.storage.scratch import materialize
@@ -56,7 +57,7 @@ def _service_calls(flows: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def _edges(calls: DataFrame) -> DataFrame:
-    return calls.withColumns({end: ipv4.number(F.col(end)) for end in ("src", "dst")}).distinct()
+    return with_numbered_ends(calls).distinct()
 
 
 def _groups(components: DataFrame) -> DataFrame:

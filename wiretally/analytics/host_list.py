@@ -77,8 +77,9 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     changes = index.name_number(borders, "next_name", border).where(
         ~F.col("hostname").eqNullSafe(F.col("next_name"))
     )
+    block = F.shiftright(border, 16)
     return (
-        with_earlier_max(changes, "start_int", border, bucket=F.shiftright(border, 16), order=[border])
+        with_earlier_max(changes, "start_int", border, bucket=block, order=[border])
         .where(F.isnotnull("hostname"))
         .select("start_int", (border - 1).alias("end_int"), "hostname")
     )
@@ -94,11 +95,10 @@ class Editions:
     @classmethod
     def of(cls, host_files: CsvFiles) -> "Editions":
         loadable = HOST_LOOKUP.outcomes(host_files).where(F.col("outcome") == "loadable")
-        order = ["arrived_at", "file_id"]
-        files = materialize(
-            with_position(loadable.select(order), "edition", bucket=F.to_date("arrived_at"), order=order)
-        )
-        ranges = HOST_LOOKUP.entries(host_files.rows())
+        day, order = F.to_date("arrived_at"), ["arrived_at", "file_id"]
+        files = with_position(loadable.select(order), "edition", bucket=day, order=order)
+        files = materialize(files)
+        ranges = HOST_LOOKUP.entries(host_files.rows)
         return cls(files, ranges.join(files.drop("arrived_at"), "file_id").drop("file_id"))
 
 
@@ -147,9 +147,8 @@ def _ranked_matches(flows: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _edition_in_force(files: DataFrame, editions: Editions) -> DataFrame:
     """Put loads and captures on one time line; within a minute, the nameless loads come first."""
-    loads = editions.files.select(
-        clock.first_minute_from(F.col("arrived_at")).alias("minute"), F.col("edition").alias("loaded")
-    )
+    in_force_from = clock.first_minute_from(F.col("arrived_at"))
+    loads = editions.files.select(in_force_from.alias("minute"), F.col("edition").alias("loaded"))
     starts = only_captures(files).withColumn("minute", windows.start_minute(F.col("window")))
     timeline = with_earlier_max(
         starts.unionByName(loads, allowMissingColumns=True),

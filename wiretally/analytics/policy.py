@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wiretally.analytics import measures
 from wiretally.functions import ipv4
-from wiretally.functions.columns import sums
+from wiretally.functions.columns import bit_set, sums
 from wiretally.operators.ordering import with_island
 from wiretally.operators.services import with_service
 
@@ -18,15 +18,13 @@ def allow_rules(flows: DataFrame) -> DataFrame:
     The sources of a /24 are kept as a 256-bit set, so finding the runs handles at most one row per
     port however many sources there are.
     """
-    host = F.substring_index("src", ".", -1).try_cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), host % 64)
-    words = [F.when(F.shiftright(host, 6) == at, bit).otherwise(0) for at in range(len(_WORDS))]
+    words = bit_set(F.substring_index("src", ".", -1).try_cast("int"), len(_WORDS))
     group, port = ["src_cidr", "dst"], F.col("dport")
     ports = (
-        flows.where((F.col("dst_to_src") > 0) & port.between(0, 65535))
-        .groupBy(ipv4.subnet(F.col("src")).alias("src_cidr"), "dst", port)
+        _answered(flows)
+        .groupBy(*group, port)
         .agg(
-            *(F.bit_or(word).alias(name) for name, word in zip(_WORDS, words)),
+            *(word.alias(name) for name, word in zip(_WORDS, words)),
             measures.flow_count(),
             F.max("minute").alias("last_minute"),
         )
@@ -46,6 +44,29 @@ def allow_rules(flows: DataFrame) -> DataFrame:
     )
 
 
+def dry_run(totals: DataFrame, flows: DataFrame, services: DataFrame) -> DataFrame:
+    """The answered `flows` that would be blocked by allow rules made from the stored `totals`.
+
+    Each row is a rule that would have to be added, with the traffic that depends on it.
+    """
+    rule = ["src_cidr", "dst", "dport"]
+    allowed = _answered(totals.where(ipv4.is_address(F.col("src")))).select(rule).distinct()
+    needed = (
+        _answered(flows)
+        .groupBy(rule)
+        .agg(
+            F.count_distinct("src").alias("sources"),
+            measures.flow_count(),
+            *sums("total_volume"),
+            *measures.time_span(),
+        )
+        .transform(measures.with_span_times)
+    )
+    return with_service(needed.join(allowed, rule, "left_anti"), services).select(
+        *rule, "app_name", "sources", "flows", "total_volume", "first_ts", "last_ts"
+    )
+
+
 def client_blocks(flows: DataFrame, services: DataFrame) -> DataFrame:
     """The fewest CIDR blocks that hold exactly the clients of each service."""
     contacts = with_service(flows.select("src", "dst", "dport").distinct(), services, "inner")
@@ -60,6 +81,12 @@ def client_blocks(flows: DataFrame, services: DataFrame) -> DataFrame:
     return _largest_blocks(runs).select("app_name", "cidr", "addresses")
 
 
+def _answered(traffic: DataFrame) -> DataFrame:
+    """The traffic that a rule can and should admit, with the subnet of its source."""
+    admissible = (F.col("dst_to_src") > 0) & F.col("dport").between(0, 65535)
+    return traffic.where(admissible).withColumn("src_cidr", ipv4.subnet(F.col("src")))
+
+
 def _join_runs(runs: DataFrame, neighbourhood: Column) -> DataFrame:
     keys = ["app_name", "neighbourhood"]
     runs = runs.withColumn("neighbourhood", neighbourhood)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wiretally.analytics import measures
 from wiretally.functions import clock, ipv4, windows
-from wiretally.functions.columns import greatest_by, record, rows_of, sum_if, sums
+from wiretally.functions.columns import greatest_by, named, record, rows_of, sum_if, sums
+from wiretally.operators.frames import group_by_each
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.services import SERVICE_KEY, with_service
 from wiretally.storage.scratch import materialize
@@ -14,10 +15,9 @@ from wiretally.storage.scratch import materialize
 def usage(flows: DataFrame, services: DataFrame) -> DataFrame:
     """Clients, traffic and last use of every registered endpoint, used or not."""
     per_client = F.isnotnull("src")
+    flows = flows.withColumnsRenamed({"dst": "dest_address", "dport": "dest_port"})
     used = (
-        flows.withColumnsRenamed({"dst": "dest_address", "dport": "dest_port"})
-        .withColumn("flow_day", measures.flow_day())
-        .groupingSets([[*SERVICE_KEY, "src"], [*SERVICE_KEY, "flow_day"]], *SERVICE_KEY, "src", "flow_day")
+        group_by_each(flows.select("*", measures.flow_day()), SERVICE_KEY, "src", "flow_day")
         .agg(measures.flow_count(), *sums("total_volume"), F.max("window").alias("window"))
         .groupBy(SERVICE_KEY)
         .agg(
@@ -44,11 +44,10 @@ def unmapped(
         "top_application": greatest_by("application", "flows"),
     }
     shared = (
-        flows.where(ipv4.is_inside(F.col("dst")))
-        .groupingSets([[*endpoint, "src"], [*endpoint, "application"]], *endpoint, "src", "application")
+        group_by_each(flows.where(ipv4.is_inside(F.col("dst"))), endpoint, "src", "application")
         .agg(measures.flow_count(), *sums("total_volume"))
         .groupBy(endpoint)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(*named(figures))
         .where(F.col("clients") >= min_clients)
     )
     unknown = with_service(shared, services, "left_anti")
@@ -66,9 +65,9 @@ def dependencies(flows: DataFrame, services: DataFrame) -> DataFrame:
         .groupBy("src", F.col("app_name").alias("callee"))
         .agg(F.count_distinct("dst").alias("address_pairs"), *totals)
     )
-    callers = materialize(services.select("dest_address", "app_name").distinct().toDF("src", "caller"))
+    callers = materialize(services.select("dest_address", "app_name").distinct())
     return (
-        calls.join(callers, "src")
+        calls.join(callers.toDF("src", "caller"), "src")
         .where(F.col("caller") != F.col("callee"))
         .groupBy("caller", "callee")
         .agg(*sums("address_pairs"), *totals)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions import ipv4
+from wiretally.functions.columns import bit_set
+from wiretally.operators.flows import with_numbered_ends
 from wiretally.operators.skew import tiled_join
 from wiretally.storage.scratch import materialize
 
@@ -25,10 +27,11 @@ _TIERS_PER_DOUBLING = 4
 _TIER_SPLITS = 32
 
 
-def similar_sources(flows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_destinations: int = 10) -> DataFrame:
+def similar_sources(
+    flows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_destinations: int = 10
+) -> DataFrame:
     """Every pair of sources whose shared destinations are `min_jaccard` or more of their union."""
-    contacts = flows.select("src", "dst").distinct()
-    contacts = materialize(contacts.select(*(ipv4.number(F.col(c)).alias(c) for c in ("src", "dst"))))
+    contacts = materialize(with_numbered_ends(flows.select("src", "dst").distinct()))
     sources = materialize(_summarize(contacts).where(F.col("size") >= min_destinations))
     sets = materialize(
         sources.groupBy("set_id", "size", "bitmap").agg(
@@ -47,12 +50,10 @@ def similar_sources(flows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), mi
 def _summarize(contacts: DataFrame) -> DataFrame:
     """Per source: the `size` of its set, a 128-bit hash of the set, and its `bitmap`."""
     place = F.pmod(F.hash("dst"), F.lit(64 * _BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    words = (F.when(F.shiftright(place, 6) == at, bit).otherwise(0) for at in range(_BITMAP_WORDS))
     return contacts.groupBy("src").agg(
         F.count("*").alias("size"),
         F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "dst")) for seed in (1, 2))).alias("set_id"),
-        F.array(*map(F.bit_or, words)).alias("bitmap"),
+        F.array(*bit_set(place, _BITMAP_WORDS)).alias("bitmap"),
     )
 
 
@@ -87,8 +88,8 @@ def _candidates(prefixes: DataFrame, min_jaccard: Fraction) -> DataFrame:
     smaller = prefixes.where("short").select("dst", summary.alias("small"))
     larger = prefixes.select("dst", summary.alias("large"))
     # Every bit in which the bitmaps differ is a destination that only one of the sets has.
-    bits = (F.bit_count(small.bitmap[at].bitwiseXOR(large.bitmap[at])) for at in range(_BITMAP_WORDS))
-    unshared = F.greatest(sum(bits), large["size"] - small["size"])
+    words = (small.bitmap[at].bitwiseXOR(large.bitmap[at]) for at in range(_BITMAP_WORDS))
+    unshared = F.greatest(sum(map(F.bit_count, words)), large["size"] - small["size"])
     both = small["size"] + large["size"]
     return (
         tiled_join(smaller, larger, ["dst"])

@@ -110,4 +110,5 @@ def _snap_to_real_volumes(summary: DataFrame, flows: DataFrame) -> DataFrame:
         for at in range(len(QUANTILES))
     ]
     figures = ["application", "flows", "min_volume", "max_volume"]
-    return flows.join(summary, "application").groupBy(figures).agg(F.array(*real).alias("estimates"))
+    per_application = flows.join(summary, "application").groupBy(figures)
+    return per_application.agg(F.array(*real).alias("estimates"))

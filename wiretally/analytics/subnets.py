@@ -1,14 +1,19 @@
 """Traffic along the address hierarchy, for capacity planning and charging."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.analytics import measures
 from wiretally.functions import clock, ipv4
 from wiretally.functions.columns import greatest_by, sum_if, sums
+from wiretally.operators.frames import group_by_each
 from wiretally.schemas import VOLUMES
 from wiretally.storage.scratch import ScratchTable, materialize
 
+_HEAVY_BLOCKS = "array<struct<prefix_len int, start bigint, all_flows bigint, own_flows bigint>>"
+
 
 def source_rollup(flows: DataFrame) -> DataFrame:
     """Traffic and exact distinct counts per source /24, /16, /8 and the whole network.
@@ -17,10 +22,10 @@ def source_rollup(flows: DataFrame) -> DataFrame:
     along the hierarchy; only destinations have to be counted again at each level.
     """
     per_source, prefix_len = F.isnotnull("src"), F.col("prefix_len")
+    flows = flows.withColumn("subnet", ipv4.subnet(F.col("src")))
     first_address = ipv4.number(F.substring_index("subnet", "/", 1))
     return (
-        flows.withColumn("subnet", ipv4.subnet(F.col("src")))
-        .groupingSets([["subnet", "src"], ["subnet", "dst"]], "subnet", "src", "dst")
+        group_by_each(flows, ["subnet"], "src", "dst")
         .agg(measures.flow_count(), *sums(*VOLUMES))
         .withColumn("start", first_address)
         .withColumn("prefix_len", F.explode(F.lit([24, 16, 8, 0])))
@@ -104,17 +109,23 @@ def heavy_prefixes(flows: DataFrame, one_in: int = 100) -> DataFrame:
         .agg(F.sum("flows").alias("all_flows"))
         .where(F.col("all_flows") >= least)
     )
+    narrowest_first = F.sort_array(F.collect_list(F.struct(*candidates.columns)), asc=False)
+    heavy = F.aggregate(narrowest_first, F.array().cast(_HEAVY_BLOCKS), _add_if_heavy(least))
+    cidr = ipv4.cidr(F.col("start"), prefix_len).alias("cidr")
+    blocks = candidates.agg(heavy.alias("heavy")).select(F.inline("heavy"))
+    return blocks.select(cidr, prefix_len, "own_flows", "all_flows")
+
+
+def _add_if_heavy(least: int) -> Callable[[Column, Column], Column]:
+    """A step that adds a block if `least` of its flows lie outside the heavy blocks so far."""
 
-    def settle(heavy: Column, block: Column) -> Column:
-        within = F.filter(heavy, lambda h: ipv4.block_start(h.start, block.prefix_len) == block.start)
-        own_flows = F.aggregate(within, block.all_flows, lambda left, h: left - h.own_flows)
+    def step(heavy: Column, block: Column) -> Column:
+        def is_within(other: Column) -> Column:
+            return ipv4.block_start(other.start, block.prefix_len) == block.start
+
+        within = F.filter(heavy, is_within)
+        own_flows = F.aggregate(within, block.all_flows, lambda left, other: left - other.own_flows)
         with_block = F.array_append(heavy, block.withField("own_flows", own_flows))
         return F.when(own_flows >= least, with_block).otherwise(heavy)
 
-    narrowest_first = F.sort_array(F.collect_list(F.struct(*candidates.columns)), asc=False)
-    none = F.array().cast("array<struct<prefix_len int, start long, all_flows long, own_flows long>>")
-    return (
-        candidates.agg(F.aggregate(narrowest_first, none, settle).alias("heavy"))
-        .select(F.inline("heavy"))
-        .select(ipv4.cidr(F.col("start"), prefix_len).alias("cidr"), prefix_len, "own_flows", "all_flows")
-    )
+    return step

@@ -1,12 +1,13 @@
 """Signs of intrusion: scans, beacons, bulk uploads and movement from host to host."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.analytics import measures
 from wiretally.functions import clock, ipv4
 from wiretally.functions.columns import greatest_by, record, sum_if, sums
-from wiretally.operators.flows import valid_flows
+from wiretally.operators.flows import valid_flows, with_numbered_ends
+from wiretally.operators.frames import group_by_each
 from wiretally.operators.graph import best_paths
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.skew import tiled_join
@@ -17,13 +18,12 @@ LOGIN_PORTS = (22, 3389)
 
 
 def scans(records: DataFrame, min_probed: int = 20) -> DataFrame:
-    """Sources that, in a day and unanswered, try many hosts on one port or many ports of one host."""
+    """Sources that in one day try, unanswered, many hosts on a port or many ports of a host."""
     day = ["src", "flow_day"]
+    unanswered = valid_flows(records, where=F.col("dst_to_src") == 0)
+    probes = unanswered.groupBy("src", measures.flow_day(), "dst", "dport")
     return (
-        valid_flows(records, where=F.col("dst_to_src") == 0)
-        .groupBy("src", measures.flow_day(), "dst", "dport")
-        .agg(*measures.time_span())
-        .groupingSets([[*day, "dport"], [*day, "dst"]], *day, "dst", "dport")
+        group_by_each(probes.agg(*measures.time_span()), day, "dst", "dport")
         .agg(F.count("*").alias("probed"), *measures.merged_time_span())
         .where(F.col("probed") >= min_probed)
         .transform(measures.with_span_times)
@@ -49,6 +49,7 @@ def beacons(
     keys = ["src", "dst", "dport"]
     connection = Window.partitionBy(keys)
     in_time = connection.orderBy("minute")
+    commonest_first = connection.orderBy(F.desc("gaps"), "gap")
     regular = F.abs(F.col("gap") - F.col("period_minutes")) <= jitter_minutes
     return (
         flows.select(*keys, "minute")
@@ -57,9 +58,8 @@ def beacons(
         .withColumn("sightings", F.count("*").over(connection))
         .where(F.col("sightings") >= min_sightings)
         .groupBy(*keys, "sightings", "gap")
-        .agg(F.count("*").alias("gaps"), *measures.time_span())
-        .withColumn("commonest", F.max(F.struct(F.isnotnull("gap"), "gaps", -F.col("gap"), "gap")).over(connection))
-        .withColumn("period_minutes", F.col("commonest.gap"))
+        .agg(F.count("gap").alias("gaps"), *measures.time_span())
+        .withColumn("period_minutes", F.first("gap").over(commonest_first))
         .groupBy(*keys, "sightings", "period_minutes")
         .agg(sum_if(regular, "gaps").alias("regular_gaps"), *measures.merged_time_span())
         .where(F.col("period_minutes") >= min_period_minutes)
@@ -72,10 +72,9 @@ def upload_spikes(
     flows: DataFrame, hosts: HostIndex, factor: int = 10, baseline_days: int = 7, min_days: int = 3
 ) -> DataFrame:
     """Days on which an inside host sent out `factor` times the median of its preceding days."""
-    before = Window.partitionBy("src").orderBy(F.unix_date("flow_day")).rangeBetween(-baseline_days, -1)
-    days = F.size("earlier")
-    middle = (F.get("earlier", F.shiftright(at, 1)).cast("decimal(20, 0)") for at in (days - 1, days))
-    baseline = sum(middle) / 2
+    by_date = Window.partitionBy("src").orderBy(F.unix_date("flow_day"))
+    before = by_date.rangeBetween(-baseline_days, -1)
+    days, baseline = F.size("earlier"), _exact_median(F.col("earlier"))
     spikes = (
         flows.where(ipv4.is_inside(F.col("src")) & ~ipv4.is_inside(F.col("dst")))
         .groupBy("src", measures.flow_day(), "dst")
@@ -124,14 +123,9 @@ def relay_chains(logins: DataFrame, max_lag_minutes: int = 60) -> DataFrame:
 
 def earliest_spread(logins: DataFrame) -> DataFrame:
     """When, and from where, a chain of logins from outside could first have reached each host."""
-    logins = materialize(
-        logins.where(ipv4.is_inside(F.col("dst"))).select(
-            ipv4.number(F.col("src")).alias("src"),
-            ipv4.number(F.col("dst")).alias("dst"),
-            ipv4.is_inside(F.col("src")).alias("lateral"),
-            "minute",
-        )
-    )
+    inward = logins.where(ipv4.is_inside(F.col("dst")))
+    inward = inward.withColumn("lateral", ipv4.is_inside(F.col("src")))
+    logins = materialize(with_numbered_ends(inward))
     arrival = record(minute="minute", via="src")
     entries = logins.where("not lateral").select(F.col("dst").alias("node"), arrival.alias("label"))
     not_earlier = F.col("minute") >= F.col("label.minute")
@@ -140,3 +134,10 @@ def earliest_spread(logins: DataFrame) -> DataFrame:
         clock.timestamp_at(F.col("label.minute")).alias("reached_ts"),
         ipv4.dotted(F.col("label.via")).alias("via_address"),
     )
+
+
+def _exact_median(ascending: Column) -> Column:
+    """The median of a sorted array of integers, as a decimal; null if it is empty."""
+    size = F.size(ascending)
+    lower, upper = (F.get(ascending, F.shiftright(at, 1)) for at in (size - 1, size))
+    return (lower.cast("decimal(20, 0)") + upper) / 2

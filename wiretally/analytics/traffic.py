@@ -33,8 +33,7 @@ def top_talkers(flows: DataFrame, hosts: HostIndex, count: int = 10) -> DataFram
 
     Spark cuts every task's rows down to the top `count` before it brings a day together.
     """
-    sources = flows.groupBy(measures.flow_day(), "src").agg(*sums("total_volume"))
-    sources = materialize(sources)
+    sources = materialize(flows.groupBy(measures.flow_day(), "src").agg(*sums("total_volume")))
     days = sources.groupBy("flow_day").agg(F.sum("total_volume").alias("day_volume"))
     biggest_first = Window.partitionBy("flow_day").orderBy(F.desc("total_volume"), "src")
     top = sources.withColumn("day_rank", F.row_number().over(biggest_first))
@@ -125,9 +124,10 @@ def port_profile(flows: DataFrame) -> DataFrame:
         .groupBy("application")
         .agg(F.count_distinct("dst").alias("off_port_destinations"))
     )
+    owner = greatest_by("application", "flows").alias("application")
     owned = (
         ports.groupBy("dport")
-        .agg(greatest_by("application", "flows").alias("application"), F.max("flows").alias("flows"))
+        .agg(owner, F.max("flows").alias("flows"))
         .groupBy("application")
         .agg(F.sum("flows").alias("own_port_flows"))
     )

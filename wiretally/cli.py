@@ -21,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(Store(build_session(), args.store), args)
-    except (FileNotFoundError, LookupRefusedError, ConcurrentWriteError) as error:
+    except (OSError, LookupRefusedError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -49,8 +49,8 @@ def _load_services(store: Store, args: argparse.Namespace) -> None:
 
 
 def _export(store: Store, args: argparse.Namespace) -> None:
-    """Write the sorted, named report, and print the folder of its files."""
-    print(export(store, args.out, args.format, single_file=args.single_file))
+    """Write the sorted, named report, replacing an earlier export."""
+    export(store, args.out, args.format, single_file=args.single_file)
 
 
 def _list_obsolete(store: Store, _: argparse.Namespace) -> None:
@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["watch"].add_argument("--seconds", type=int, default=60, help="how often to look")
     for name in ("load-hosts", "load-services"):
         commands[name].add_argument("--file", required=True, help="the CSV file")
-    commands["export"].add_argument("--out", required=True, help="the export's path")
+    commands["export"].add_argument("--out", required=True, help="the export's folder")
     commands["export"].add_argument(
         "--format", type=str.lower, choices=["csv", "parquet"], default="csv"
     )

@@ -1,14 +1,26 @@
 """Small building blocks for projections and aggregations."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(column).alias(column) for column in columns]
 
 
+def sums_or_zero(*columns: str) -> list[Column]:
+    """Like `sums`, but 0 where there is nothing to add up."""
+    return [F.zeroifnull(F.sum(column)).alias(column) for column in columns]
+
+
 def sum_if(condition: Column, column: str) -> Column:
     """The sum of `column` over the rows that meet `condition`; 0 if none does."""
     return F.sum(F.when(condition, F.col(column)).otherwise(0))
@@ -26,7 +38,7 @@ def greatest_by(value: str, weight: str) -> Column:
 def record(**fields: Column | str) -> Column:
     """A struct of columns, or of columns given by name, under new field names."""
     columns = {name: F.col(f) if isinstance(f, str) else f for name, f in fields.items()}
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+    return F.struct(*named(columns))
 
 
 def rows_of(*records: Column) -> Column:
@@ -46,3 +58,10 @@ def evaluated_once(**columns: Column) -> Column:
 def log_scale(value: Column | str) -> Column:
     """ln(1 + value), with negative values taken as 0. It tames the long tail of volumes."""
     return F.log1p(F.greatest(value, F.lit(0)))
+
+
+def bit_set(place: Column, words: int) -> list[Column]:
+    """Aggregates that hold a group's values of `place`, from 0, as bits of 64-bit `words`."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    word = F.shiftright(place, 6)
+    return [F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(words)]

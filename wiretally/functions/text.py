@@ -9,7 +9,9 @@ _DIGITS_THAT_ALWAYS_FIT = {"int": 9, "bigint": 18}
 
 # The quantifiers are possessive so that long values are matched in linear time and constant stack.
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPENING_QUOTE = rf'"(?={_QUOTED_TEXT}",)'
+_FIELD_AND_COMMA = rf'(?:{_OPENING_QUOTE})?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
 
 def is_integer(text: Column, sql_type: str = "bigint") -> Column:
@@ -37,7 +39,7 @@ def is_filled(text: Column) -> Column:
 
 
 def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV line, still in their quotes.
+    """The fields of one CSV line, without the quotes that enclose them.
 
     Unlike `from_csv` this needs no schema and keeps the number of fields, so one scan can read
     files with different headers and tell short lines from overlong ones.
@@ -47,10 +49,5 @@ def split_csv_line(line: Column) -> Column:
 
 
 def csv_value(field: Column) -> Column:
-    """The value of a field from `split_csv_line`: quotes undone, and null if it is empty."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.endswith('"'), F.regexp_replace(inner, '""', '"'))
-        .otherwise(field)
-    )
+    """The value of a field from `split_csv_line`: doubled quotes undone, and null if empty."""
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))

@@ -1,28 +1,24 @@
-"""Read a store's enriched report, offer it as a view, or export it as sorted CSV or Parquet.
+"""Read a store's enriched report, offer it as a view, or export it as sorted CSV or Parquet."""
 
-An export path holds numbered editions, `<out>/000001.csv/part-*`, and *the* export at that path is
-the newest complete one. Exporting again thus replaces it in one step, a failed export leaves the
-earlier one in force, and nothing at a mistyped path is ever deleted.
-"""
-
-import re
 import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretally.jobs.tables import HOSTS, SERVICES, TOTALS
 from wiretally.operators.hosts import HostIndex
-from wiretally.operators.ordering import with_position
 from wiretally.operators.report import as_published, enrich
 from wiretally.schemas import REPORT_TITLES, VOLUMES
+from wiretally.sources.listing import pin_listing
 from wiretally.storage.filesystem import FileSystem, literal_path
+from wiretally.storage.scratch import materialize
 from wiretally.storage.store import Store
 
 REPORT_VIEW = "enriched_flows"
 
-# Spark's defaults would trim values and escape quotes with a backslash.
 _OPTIONS = {
+    # Spark's defaults would trim values and escape quotes with a backslash.
     "csv": {
         "header": "true",
         "escape": '"',
@@ -32,8 +28,9 @@ _OPTIONS = {
     },
     "parquet": {},
 }
-_EDITION = re.compile(r"(\d{6,})\.(?:csv|parquet)")
-_COMPLETE = "_COMPLETE"
+
+# The file that marks a folder as a complete export. It holds the name of the format.
+_MARKER = "_EXPORT"
 
 
 def read_report(store: Store) -> DataFrame:
@@ -47,55 +44,54 @@ def create_report_view(store: Store, name: str = REPORT_VIEW) -> None:
     store.create_view(name, read_report)
 
 
-def export(store: Store, out: str, format: str = "csv", *, single_file: bool = False) -> str:
-    """Replace the export at `out` with the store's report; return the folder of its files.
+def export(store: Store, out: str, format: str = "csv", *, single_file: bool = False) -> None:
+    """Write the report to the folder `out`, in files that taken in name order are sorted.
 
-    Taken in name order the files are sorted as a whole. `single_file` suits only small reports.
+    An earlier export at `out` is replaced once the new one is complete, and is kept below
+    `<out>.history`. Anything else at `out` is an error. `single_file` suits only small reports.
     """
     format = format.lower()
     if format not in _OPTIONS:
         raise ValueError(f"Unknown export format {format!r}: use csv or parquet.")
     files = FileSystem(store.spark, out)
-    folder = f"{files.absolute(out)}/{max(_editions(files, out), default=0) + 1:06d}.{format}"
+    out = files.absolute(out)
+    replacing = files.exists(out)
+    if replacing and not files.exists(f"{out}/{_MARKER}"):
+        raise FileExistsError(f"{out} exists and is not an export.")
+
+    run = f"{out}.history/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    folder = f"{run}-draft"
     report = as_published(read_report(store))
     report = report.coalesce(1) if single_file else report
     report.write.format(format).options(**_OPTIONS[format]).save(folder)
-    files.publish_text(f"{folder}/{_COMPLETE}", "")
-    return folder
-
-
-def current_export(spark: SparkSession, out: str) -> str:
-    """The folder with the files of the export at `out`."""
-    files = FileSystem(spark, out)
-    for _, folder in sorted(_editions(files, out).items(), reverse=True):
-        if files.exists(f"{folder}/{_COMPLETE}"):
-            return folder
-    raise FileNotFoundError(f"No export at {out}")
+    files.publish_text(f"{folder}/{_MARKER}", format)
+    if replacing:
+        files.move(out, f"{run}-replaced")
+    files.move(folder, out)
 
 
 def read_export(spark: SparkSession, out: str) -> DataFrame:
     """The export at `out` under the report's column names, with each row's place as `row_no`."""
-    folder = current_export(spark, out)
-    format = folder.rpartition(".")[2]
+    format = FileSystem(spark, out).read_text(f"{out}/{_MARKER}")
+    rows = _rows_with_places(spark, out, format)
+    parts = rows.groupBy("part").agg(F.count("*").alias("rows"), F.max("place").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("part")) - F.col("last")
+    shifts = pin_listing(parts.select("part", shift.alias("shift")))
+    row_no = (F.col("place") + F.col("shift")).alias("row_no")
+    return rows.join(shifts, "part").select(row_no, *REPORT_TITLES)
+
+
+def _rows_with_places(spark: SparkSession, out: str, format: str) -> DataFrame:
+    """The exported rows, with their `part` file and a `place` that counts up along that file."""
     types = {"dport": "int"} | dict.fromkeys(VOLUMES, "bigint")
     schema = ", ".join(f"`{title}` {types.get(c, 'string')}" for c, title in REPORT_TITLES.items())
     reader = spark.read.format(format).schema(schema).options(**_OPTIONS[format])
-    if format == "csv":
-        # Multi-line files are not split, so ids rise along each. Only with a null marker that
-        # never occurs does Spark keep quoted empty text apart from null.
-        reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
-        place = F.monotonically_increasing_id()
-    else:
-        place = F.col("_metadata.row_index")
-    rows = reader.load(literal_path(folder)).select(
-        *(F.col(title).alias(column) for column, title in REPORT_TITLES.items()),
-        F.col("_metadata.file_name").alias("part"),
-        place.alias("place"),
-    )
-    numbered = with_position(rows, "row_no", bucket=F.col("part"), order=["place"])
-    return numbered.select("row_no", *REPORT_TITLES)
-
-
-def _editions(files: FileSystem, out: str) -> dict[int, str]:
-    matches = filter(None, map(_EDITION.fullmatch, files.names(out)))
-    return {int(match[1]): f"{files.absolute(out)}/{match[0]}" for match in matches}
+    columns = [F.col(title).alias(column) for column, title in REPORT_TITLES.items()]
+    columns.append(F.col("_metadata.file_name").alias("part"))
+    if format == "parquet":
+        place = F.col("_metadata.row_index").alias("place")
+        return reader.load(literal_path(out)).select(*columns, place)
+    # Multi-line files are not split, so ids count along each. Only with a null marker that never
+    # occurs does Spark keep quoted empty text apart from null.
+    rows = reader.load(literal_path(out), multiLine=True, nullValue=uuid.uuid4().hex)
+    return materialize(rows.select(*columns, F.monotonically_increasing_id().alias("place")))

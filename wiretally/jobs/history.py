@@ -48,6 +48,6 @@ def update_daily_totals(store: Store, listing: DataFrame, records: DataFrame) ->
             return []
         flows = valid_flows(records_of(new, records)).join(new, "file_name")
         flows = flows.withColumns({"flow_day": clock.date_at(F.col("minute")), "flows": F.lit(1)})
-        days = transaction.upsert(DAILY_TOTALS, _sum_by_day(flows))
+        days = transaction.upsert(DAILY_TOTALS, _sum_by_day(flows)).days
         transaction.replace(DAILY_FILES, counted.union(new.select("file_name")).hint("rebalance"))
     return days

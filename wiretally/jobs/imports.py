@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from wiretally.functions import clock, windows
 from wiretally.jobs.tables import LEDGER, TOTALS, ledger_entries
 from wiretally.operators import captures, flows
 from wiretally.schemas import conform
-from wiretally.sources.csv_files import read_listed_files
+from wiretally.sources.csv_files import blamed_by, read_listed_files
 from wiretally.sources.listing import list_folder, pin_listing, records_of
 from wiretally.storage.scratch import materialize, scratch_scope
 from wiretally.storage.store import Store, Transaction
@@ -59,11 +61,7 @@ def import_files(
     """
     with scratch_scope(store.spark), store.transaction() as transaction:
         found = pin_listing(_sort_out(listing, transaction.read(LEDGER)))
-        outcomes = found.where(F.isnotnull("outcome"))
-        new = found.where(F.isnull("outcome")).drop("outcome")
-        if not new.isEmpty():
-            judged = _ingest(transaction, new, arrival, now)
-            outcomes = outcomes.unionByName(judged, allowMissingColumns=True)
+        outcomes = _ingest_readable(transaction, found, arrival, now)
     return _report(outcomes)
 
 
@@ -101,13 +99,33 @@ def _sort_out(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _ingest_readable(
+    transaction: Transaction, found: DataFrame, arrival: Sequence[str], now: datetime | None
+) -> DataFrame:
+    """Ingest the files without an outcome, starting over without any that can't be read.
+
+    Spark's own `ignoreCorruptFiles` would count the readable part of such a file, and for good.
+    """
+    undecided = F.isnull("outcome")
+    while not (new := found.where(undecided).drop("outcome")).isEmpty():
+        try:
+            judged = _ingest(transaction, new, arrival, now)
+            return found.where(~undecided).unionByName(judged, allowMissingColumns=True)
+        except (Py4JJavaError, PySparkException) as error:
+            if new.where(blamed_by(error)).isEmpty():
+                raise
+            outcome = F.when(blamed_by(error), "unreadable").otherwise(F.col("outcome"))
+            found = pin_listing(found.withColumn("outcome", outcome))
+    return found
+
+
 def _ingest(
     transaction: Transaction, new: DataFrame, arrival: Sequence[str], now: datetime | None
 ) -> DataFrame:
     """Parse the `new` captures once, merge the sound ones, and return every file's outcome."""
     files = read_listed_files(new, captures.CAPTURE_LAYOUT)
-    rollup = materialize(captures.roll_up_rows(files.rows()))
-    judged = captures.judge_files(files.headers(), rollup, [*arrival, "file_name"])
+    rollup = materialize(captures.roll_up_rows(files.rows))
+    judged = captures.judge_files(files.headers, rollup, [*arrival, "file_name"])
     judged = pin_listing(judged.withColumn("recency", _recency(arrival)).drop("positions"))
     taken = judged.where(F.col("outcome") == "ingested")
     if not taken.isEmpty():

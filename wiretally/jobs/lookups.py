@@ -83,7 +83,7 @@ def _load_file(store: Store, lookup: Lookup, path: str) -> LoadReport:
 
 
 def _replace(store: Store, lookup: Lookup, editions: CsvFiles, file: Row) -> LoadReport:
-    rows = editions.rows().where(F.col("file_id") == file.file_id)
+    rows = editions.rows.where(F.col("file_id") == file.file_id)
     with store.transaction() as transaction:
         transaction.replace(_TABLES[lookup], lookup.entries(rows))
     report = LoadReport(lookup.kind, file.loaded_rows, file.dropped_rows, lookup.rejects(rows))

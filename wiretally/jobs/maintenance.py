@@ -9,7 +9,7 @@ from wiretally.jobs.tables import HOSTS, LEDGER, SERVICES, TOTALS
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.services import with_service
 from wiretally.schemas import FLOW_KEY, TOTALS_SCHEMA, VOLUMES, conform
-from wiretally.storage.scratch import materialize
+from wiretally.storage.scratch import ScratchTable, materialize
 from wiretally.storage.store import Store, Table
 
 ARCHIVE = Table(
@@ -18,6 +18,7 @@ ARCHIVE = Table(
     "dst_hostname string, app_name string",
 )
 
+_CHANGE_COLUMNS = [*FLOW_KEY, "action", "withdrawn_volume", *VOLUMES, "last_seen"]
 _SECONDS_PER_DAY = 60 * clock.DAY
 
 
@@ -31,14 +32,17 @@ def retract(store: Store, flows: DataFrame, which: Column) -> DataFrame:
     with store.transaction() as transaction:
         totals = transaction.read(TOTALS)
         ledger = transaction.read(LEDGER).withColumn("withdrawn", which.eqNullSafe(True))
+        changes = _corrections(totals, flows, ledger)
         if ledger.where("withdrawn").isEmpty():
-            return _corrections(totals, flows, ledger).drop("first_run", "last_run").limit(0)
-        changes = materialize(_corrections(totals, flows, ledger))
-        corrected = conform(changes.where(F.col("action") == "corrected"), TOTALS.schema)
-        untouched = totals.join(changes, FLOW_KEY, "left_anti")
+            return changes.select(_CHANGE_COLUMNS).limit(0)
+        written = ScratchTable(changes, unexplained=F.count_if("unexplained"))
+        if written.metrics["unexplained"]:
+            raise ValueError("The flows lack traffic that the store has counted; nothing changed.")
+        corrected = conform(written.rows.where(F.col("action") == "corrected"), TOTALS.schema)
+        untouched = totals.join(written.rows, FLOW_KEY, "left_anti")
         transaction.replace(TOTALS, untouched.unionByName(corrected))
         transaction.replace(LEDGER, ledger.where(~F.col("withdrawn")))
-    return changes.drop("first_run", "last_run")
+    return written.rows.select(_CHANGE_COLUMNS)
 
 
 def expire(store: Store, flows: DataFrame, idle_days: int = 21) -> DataFrame:
@@ -51,7 +55,8 @@ def expire(store: Store, flows: DataFrame, idle_days: int = 21) -> DataFrame:
         totals = transaction.read(TOTALS)
         stale = _stale_totals(totals, flows, idle_days)
         named = HostIndex(transaction.read(HOSTS)).name(stale, dst_hostname="dst")
-        named = materialize(conform(with_service(named, transaction.read(SERVICES)), ARCHIVE.schema))
+        named = with_service(named, transaction.read(SERVICES))
+        named = materialize(conform(named, ARCHIVE.schema))
         if not named.isEmpty():
             transaction.upsert(ARCHIVE, named)
             transaction.replace(TOTALS, totals.join(named, FLOW_KEY, "left_anti"))
@@ -72,15 +77,17 @@ def _corrections(totals: DataFrame, flows: DataFrame, ledger: DataFrame) -> Data
         .where("affected")
     )
     remains = latest.isNotNull()
+    left = {volume: F.col(volume) - F.col(f"withdrawn_{volume}") for volume in VOLUMES}
     return totals.join(affected, FLOW_KEY).select(
         *FLOW_KEY,
         F.when(remains, "corrected").otherwise("deleted").alias("action"),
         F.col("withdrawn_total_volume").alias("withdrawn_volume"),
-        *(F.when(remains, F.col(v) - F.col(f"withdrawn_{v}")).alias(v) for v in VOLUMES),
+        *(F.when(remains, left[volume]).alias(volume) for volume in VOLUMES),
         windows.token(latest).alias("last_seen"),
         windows.end_ts(latest).alias("last_seen_ts"),
         "first_run",
         "last_run",
+        (~remains & F.exists(F.array(*left.values()), lambda v: v != 0)).alias("unexplained"),
     )
 
 

@@ -1,13 +1,14 @@
 """A drill that shows, on the storage actually in use, that an import survives its worst crash."""
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.functions.columns import sums_or_zero
 from wiretally.jobs.imports import import_records
 from wiretally.jobs.tables import LEDGER, TOTALS
+from wiretally.operators.frames import union_all
 from wiretally.schemas import VOLUMES
 from wiretally.storage.store import Snapshot, Store, Table, Transaction
 
@@ -35,7 +36,7 @@ def store_figures(snapshot: Snapshot) -> DataFrame:
     return rows.agg(
         F.count("file_token").alias("ledger_files"),
         F.count("src").alias("flow_keys"),
-        *(F.zeroifnull(F.sum(volume)).alias(volume) for volume in VOLUMES),
+        *sums_or_zero(*VOLUMES),
     )
 
 
@@ -51,4 +52,4 @@ def restart_drill(store: Store, listing: DataFrame, records: DataFrame) -> DataF
             import_records(kind(store.spark, store.root), listing, records)
         figures = store_figures(Store(store.spark, store.root).snapshot())
         stages.append(figures.select(F.lit(stage).alias("stage"), "*"))
-    return reduce(lambda a, b: a.union(b), stages)
+    return union_all(stages)

@@ -16,8 +16,9 @@ def delivered_flows(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """The traffic that importing a folder would count, worked out from its archived deliveries."""
     current = captures.latest_deliveries(deliveries).withColumnRenamed("file_path", "file_name")
     files = CsvFiles(captures.CAPTURE_LAYOUT, materialize(captures.only_captures(current)), lines)
-    rollup = materialize(captures.roll_up_rows(files.rows()))
-    return captures.ingested_flows(materialize(captures.judge_files(files.headers(), rollup)), rollup)
+    rollup = materialize(captures.roll_up_rows(files.rows))
+    outcomes = materialize(captures.judge_files(files.headers, rollup))
+    return captures.ingested_flows(outcomes, rollup)
 
 
 def combine_sensors(out: str, **flows_by_sensor: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def unexpected_accesses(
 
     `surprise` is in bits: 10 means that about one in a thousand such sources uses the service.
     """
-    history = materialize(with_service(totals, services, "inner").select("src", "app_name").distinct())
+    used = with_service(totals, services, "inner")
+    history = materialize(used.select("src", "app_name").distinct())
     contacts = flows.groupBy("src", "dst", "dport").agg(
         F.count("*").alias("flows"), F.min("minute").alias("minute")
     )
@@ -80,4 +81,5 @@ def _anchor(grouping: int, weight: Column) -> Column:
 
 def _in_groups(rows: DataFrame) -> DataFrame:
     subnet = F.array(F.xxhash64(ipv4.subnet(F.col("src"))))
-    return rows.withColumn("group", F.explode(F.coalesce(F.concat("groups", subnet), subnet))).drop("groups")
+    groups = F.coalesce(F.concat("groups", subnet), subnet)
+    return rows.withColumn("group", F.explode(groups)).drop("groups")

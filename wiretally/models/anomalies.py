@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions import clock, windows
-from wiretally.functions.columns import log_scale, sums
+from wiretally.functions.columns import log_scale, named, sums
 from wiretally.schemas import FLOW_FIELDS
 from wiretally.storage.scratch import materialize
 
@@ -19,7 +19,7 @@ from wiretally.storage.scratch import materialize
 _PRIOR_FLOWS = 5
 # Even a perfectly steady flow may vary by about a third without standing out.
 _LEAST_VARIANCE = 0.1
-# Log volumes are taken to follow Student's t, whose long tails keep one part from drowning the rest.
+# Log volumes follow Student's t, whose long tails keep this part from drowning the others.
 _DEGREES_OF_FREEDOM = 6
 _BAND_HOURS = 4
 
@@ -49,13 +49,13 @@ def score_flows(flows: DataFrame) -> DataFrame:
 
 
 def learn_habits(flows: DataFrame) -> DataFrame:
-    """Per source, application and port: the source's `own` and the application's `common` tallies."""
+    """Per source, application and port: its `own` and the application's `common` tallies."""
     tallies = {"flows": F.count("*")}
     tallies |= {name: F.count_if(_band() == band) for band, name in enumerate(_BANDS)}
     for direction in _DIRECTIONS:
         tallies[f"{direction}_sum"] = F.sum(log_scale(direction))
         tallies[f"{direction}_squares"] = F.sum(log_scale(direction) ** 2)
-    ports = materialize(flows.groupBy(_HABIT_KEY).agg(*(t.alias(n) for n, t in tallies.items())))
+    ports = materialize(flows.groupBy(_HABIT_KEY).agg(*named(tallies)))
 
     habits = ports.select(*_HABIT_KEY, F.col("flows").alias("own_on_port"))
     for keys, total in (

@@ -38,8 +38,12 @@ class Evaluation:
 
 
 def train(flows: DataFrame, model_path: str) -> None:
-    """Learn the rules from the labelled `flows` and save them."""
-    (
+    """Learn the rules from the labelled `flows` and save them.
+
+    A rule that could overrule a port's own is kept only if it is surely right more often than not.
+    """
+    refines_port = F.col("rule").like("dport=% %")
+    rules = (
         flows.where(F.col("application") != UNCLASSIFIED)
         .groupBy("application", "dst", "dport", *_shape())
         .count()
@@ -52,8 +56,8 @@ def train(flows: DataFrame, model_path: str) -> None:
             F.sum("count").alias("support"),
             _wilson_lower_bound(F.max("count"), F.sum("count")).alias("confidence"),
         )
-        .write.parquet(model_path)
     )
+    rules.where(~refines_port | (F.col("confidence") > 0.5)).write.parquet(model_path)
 
 
 def load(spark: SparkSession, model_path: str) -> DataFrame:

@@ -39,7 +39,8 @@ def backtest(flows: DataFrame, test_days: int = 3) -> Backtest:
     loads = inside_subnet_loads(flows, clock.HOUR).withColumn("season", _season(F.col("period")))
     (last_day,) = loads.agg(clock.floor_to(F.max("period"), clock.DAY)).first()
     held_out = F.col("period") >= (last_day or 0) - (test_days - 1) * clock.DAY
-    predicted = _predict(loads.where(~held_out), loads.where(held_out).select("period", "season").distinct())
+    test_hours = loads.where(held_out).select("period", "season").distinct()
+    predicted = _predict(loads.where(~held_out), test_hours)
     actual = log_scale("volume")
     scored = ScratchTable(
         predicted.join(loads.drop("season"), ["cidr", "period"], "left"),
@@ -68,7 +69,9 @@ def _predict(training: DataFrame, hours: DataFrame) -> DataFrame:
     load = F.when(F.isnotnull("cidr"), log_scale("volume")).otherwise(0).cast("decimal(8, 6)")
     load_sum = F.sum(load).cast("double")
     seasons = ScratchTable(
-        training.groupBy("season").agg(F.count_distinct("period").alias("seen"), F.sum(load).alias("load")),
+        training.groupBy("season").agg(
+            F.count_distinct("period").alias("seen"), F.sum(load).alias("load")
+        ),
         hours=F.sum("seen"),
         load=F.sum("load").cast("double"),
     )
@@ -81,13 +84,14 @@ def _predict(training: DataFrame, hours: DataFrame) -> DataFrame:
         F.collect_list(F.struct("period", "season", seen.alias("seen"), rhythm.alias("rhythm")))
     )
     inside = training.where(F.isnotnull("cidr"))
+    own_seasons = inside.groupBy("cidr", "season").agg(load_sum.alias("own"))
     prior = _NETWORK_RHYTHM_HOURS * F.col("level") * F.col("rhythm")
     return (
         inside.groupBy("cidr")
         .agg((load_sum / all_hours).alias("level"))
         .withColumn("calendar", calendar.scalar())
         .select("cidr", "level", F.inline("calendar"))
-        .join(inside.groupBy("cidr", "season").agg(load_sum.alias("own")), ["cidr", "season"], "left")
+        .join(own_seasons, ["cidr", "season"], "left")
         .withColumn("forecast", (F.zeroifnull("own") + prior) / (seen + _NETWORK_RHYTHM_HOURS))
         .select("cidr", "period", "level", "forecast")
     )

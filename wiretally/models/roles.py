@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.columns import log_scale, sum_if, sums
+from wiretally.operators.frames import group_by_each
 from wiretally.storage.scratch import ScratchTable
 
 FEATURES = ["flows", "destinations", "ports", "sent_volume", "received_volume"]
@@ -19,7 +20,7 @@ def source_profiles(flows: DataFrame) -> DataFrame:
     """The `FEATURES` of every source."""
     per_destination = F.isnotnull("dst")
     return (
-        flows.groupingSets([["src", "dst"], ["src", "dport"]], "src", "dst", "dport")
+        group_by_each(flows, ["src"], "dst", "dport")
         .agg(F.count("*").alias("flows"), *sums("src_to_dst", "dst_to_src"))
         .groupBy("src")
         .agg(
@@ -32,7 +33,9 @@ def source_profiles(flows: DataFrame) -> DataFrame:
     )
 
 
-def cluster_sources(flows: DataFrame, model_path: str, clusters: int = 6, seed: int = 1) -> DataFrame:
+def cluster_sources(
+    flows: DataFrame, model_path: str, clusters: int = 6, seed: int = 1
+) -> DataFrame:
     """Fit k-means to the standardised, log-scaled profiles, and save scaling and centres.
 
     If no two profiles differ there is nothing to fit or save, and all are in cluster 0.
@@ -44,11 +47,9 @@ def cluster_sources(flows: DataFrame, model_path: str, clusters: int = 6, seed:
     # The first centres are sampled per partition, so the layout must follow from the data alone.
     tasks = profiles.metrics["sources"] // _SOURCES_PER_TASK + 1
     training = profiles.rows.repartition(tasks, "src").sortWithinPartitions("src")
-    stages = [
-        StandardScaler(inputCol="logs", outputCol="point", withMean=True),
-        KMeans(featuresCol="point", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=0.01),
-    ]
-    model = Pipeline(stages=stages).fit(_with_logs(training))
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
+    kmeans = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=0.01)
+    model = Pipeline(stages=[scaler, kmeans]).fit(_with_logs(training))
     model.save(model_path)
     return assign(profiles.rows, model)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wiretally.functions import ipv4
 from wiretally.functions.columns import record, rows_of, sum_if, sums
 from wiretally.operators.communities import louvain
+from wiretally.operators.flows import with_numbered_ends
 from wiretally.storage.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def propose_segments(flows: DataFrame) -> DataFrame:
         flows.where(ipv4.is_inside(src) & ipv4.is_inside(dst) & (src != dst))
         .groupBy(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"))
         .agg(F.count("*").alias("weight"), *sums("total_volume"))
-        .withColumns({"src": ipv4.number(src), "dst": ipv4.number(dst)})
+        .transform(with_numbered_ends)
     )
     communities = materialize(louvain(pairs))
     within = F.col("src_community") == F.col("dst_community")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions import windows
-from wiretally.functions.columns import sum_if, sums
+from wiretally.functions.columns import named, sum_if, sums
 from wiretally.operators.flows import field_fault, typed_numbers
 from wiretally.schemas import CAPTURE_TITLES, FLOW_FIELDS, FLOW_KEY, VOLUMES
 from wiretally.sources.csv_files import Layout
@@ -18,7 +18,7 @@ from wiretally.sources.csv_files import Layout
 CAPTURE_LAYOUT = Layout({column: [title] for column, title in CAPTURE_TITLES.items()})
 
 # Outcomes of files that a later run tries again.
-FAILURES = ("missing_columns", "overlong_line", "wide_port")
+FAILURES = ("unreadable", "missing_columns", "overlong_line", "wide_port")
 
 
 def discover(listing: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def with_bounds(captures: DataFrame) -> DataFrame:
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """What a folder holds after `deliveries`: the last one to each `file_path`."""
     newest_first = Window.partitionBy("file_path").orderBy(F.desc("arrived_at"), F.desc("file_id"))
-    return deliveries.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    ranked = deliveries.withColumn("age", F.row_number().over(newest_first))
+    return ranked.where("age = 1").drop("age")
 
 
 def roll_up_rows(rows: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def judge_files(
     per_file = rollup.groupBy("file_id").agg(
         F.bool_or(F.col("fault") == "overlong_line").alias("overlong"),
         F.bool_or(F.col("fault") == "wide_port").alias("wide"),
-        *(figure.alias(name) for name, figure in figures.items()),
+        *named(figures),
     )
     failure = (
         F.when(F.isnotnull("missing_titles"), "missing_columns")
@@ -117,5 +118,6 @@ def judge_files(
 
 def ingested_flows(outcomes: DataFrame, rollup: DataFrame, *file_columns: str) -> DataFrame:
     """The traffic of the files that `judge_files` took, with their `window`."""
-    taken = outcomes.where(F.col("outcome") == "ingested").select("file_id", "window", *file_columns)
-    return rollup.where(F.isnull("fault")).join(taken, "file_id")
+    taken = outcomes.where(F.col("outcome") == "ingested")
+    counted = rollup.where(F.isnull("fault"))
+    return counted.join(taken.select("file_id", "window", *file_columns), "file_id")

@@ -36,7 +36,8 @@ def louvain(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
         )
     communities = levels.pop()
     for finer in reversed(levels):
-        communities = finer.toDF("node", "via").join(communities.toDF("via", "community"), "via").drop("via")
+        coarser = communities.toDF("via", "community")
+        communities = finer.toDF("node", "via").join(coarser, "via").drop("via")
     return communities
 
 
@@ -77,7 +78,7 @@ def _best_moves(links: DataFrame, state: DataFrame, all_weight: int, sweep: int)
     return (
         ties.join(state, "node")
         .where(there <= here if sweep % 2 else there >= here)
-        .join(sizes, "target")
+        .join(materialize(sizes), "target")
         .groupBy("node", "degree", "community")
         .agg(
             F.max(F.when(stays, fit)).alias("fit"),

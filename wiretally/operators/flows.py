@@ -67,7 +67,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def files_with_wide_ports(records: DataFrame) -> DataFrame:
     """The names of files with a row that is valid but for a port beyond 32 bits.
 
-    Such a row is no typing error but a sign of shifted columns, so its whole file is refused.
+    The store can't hold such a port, and a file counts whole or not at all.
     """
     suspects = records.where(F.octet_length("dport") >= len(str(2**31)))
     return suspects.where(field_fault() == "wide_port").select("file_name").distinct()
@@ -137,7 +137,8 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     earliest start. No key is more frequent than the runs, so combining before the shuffle would
     gain nothing.
     """
-    seen = F.min(F.struct(-clock.since_epoch(F.col("last_seen_ts")), "last_run", "last_seen", "last_seen_ts"))
+    latest_first = -clock.since_epoch(F.col("last_seen_ts"))
+    seen = F.min(F.struct(latest_first, "last_run", "last_seen", "last_seen_ts"))
     return (
         totals.repartition(*FLOW_KEY)
         .groupBy(*FLOW_KEY)
@@ -151,6 +152,11 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def with_numbered_ends(flows: DataFrame) -> DataFrame:
+    """Replace the valid addresses in `src` and `dst` by their numbers."""
+    return flows.withColumns({end: ipv4.number(F.col(end)) for end in ("src", "dst")})
+
+
 def observed_addresses(flows: DataFrame) -> DataFrame:
     """The distinct addresses at either end of a flow."""
     return flows.select(F.explode(F.array("src", "dst")).alias("address")).distinct()

@@ -6,12 +6,12 @@ Messages are combined before they are shuffled, so a hub receives one per task,
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.columns import record, rows_of, sums
+from wiretally.operators.frames import union_all
 from wiretally.storage.scratch import ScratchTable, materialize
 
 
@@ -63,7 +63,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             .join(unsettled.withColumnRenamed("node", "dst"), ["dst", "label", "back"])
             .select("src", "dst")
         )
-    return _unscramble(all_edges, reduce(lambda a, b: a.union(b), found))
+    return _unscramble(all_edges, union_all(found))
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -74,13 +74,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     summed once, and the iterations touch only the edges between servers.
     """
     edges = materialize(edges)
-    one, zero = F.lit(1), F.lit(0)
-    ends = rows_of(
-        record(node="src", in_degree=zero, out_degree=one),
-        record(node="dst", in_degree=one, out_degree=zero),
-    )
-    degrees = edges.select(ends).groupBy("node").agg(*sums("in_degree", "out_degree"))
-    nodes = ScratchTable(degrees, count=F.count("*"))
+    nodes = ScratchTable(_degrees(edges), count=F.count("*"))
     count = nodes.metrics["count"]
     if not count or not iterations:
         return nodes.rows.withColumn("score", F.lit(1 / max(count, 1)))
@@ -124,7 +118,7 @@ def _lower_until_stable(
             earlier.drop()
         if not state.metrics["changed"]:
             return state.rows.drop("previous")
-        offered = reduce(lambda a, b: a.unionByName(b), offers(state.rows)).withColumn("previous", no_label)
+        offered = union_all(offers(state.rows)).withColumn("previous", no_label)
         candidates = state.rows.withColumn("previous", F.col("label")).unionByName(offered)
 
 
@@ -147,29 +141,43 @@ def _lowest_ancestors(
         to_neighbours = edges.join(changed.withColumnRenamed("node", "src"), [*per, "src"])
         leaders = labels.select(*per, F.col("node").alias("label"), F.col("label").alias("next"))
         from_leaders = labels.join(leaders.where("next < label"), [*per, "label"])
-        sent = [to_neighbours.select(*per, "dst", "label"), from_leaders.select(*per, "node", "next")]
+        sent = [
+            to_neighbours.select(*per, "dst", "label"),
+            from_leaders.select(*per, "node", "next"),
+        ]
         if symmetric:
             sent.append(changed.select(*per, "previous", "label").dropna())
         return [each.toDF(*per, "node", "label") for each in sent]
 
-    first = rows_of(record(node="src", label="src"), record(node="dst", label=F.least("src", "dst")))
+    lower_end = F.least("src", "dst")
+    first = rows_of(record(node="src", label="src"), record(node="dst", label=lower_end))
     return _lower_until_stable(edges.select(*per, first), offers, per)
 
 
 def _without_dead_ends(edges: DataFrame) -> ScratchTable:
-    """Peel off edges that nothing enters or leaves, for as long as that removes a good share."""
+    """Peel off nodes that nothing enters or leaves, for as long as that halves the edges."""
     table = ScratchTable(edges, edges=F.count("*"))
     while before := table.metrics["edges"]:
-        rows = table.rows
-        entered = rows.join(rows.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        left = entered.join(rows.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        earlier, table = table, ScratchTable(left.select("src", "dst"), edges=F.count("*"))
+        passable = materialize(_degrees(table.rows).where("in_degree > 0 and out_degree > 0"))
+        kept = table.rows
+        for end in ("src", "dst"):
+            kept = kept.join(passable, F.col(end) == F.col("node"), "left_semi")
+        earlier, table = table, ScratchTable(kept, edges=F.count("*"))
         earlier.drop()
-        if table.metrics["edges"] > 0.9 * before:
+        if 2 * table.metrics["edges"] > before:
             break
     return table
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    one, zero = F.lit(1), F.lit(0)
+    ends = rows_of(
+        record(node="src", in_degree=zero, out_degree=one),
+        record(node="dst", in_degree=one, out_degree=zero),
+    )
+    return edges.select(ends).groupBy("node").agg(*sums("in_degree", "out_degree"))
+
+
 def _scrambled(node: str) -> Column:
     """A one-to-one renumbering, so that no order of the nodes along a path is a slow one."""
     return F.xxhash64(F.col(node).cast("bigint"))

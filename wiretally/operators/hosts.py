@@ -33,8 +33,9 @@ def judge_entries(entries: DataFrame) -> DataFrame:
         .when(F.isnull("number"), "bad_address")
         .when(F.isnull("prefix_len"), "bad_suffix")
     )
+    stripped = {f"stripped_{name}": text.strip(F.col(name)) for name in ("address", "hostname")}
     return (
-        entries.withColumns({f"stripped_{c}": text.strip(F.col(c)) for c in ("address", "hostname")})
+        entries.withColumns(stripped)
         .withColumns(
             {
                 "base": F.substring_index(spelling, "/", 1),
@@ -65,7 +66,8 @@ def host_ranges(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The entries that `host_ranges` skips, as typed, with the `reason`."""
-    return judge_entries(entries).where(F.isnotnull("reason")).select("address", "hostname", "reason")
+    rejected = judge_entries(entries).where(F.isnotnull("reason"))
+    return rejected.select("address", "hostname", "reason")
 
 
 def distinct_ranges(ranges: DataFrame, *figures: Column, per: Sequence[str] = ()) -> DataFrame:

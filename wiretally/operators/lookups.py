@@ -26,8 +26,8 @@ class Lookup(ABC):
             F.when(F.isnotnull("missing_titles"), "missing_columns"), "fault", F.lit("loadable")
         )
         return (
-            editions.headers()
-            .join(self._profile(editions.rows()), "file_id", "left")
+            editions.headers
+            .join(self._profile(editions.rows), "file_id", "left")
             .withColumns(
                 {
                     "outcome": outcome,

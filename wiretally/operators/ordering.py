@@ -73,4 +73,5 @@ def _over_earlier_rows(
         .agg(aggregate("_value").alias("_value"))
         .select("_bucket", aggregate("_value").over(across).alias("_before_bucket"))
     )
-    return rows.withColumn("_within_bucket", aggregate("_value").over(within)).join(carried, "_bucket")
+    scanned = rows.withColumn("_within_bucket", aggregate("_value").over(within))
+    return scanned.join(carried, "_bucket")

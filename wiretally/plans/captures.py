@@ -16,7 +16,8 @@ def capture_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that the ledger doesn't hold yet, in import order."""
     data = Inputs(spark, data_dir)
-    return capture_health.import_queue(data["capture_files"], data["stored_ledger"], data["flow_records"])
+    listing, ledger = data["capture_files"], data["stored_ledger"]
+    return capture_health.import_queue(listing, ledger, data["flow_records"])
 
 
 def clean_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,12 @@ def capture_quality_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_health.quality_stats(data["capture_files"], data["flow_records"])
 
 
+def capture_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header that the inbox sensor has delivered, and how the rows below it fare."""
+    data = Inputs(spark, data_dir)
+    return capture_health.header_variants(data["inbox_files"], data["inbox_lines"])
+
+
 def capture_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time without usable capture data."""
     data = Inputs(spark, data_dir)

@@ -27,7 +27,7 @@ def rejected_host_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys that make a service file unloadable."""
-    return services.key_conflicts(Inputs(spark, data_dir).editions(SERVICE_LOOKUP).rows())
+    return services.key_conflicts(Inputs(spark, data_dir).editions(SERVICE_LOOKUP).rows)
 
 
 def host_range_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def firewall_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.allow_rules(Inputs(spark, data_dir).flows())
 
 
+def firewall_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured traffic that allow rules made from the stored totals would block."""
+    data = Inputs(spark, data_dir)
+    return policy.dry_run(data["stored_totals"], data.flows(), data["service_map"])
+
+
 def service_client_cidrs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's clients as the fewest CIDR blocks."""
     data = Inputs(spark, data_dir)

@@ -1,4 +1,5 @@
-SELECT format('{}.{}.{}.0/{}', block >> 24, block >> 16 & 255, block >> 8 & 255, prefix_len) AS cidr,
+SELECT format('{}.{}.{}.0/{}', block >> 24, block >> 16 & 255, block >> 8 & 255, prefix_len)
+        AS cidr,
     prefix_len, count(*) AS flows,
     count(DISTINCT src) AS sources, count(DISTINCT dst) AS destinations,
     sum(total_volume)::BIGINT AS total_volume,

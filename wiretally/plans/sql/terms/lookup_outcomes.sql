@@ -4,8 +4,8 @@ SELECT file_id, kind, arrived_at,
         WHEN NOT titled THEN 'missing_columns'
         WHEN bool_or(overlong) THEN 'overlong_line'
         WHEN bool_or(complete AND try_cast(dest_port AS INTEGER) IS NULL) THEN 'wide_port'
-        WHEN count(*) FILTER (complete) > count(DISTINCT (dest_address, dest_port)) FILTER (complete)
-            THEN 'repeated_key'
+        WHEN count(*) FILTER (complete)
+            > count(DISTINCT (dest_address, dest_port)) FILTER (complete) THEN 'repeated_key'
         ELSE 'loadable'
     END AS outcome,
     count(*) FILTER (present) AS raw_rows,

@@ -13,5 +13,5 @@ _FOLDER = Path(__file__).parent / "sql"
 def statement(name: str, folder: Path = _FOLDER) -> str:
     """The self-contained SQL of `<folder>/<name>.sql`."""
     template = Template((folder / f"{name}.sql").read_text(encoding="utf-8"))
-    terms = {term: f"(\n{statement(term, _FOLDER / 'terms')})" for term in template.get_identifiers()}
-    return template.substitute(terms)
+    terms = {term: statement(term, _FOLDER / "terms") for term in template.get_identifiers()}
+    return template.substitute({term: f"(\n{sql})" for term, sql in terms.items()})

@@ -1,10 +1,11 @@
-"""Imports, corrections and expiry, each played through on a new store."""
+"""Imports, corrections and expiry, each played through on a new store, and an audit."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.analytics.audit import audit_store
 from wiretally.functions import clock
 from wiretally.jobs import history, maintenance, recovery, sensors
 from wiretally.jobs.imports import import_records
@@ -37,7 +38,8 @@ def merge_into_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see after an import is cut short, after its restart, and after one more run."""
     data = Inputs(spark, data_dir)
-    return recovery.restart_drill(_existing_store(data), data["capture_files"], data["flow_records"])
+    store = _existing_store(data)
+    return recovery.restart_drill(store, data["capture_files"], data["flow_records"])
 
 
 def backfill_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def backfill_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store, listing = data.new_store(), data["capture_files"]
     for week in _arrival_weeks(listing):
-        history.update_daily_totals(store, listing.where(_arrival_week() == week), data["flow_records"])
+        arrivals = listing.where(_arrival_week() == week)
+        history.update_daily_totals(store, arrivals, data["flow_records"])
     return store.read(history.DAILY_TOTALS)
 
 
@@ -56,7 +59,7 @@ def retract_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = one_per_token(only_captures(flows.select("file_name").distinct()))
     store = restore(data.new_store(), totals=total_flows(flows), ledger=ledger_entries(counted))
     odd_length = F.col("end_ts") - F.col("start_ts") != F.expr("INTERVAL 15 MINUTES")
-    return maintenance.retract(store, flows, odd_length).drop("last_seen_ts")
+    return maintenance.retract(store, flows, odd_length)
 
 
 def expire_stale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +83,12 @@ def combine_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.combine_sensors(data.new_path("sensors"), main=data.flows(), inbox=inbox)
 
 
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the stored totals, ledger and service table break a key or other rule."""
+    data = Inputs(spark, data_dir)
+    return audit_store(data["stored_totals"], data["stored_ledger"], data["service_map"])
+
+
 def _existing_store(data: Inputs) -> Store:
     return restore(data.new_store(), totals=data["stored_totals"], ledger=data["stored_ledger"])
 

@@ -7,9 +7,11 @@ one line: a quoted field can't hold a line feed.
 """
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,10 @@ from wiretally.storage.filesystem import literal_path
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
+# How Spark names the culprit when a task can't read a file, and when a listed file has vanished.
+_READ_FAILED = re.compile(r"\[FAILED_READ_FILE[.\w]*\] .*? while reading file (\S+)\.\s")
+_VANISHED = re.compile(r"\[PATH_NOT_FOUND\] Path does not exist: (.+?)\. SQLSTATE")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -61,6 +67,7 @@ class CsvFiles:
     # One row per line below a header: `file_id`, `line_text`.
     lines: DataFrame
 
+    @cached_property
     def headers(self) -> DataFrame:
         """The files, with `width`, the `positions` of the columns and `missing_titles`."""
         titles = self.layout.titles
@@ -70,21 +77,23 @@ class CsvFiles:
         missing = [F.when(F.col("positions")[c].isNull(), titles[c][0]) for c in titles]
         return (
             self.files.withColumn("header", F.transform(cells, text.csv_value))
-            .withColumns({"width": F.size(header), "positions": F.struct(*positions)})
+            .withColumns({"width": F.zeroifnull(F.size(header)), "positions": F.struct(*positions)})
             .withColumn("missing_titles", F.nullif(F.concat_ws(",", *missing), F.lit("")))
-            .drop("header", "header_text")
+            .drop("header")
         )
 
+    @cached_property
     def rows(self) -> DataFrame:
         """`file_id`, the layout's columns as text, and whether the line is `overlong`.
 
         Empty lines give no rows. Fields that are empty, absent or without a title are null.
         """
-        columns = self.layout.titles
-        fields = {column: F.get("fields", F.col("positions")[column]) for column in columns}
-        values = {column: text.csv_value(F.col(column)) for column in columns}
+        values = {
+            column: text.csv_value(F.get("fields", F.col("positions")[column]))
+            for column in self.layout.titles
+        }
         parsed = evaluated_once(**values, overlong=F.col("overlong"))
-        return self._split_lines().withColumns(fields).select("file_id", parsed)
+        return self._split_lines().select("file_id", parsed)
 
     def overlong_files(self) -> DataFrame:
         """The ids of the files that have a line with more fields than their header."""
@@ -93,7 +102,7 @@ class CsvFiles:
     def _split_lines(self) -> DataFrame:
         return (
             self.lines.where(F.col("line_text") != "")
-            .join(self.headers().select("file_id", "width", "positions"), "file_id")
+            .join(self.headers.select("file_id", "width", "positions"), "file_id")
             .withColumn("fields", text.split_csv_line(F.col("line_text")))
             .withColumn("overlong", F.size("fields") > F.col("width"))
         )
@@ -123,6 +132,17 @@ def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
     return CsvFiles(layout, files.drop("copies"), others.union(headers.select("file_id", copies)))
 
 
+def blamed_by(error: Exception) -> Column:
+    """Whether a listed file is the one that `error`, raised while reading, says is unreadable."""
+    if failed := _READ_FAILED.search(str(error)):
+        path = unquote(failed[1])
+    elif vanished := _VANISHED.search(str(error)):
+        path = re.sub(r"\\(.)", r"\1", vanished[1])
+    else:
+        return F.lit(False)
+    return _without_host(F.col("path")) == _without_host(F.lit(path))
+
+
 def _first_lines(scan: DataFrame, layout: Layout) -> DataFrame:
     """Each file's first line, null if it holds no title, and how often that line occurs.
 

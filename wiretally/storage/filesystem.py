@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -52,22 +53,22 @@ class FileSystem:
                 yield name
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        if not self.is_file(path):
+            raise FileNotFoundError(f"No such file: {path}")
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, but never over an existing one."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"Can't move {source} to {target}")
 
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Reserve a folder name below `parent` that nothing else can be using."""

@@ -22,7 +22,7 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    """A new folder that lasts as long as the enclosing `scratch_scope`, or the application."""
     parent = (_scope.get() or _application_folder(spark, _shared_folder(spark))).path
     return FileSystem(spark, parent).new_folder(parent, label)
 

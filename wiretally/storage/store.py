@@ -47,6 +47,14 @@ class Part:
     day: str | None = None
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """A scan of the rows that an upsert was given, and the days that they touch."""
+
+    rows: DataFrame
+    days: list[date]
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""
 
@@ -130,7 +138,8 @@ class Snapshot:
     def __init__(self, store: Store, version: int):
         self.store = store
         self.version = version
-        manifest = json.loads(store.files.read_text(store.manifest_path(version))) if version else {}
+        path = store.manifest_path(version)
+        manifest = json.loads(store.files.read_text(path)) if version else {}
         self.parts: dict[str, list[Part]] = {
             name: [Part(**part) for part in parts]
             for name, parts in manifest.get("tables", {}).items()
@@ -173,8 +182,8 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.parts[table.name] = self._write(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> list[date]:
-        """Merge `rows`, which hold each key once, into `table`; return the days they touch.
+    def upsert(self, table: Table, rows: DataFrame) -> Upserted:
+        """Merge `rows`, which hold each key once, into `table`.
 
         Stored parts that dwarf the new rows are left in place and combined with them on read,
         until enough has been added to be worth a rewrite. A quarter of an hour of traffic thus
@@ -188,7 +197,8 @@ class Transaction(Snapshot):
             kept = [part for part in self.parts[table.name] if part not in due]
             merged = self._write(table, table.combine(self._scan(table, due)))
             self.parts[table.name] = kept + merged
-        return [date.fromisoformat(part.day) for part in added if part.day]
+        days = [date.fromisoformat(part.day) for part in added if part.day]
+        return Upserted(self._scan(table, added), days)
 
     def manifest(self) -> str:
         tables = {name: [asdict(part) for part in parts] for name, parts in self.parts.items()}
@@ -202,7 +212,8 @@ class Transaction(Snapshot):
         if table.day_column is None:
             rows.write.parquet(target.path)
             return [Part(folder, store.files.size(target.path))]
-        rows.withColumn("day", F.col(table.day_column)).write.partitionBy("day").parquet(target.path)
+        by_day = rows.withColumn("day", F.col(table.day_column))
+        by_day.write.partitionBy("day").parquet(target.path)
         return [
             Part(each, store.files.size(f"{store.root}/{each}"), each.rpartition("=")[2])
             for each in store.day_folders(folder)

@@ -11,7 +11,6 @@ from wiretally.operators.flows import valid_flows
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.ordering import with_island
 from wiretally.operators.services import with_service
-from wiretally.storage.scratch import materialize
 from wiretally.storage.store import Store, Table, Transaction
 from wiretally.streaming.sink import Trigger, start_updates
 
@@ -55,13 +54,15 @@ def _newest_pairs(rows: DataFrame) -> DataFrame:
 
 SERVICE_HOURLY = Table(
     "service_hourly",
-    "hour_start timestamp_ntz, app_name string, src_label string, flows bigint, total_volume bigint",
+    "hour_start timestamp_ntz, app_name string, src_label string, "
+    "flows bigint, total_volume bigint",
     combine=_sum_hours,
 )
 
 SESSIONS = Table(
     "sessions",
-    "src string, session_start timestamp_ntz, last_ts timestamp_ntz, flows bigint, total_volume bigint",
+    "src string, session_start timestamp_ntz, last_ts timestamp_ntz, "
+    "flows bigint, total_volume bigint",
     combine=_join_sessions,
 )
 
@@ -71,7 +72,9 @@ DIRECTIONS = Table("directions", _PAIR_SCHEMA, combine=_sum_directions, day_colu
 TWO_WAY_PAIRS = Table("two_way_pairs", f"{_PAIR_SCHEMA}, run bigint", combine=_newest_pairs)
 
 
-def start_service_hourly(records: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
+def start_service_hourly(
+    records: DataFrame, store: Store, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep `SERVICE_HOURLY`: traffic per hour, service and calling host.
 
     Names come from the lookups that the store holds when the job starts.
@@ -79,16 +82,15 @@ def start_service_hourly(records: DataFrame, store: Store, trigger: Trigger = No
     hosts, services = HostIndex(store.read(HOSTS)), store.read(SERVICES)
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        hour = clock.floor_to(F.col("minute"), clock.HOUR).alias("hour")
+        hour = clock.timestamp_at(clock.floor_to(F.col("minute"), clock.HOUR)).alias("hour_start")
         contacts = (
             valid_flows(batch)
             .groupBy(hour, "src", "dst", "dport")
             .agg(F.count("*").alias("flows"), *sums("total_volume"))
         )
-        named = hosts.name(with_service(contacts, services, "inner"), hostname="src").withColumns(
-            {"hour_start": clock.timestamp_at(F.col("hour")), "src_label": F.coalesce("hostname", "src")}
-        )
-        transaction.upsert(SERVICE_HOURLY, _sum_hours(named))
+        named = hosts.name(with_service(contacts, services, "inner"), hostname="src")
+        labelled = named.withColumn("src_label", F.coalesce("hostname", "src"))
+        transaction.upsert(SERVICE_HOURLY, _sum_hours(labelled))
 
     return start_updates(records, store, "service_hourly", update, trigger)
 
@@ -109,7 +111,9 @@ def start_sessions(records: DataFrame, store: Store, trigger: Trigger = None) ->
     return start_updates(records, store, "sessions", update, trigger)
 
 
-def start_two_way_pairs(records: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
+def start_two_way_pairs(
+    records: DataFrame, store: Store, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep `TWO_WAY_PAIRS`: addresses with flows in both directions within one window.
 
     Flows are summed per direction rather than joined to each other, so each counts once and a busy
@@ -117,10 +121,9 @@ def start_two_way_pairs(records: DataFrame, store: Store, trigger: Trigger = Non
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        seen = materialize(_sum_directions(_oriented(valid_flows(batch))))
-        days = transaction.upsert(DIRECTIONS, seen)
-        matched = transaction.read(DIRECTIONS, days).dropna(subset=_PAIR_VOLUMES)
-        changed = matched.join(seen, _PAIR_KEY, "left_semi")
+        seen = transaction.upsert(DIRECTIONS, _sum_directions(_oriented(valid_flows(batch))))
+        matched = transaction.read(DIRECTIONS, seen.days).dropna(subset=_PAIR_VOLUMES)
+        changed = matched.join(seen.rows, _PAIR_KEY, "left_semi")
         transaction.upsert(TWO_WAY_PAIRS, changed.withColumn("run", F.lit(transaction.run)))
 
     return start_updates(records, store, "two_way_pairs", update, trigger)

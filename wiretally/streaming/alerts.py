@@ -27,11 +27,10 @@ NEW_FLOW_ALERTS = Table(
     f"{FLOW_KEY_SCHEMA}, src_hostname string, dst_hostname string, seen_token string",
 )
 
-# Who contacted which endpoint in which quarter-hour `slot`.
+# Who contacted which endpoint in which quarter-hour `slot`; once per batch that says so.
 CONTACTS = Table(
     "contacts",
     "flow_day date, slot bigint, src string, dst string, dport int",
-    combine=lambda rows: rows.distinct(),
     day_column="flow_day",
 )
 
@@ -42,7 +41,9 @@ FANOUT_ALERTS = Table(
 )
 
 
-def start_new_flow_alerts(records: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
+def start_new_flow_alerts(
+    records: DataFrame, store: Store, trigger: Trigger = None
+) -> StreamingQuery:
     """Append one row to `NEW_FLOW_ALERTS` for each flow key that the store's totals lack."""
     hosts = HostIndex(store.read(HOSTS))
 
@@ -63,22 +64,21 @@ def start_fanout_alerts(
 ) -> StreamingQuery:
     """Keep `FANOUT_ALERTS`: sources that reach `min_endpoints` endpoints within an hour.
 
-    An hour starts on every quarter. Counts are exact, and a batch recounts only the hours of the
-    sources that it holds.
+    An hour starts on every quarter, and counts are exact. A batch recounts only the hours that it
+    touches, and in them only the sources that have a quarter of `min_endpoints` in some quarter.
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         slot = clock.floor_to(F.col("minute"), clock.QUARTER_HOUR).alias("slot")
-        seen = materialize(valid_flows(batch).select(slot, "src", "dst", "dport").distinct())
-        days = transaction.upsert(CONTACTS, seen.withColumn("flow_day", clock.date_at(F.col("slot"))))
-        around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-        touched = materialize(_in_periods(seen).select("period", "src").distinct())
+        contacts = valid_flows(batch).select(slot, "src", "dst", "dport").distinct()
+        dated = contacts.withColumn("flow_day", clock.date_at(F.col("slot")))
+        seen = transaction.upsert(CONTACTS, dated)
+        around = {day + timedelta(days=shift) for day in seen.days for shift in (-1, 0, 1)}
         alerts = (
-            _in_periods(transaction.read(CONTACTS, around))
-            .join(touched, ["period", "src"], "left_semi")
-            .groupBy(clock.timestamp_at(F.col("period")).alias("period_start"), "src", "dst")
+            _worth_recounting(transaction.read(CONTACTS, around), seen.rows, min_endpoints)
+            .groupBy("period", "src", "dst")
             .agg(F.count_distinct("dport").alias("ports"))
-            .groupBy("period_start", "src")
+            .groupBy(clock.timestamp_at(F.col("period")).alias("period_start"), "src")
             .agg(F.sum("ports").alias("endpoints"), F.count("*").alias("destinations"))
             .where(F.col("endpoints") >= min_endpoints)
         )
@@ -87,8 +87,20 @@ def start_fanout_alerts(
     return start_updates(records, store, "fanout_alerts", update, trigger)
 
 
-def _in_periods(contacts: DataFrame) -> DataFrame:
-    """Repeat each contact for the four hours that hold its slot."""
-    earliest = F.col("slot") - (clock.HOUR - clock.QUARTER_HOUR)
-    periods = F.sequence(earliest, "slot", F.lit(clock.QUARTER_HOUR))
-    return contacts.withColumn("period", F.explode(periods))
+def _worth_recounting(contacts: DataFrame, new: DataFrame, min_endpoints: int) -> DataFrame:
+    """The `contacts` of every `period` and source in which `new` ones may have caused an alert."""
+    quarters = range(0, clock.HOUR, clock.QUARTER_HOUR)
+    periods_of_slot = F.explode(F.array(*(F.col("slot") - quarter for quarter in quarters)))
+    slots_of_period = F.explode(F.array(*(F.col("period") + quarter for quarter in quarters)))
+    periods = new.select("slot").distinct().select(periods_of_slot.alias("period")).distinct()
+    calendar = materialize(periods.withColumn("slot", slots_of_period))
+    busy = materialize(
+        contacts.join(calendar, "slot", "left_semi")
+        .groupBy("src", "slot")
+        .count()
+        .where(F.col("count") * len(quarters) >= min_endpoints)
+        .join(calendar, "slot")
+        .select("period", "src")
+        .distinct()
+    )
+    return contacts.join(calendar, "slot").join(busy, ["period", "src"], "left_semi")
