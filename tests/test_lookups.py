@@ -6,8 +6,14 @@ from ipaddress import IPv4Address, IPv4Network
 
 import pytest
 
-from tests.support import bag, flows_frame, frame, mapping, record, write_lines
-from wiretally import LookupRefusedError, create_report_view, load_hosts, load_services
+from tests.support import HEADER, bag, flows_frame, frame, mapping, record, write_lines
+from wiretally import (
+    LookupRefusedError,
+    create_report_view,
+    import_flows,
+    load_hosts,
+    load_services,
+)
 from wiretally.jobs.tables import HOSTS, SERVICES, restore
 from wiretally.operators.flows import total_flows
 from wiretally.operators.hosts import HostIndex, host_ranges
@@ -74,6 +80,17 @@ def test_a_reload_relabels_the_view_without_rewriting_totals(spark, store, tmp_p
     assert store.snapshot().parts["totals"] == totals
 
 
+def test_the_view_shows_a_later_import(spark, store, tmp_path):
+    load_hosts(store, write_lines(tmp_path / "hosts.csv", "Address,Hostname", "10.0.0.0/8,lan"))
+    create_report_view(store, "report")
+    assert spark.table("report").isEmpty()
+
+    name, *fields = record()
+    write_lines(tmp_path / "inbox" / name, HEADER, ",".join(fields))
+    import_flows(store, str(tmp_path / "inbox"))
+    assert bag(spark.table("report"), "src_hostname", "total_volume") == {("lan", 2): 1}
+
+
 def test_the_index_names_addresses_like_a_search_of_all_ranges(spark):
     rng = random.Random(1)
     centres = [0, 2**32 - 1, 0x0A00FFFF, 0xC0A80180]
@@ -96,5 +113,5 @@ def test_the_index_names_addresses_like_a_search_of_all_ranges(spark):
         spark, [(str(block), name) for block, name in entries], "address string, hostname string"
     )
     rows = frame(spark, [(address,) for address in expected], "address string")
-    named = HostIndex(host_ranges(typed)).name(rows, hostname="address")
+    named = HostIndex.of(host_ranges(typed)).name(rows, hostname="address")
     assert mapping(named, "address", "hostname") == expected

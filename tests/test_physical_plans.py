@@ -54,7 +54,7 @@ def test_an_import_pushes_the_names_of_its_files_into_the_scan(spark, datasets,
 
 def test_naming_splits_a_hot_address_when_lookups_are_too_large_to_broadcast(spark, plan_of):
     entries = [("10.0.0.0/16", "campus"), ("10.0.0.0/24", "core"), ("10.0.0.53", "resolver")]
-    hosts = HostIndex(host_ranges(frame(spark, entries, "address string, hostname string")))
+    hosts = HostIndex.of(host_ranges(frame(spark, entries, "address string, hostname string")))
     anyone = ipv4.dotted(F.xxhash64("id"))
     flows = spark.range(30_000, numPartitions=8).select(
         anyone.alias("src"),

@@ -18,7 +18,7 @@ DAILY = Table(
     "daily",
     "on_day date, n bigint",
     lambda rows: rows.groupBy("on_day").agg(*sums("n")),
-    day_column="on_day",
+    partition_by="on_day",
     rewrite_ratio=math.inf,
 )
 
@@ -29,7 +29,7 @@ def counts(spark, *rows):
 
 def upsert(store, table, rows):
     with store.transaction() as transaction:
-        return transaction.upsert(table, rows).days
+        return transaction.upsert(table, rows).partitions
 
 
 def local(uri):
@@ -102,7 +102,7 @@ def test_only_the_days_that_an_upsert_touches_are_rewritten(spark, store):
     upsert(store, DAILY, frame(spark, [(str(first), 1), (str(second), 2)], schema))
     untouched, replaced = store.snapshot().parts["daily"]
 
-    assert upsert(store, DAILY, frame(spark, [(str(second), 5)], schema)) == [second]
+    assert upsert(store, DAILY, frame(spark, [(str(second), 5)], schema)) == [str(second)]
     assert untouched in store.snapshot().parts["daily"]
     assert mapping(store.read(DAILY), "on_day", "n") == {first: 1, second: 7}
     assert mapping(store.snapshot().read(DAILY, [second]), "on_day", "n") == {second: 7}

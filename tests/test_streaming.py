@@ -22,7 +22,7 @@ from tests.support import (
     record,
     write_lines,
 )
-from wiretally import read_totals
+from wiretally import read_report, read_totals
 from wiretally.jobs.tables import LEDGER, restore
 from wiretally.operators.flows import total_flows
 from wiretally.schemas import RECORDS_SCHEMA, SERVICES_SCHEMA
@@ -85,6 +85,20 @@ def test_a_batch_that_is_repeated_after_a_crash_adds_nothing(store, feed, monkey
     assert bag(read_totals(store), "total_volume") == {(11,): 1}
 
 
+def test_a_batch_that_another_writer_overtakes_is_processed_again(spark, store, feed, monkeypatch):
+    begin = store.begin
+
+    def begin_and_be_overtaken():
+        monkeypatch.undo()
+        transaction = begin()
+        restore(store, services=frame(spark, [("10.0.0.2", 443, "shop")], SERVICES_SCHEMA))
+        return transaction
+
+    monkeypatch.setattr(store, "begin", begin_and_be_overtaken)
+    feed(imports.start_flow_totals, [record()])
+    assert bag(read_report(store), "app_name", "total_volume") == {("shop", 2): 1}
+
+
 def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path):
     def deliver(turn, name, header, volume):
         line = f"10.0.0.1,10.0.0.2,WEB,443,{volume},0,0"

@@ -129,24 +129,27 @@ def coverage_gaps(listing: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def overlaps(records: DataFrame) -> DataFrame:
-    """Pairs of files whose windows share time, with the traffic of the flow keys in both.
+    """Pairs of files with flows whose windows share time, and the traffic of the keys in both.
 
-    The keys of the smaller file are looked up in the larger, so a day-long capture isn't copied
-    for each of the quarter-hours that it covers.
+    Pairs are found from names alone. The keys of the smaller file are then looked up in the larger,
+    so a day-long capture isn't copied for each of the quarter-hours that it covers.
     """
-    pairs = materialize(_overlapping_pairs(valid_flows(records).groupBy("file_name").count()))
+    files = materialize(records.groupBy("file_name").count())
+    pairs = materialize(_overlapping_pairs(captures.only_captures(files)))
     involved = pairs.select(F.explode(F.array("small", "large")).alias("file_name")).distinct()
     volumes = materialize(
         valid_flows(records_of(involved, records))
         .groupBy("file_name", *FLOW_KEY)
         .agg(*sums("total_volume"))
     )
+    with_flows = volumes.select("file_name").distinct()
+    listed = pairs.join(with_flows.toDF("small"), "small").join(with_flows.toDF("large"), "large")
     small, large = (volumes.toDF(side, *FLOW_KEY, f"{side}_volume") for side in ("small", "large"))
     shared = pairs.join(small, "small").join(large, ["large", *FLOW_KEY])
     sides = [record(file=side, volume=f"{side}_volume") for side in ("small", "large")]
     a, b = F.least(*sides), F.greatest(*sides)
     return (
-        pairs.unionByName(shared, allowMissingColumns=True)
+        listed.unionByName(shared, allowMissingColumns=True)
         .groupBy("small", "large", "overlap_minutes")
         .agg(F.count("src").alias("shared_keys"), *sums_or_zero("small_volume", "large_volume"))
         .select(a.file, b.file, "overlap_minutes", "shared_keys", a.volume, b.volume)
@@ -208,8 +211,8 @@ def _overlapping_pairs(files: DataFrame) -> DataFrame:
     """Two windows overlap if one starts in a minute of the other, so only true pairs are formed."""
     window = windows.window_in(F.col("file_name"))
     start, end = windows.start_minute(window), windows.end_minute(window)
-    file = record(flows="count", id="file_name", start=start, end=end)
-    files = materialize(files.select(file.alias("file")))
+    file = record(rows="count", id="file_name", start=start, end=end)
+    files = files.select(file.alias("file"))
     one, later = F.col("one"), F.col("later")
     return (
         files.toDF("one")

@@ -71,7 +71,7 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     the interval that the previous such place opened.
     """
     ranges = materialize(ranges)
-    index, border = HostIndex(ranges), F.col("border")
+    index, border = HostIndex.of(ranges), F.col("border")
     borders = ranges.select(F.explode(F.array("start_int", F.col("end_int") + 1)).alias("border"))
     borders = index.name_number(borders.distinct(), "hostname", border - 1)
     changes = index.name_number(borders, "next_name", border).where(
@@ -130,7 +130,7 @@ def traffic_by_name_at_the_time(records: DataFrame, editions: Editions) -> DataF
         .agg(measures.flow_count(), *sums("total_volume"), *measures.time_span())
     )
     return (
-        HostIndex(editions.ranges, per=["edition"])
+        HostIndex.of(editions.ranges, per=["edition"])
         .name(per_edition, hostname="src")
         .groupBy("src", "hostname")
         .agg(*sums("flows", "total_volume"), *measures.merged_time_span())

@@ -9,6 +9,8 @@ No pair is missed, and yet almost none is looked at:
 4. Only the survivors have their shared destinations counted.
 
 A set is never gathered into one row or task, so a scanner with millions of destinations is fine.
+The filter is weakest where many different sets consist of popular destinations only; that work is
+spread evenly over the cluster.
 """
 
 from fractions import Fraction

@@ -6,8 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wiretally.jobs.tables import HOSTS, SERVICES, TOTALS
-from wiretally.operators.hosts import HostIndex
+from wiretally.jobs.tables import SERVICES, TOTALS, host_index
 from wiretally.operators.report import as_published, enrich
 from wiretally.schemas import REPORT_TITLES, VOLUMES
 from wiretally.sources.listing import pin_listing
@@ -36,7 +35,7 @@ _MARKER = "_EXPORT"
 def read_report(store: Store) -> DataFrame:
     """The enriched flow report, from the totals and lookups that the store holds now."""
     snapshot = store.snapshot()
-    return enrich(snapshot.read(TOTALS), HostIndex(snapshot.read(HOSTS)), snapshot.read(SERVICES))
+    return enrich(snapshot.read(TOTALS), host_index(snapshot), snapshot.read(SERVICES))
 
 
 def create_report_view(store: Store, name: str = REPORT_VIEW) -> None:

@@ -26,7 +26,7 @@ DAILY_TOTALS = Table(
     "daily_totals",
     f"flow_day date, {FLOW_KEY_SCHEMA}, flows bigint, {VOLUMES_SCHEMA}, updated_week date",
     combine=_sum_by_day,
-    day_column="flow_day",
+    partition_by="flow_day",
     rewrite_ratio=math.inf,
 )
 
@@ -48,6 +48,6 @@ def update_daily_totals(store: Store, listing: DataFrame, records: DataFrame) ->
             return []
         flows = valid_flows(records_of(new, records)).join(new, "file_name")
         flows = flows.withColumns({"flow_day": clock.date_at(F.col("minute")), "flows": F.lit(1)})
-        days = transaction.upsert(DAILY_TOTALS, _sum_by_day(flows)).days
+        days = transaction.upsert(DAILY_TOTALS, _sum_by_day(flows)).partitions
         transaction.replace(DAILY_FILES, counted.union(new.select("file_name")).hint("rebalance"))
-    return days
+    return [date.fromisoformat(day) for day in days]

@@ -10,8 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wiretally.jobs.tables import HOSTS, SERVICES, TOTALS
-from wiretally.operators.hosts import HostIndex
+from wiretally.jobs.tables import SERVICES, TOTALS, host_index, replace_hosts, replace_services
 from wiretally.operators.lookups import HOST_LOOKUP, SERVICE_LOOKUP, Lookup
 from wiretally.operators.report import NAME_COLUMNS, with_names
 from wiretally.schemas import FLOW_KEY
@@ -21,7 +20,7 @@ from wiretally.storage.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
-_TABLES = {HOST_LOOKUP: HOSTS, SERVICE_LOOKUP: SERVICES}
+_REPLACE = {HOST_LOOKUP: replace_hosts, SERVICE_LOOKUP: replace_services}
 
 
 class LookupRefusedError(ValueError):
@@ -67,7 +66,7 @@ def relabelled_flows(before: Snapshot, after: Snapshot) -> DataFrame:
     """The stored flows to which two versions of the lookups give different names."""
     rows = after.read(TOTALS).select(*FLOW_KEY, "total_volume")
     for age, snapshot in (("old", before), ("new", after)):
-        rows = with_names(rows, HostIndex(snapshot.read(HOSTS)), snapshot.read(SERVICES))
+        rows = with_names(rows, host_index(snapshot), snapshot.read(SERVICES))
         rows = rows.withColumnsRenamed({name: f"{age}_{name}" for name in NAME_COLUMNS})
     old, new = (F.array(*(f"{age}_{name}" for name in NAME_COLUMNS)) for age in ("old", "new"))
     names = [f"{age}_{name}" for name in NAME_COLUMNS for age in ("old", "new")]
@@ -85,7 +84,7 @@ def _load_file(store: Store, lookup: Lookup, path: str) -> LoadReport:
 def _replace(store: Store, lookup: Lookup, editions: CsvFiles, file: Row) -> LoadReport:
     rows = editions.rows.where(F.col("file_id") == file.file_id)
     with store.transaction() as transaction:
-        transaction.replace(_TABLES[lookup], lookup.entries(rows))
+        _REPLACE[lookup](transaction, lookup.entries(rows))
     report = LoadReport(lookup.kind, file.loaded_rows, file.dropped_rows, lookup.rejects(rows))
     log.log(logging.WARNING if report.dropped_rows else logging.INFO, "%s", report)
     return report

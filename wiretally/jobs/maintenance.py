@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions import clock, windows
 from wiretally.functions.columns import sum_if
-from wiretally.jobs.tables import HOSTS, LEDGER, SERVICES, TOTALS
-from wiretally.operators.hosts import HostIndex
+from wiretally.jobs.tables import LEDGER, SERVICES, TOTALS, host_index
 from wiretally.operators.services import with_service
 from wiretally.schemas import FLOW_KEY, TOTALS_SCHEMA, VOLUMES, conform
 from wiretally.storage.scratch import ScratchTable, materialize
@@ -54,7 +53,7 @@ def expire(store: Store, flows: DataFrame, idle_days: int = 21) -> DataFrame:
     with store.transaction() as transaction:
         totals = transaction.read(TOTALS)
         stale = _stale_totals(totals, flows, idle_days)
-        named = HostIndex(transaction.read(HOSTS)).name(stale, dst_hostname="dst")
+        named = host_index(transaction).name(stale, dst_hostname="dst")
         named = with_service(named, transaction.read(SERVICES))
         named = materialize(conform(named, ARCHIVE.schema))
         if not named.isEmpty():

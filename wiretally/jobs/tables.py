@@ -1,4 +1,4 @@
-"""The four tables at the heart of a store. Tokens name no sensor, so each sensor has its own."""
+"""The tables at the heart of a store. Tokens name no sensor, so each sensor has its own."""
 
 from datetime import UTC, datetime
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wiretally.functions import windows
 from wiretally.operators.captures import with_bounds
 from wiretally.operators.flows import merge_totals, stamp_run, with_derived_keys
-from wiretally.operators.hosts import host_ranges
+from wiretally.operators.hosts import LEVELS, HostIndex, host_ranges, winning_blocks
 from wiretally.schemas import SERVICES_SCHEMA, TOTALS_SCHEMA, conform
-from wiretally.storage.store import Store, Table
+from wiretally.storage.store import Snapshot, Store, Table, Transaction
 
 # `first_run` and `last_run` are the store versions that inserted a key and last added to it.
 TOTALS = Table("totals", f"{TOTALS_SCHEMA}, first_run bigint, last_run bigint", merge_totals)
@@ -26,9 +26,25 @@ HOSTS = Table(
     "hosts", "address string, hostname string, start_int bigint, end_int bigint, prefix_len int"
 )
 
+# The host list prepared for matching. It is written once per load, not once per report.
+HOST_BLOCKS = Table("host_blocks", "level int, block bigint, name string", partition_by="level")
+
 SERVICES = Table("services", SERVICES_SCHEMA)
 
 
+def replace_hosts(transaction: Transaction, ranges: DataFrame) -> None:
+    transaction.replace(HOSTS, ranges)
+    transaction.replace(HOST_BLOCKS, winning_blocks(transaction.read(HOSTS)))
+
+
+def replace_services(transaction: Transaction, services: DataFrame) -> None:
+    transaction.replace(SERVICES, services)
+
+
+def host_index(snapshot: Snapshot) -> HostIndex:
+    return HostIndex({level: snapshot.read(HOST_BLOCKS, [level]) for level in LEVELS})
+
+
 def read_totals(store: Store) -> DataFrame:
     """The all-time totals, with the addresses' numbers and the fingerprint."""
     return with_derived_keys(store.read(TOTALS).drop("first_run", "last_run"))
@@ -70,7 +86,7 @@ def restore(
             window = windows.window_of_token(F.col("file_token"))
             transaction.replace(LEDGER, with_bounds(ledger.withColumn("window", window)))
         if host_entries is not None:
-            transaction.replace(HOSTS, host_ranges(host_entries))
+            replace_hosts(transaction, host_ranges(host_entries))
         if services is not None:
-            transaction.replace(SERVICES, services)
+            replace_services(transaction, services)
     return store

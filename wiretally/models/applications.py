@@ -12,12 +12,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretally.functions import clock
+from wiretally.functions import clock, windows
 from wiretally.functions.columns import greatest_by, log_scale, sum_if, sums
+from wiretally.operators.captures import only_captures
 from wiretally.operators.flows import valid_flows
 from wiretally.schemas import FLOW_KEY
 from wiretally.storage.filesystem import literal_path
-from wiretally.storage.scratch import ScratchTable
+from wiretally.storage.scratch import ScratchTable, materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,9 +83,7 @@ def predict(flows: DataFrame, model: DataFrame) -> DataFrame:
 
 def backtest(records: DataFrame, model_path: str, recent_days: int = 3) -> Evaluation:
     """Train on all but the last `recent_days`, and label those with the saved model."""
-    minute = F.col("minute")
-    (last_day,) = valid_flows(records).agg(clock.floor_to(F.max(minute), clock.DAY)).first()
-    recent = minute >= (last_day or 0) - (recent_days - 1) * clock.DAY
+    recent = F.col("minute") >= _last_midnight(records) - (recent_days - 1) * clock.DAY
     train(valid_flows(records, where=~recent), model_path)
     labelled = F.col("application") != UNCLASSIFIED
     right = F.col("application").eqNullSafe(F.col("predicted_application"))
@@ -98,6 +97,15 @@ def backtest(records: DataFrame, model_path: str, recent_days: int = 3) -> Evalu
     return evaluation
 
 
+def _last_midnight(records: DataFrame) -> int:
+    """The first minute of the last day with a valid flow, without validating every row."""
+    minute = F.col("minute")
+    files = only_captures(materialize(records.select("file_name").distinct()))
+    midnight = clock.floor_to(windows.start_minute(F.col("window")), clock.DAY)
+    (days,) = files.agg(F.sort_array(F.collect_set(midnight), asc=False)).first()
+    return next((day for day in days if not valid_flows(records, minute >= day).isEmpty()), 0)
+
+
 def _shape() -> list[Column]:
     """A flow's order of magnitude, and that of its answer relative to its request."""
     size = F.floor(log_scale("total_volume"))

@@ -7,7 +7,8 @@ Varghese, 1999). A range gives at most 128 blocks, except that all ranges of one
 below 9 give at most 65,536 together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,8 @@ from wiretally.functions import ipv4, text
 from wiretally.functions.columns import evaluated_once
 from wiretally.storage.scratch import materialize_by
 
-RANGE_COLUMNS = ["address", "hostname", "start_int", "end_int", "prefix_len"]
-
 # Prefix lengths of the blocks into which ranges are cut.
-_LEVELS = (16, 24, 32)
+LEVELS = (16, 24, 32)
 
 
 def judge_entries(entries: DataFrame) -> DataFrame:
@@ -84,26 +83,31 @@ def join_containing_ranges(rows: DataFrame, number: Column, ranges: DataFrame) -
 
     No join key covers more than 65,536 addresses, so even 0.0.0.0/0 makes no hot key.
     """
-    blocks = rows.withColumn("level", F.explode(F.lit(list(_LEVELS))))
+    blocks = rows.withColumn("level", F.explode(F.lit(list(LEVELS))))
     blocks = blocks.withColumn("block", _block(number, F.col("level")))
     return blocks.join(_cut_into_blocks(ranges), ["level", "block"]).drop("level", "block")
 
 
-class HostIndex:
-    """Names addresses: the longest prefix wins, and then the smallest name.
+def winning_blocks(ranges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The `name` of each `level` and `block`: the longest prefix wins, then the smallest name."""
+    winner = F.min(F.struct(-F.col("prefix_len"), "hostname"))["hostname"]
+    return _cut_into_blocks(ranges).groupBy("level", *per, "block").agg(winner.alias("name"))
 
-    The winner of every block is settled once, here. Naming is then at most three left joins that
-    neither add nor drop rows and need no second pass over them. Each level is a written table of
-    its own, which Spark broadcasts only if it is small.
 
-    `per` are further join keys, for ranges that belong to several editions of the host list.
-    """
+@dataclass(frozen=True)
+class HostIndex:
+    """Names addresses by at most three left joins, which neither add nor drop rows."""
+
+    # The `winning_blocks` of each level. They are separate written tables, so that Spark can
+    # broadcast the small ones.
+    levels: Mapping[int, DataFrame]
+    # Further join keys, for ranges that belong to several editions of the host list.
+    per: Sequence[str] = ()
 
-    def __init__(self, ranges: DataFrame, per: Sequence[str] = ()):
-        self._per = list(per)
-        winner = F.min(F.struct(-F.col("prefix_len"), "hostname"))["hostname"]
-        blocks = _cut_into_blocks(ranges).groupBy("level", *per, "block").agg(winner.alias("name"))
-        self._levels = materialize_by(blocks, "level", _LEVELS)
+    @classmethod
+    def of(cls, ranges: DataFrame, per: Sequence[str] = ()) -> "HostIndex":
+        """Build the index of `ranges` in scratch space."""
+        return cls(materialize_by(winning_blocks(ranges, per), "level", LEVELS), per)
 
     def name(self, rows: DataFrame, **address_columns: str) -> DataFrame:
         """Add, under each keyword, the hostname of the address in that column, or null."""
@@ -114,11 +118,12 @@ class HostIndex:
     def name_number(self, rows: DataFrame, hostname: str, number: Column) -> DataFrame:
         """Add the column `hostname` for an address number."""
         named, names = rows.withColumn("_number", number), []
-        for level, blocks in sorted(self._levels.items(), reverse=True):
+        for level, blocks in sorted(self.levels.items(), reverse=True):
             names.append(f"_name_{level}")
-            named = named.withColumn("_block", _block(F.col("_number"), F.lit(level))).join(
-                blocks.toDF(*self._per, "_block", names[-1]), [*self._per, "_block"], "left"
-            )
+            keys = [*self.per, "_block"]
+            blocks = blocks.select(*self.per, "block", "name").toDF(*keys, names[-1])
+            named = named.withColumn("_block", _block(F.col("_number"), F.lit(level)))
+            named = named.join(blocks, keys, "left")
         found = F.coalesce(*names, F.lit(None).cast("string"))
         return named.select(*rows.columns, found.alias(hostname))
 
@@ -130,6 +135,6 @@ def _block(number: Column, level: Column) -> Column:
 def _cut_into_blocks(ranges: DataFrame) -> DataFrame:
     start, prefix_len, level = F.col("start_int"), F.col("prefix_len"), F.col("level")
     end = start + ipv4.block_size(prefix_len) - 1
-    coarsest_fit = F.coalesce(*(F.when(prefix_len <= each, each) for each in _LEVELS))
+    coarsest_fit = F.coalesce(*(F.when(prefix_len <= each, each) for each in LEVELS))
     blocks = F.sequence(_block(start, level), _block(end, level))
     return ranges.withColumn("level", coarsest_fit).withColumn("block", F.explode(blocks))

@@ -13,7 +13,7 @@ from wiretally.storage.scratch import ScratchTable
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 1000
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 200
 ) -> DataFrame:
     """An inner equi-join in which a hot key is spread over many tasks.
 

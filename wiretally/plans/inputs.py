@@ -21,7 +21,7 @@ class Inputs(Dataset):
         return host_ranges(self["host_entries"])
 
     def hosts(self) -> HostIndex:
-        return HostIndex(self.ranges())
+        return HostIndex.of(self.ranges())
 
     def editions(self, lookup: Lookup) -> CsvFiles:
         return lookup.editions(self["lookup_files"], self["lookup_lines"])

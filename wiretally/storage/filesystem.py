@@ -68,7 +68,8 @@ class FileSystem:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, but never over an existing one."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
-            raise FileExistsError(f"Can't move {source} to {target}")
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"Can't move {source} to {target}")
 
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Reserve a folder name below `parent` that nothing else can be using."""

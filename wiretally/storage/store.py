@@ -15,7 +15,6 @@ import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,8 @@ class Table:
     schema: str
     # Merges rows that separate runs added into one row per key. It must be associative.
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    # The date column by which the table is divided, if any.
-    day_column: str | None = None
+    # A date or integer column whose values are read and rewritten separately.
+    partition_by: str | None = None
     # An upsert rewrites stored rows only while they are at most this many times its own size.
     rewrite_ratio: float = 4
 
@@ -44,15 +43,15 @@ class Part:
 
     folder: str
     size: int
-    day: str | None = None
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
 class Upserted:
-    """A scan of the rows that an upsert was given, and the days that they touch."""
+    """A scan of the rows that an upsert was given, and the partitions that they touch."""
 
     rows: DataFrame
-    days: list[date]
+    partitions: list[str]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -105,18 +104,18 @@ class Store:
         Ask while no writer is running: uncommitted folders are listed too.
         """
         live = {part.folder for parts in self.snapshot().parts.values() for part in parts}
-        holding_live_days = {folder.rpartition("/")[0] for folder in live}
+        partly_live = {folder.rpartition("/")[0] for folder in live}
         obsolete = []
         for table in self.files.names(f"{self.root}/tables"):
             for write in self.files.names(f"{self.root}/tables/{table}"):
                 folder = f"tables/{table}/{write}"
-                folders = self.day_folders(folder) if folder in holding_live_days else [folder]
+                folders = self.partition_folders(folder) if folder in partly_live else [folder]
                 obsolete += [f"{self.root}/{each}" for each in folders if each not in live]
         return obsolete
 
-    def day_folders(self, folder: str) -> list[str]:
+    def partition_folders(self, folder: str) -> list[str]:
         names = self.files.names(f"{self.root}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith("day=")]
+        return [f"{folder}/{name}" for name in names if name.startswith("partition=")]
 
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
@@ -147,22 +146,22 @@ class Snapshot:
         # The last micro-batch that each stream has committed.
         self.batches: dict[str, int] = manifest.get("batches", {})
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of `table`, or only those of `days` if it is divided by day."""
-        by_day = self._parts_by_day(table)
-        wanted = by_day if days is None else {day.isoformat() for day in days}
-        groups = [parts for day, parts in by_day.items() if day in wanted]
+    def read(self, table: Table, partitions: Collection[object] | None = None) -> DataFrame:
+        """The rows of `table`, or only those with the given values of its partition column."""
+        stored = self._parts_by_partition(table)
+        wanted = stored if partitions is None else set(map(str, partitions))
+        groups = [parts for partition, parts in stored.items() if partition in wanted]
         settled = self._scan(table, [parts[0] for parts in groups if len(parts) == 1])
         layered = [part for parts in groups if len(parts) > 1 for part in parts]
         if not layered:
             return settled
         return settled.unionByName(table.combine(self._scan(table, layered)))
 
-    def _parts_by_day(self, table: Table) -> dict[str | None, list[Part]]:
-        by_day: dict[str | None, list[Part]] = {}
+    def _parts_by_partition(self, table: Table) -> dict[str | None, list[Part]]:
+        grouped: dict[str | None, list[Part]] = {}
         for part in self.parts.get(table.name, []):
-            by_day.setdefault(part.day, []).append(part)
-        return by_day
+            grouped.setdefault(part.partition, []).append(part)
+        return grouped
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         paths = [literal_path(f"{self.store.root}/{part.folder}") for part in parts]
@@ -191,14 +190,14 @@ class Transaction(Snapshot):
         """
         added = self._write(table, rows)
         self.parts[table.name] = self.parts.get(table.name, []) + added
-        by_day = self._parts_by_day(table)
-        due = [part for new in added for part in _due_for_rewrite(table, by_day[new.day])]
+        stored = self._parts_by_partition(table)
+        due = [part for new in added for part in _due_for_rewrite(table, stored[new.partition])]
         if due:
             kept = [part for part in self.parts[table.name] if part not in due]
             merged = self._write(table, table.combine(self._scan(table, due)))
             self.parts[table.name] = kept + merged
-        days = [date.fromisoformat(part.day) for part in added if part.day]
-        return Upserted(self._scan(table, added), days)
+        touched = [part.partition for part in added if part.partition]
+        return Upserted(self._scan(table, added), touched)
 
     def manifest(self) -> str:
         tables = {name: [asdict(part) for part in parts] for name, parts in self.parts.items()}
@@ -209,14 +208,15 @@ class Transaction(Snapshot):
         target = store.files.new_folder(f"{store.root}/tables/{table.name}", f"v{self.run}")
         folder = f"tables/{table.name}/{target.name}"
         rows = conform(rows, table.schema)
-        if table.day_column is None:
+        if table.partition_by is None:
             rows.write.parquet(target.path)
             return [Part(folder, store.files.size(target.path))]
-        by_day = rows.withColumn("day", F.col(table.day_column))
-        by_day.write.partitionBy("day").parquet(target.path)
+        # The column itself stays in the files, so that folders of different runs scan as one.
+        partitioned = rows.withColumn("partition", F.col(table.partition_by))
+        partitioned.write.partitionBy("partition").parquet(target.path)
         return [
             Part(each, store.files.size(f"{store.root}/{each}"), each.rpartition("=")[2])
-            for each in store.day_folders(folder)
+            for each in store.partition_folders(folder)
         ]
 
 

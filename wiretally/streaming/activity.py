@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.functions import clock, ipv4, windows
 from wiretally.functions.columns import sums
-from wiretally.jobs.tables import HOSTS, SERVICES
+from wiretally.jobs.tables import SERVICES, host_index
 from wiretally.operators.flows import valid_flows
-from wiretally.operators.hosts import HostIndex
 from wiretally.operators.ordering import with_island
 from wiretally.operators.services import with_service
 from wiretally.storage.store import Store, Table, Transaction
@@ -67,7 +66,7 @@ SESSIONS = Table(
 )
 
 # Every pair of addresses per window; the volume of a direction that hasn't been seen is null.
-DIRECTIONS = Table("directions", _PAIR_SCHEMA, combine=_sum_directions, day_column="flow_day")
+DIRECTIONS = Table("directions", _PAIR_SCHEMA, combine=_sum_directions, partition_by="flow_day")
 
 TWO_WAY_PAIRS = Table("two_way_pairs", f"{_PAIR_SCHEMA}, run bigint", combine=_newest_pairs)
 
@@ -77,11 +76,11 @@ def start_service_hourly(
 ) -> StreamingQuery:
     """Keep `SERVICE_HOURLY`: traffic per hour, service and calling host.
 
-    Names come from the lookups that the store holds when the job starts.
+    Names come from the lookups that the store holds when a row arrives.
     """
-    hosts, services = HostIndex(store.read(HOSTS)), store.read(SERVICES)
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
+        hosts, services = host_index(transaction), transaction.read(SERVICES)
         hour = clock.timestamp_at(clock.floor_to(F.col("minute"), clock.HOUR)).alias("hour_start")
         contacts = (
             valid_flows(batch)
@@ -122,7 +121,7 @@ def start_two_way_pairs(
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         seen = transaction.upsert(DIRECTIONS, _sum_directions(_oriented(valid_flows(batch))))
-        matched = transaction.read(DIRECTIONS, seen.days).dropna(subset=_PAIR_VOLUMES)
+        matched = transaction.read(DIRECTIONS, seen.partitions).dropna(subset=_PAIR_VOLUMES)
         changed = matched.join(seen.rows, _PAIR_KEY, "left_semi")
         transaction.upsert(TWO_WAY_PAIRS, changed.withColumn("run", F.lit(transaction.run)))
 

@@ -1,15 +1,15 @@
 """Alerts on a stream of raw records, raised in the micro-batch that gives cause."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.functions import clock, windows
-from wiretally.jobs.tables import HOSTS, TOTALS
+from wiretally.jobs.tables import TOTALS, host_index
 from wiretally.operators.flows import valid_flows
-from wiretally.operators.hosts import HostIndex
+from wiretally.operators.frames import union_all
 from wiretally.schemas import FLOW_KEY, FLOW_KEY_SCHEMA
 from wiretally.storage.scratch import materialize
 from wiretally.storage.store import Store, Table, Transaction
@@ -31,7 +31,7 @@ NEW_FLOW_ALERTS = Table(
 CONTACTS = Table(
     "contacts",
     "flow_day date, slot bigint, src string, dst string, dport int",
-    day_column="flow_day",
+    partition_by="flow_day",
 )
 
 FANOUT_ALERTS = Table(
@@ -45,16 +45,16 @@ def start_new_flow_alerts(
     records: DataFrame, store: Store, trigger: Trigger = None
 ) -> StreamingQuery:
     """Append one row to `NEW_FLOW_ALERTS` for each flow key that the store's totals lack."""
-    hosts = HostIndex(store.read(HOSTS))
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         token = windows.token(F.min("window")).alias("seen_token")
         seen = materialize(valid_flows(batch).groupBy(*FLOW_KEY).agg(token))
         history = [transaction.read(table).select(FLOW_KEY) for table in (TOTALS, NEW_FLOW_ALERTS)]
         # History is cut down to the batch's keys first, so a small batch doesn't shuffle all of it.
-        known = history[0].union(history[1]).join(seen, FLOW_KEY, "left_semi")
+        known = union_all(history).join(seen, FLOW_KEY, "left_semi")
         new = seen.join(known, FLOW_KEY, "left_anti")
-        transaction.upsert(NEW_FLOW_ALERTS, hosts.name(new, src_hostname="src", dst_hostname="dst"))
+        named = host_index(transaction).name(new, src_hostname="src", dst_hostname="dst")
+        transaction.upsert(NEW_FLOW_ALERTS, named)
 
     return start_updates(records, store, "new_flow_alerts", update, trigger)
 
@@ -73,7 +73,8 @@ def start_fanout_alerts(
         contacts = valid_flows(batch).select(slot, "src", "dst", "dport").distinct()
         dated = contacts.withColumn("flow_day", clock.date_at(F.col("slot")))
         seen = transaction.upsert(CONTACTS, dated)
-        around = {day + timedelta(days=shift) for day in seen.days for shift in (-1, 0, 1)}
+        days = map(date.fromisoformat, seen.partitions)
+        around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
         alerts = (
             _worth_recounting(transaction.read(CONTACTS, around), seen.rows, min_endpoints)
             .groupBy("period", "src", "dst")

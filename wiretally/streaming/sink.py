@@ -1,13 +1,14 @@
 """Exactly-once delivery of micro-batches to a store."""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretally.storage.scratch import scratch_scope
-from wiretally.storage.store import Store, Transaction
+from wiretally.storage.store import ConcurrentWriteError, Store, Transaction
 
 # Keyword arguments of `DataStreamWriter.trigger`, such as {"availableNow": True}.
 Trigger = Mapping[str, Any] | None
@@ -22,9 +23,17 @@ def start_query(
 ) -> StreamingQuery:
     """Run `process` on every micro-batch, resuming where the job `name` last stopped.
 
-    The checkpoint lies inside the store, so that the two are backed up and restored together.
+    The checkpoint lies inside the store, so that the two are backed up and restored together. A
+    batch that another writer overtakes, such as a load of the host list, is processed again.
     """
-    writer = stream.writeStream.foreachBatch(process)
+
+    def until_committed(batch: DataFrame, number: int) -> None:
+        while True:
+            with suppress(ConcurrentWriteError):
+                process(batch, number)
+                return
+
+    writer = stream.writeStream.foreachBatch(until_committed)
     writer = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
     return (writer.trigger(**trigger) if trigger else writer).start()
 
