@@ -123,6 +123,16 @@ def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path):
     assert store.read(LEDGER).count() == 3
 
 
+def test_syncing_a_folder_picks_up_a_file_that_was_repaired_in_place(store, tmp_path):
+    inbox, line = tmp_path / "in [1]", "10.0.0.1,10.0.0.2,WEB,443,1,0,0"
+    write_lines(inbox / capture_name(0), "broken")
+    imports.start_folder_sync(store, str(inbox), UNTIL_DONE).awaitTermination()
+    write_lines(inbox / capture_name(0), HEADER, line)
+    write_lines(inbox / capture_name(15), HEADER, line)
+    imports.start_folder_sync(store, str(inbox), UNTIL_DONE).awaitTermination()
+    assert bag(read_totals(store), "total_volume") == {(2,): 1}
+
+
 def test_a_late_row_corrects_its_own_hour(store, lookups, feed):
     feed(activity.start_service_hourly, [record(), record(minute=DAY), record(port=1)])
     feed(activity.start_service_hourly, [record(minute=59), record("8.8.8.8")])

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 
 from wiretally.jobs.export import export
@@ -9,7 +10,7 @@ from wiretally.jobs.imports import import_flows
 from wiretally.jobs.lookups import LoadReport, LookupRefusedError, load_hosts, load_services
 from wiretally.session import build_session
 from wiretally.storage.store import ConcurrentWriteError, Store
-from wiretally.streaming.imports import start_folder_import
+from wiretally.streaming.imports import start_folder_sync
 
 log = logging.getLogger("wiretally")
 
@@ -24,6 +25,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (OSError, LookupRefusedError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
+    except KeyboardInterrupt:
+        log.info("Stopped; the store is as last committed.")
+        return 130
     return 0
 
 
@@ -34,8 +38,14 @@ def _import_flows(store: Store, args: argparse.Namespace) -> None:
 
 def _watch(store: Store, args: argparse.Namespace) -> None:
     """Import capture files as they arrive, until stopped."""
-    trigger = {"processingTime": f"{args.seconds} seconds"}
-    start_folder_import(store, args.folder, trigger=trigger).awaitTermination()
+    query = start_folder_sync(store, args.folder, {"processingTime": f"{args.seconds} seconds"})
+    try:
+        # Waiting in Python rather than in the JVM lets an interrupt through.
+        while query.isActive:
+            time.sleep(1)
+    finally:
+        query.stop()
+    query.awaitTermination()
 
 
 def _load_hosts(store: Store, args: argparse.Namespace) -> None:

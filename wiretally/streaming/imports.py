@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wiretally.jobs.imports import import_files
+from wiretally.jobs.imports import import_files, import_flows
 from wiretally.jobs.tables import TOTALS
 from wiretally.operators.flows import stamp_run, total_flows, valid_flows
 from wiretally.sources.streams import watch_folder
+from wiretally.storage.filesystem import literal_path
 from wiretally.storage.store import Store, Transaction
 from wiretally.streaming.sink import Trigger, start_query, start_updates
 
@@ -14,14 +15,24 @@ from wiretally.streaming.sink import Trigger, start_query, start_updates
 _STREAM_RUN = 0
 
 
+def start_folder_sync(store: Store, folder: str, trigger: Trigger = None) -> StreamingQuery:
+    """Run `import_flows` on `folder` whenever a file lands in it.
+
+    This suits a sensor that repairs files in place, since every run tries failed files again.
+    """
+    arrivals = watch_folder(store.spark, literal_path(folder))
+    return start_query(
+        arrivals, store, "folder_sync", lambda *_: import_flows(store, folder), trigger
+    )
+
+
 def start_folder_import(
     store: Store, pattern: str, max_files: int | None = None, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Import capture files as they land in the folders matching `pattern`.
+    """Import deliveries, which never change, as they land in the folders matching `pattern`.
 
-    Of each window, the first sound file to arrive counts. Faulty files are logged, and the ledger
-    makes a repeated micro-batch harmless. Spark offers a path only once, so deliver a repaired file
-    to a new folder, or pick it up with `import_flows`.
+    Of each window, the first sound file to arrive counts; a repair comes as a new delivery in
+    another folder. Faulty files are logged, and the ledger makes a repeated micro-batch harmless.
     """
 
     def process(listing: DataFrame, _: int) -> None:
