@@ -36,4 +36,4 @@ def observed_periods(rows: DataFrame, period: str) -> Column:
 
     The array grows with the time covered, never with the traffic.
     """
-    return rows.agg(F.sort_array(F.collect_set(period))).scalar()
+    return rows.select(period).distinct().agg(F.sort_array(F.collect_set(period))).scalar()

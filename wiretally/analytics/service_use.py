@@ -9,6 +9,7 @@ from wiretally.functions.columns import greatest_by, named, record, rows_of, sum
 from wiretally.operators.frames import group_by_each
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.services import SERVICE_KEY, with_service
+from wiretally.operators.skew import tiled_join
 from wiretally.storage.scratch import materialize
 
 
@@ -67,7 +68,7 @@ def dependencies(flows: DataFrame, services: DataFrame) -> DataFrame:
     )
     callers = materialize(services.select("dest_address", "app_name").distinct())
     return (
-        calls.join(callers.toDF("src", "caller"), "src")
+        tiled_join(callers.toDF("src", "caller"), calls, ["src"])
         .where(F.col("caller") != F.col("callee"))
         .groupBy("caller", "callee")
         .agg(*sums("address_pairs"), *totals)

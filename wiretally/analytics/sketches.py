@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from wiretally.analytics import measures
 from wiretally.functions import windows
+from wiretally.functions.columns import sums
 from wiretally.schemas import FLOW_KEY
-from wiretally.storage.scratch import ScratchTable
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # 2^13 hashes of 8 bytes: exact up to 8,192 clients, and beyond that a standard error of 1.1%.
 _CLIENT_SKETCH_BITS = 13
-_LARGEST_EXACT_DOUBLE = 2**53
+_SKETCHES_PER_MERGE = 1000
 
 
 def daily_client_sketches(flows: DataFrame) -> DataFrame:
@@ -48,21 +48,33 @@ def distinct_clients(sketches: DataFrame) -> DataFrame:
     )
 
 
-def volume_quantiles(flows: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Each application's flow sizes at the `QUANTILES`, to a rank error of 1 in `accuracy`."""
-    volume, estimates = F.col("total_volume"), F.col("estimates")
-    summary = flows.groupBy("application").agg(
-        measures.flow_count(),
-        F.min(volume).alias("min_volume"),
-        F.percentile_approx(volume, list(QUANTILES.values()), accuracy).alias("estimates"),
-        F.max(volume).alias("max_volume"),
+def volume_quantiles(flows: DataFrame, k: int = 8000) -> DataFrame:
+    """Each application's flow sizes at the `QUANTILES`, from a KLL sketch.
+
+    Every estimate is a volume that occurs. Its rank is off by about 3 in `k` at most.
+    """
+    volume = F.col("total_volume")
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
+    return (
+        flows.groupBy("application", _merge_group())
+        .agg(
+            measures.flow_count(),
+            F.min(volume).alias("min_volume"),
+            F.max(volume).alias("max_volume"),
+            F.kll_sketch_agg_bigint(volume, k).alias("sketch"),
+        )
+        .groupBy("application")
+        .agg(
+            *sums("flows"),
+            F.min("min_volume").alias("min_volume"),
+            F.max("max_volume").alias("max_volume"),
+            F.kll_merge_agg_bigint("sketch", k).alias("sketch"),
+        )
+        .select("application", "flows", "min_volume", *quantiles, "max_volume")
     )
-    limit = _LARGEST_EXACT_DOUBLE - 1
-    rounded = F.exists(estimates, lambda estimate: ~estimate.between(-limit, limit))
-    table = ScratchTable(summary, rounded=F.count_if(rounded))
-    summary = _snap_to_real_volumes(table.rows, flows) if table.metrics["rounded"] else table.rows
-    quantiles = (estimates[at].alias(name) for at, name in enumerate(QUANTILES))
-    return summary.select("application", "flows", "min_volume", *quantiles, "max_volume")
 
 
 def heavy_endpoints(flows: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -71,11 +83,17 @@ def heavy_endpoints(flows: DataFrame, one_in: int = 1000) -> DataFrame:
     A frequent-items sketch with 16 counters per possible answer is off by less than a quarter of
     the threshold, so cutting at three quarters of it keeps both promises.
     """
-    endpoint = F.concat_ws(" ", "dst", F.col("dport").cast("string"))
-    top = F.call_function("approx_top_k", endpoint, F.lit(2 * one_in), F.lit(16 * one_in))
+    endpoint, counters = F.concat_ws(" ", "dst", F.col("dport").cast("string")), F.lit(16 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", endpoint, counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (
-        flows.agg(top.alias("top"), F.count("*").alias("all_flows"))
-        .select("all_flows", F.inline("top"))
+        flows.groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), measures.flow_count())
+        # Without a grouping key, Spark fails to combine the sketches of an empty partition.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("flows").alias("all_flows"))
+        .select("all_flows", F.inline(top))
         .where(F.col("count") * one_in >= 0.75 * F.col("all_flows"))
         .select(
             F.substring_index("item", " ", 1).alias("dst"),
@@ -102,13 +120,6 @@ def sample_by_volume(flows: DataFrame, identity: Column, threshold: int = 1_000_
     )
 
 
-def _snap_to_real_volumes(summary: DataFrame, flows: DataFrame) -> DataFrame:
-    """The quantile sketch holds doubles, so trade each estimate for a volume that it stands for."""
-    volume = F.col("total_volume")
-    real = [
-        F.min(F.when(volume.cast("double") == F.col("estimates")[at].cast("double"), volume))
-        for at in range(len(QUANTILES))
-    ]
-    figures = ["application", "flows", "min_volume", "max_volume"]
-    per_application = flows.join(summary, "application").groupBy(figures)
-    return per_application.agg(F.array(*real).alias("estimates"))
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, so that no task receives those of all other tasks."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)

@@ -13,6 +13,7 @@ from wiretally.storage.scratch import ScratchTable
 
 FEATURES = ["flows", "destinations", "ports", "sent_volume", "received_volume"]
 
+_FEWEST_TASKS = 8
 _SOURCES_PER_TASK = 250_000
 
 
@@ -45,7 +46,7 @@ def cluster_sources(
     if not profiles.metrics["varied"]:
         return profiles.rows.withColumn("cluster_id", F.lit(0))
     # The first centres are sampled per partition, so the layout must follow from the data alone.
-    tasks = profiles.metrics["sources"] // _SOURCES_PER_TASK + 1
+    tasks = max(_FEWEST_TASKS, profiles.metrics["sources"] // _SOURCES_PER_TASK)
     training = profiles.rows.repartition(tasks, "src").sortWithinPartitions("src")
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     kmeans = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=0.01)

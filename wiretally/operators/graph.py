@@ -14,6 +14,12 @@ from wiretally.functions.columns import record, rows_of, sums
 from wiretally.operators.frames import union_all
 from wiretally.storage.scratch import ScratchTable, materialize
 
+# Given all labels and those that have just changed, the labels to offer to nodes.
+_Offers = Callable[[DataFrame, DataFrame], list[DataFrame]]
+
+# Up to this many changed labels, of a few numbers each, are broadcast, sparing the edges a shuffle.
+_BROADCAST_LABELS = 200_000
+
 
 def best_paths(seeds: DataFrame, edges: DataFrame, extended: Column) -> DataFrame:
     """The smallest `label` with which each `node` can be reached from the labelled `seeds`.
@@ -22,8 +28,8 @@ def best_paths(seeds: DataFrame, edges: DataFrame, extended: Column) -> DataFram
     source; null if the edge can't be taken. A smaller label must never pass on a greater one.
     """
 
-    def offers(labels: DataFrame) -> list[DataFrame]:
-        taken = edges.join(_changed(labels).withColumnRenamed("node", "src"), "src")
+    def offers(_: DataFrame, changed: DataFrame) -> list[DataFrame]:
+        taken = edges.join(changed.withColumnRenamed("node", "src"), "src")
         return [taken.select(F.col("dst").alias("node"), extended.alias("label")).dropna()]
 
     return _lower_until_stable(seeds, offers)
@@ -102,30 +108,27 @@ def _with_score(rows: DataFrame, base: float, inflows: ScratchTable | None) -> D
     return scored.withColumn("score", base + F.zeroifnull("inflow")).drop("inflow")
 
 
-def _lower_until_stable(
-    labels: DataFrame, offers: Callable[[DataFrame], list[DataFrame]], per: Sequence[str] = ()
-) -> DataFrame:
+def _lower_until_stable(labels: DataFrame, offers: _Offers, per: Sequence[str] = ()) -> DataFrame:
     """Give each node the smallest label that it holds or is offered, until no label changes."""
-    changed = F.count_if(~F.col("label").eqNullSafe(F.col("previous")))
+    has_changed = ~F.col("label").eqNullSafe(F.col("previous"))
     no_label = F.lit(None).cast(labels.schema["label"].dataType)
     candidates, state = labels.withColumn("previous", no_label), None
     while True:
         lowest = candidates.groupBy(*per, "node").agg(
             F.min("label").alias("label"), F.min("previous").alias("previous")
         )
-        earlier, state = state, ScratchTable(lowest, changed=changed)
+        earlier, state = state, ScratchTable(lowest, changed=F.count_if(has_changed))
         if earlier:
             earlier.drop()
         if not state.metrics["changed"]:
             return state.rows.drop("previous")
-        offered = union_all(offers(state.rows)).withColumn("previous", no_label)
+        changed = state.rows.where(has_changed)
+        if state.metrics["changed"] <= _BROADCAST_LABELS:
+            changed = F.broadcast(changed)
+        offered = union_all(offers(state.rows, changed)).withColumn("previous", no_label)
         candidates = state.rows.withColumn("previous", F.col("label")).unionByName(offered)
 
 
-def _changed(labels: DataFrame) -> DataFrame:
-    return labels.where(~F.col("label").eqNullSafe(F.col("previous")))
-
-
 def _lowest_ancestors(
     edges: DataFrame, per: Sequence[str] = (), symmetric: bool = False
 ) -> DataFrame:
@@ -136,8 +139,7 @@ def _lowest_ancestors(
     its former one, and through that to all the nodes that still follow it.
     """
 
-    def offers(labels: DataFrame) -> list[DataFrame]:
-        changed = _changed(labels)
+    def offers(labels: DataFrame, changed: DataFrame) -> list[DataFrame]:
         to_neighbours = edges.join(changed.withColumnRenamed("node", "src"), [*per, "src"])
         leaders = labels.select(*per, F.col("node").alias("label"), F.col("label").alias("next"))
         from_leaders = labels.join(leaders.where("next < label"), [*per, "label"])
@@ -146,7 +148,7 @@ def _lowest_ancestors(
             from_leaders.select(*per, "node", "next"),
         ]
         if symmetric:
-            sent.append(changed.select(*per, "previous", "label").dropna())
+            sent.append(labels.where("label < previous").select(*per, "previous", "label"))
         return [each.toDF(*per, "node", "label") for each in sent]
 
     lower_end = F.least("src", "dst")
