@@ -1,7 +1,9 @@
 """Corners of the analyses and their building blocks that the datasets don't reach."""
 
+import math
 import random
 from collections import Counter
+from datetime import timedelta
 from fractions import Fraction
 from ipaddress import IPv4Address, collapse_addresses
 from itertools import accumulate, combinations
@@ -9,8 +11,8 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, flows_frame, frame, mapping, record
-from wiretally.analytics import capture_health, policy, similarity
+from tests.support import MONDAY, bag, flows_frame, frame, mapping, record, records_frame
+from wiretally.analytics import audit, capture_health, policy, similarity, subnets, threats
 from wiretally.operators import ordering
 from wiretally.operators.skew import tiled_join
 from wiretally.schemas import RECORDS_SCHEMA, SERVICES_SCHEMA
@@ -92,3 +94,45 @@ def test_similar_sources_equal_a_comparison_of_all_pairs(spark, threshold):
         if min(len(a), len(b)) >= 10 and Fraction(len(a & b), len(a | b)) >= threshold
     )
     assert bag(similarity.similar_sources(flows_frame(spark, rows * 2), threshold)) == expected
+
+
+def test_a_fleet_of_equal_sources_gives_all_its_pairs_once(spark):
+    fleet = [f"10.0.{host // 200}.{host % 200}" for host in range(450)]
+    rows = [record(src, f"10.1.0.{dst}") for src in fleet for dst in range(10)]
+    pairs = similarity.similar_sources(flows_frame(spark, rows))
+    figures = F.count("*"), F.count_distinct("src_a", "src_b"), F.min("jaccard")
+    assert tuple(pairs.agg(*figures).first()) == (math.comb(450, 2), math.comb(450, 2), 1)
+
+
+def test_a_busy_relay_pairs_logins_up_to_an_hour_apart(spark):
+    relay = "10.9.9.9"
+    onward = [(f"10.1.{host // 200}.{host % 200}", host % 70) for host in range(600)]
+    rows = [record(relay, target, port=22, minute=minute) for target, minute in onward]
+    rows.append(record("10.0.0.1", relay, port=3389, minute=5))
+    found = threats.relay_chains(threats.remote_logins(records_frame(spark, rows)))
+    expected = {target: minute - 5 for target, minute in onward if 5 <= minute <= 65}
+    assert mapping(found, "target", "min_lag_minutes") == expected
+
+
+def test_quiet_slots_rank_as_zero_among_negative_and_positive_loads(spark):
+    rng = random.Random(4)
+    choices = [[-2, -1], [-1] * 25 + [None], [-1, 0, None], [None] * 9 + [3], [0, 1, 2, None]]
+    series = [[rng.choice(loads) for _ in range(39)] + [-1] for loads in choices * 6]
+    rows = [
+        record(f"10.0.{subnet}.1", sent=load, received=0, minute=15 * slot)
+        for subnet, loads in enumerate(series)
+        for slot, load in enumerate(loads)
+        if load is not None
+    ]
+    expected = Counter()
+    for subnet, loads in enumerate(series):
+        filled = [load or 0 for load in loads]
+        peak_slot = MONDAY + timedelta(minutes=15 * filled.index(max(filled)))
+        expected[f"10.0.{subnet}.0/24", sorted(filled)[37], max(filled), peak_slot] = 1
+    assert bag(subnets.p95_load(flows_frame(spark, rows)).drop("active_slots")) == expected
+
+
+def test_an_audit_counts_repeated_keys_and_treats_unknown_as_broken(spark):
+    rows = frame(spark, [(1, 1), (1, 2), (1, -1), (2, None)], "id int, n int")
+    found = audit.check_table("t", rows, ["id"], positive=F.col("n") > 0)
+    assert mapping(found, "rule", "violations") == {"key_is_unique": 2, "positive": 2}

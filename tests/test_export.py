@@ -10,19 +10,14 @@ from wiretally.cli import main
 from wiretally.jobs.tables import restore
 from wiretally.schemas import REPORT_TITLES, TOTALS_SCHEMA
 
-# The report that the small network of `test_the_everyday_commands...` must give, to the byte.
-WORKED_REPORT = [
-    f"{HEADER},MatchedSourceHostname,MatchedDestHostname,DestinationAppNameFromAddressandPort,"
-    "LastSeen,uniquekey",
-    "10.2.2.2,8.8.8.8,DNS,53,200,100,100,SERVER2,,,"
-    "2025-09-25_00-00_00-15,624fae549546bec95f0a197ad0690d52",
-    "192.168.1.16,10.1.1.1,HTTPS,443,2000,1500,500,Site1-LAN,SERVER1,HostedWeb1,"
-    "2025-09-25_00-00_00-15,4509ee655867044975de04378bc46649",
-    "192.168.1.15,10.1.1.1,HTTPS,443,17000,16000,1000,Site1-LAN,SERVER1,HostedWeb1,"
-    "2025-09-26_14-30_14-45,5066598f453b4bced27b5e53423a5726",
-    "10.1.1.1,10.2.2.2,TCP_OTHER,10022,16000,15000,1000,SERVER1,SERVER2,HostedDB1,"
-    "2025-09-26_14-30_14-45,940c2ef0c64e9173147c4706fab5af82",
-]
+# The report that the six flows of the first test must give, to the byte.
+WORKED_REPORT = """\
+Source Address,Destination Address,Application,Destination Port,Total Volume,Dest to Src Volume,Src to Dest Volume,MatchedSourceHostname,MatchedDestHostname,DestinationAppNameFromAddressandPort,LastSeen,uniquekey
+10.2.2.2,8.8.8.8,DNS,53,200,100,100,SERVER2,,,2025-09-25_00-00_00-15,624fae549546bec95f0a197ad0690d52
+192.168.1.16,10.1.1.1,HTTPS,443,2000,1500,500,Site1-LAN,SERVER1,HostedWeb1,2025-09-25_00-00_00-15,4509ee655867044975de04378bc46649
+192.168.1.15,10.1.1.1,HTTPS,443,17000,16000,1000,Site1-LAN,SERVER1,HostedWeb1,2025-09-26_14-30_14-45,5066598f453b4bced27b5e53423a5726
+10.1.1.1,10.2.2.2,TCP_OTHER,10022,16000,15000,1000,SERVER1,SERVER2,HostedDB1,2025-09-26_14-30_14-45,940c2ef0c64e9173147c4706fab5af82
+"""
 
 
 def parts(folder):
@@ -72,7 +67,7 @@ def test_the_everyday_commands_give_the_worked_report(spark, tmp_path):
         assert main([*command, "--store", str(tmp_path / "store")]) == 0
 
     (part,) = parts(tmp_path / "report.parquet")
-    assert part.read_bytes().decode() == "".join(f"{line}\n" for line in WORKED_REPORT)
+    assert part.read_bytes().decode() == WORKED_REPORT
 
 
 def test_a_command_with_a_missing_input_fails(spark, tmp_path):

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wiretally.analytics import measures
 from wiretally.functions import clock, ipv4, windows
-from wiretally.functions.columns import greatest_by, sums
+from wiretally.functions.columns import greatest_by, sum_if, sums
 from wiretally.operators.flows import fingerprint
+from wiretally.operators.frames import group_by_each
 from wiretally.operators.hosts import HostIndex
 from wiretally.operators.ordering import with_island
 from wiretally.schemas import FLOW_KEY, VOLUMES
@@ -106,23 +107,16 @@ def activity_spans(flows: DataFrame) -> DataFrame:
 def port_profile(flows: DataFrame) -> DataFrame:
     """Each application's usual port, and its flows on other ports and on other applications' ports.
 
-    A port belongs to the application with the most flows on it.
+    A port belongs to the application with the most flows on it. A destination is off-port unless
+    the usual port is its only one, so destinations are counted by their only port.
     """
-    contacts = materialize(flows.groupBy("application", "dport", "dst").agg(measures.flow_count()))
-    ports = materialize(contacts.groupBy("application", "dport").agg(*sums("flows")))
-    profile = materialize(
-        ports.groupBy("application").agg(
-            greatest_by("dport", "flows").alias("usual_port"),
-            *sums("flows"),
-            F.count("*").alias("ports"),
-            (F.sum("flows") - F.max("flows")).alias("off_port_flows"),
-        )
-    )
-    strays = (
-        contacts.join(profile.select("application", "usual_port"), "application")
-        .where(F.col("dport") != F.col("usual_port"))
-        .groupBy("application")
-        .agg(F.count_distinct("dst").alias("off_port_destinations"))
+    only_port = F.when(F.min("port") == F.max("port"), F.min("port")).alias("only_port")
+    per_port = F.isnull("dst")
+    ports = materialize(
+        group_by_each(flows.withColumn("port", F.col("dport")), ["application"], "dport", "dst")
+        .agg(measures.flow_count(), only_port)
+        .groupBy("application", F.col("only_port").alias("dport"))
+        .agg(sum_if(per_port, "flows").alias("flows"), F.count("dst").alias("destinations"))
     )
     owner = greatest_by("application", "flows").alias("application")
     owned = (
@@ -131,10 +125,18 @@ def port_profile(flows: DataFrame) -> DataFrame:
         .groupBy("application")
         .agg(F.sum("flows").alias("own_port_flows"))
     )
+    usual = greatest_by("port", "flows")
     return (
-        profile.join(strays, "application", "left")
+        ports.withColumn("port", F.struct("dport", "destinations"))
+        .groupBy("application")
+        .agg(
+            usual.dport.alias("usual_port"),
+            *sums("flows"),
+            F.count("dport").alias("ports"),
+            (F.sum("flows") - F.max("flows")).alias("off_port_flows"),
+            (F.sum("destinations") - usual.destinations).alias("off_port_destinations"),
+        )
         .join(owned, "application", "left")
-        .fillna(0, ["off_port_destinations", "own_port_flows"])
-        .withColumn("foreign_port_flows", F.col("flows") - F.col("own_port_flows"))
+        .withColumn("foreign_port_flows", F.col("flows") - F.zeroifnull("own_port_flows"))
         .drop("own_port_flows")
     )

@@ -109,8 +109,8 @@ def _ingest_readable(
     undecided = F.isnull("outcome")
     while not (new := found.where(undecided).drop("outcome")).isEmpty():
         try:
-            judged = _ingest(transaction, new, arrival, now)
-            return found.where(~undecided).unionByName(judged, allowMissingColumns=True)
+            checked = _ingest(transaction, new, arrival, now)
+            return found.where(~undecided).unionByName(checked, allowMissingColumns=True)
         except (Py4JJavaError, PySparkException) as error:
             if new.where(blamed_by(error)).isEmpty():
                 raise
@@ -125,13 +125,13 @@ def _ingest(
     """Parse the `new` captures once, merge the sound ones, and return every file's outcome."""
     files = read_listed_files(new, captures.CAPTURE_LAYOUT)
     rollup = materialize(captures.roll_up_rows(files.rows))
-    judged = captures.judge_files(files.headers, rollup, [*arrival, "file_name"])
-    judged = pin_listing(judged.withColumn("recency", _recency(arrival)).drop("positions"))
-    taken = judged.where(F.col("outcome") == "ingested")
+    checked = captures.check_files(files.headers, rollup, [*arrival, "file_name"])
+    checked = pin_listing(checked.withColumn("recency", _recency(arrival)).drop("positions"))
+    taken = checked.where(F.col("outcome") == "ingested")
     if not taken.isEmpty():
         totals = flows.total_flows(captures.ingested_flows(taken, rollup, "recency"), "recency")
         _merge(transaction, totals, ledger_entries(taken, now))
-    return judged
+    return checked
 
 
 def _recency(arrival: Sequence[str]) -> Column:

@@ -53,16 +53,16 @@ def land_captures(spark: SparkSession, folder: str, out: str) -> LandingReport:
         .when(F.col("overlong"), "overlong_line")
         .otherwise("landed")
     )
-    judged = pin_listing(
+    checked = pin_listing(
         files.headers
         .join(files.overlong_files().withColumn("overlong", F.lit(True)), "file_id", "left")
         .select("file_id", "file_name", outcome.alias("outcome"), "missing_titles")
     )
-    for file in judged.where(F.col("outcome") != "landed").collect():
+    for file in checked.where(F.col("outcome") != "landed").collect():
         log.warning("%s: %s %s", file.file_name, file.outcome, file.missing_titles or "")
-    rows = files.rows.join(judged.where(F.col("outcome") == "landed"), "file_id")
+    rows = files.rows.join(checked.where(F.col("outcome") == "landed"), "file_id")
     records = write_table(rows.select("file_name", *FLOW_FIELDS), out)
-    return LandingReport(records, judged.drop("file_id"))
+    return LandingReport(records, checked.drop("file_id"))
 
 
 def write_clean_flows(records: DataFrame, out: str) -> CleaningReport:

@@ -17,7 +17,7 @@ def delivered_flows(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     current = captures.latest_deliveries(deliveries).withColumnRenamed("file_path", "file_name")
     files = CsvFiles(captures.CAPTURE_LAYOUT, materialize(captures.only_captures(current)), lines)
     rollup = materialize(captures.roll_up_rows(files.rows))
-    outcomes = materialize(captures.judge_files(files.headers, rollup))
+    outcomes = materialize(captures.check_files(files.headers, rollup))
     return captures.ingested_flows(outcomes, rollup)
 
 

@@ -1,8 +1,8 @@
 """Score flows by how far they depart from the habits of their source and application.
 
-Habits are counts and sums, so one aggregation learns them. A flow is judged against all the
+Habits are counts and sums, so one aggregation learns them. A flow is compared with all the
 *other* flows of its source and application, so an outlier can't excuse itself, and the fewer of
-those there are, the more it is judged against its application as a whole.
+those there are, the more it is compared with its application as a whole.
 
 Each part of the score is a negative log-likelihood in bits, near 0 for a typical flow.
 """

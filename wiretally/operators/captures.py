@@ -68,7 +68,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 def roll_up_rows(rows: DataFrame) -> DataFrame:
     """Reduce the CSV rows of capture files to sums per file and flow key, in one pass.
 
-    Rows that can't be counted shrink to one row per file and `fault`, so the result both judges
+    Rows that can't be counted shrink to one row per file and `fault`, so the result both vets
     the files and holds their traffic.
     """
     fault = F.when(F.col("overlong"), "overlong_line").otherwise(field_fault())
@@ -81,7 +81,7 @@ def roll_up_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(
+def check_files(
     captures: DataFrame, rollup: DataFrame, preference: Sequence[str] = ("file_name",)
 ) -> DataFrame:
     """Give every capture its `outcome`, and ingested ones their row counts and volume.
@@ -117,7 +117,7 @@ def judge_files(
 
 
 def ingested_flows(outcomes: DataFrame, rollup: DataFrame, *file_columns: str) -> DataFrame:
-    """The traffic of the files that `judge_files` took, with their `window`."""
+    """The traffic of the files that `check_files` took, with their `window`."""
     taken = outcomes.where(F.col("outcome") == "ingested")
     counted = rollup.where(F.isnull("fault"))
     return counted.join(taken.select("file_id", "window", *file_columns), "file_id")

@@ -21,7 +21,7 @@ from wiretally.storage.scratch import materialize_by
 LEVELS = (16, 24, 32)
 
 
-def judge_entries(entries: DataFrame) -> DataFrame:
+def check_entries(entries: DataFrame) -> DataFrame:
     """Add the stripped fields, the parsed address, and the `reason` if the entry is unusable."""
     spelling = F.col("stripped_address")
     slash = F.instr(spelling, "/")
@@ -50,7 +50,7 @@ def host_ranges(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One range per usable entry, with host bits masked off. Repeats and conflicts all stay."""
     start = ipv4.block_start(F.col("number"), F.col("prefix_len"))
     return (
-        judge_entries(entries)
+        check_entries(entries)
         .where(F.isnull("reason"))
         .select(
             *keep,
@@ -65,7 +65,7 @@ def host_ranges(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The entries that `host_ranges` skips, as typed, with the `reason`."""
-    rejected = judge_entries(entries).where(F.isnotnull("reason"))
+    rejected = check_entries(entries).where(F.isnotnull("reason"))
     return rejected.select("address", "hostname", "reason")
 
 

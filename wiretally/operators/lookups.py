@@ -64,7 +64,7 @@ class HostLookup(Lookup):
 
     def _profile(self, rows: DataFrame) -> DataFrame:
         return (
-            hosts.judge_entries(rows)
+            hosts.check_entries(rows)
             .groupBy("file_id")
             .agg(
                 F.count("*").alias("raw_rows"),

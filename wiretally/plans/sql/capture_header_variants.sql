@@ -4,6 +4,6 @@ SELECT header_text, missing_titles, count(DISTINCT file_id) AS deliveries,
     count(*) FILTER (present) AS raw_rows,
     count(*) FILTER (overlong) AS overlong_rows,
     count(*) FILTER (reason IS NULL AND NOT overlong) AS valid_rows
-FROM $judged_records r JOIN inbox_files USING (file_id)
+FROM $checked_records r JOIN inbox_files USING (file_id)
 WHERE file_token IS NOT NULL
 GROUP BY ALL

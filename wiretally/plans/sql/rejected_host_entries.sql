@@ -1,2 +1,2 @@
 WITH entries AS (FROM host_entries)
-SELECT address, hostname, reason FROM $judged_entries WHERE reason IS NOT NULL
+SELECT address, hostname, reason FROM $checked_entries WHERE reason IS NOT NULL

@@ -9,5 +9,5 @@ SELECT file_id, file_name, arrived_at, file_token, start_ts, end_ts, missing_tit
     END AS fault,
     row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, file_id DESC) = 1
         AS is_current
-FROM $judged_records
+FROM $checked_records
 GROUP BY file_id, file_name, arrived_at, file_token, start_ts, end_ts, missing_titles

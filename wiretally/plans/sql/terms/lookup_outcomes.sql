@@ -10,5 +10,5 @@ SELECT file_id, kind, arrived_at,
     END AS outcome,
     count(*) FILTER (present) AS raw_rows,
     count(*) FILTER (if(kind = 'hosts', reason IS NULL, complete)) AS good_rows
-FROM $judged_entries
+FROM $checked_entries
 GROUP BY file_id, kind, arrived_at, titled

@@ -9,5 +9,5 @@ SELECT * EXCLUDE (reason) REPLACE (
     regexp_replace(src, '\d+\z', '0/24') AS src_cidr,
     src_int >> 24 = 10 OR src_int >> 20 = 2753 OR src_int >> 16 = 49320 AS src_inside,
     dst_int >> 24 = 10 OR dst_int >> 20 = 2753 OR dst_int >> 16 = 49320 AS dst_inside
-FROM $judged_records
+FROM $checked_records
 WHERE reason IS NULL
