@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -101,6 +102,12 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def on_all_kinds_of_data(datasets, check):
+    """Run `check(folder)` on realistic, awkward and empty tables, side by side to save time."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [datasets[name] for name in ("sf0.01", "awkward", "empty")]))
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -115,8 +122,8 @@ def assert_matches_sql(result, folder, sql):
     assert [kind.id for kind in got.schema.types] == [kind.id for kind in wanted.schema.types]
     (got_exact, got_floats), (wanted_exact, wanted_floats) = _split(got), _split(wanted)
     extra, missing = got_exact - wanted_exact, wanted_exact - got_exact
-    assert not extra and not missing, f"extra {list(extra)[:3]}, missing {list(missing)[:3]}"
-    assert got_floats == pytest.approx(wanted_floats, rel=1e-9)
+    assert not extra + missing, f"{folder}: extra {list(extra)[:3]}, missing {list(missing)[:3]}"
+    assert got_floats == pytest.approx(wanted_floats, rel=1e-9), folder
 
 
 def _split(table):

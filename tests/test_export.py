@@ -105,6 +105,7 @@ def test_files_in_name_order_are_sorted_as_a_whole(spark, store, tmp_path, forma
 
 def test_a_new_export_replaces_the_earlier_one_only_if_it_succeeds(spark, store, tmp_path):
     out = tmp_path / "out"
+    out.mkdir()
     export(store, str(out))
     earlier = parts(out)
     fill(store, [("10.0.0.1", "10.0.0.2", "WEB", 1)])

@@ -5,6 +5,7 @@ from collections import Counter
 from ipaddress import IPv4Address, IPv4Network
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import HEADER, bag, flows_frame, frame, mapping, record, write_lines
 from wiretally import (
@@ -115,3 +116,12 @@ def test_the_index_names_addresses_like_a_search_of_all_ranges(spark):
     rows = frame(spark, [(address,) for address in expected], "address string")
     named = HostIndex.of(host_ranges(typed)).name(rows, hostname="address")
     assert mapping(named, "address", "hostname") == expected
+
+
+def test_a_wide_range_that_is_entered_many_times_is_cut_up_once(spark):
+    entries = spark.range(200_000).select(
+        F.lit("0.0.0.0/0").alias("address"), F.col("id").cast("string").alias("hostname")
+    )
+    rows = frame(spark, [("8.8.8.8",)], "address string")
+    named = HostIndex.of(host_ranges(entries)).name(rows, hostname="address")
+    assert bag(named) == {("8.8.8.8", "0"): 1}

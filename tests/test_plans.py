@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, on_all_kinds_of_data
 from wiretally import plans
 from wiretally.plans import (
     captures,
@@ -37,11 +37,12 @@ def test_every_exact_plan_has_a_statement():
     assert {file.stem for file in Path(plans.__file__).parent.glob("sql/*.sql")} == set(EXACT)
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_plan_matches_its_statement(spark, datasets, name, dataset):
-    folder = datasets[dataset]
-    assert_matches_sql(EXACT[name](spark, folder), folder, statement(name))
+def test_plan_matches_its_statement(spark, datasets, name):
+    def check(folder):
+        assert_matches_sql(EXACT[name](spark, folder), folder, statement(name))
+
+    on_all_kinds_of_data(datasets, check)
 
 
 @pytest.mark.parametrize("name", ESTIMATES)

@@ -1 +1,5 @@
-"""Reports on captures, names and traffic. `flows` always means the result of `valid_flows`."""
+"""Reports on captures, names and traffic.
+
+`flows` always means the result of `valid_flows`. Analyses that need rejected rows, or only a small
+share of the rows, take the raw `records` instead and validate what they use.
+"""

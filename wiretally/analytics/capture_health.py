@@ -113,7 +113,8 @@ def coverage_gaps(listing: DataFrame, flows: DataFrame) -> DataFrame:
     # No window is longer than a day, so one that reaches into a gap starts at most a day before.
     day_before = clock.floor_to(F.col("since"), clock.DAY) - clock.DAY
     days = F.sequence(day_before, "until", F.lit(clock.DAY))
-    files = captures.only_captures(listing).withColumn("day", clock.floor_to(start, clock.DAY))
+    day = clock.floor_to(windows.start_minute_in(F.col("file_name")), clock.DAY)
+    files = captures.only_captures(listing).withColumn("day", day)
     return (
         gaps.withColumn("day", F.explode(days))
         .join(files, "day", "left")

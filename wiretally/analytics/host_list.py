@@ -94,6 +94,7 @@ class Editions:
 
     @classmethod
     def of(cls, host_files: CsvFiles) -> "Editions":
+        """Check archived host files, and keep those that would load."""
         loadable = HOST_LOOKUP.outcomes(host_files).where(F.col("outcome") == "loadable")
         day, order = F.to_date("arrived_at"), ["arrived_at", "file_id"]
         files = with_position(loadable.select(order), "edition", bucket=day, order=order)

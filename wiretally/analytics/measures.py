@@ -7,6 +7,7 @@ from wiretally.functions import clock
 
 
 def flow_day() -> Column:
+    """The UTC date on which a flow's window starts."""
     return clock.date_at(F.col("minute")).alias("flow_day")
 
 

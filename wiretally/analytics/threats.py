@@ -69,14 +69,18 @@ def beacons(
 
 
 def upload_spikes(
-    flows: DataFrame, hosts: HostIndex, factor: int = 10, baseline_days: int = 7, min_days: int = 3
+    records: DataFrame,
+    hosts: HostIndex,
+    factor: int = 10,
+    baseline_days: int = 7,
+    min_days: int = 3,
 ) -> DataFrame:
     """Days on which an inside host sent out `factor` times the median of its preceding days."""
     by_date = Window.partitionBy("src").orderBy(F.unix_date("flow_day"))
     before = by_date.rangeBetween(-baseline_days, -1)
     days, baseline = F.size("earlier"), _exact_median(F.col("earlier"))
     spikes = (
-        flows.where(ipv4.is_inside(F.col("src")) & ~ipv4.is_inside(F.col("dst")))
+        valid_flows(records, where=ipv4.is_inside(F.col("src")) & ~ipv4.is_inside(F.col("dst")))
         .groupBy("src", measures.flow_day(), "dst")
         .agg(F.sum("src_to_dst").alias("sent_volume"))
         .groupBy("src", "flow_day")

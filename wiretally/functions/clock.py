@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 QUARTER_HOUR = 15
 HOUR = 60
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -22,6 +21,7 @@ def floor_to(minute: Column, step: int) -> Column:
 
 
 def timestamp_at(minute: Column) -> Column:
+    """The `timestamp_ntz` at which a minute begins."""
     return F.expr(_EPOCH) + minute * F.expr("INTERVAL 1 MINUTE")
 
 

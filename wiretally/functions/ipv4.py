@@ -73,6 +73,7 @@ def block_start(address_number: Column, prefix_len: Column) -> Column:
 
 
 def cidr(start_number: Column, prefix_len: Column) -> Column:
+    """A block as text, such as `10.4.16.0/20`."""
     return F.concat(dotted(start_number), F.lit("/"), prefix_len.cast("string"))
 
 

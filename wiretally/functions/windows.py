@@ -38,10 +38,12 @@ def name_status(name: Column) -> Column:
 
 
 def token_in(capture_name: Column) -> Column:
+    """The token of a name that `is_capture_name` has passed."""
     return _slice(capture_name, _DATE_AT, len("YYYY-MM-DD_HH-MM_HH-MM"))
 
 
 def start_minute_in(capture_name: Column) -> Column:
+    """The minute at which a capture starts, which is the time of all its flows."""
     return _midnight_in(capture_name) + _time_of_day_in(capture_name, _START_AT)
 
 

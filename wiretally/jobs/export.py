@@ -47,7 +47,7 @@ def export(store: Store, out: str, format: str = "csv", *, single_file: bool = F
     """Write the report to the folder `out`, in files that taken in name order are sorted.
 
     An earlier export at `out` is replaced once the new one is complete, and is kept below
-    `<out>.history`. Anything else at `out` is an error. `single_file` suits only small reports.
+    `<out>.history`. Other files at `out` are an error. `single_file` suits only small reports.
     """
     format = format.lower()
     if format not in _OPTIONS:
@@ -55,7 +55,7 @@ def export(store: Store, out: str, format: str = "csv", *, single_file: bool = F
     files = FileSystem(store.spark, out)
     out = files.absolute(out)
     replacing = files.exists(out)
-    if replacing and not files.exists(f"{out}/{_MARKER}"):
+    if files.is_file(out) or (files.names(out) and not files.exists(f"{out}/{_MARKER}")):
         raise FileExistsError(f"{out} exists and is not an export.")
 
     run = f"{out}.history/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"

@@ -33,6 +33,7 @@ SERVICES = Table("services", SERVICES_SCHEMA)
 
 
 def replace_hosts(transaction: Transaction, ranges: DataFrame) -> None:
+    """Replace the host list, and with it the blocks that are prepared from it."""
     transaction.replace(HOSTS, ranges)
     transaction.replace(HOST_BLOCKS, winning_blocks(transaction.read(HOSTS)))
 
@@ -42,6 +43,7 @@ def replace_services(transaction: Transaction, services: DataFrame) -> None:
 
 
 def host_index(snapshot: Snapshot) -> HostIndex:
+    """The index of the host list in force. Getting it runs no job."""
     return HostIndex({level: snapshot.read(HOST_BLOCKS, [level]) for level in LEVELS})
 
 

@@ -62,6 +62,7 @@ def train(flows: DataFrame, model_path: str) -> None:
 
 
 def load(spark: SparkSession, model_path: str) -> DataFrame:
+    """The rules that `train` saved."""
     return spark.read.schema(_MODEL_SCHEMA).parquet(literal_path(model_path))
 
 

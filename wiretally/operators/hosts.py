@@ -90,8 +90,9 @@ def join_containing_ranges(rows: DataFrame, number: Column, ranges: DataFrame) -
 
 def winning_blocks(ranges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The `name` of each `level` and `block`: the longest prefix wins, then the smallest name."""
-    winner = F.min(F.struct(-F.col("prefix_len"), "hostname"))["hostname"]
-    return _cut_into_blocks(ranges).groupBy("level", *per, "block").agg(winner.alias("name"))
+    blocks = _cut_into_blocks(distinct_ranges(ranges, per=per))
+    winner = F.max_by("range_name", "prefix_len").alias("name")
+    return blocks.groupBy("level", *per, "block").agg(winner)
 
 
 @dataclass(frozen=True)

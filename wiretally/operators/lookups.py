@@ -53,6 +53,8 @@ class Lookup(ABC):
 
 
 class HostLookup(Lookup):
+    """Addresses and blocks with their names. Entries may repeat, nest and conflict."""
+
     kind = "hosts"
     layout = Layout({"address": ["Address"], "hostname": ["Hostname"]}, hand_typed=True)
 
@@ -75,6 +77,8 @@ class HostLookup(Lookup):
 
 
 class ServiceLookup(Lookup):
+    """Names of endpoints. A repeated endpoint or a port beyond 32 bits refuses a file."""
+
     kind = "services"
     # Service files in circulation carry the misspelt port title, so it is accepted too.
     layout = Layout(

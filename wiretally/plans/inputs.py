@@ -27,7 +27,9 @@ class Inputs(Dataset):
         return lookup.editions(self["lookup_files"], self["lookup_lines"])
 
     def new_path(self, label: str) -> str:
+        """A path in scratch space at which nothing exists yet."""
         return scratch_folder(self.spark, label).path
 
     def new_store(self) -> Store:
+        """An empty store in scratch space."""
         return Store(self.spark, self.new_path("store"))

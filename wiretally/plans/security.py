@@ -19,7 +19,7 @@ def beacon_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbound_upload_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an inside host sent far more to the outside than usual."""
     data = Inputs(spark, data_dir)
-    return threats.upload_spikes(data.flows(), data.hosts())
+    return threats.upload_spikes(data["flow_records"], data.hosts())
 
 
 def admin_relay_chains(spark: SparkSession, data_dir: str) -> DataFrame:

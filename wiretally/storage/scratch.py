@@ -51,6 +51,7 @@ class ScratchTable:
         self.metrics: dict[str, Any] = observation.get if metrics else {}
 
     def drop(self) -> None:
+        """Free the space early. `rows` can't be read afterwards."""
         self._folder.remove()
 
 

@@ -75,6 +75,7 @@ class Store:
         return self.snapshot().read(table)
 
     def begin(self) -> "Transaction":
+        """Start from the newest version; `transaction` does this and also commits."""
         return Transaction(self, self._newest_version())
 
     @contextmanager
@@ -179,6 +180,7 @@ class Transaction(Snapshot):
         return self.version + 1
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole of `table`."""
         self.parts[table.name] = self._write(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> Upserted:
