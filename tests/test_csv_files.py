@@ -1,3 +1,5 @@
+"""Reading CSV files by their headers. The malformed ones are made up for the tests."""
+
 from collections import Counter
 
 import pytest
@@ -35,6 +37,11 @@ def test_lines_keep_their_text_and_their_faults(spark, tmp_path):
     )
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+    (tmp_path / "f").write_text("Alpha,Beta,R\xe9sum\xe9\ncaf\xe9,2\n", encoding="latin-1")
+    assert read(spark, tmp_path).rows.toArrow()["a"].to_pylist() == ["caf\ufffd"]
+
+
 def test_only_the_first_line_can_be_the_header(spark, tmp_path):
     write_lines(tmp_path / "late", "comment", "Alpha,Beta", "1,2")
     write_lines(tmp_path / "padded", "Alpha, Beta")

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import HEADER, MONDAY, bag, capture_name, mapping, write_lines
 from wiretally import Store, import_flows, import_records, read_totals
-from wiretally.jobs.imports import import_files
+from wiretally.jobs import imports
 from wiretally.jobs.landing import land_captures
 from wiretally.jobs.recovery import restart_drill
 from wiretally.jobs.tables import LEDGER
@@ -109,11 +109,31 @@ def test_files_that_cannot_be_read_are_set_aside(spark, store, tmp_path):
     listing = list_folder(spark, str(inbox))
     (inbox / vanished).unlink()
 
-    outcomes = mapping(import_files(store, listing).outcomes, "file_path", "outcome")
+    outcomes = mapping(
+        imports.import_deliveries(store, listing, ["path"]).outcomes, "file_path", "outcome"
+    )
     assert outcomes == {damaged: "unreadable", vanished: "unreadable", fine: "ingested"}
     assert only_total(store) == (1, token(30))
 
 
+def test_a_file_that_is_still_being_written_waits_for_the_next_run(store, inbox, monkeypatch):
+    write_lines(inbox / capture_name(0), HEADER, line(1))
+    write_lines(inbox / capture_name(15), HEADER, line(2))
+    read = imports.read_listed_files
+
+    def read_while_the_sensor_writes(*arguments):
+        files = read(*arguments)
+        write_lines(inbox / capture_name(15), HEADER, line(2), line(4))
+        monkeypatch.undo()
+        return files
+
+    monkeypatch.setattr(imports, "read_listed_files", read_while_the_sensor_writes)
+    outcomes = mapping(import_flows(store, str(inbox)).outcomes, "file_token", "outcome")
+    assert outcomes == {token(0): "ingested", token(15): "changed_while_read"}
+    import_flows(store, str(inbox))
+    assert only_total(store) == (7, token(15))
+
+
 def test_an_empty_folder_or_one_with_only_empty_files_changes_nothing(store, inbox):
     assert import_flows(store, str(inbox)).outcomes.isEmpty()
     write_lines(inbox / capture_name(0))

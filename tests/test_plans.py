@@ -1,36 +1,17 @@
 """Every ready-made plan against its SQL statement."""
 
-import inspect
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql, on_all_kinds_of_data
 from wiretally import plans
-from wiretally.plans import (
-    captures,
-    estimates,
-    naming,
-    reports,
-    security,
-    store_upkeep,
-    topology,
-    usage,
-)
+from wiretally.cli import main
+from wiretally.plans.catalog import PLANS
 from wiretally.plans.statements import statement
 
-
-def plans_in(*modules):
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-EXACT = plans_in(captures, naming, reports, security, store_upkeep, topology, usage)
-ESTIMATES = plans_in(estimates)
+ESTIMATES = {name: plan for name, plan in PLANS.items() if plan.__module__.endswith(".estimates")}
+EXACT = {name: plan for name, plan in PLANS.items() if name not in ESTIMATES}
 
 
 def test_every_exact_plan_has_a_statement():
@@ -48,3 +29,9 @@ def test_plan_matches_its_statement(spark, datasets, name):
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_of_no_traffic_are_empty(spark, datasets, name):
     assert ESTIMATES[name](spark, datasets["empty"]).isEmpty()
+
+
+def test_a_plan_can_be_run_as_a_command(spark, datasets, tmp_path):
+    folder, out = datasets["sf0.001"], str(tmp_path / "out")
+    assert main(["query", "service_usage", "--data", folder, "--out", out]) == 0
+    assert_matches_sql(spark.read.parquet(out), folder, statement("service_usage"))

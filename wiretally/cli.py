@@ -3,17 +3,27 @@
 import argparse
 import logging
 import time
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 
 from wiretally.jobs.export import export
 from wiretally.jobs.imports import import_flows
 from wiretally.jobs.lookups import LoadReport, LookupRefusedError, load_hosts, load_services
+from wiretally.plans.catalog import PLANS
 from wiretally.session import build_session
 from wiretally.storage.store import ConcurrentWriteError, Store
 from wiretally.streaming.imports import start_folder_sync
 
 log = logging.getLogger("wiretally")
 
+_PATH_HELP = {
+    "--store": "the store's folder",
+    "--folder": "the folder to which the sensor delivers",
+    "--file": "the CSV file",
+    "--data": "the folder of landed Parquet tables",
+    "--out": "the folder to write",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Capture files that fail are logged and retried later; they are no error."""
@@ -21,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(Store(build_session(), args.store), args)
+        args.run(args)
     except (OSError, LookupRefusedError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
@@ -31,14 +41,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _import_flows(store: Store, args: argparse.Namespace) -> None:
+def _import_flows(args: Namespace) -> None:
     """Add a folder's new capture files to the totals."""
-    import_flows(store, args.folder)
+    import_flows(_store(args), args.folder)
 
 
-def _watch(store: Store, args: argparse.Namespace) -> None:
+def _watch(args: Namespace) -> None:
     """Import capture files as they arrive, until stopped."""
-    query = start_folder_sync(store, args.folder, {"processingTime": f"{args.seconds} seconds"})
+    trigger = {"processingTime": f"{args.seconds} seconds"}
+    query = start_folder_sync(_store(args), args.folder, trigger)
     try:
         # Waiting in Python rather than in the JVM lets an interrupt through.
         while query.isActive:
@@ -48,27 +59,36 @@ def _watch(store: Store, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _load_hosts(store: Store, args: argparse.Namespace) -> None:
+def _load_hosts(args: Namespace) -> None:
     """Replace the host list with a CSV file of addresses or blocks and their names."""
-    _log_rejects(load_hosts(store, args.file))
+    _log_rejects(load_hosts(_store(args), args.file))
 
 
-def _load_services(store: Store, args: argparse.Namespace) -> None:
+def _load_services(args: Namespace) -> None:
     """Replace the service table with a CSV file of addresses, ports and names."""
-    _log_rejects(load_services(store, args.file))
+    _log_rejects(load_services(_store(args), args.file))
 
 
-def _export(store: Store, args: argparse.Namespace) -> None:
+def _export(args: Namespace) -> None:
     """Write the sorted, named report, replacing an earlier export."""
-    export(store, args.out, args.format, single_file=args.single_file)
+    export(_store(args), args.out, args.format, single_file=args.single_file)
 
 
-def _list_obsolete(store: Store, _: argparse.Namespace) -> None:
+def _list_obsolete(args: Namespace) -> None:
     """Print the folders that the store no longer needs."""
-    for folder in store.obsolete_folders():
+    for folder in _store(args).obsolete_folders():
         print(folder)
 
 
+def _query(args: Namespace) -> None:
+    """Run a ready-made query, and write its result to a new Parquet table."""
+    PLANS[args.name](build_session(), args.data).write.parquet(args.out)
+
+
+def _store(args: Namespace) -> Store:
+    return Store(build_session(), args.store)
+
+
 def _log_rejects(report: LoadReport) -> None:
     if report.dropped_rows:
         for row in report.rejects.toLocalIterator():
@@ -77,24 +97,24 @@ def _log_rejects(report: LoadReport) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wiretally", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for run in (_import_flows, _watch, _load_hosts, _load_services, _export, _list_obsolete):
-        name = run.__name__.strip("_").replace("_", "-")
-        commands[name] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        commands[name].add_argument("--store", required=True, help="the store's folder")
-        commands[name].set_defaults(run=run)
-
-    for name in ("import-flows", "watch"):
-        commands[name].add_argument("--folder", required=True, help="where the sensor delivers")
-    commands["watch"].add_argument("--seconds", type=int, default=60, help="how often to look")
-    for name in ("load-hosts", "load-services"):
-        commands[name].add_argument("--file", required=True, help="the CSV file")
-    commands["export"].add_argument("--out", required=True, help="the export's folder")
-    commands["export"].add_argument(
-        "--format", type=str.lower, choices=["csv", "parquet"], default="csv"
-    )
-    commands["export"].add_argument(
-        "--single-file", action="store_true", help="write one file; for small reports only"
-    )
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable[[Namespace], None], *paths: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for path in paths:
+            command.add_argument(path, required=True, help=_PATH_HELP[path])
+        return command
+
+    add("load-hosts", _load_hosts, "--store", "--file")
+    add("load-services", _load_services, "--store", "--file")
+    add("import-flows", _import_flows, "--store", "--folder")
+    watch = add("watch", _watch, "--store", "--folder")
+    watch.add_argument("--seconds", type=int, default=60, help="how often to look")
+    report = add("export", _export, "--store", "--out")
+    report.add_argument("--format", type=str.lower, choices=["csv", "parquet"], default="csv")
+    report.add_argument("--single-file", action="store_true", help="for small reports only")
+    add("list-obsolete", _list_obsolete, "--store")
+    query = add("query", _query, "--data", "--out")
+    query.add_argument("name", choices=PLANS, metavar="name", help=", ".join(PLANS))
     return parser

@@ -6,9 +6,10 @@ A file that fails is reported, adds nothing, and is tried again by the next run.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -47,21 +48,21 @@ class ImportReport:
 
 
 def import_flows(store: Store, folder: str, *, now: datetime | None = None) -> ImportReport:
-    """Import the capture files at the top level of `folder`."""
-    return import_files(store, list_folder(store.spark, folder), now=now)
+    """Import the capture files at the top level of `folder`, at the UTC time `now`.
 
+    Of several sound files for one window, the smallest name is taken. A file that grows or is
+    replaced in the meantime is left for the next run.
+    """
+    relist = partial(list_folder, store.spark, folder)
+    with scratch_scope(store.spark), store.transaction() as transaction:
+        outcomes = _FileImport(transaction, relist=relist, now=now).run(relist())
+    return _report(outcomes)
 
-def import_files(
-    store: Store, listing: DataFrame, *, arrival: Sequence[str] = (), now: datetime | None = None
-) -> ImportReport:
-    """Import the files of a listing with `file_name` and `path`.
 
-    Of several sound files for one window, the smallest name is taken. If `arrival` names columns
-    that order the listing, the result is instead that of importing the files one by one.
-    """
+def import_deliveries(store: Store, listing: DataFrame, arrival: Sequence[str]) -> ImportReport:
+    """Import listed files that never change, as if one by one in the order of `arrival`."""
     with scratch_scope(store.spark), store.transaction() as transaction:
-        found = pin_listing(_sort_out(listing, transaction.read(LEDGER)))
-        outcomes = _ingest_readable(transaction, found, arrival, now)
+        outcomes = _FileImport(transaction, arrival=arrival).run(listing)
     return _report(outcomes)
 
 
@@ -84,6 +85,60 @@ def import_records(
     return taken
 
 
+@dataclass(frozen=True)
+class _FileImport:
+    """One import of CSV files into an open transaction."""
+
+    transaction: Transaction
+    # The listing's columns that decide between files before their names do.
+    arrival: Sequence[str] = ()
+    # Lists the files afresh, if they can change.
+    relist: Callable[[], DataFrame] | None = None
+    now: datetime | None = None
+
+    def run(self, listing: DataFrame) -> DataFrame:
+        """Return every file's outcome, starting over without any file that can't be read.
+
+        Spark's own `ignoreCorruptFiles` would count the readable part of such a file, and for good.
+        """
+        found = pin_listing(_sort_out(listing, self.transaction.read(LEDGER)))
+        undecided = F.isnull("outcome")
+        while not (new := found.where(undecided).drop("outcome")).isEmpty():
+            try:
+                checked = self._ingest(new)
+                return found.where(~undecided).unionByName(checked, allowMissingColumns=True)
+            except (Py4JJavaError, PySparkException) as error:
+                if new.where(blamed_by(error)).isEmpty():
+                    raise
+                outcome = F.when(blamed_by(error), "unreadable").otherwise(F.col("outcome"))
+                found = pin_listing(found.withColumn("outcome", outcome))
+        return found
+
+    def _ingest(self, new: DataFrame) -> DataFrame:
+        """Parse the `new` captures once, merge the sound ones, and return their outcomes."""
+        files = read_listed_files(new, captures.CAPTURE_LAYOUT)
+        rollup = materialize(captures.roll_up_rows(files.rows))
+        checked = self._check(files.headers.drop("positions"), rollup)
+        checked = pin_listing(checked.withColumn("recency", _recency(self.arrival)))
+        taken = checked.where(F.col("outcome") == "ingested")
+        if not taken.isEmpty():
+            totals = flows.total_flows(captures.ingested_flows(taken, rollup, "recency"), "recency")
+            _merge(self.transaction, totals, ledger_entries(taken, self.now))
+        return checked
+
+    def _check(self, files: DataFrame, rollup: DataFrame) -> DataFrame:
+        preference = [*self.arrival, "file_name"]
+        if self.relist is None:
+            return captures.check_files(files, rollup, preference)
+        present = self.relist().select("path", "stamp", F.lit(True).alias("unchanged"))
+        files = files.join(present, ["path", "stamp"], "left")
+        changed = files.where(F.isnull("unchanged")).withColumn(
+            "outcome", F.lit("changed_while_read")
+        )
+        checked = captures.check_files(files.where("unchanged"), rollup, preference)
+        return checked.unionByName(changed, allowMissingColumns=True)
+
+
 def _sort_out(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give an `outcome` to the files that needn't be opened."""
     outcome = (
@@ -99,41 +154,6 @@ def _sort_out(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _ingest_readable(
-    transaction: Transaction, found: DataFrame, arrival: Sequence[str], now: datetime | None
-) -> DataFrame:
-    """Ingest the files without an outcome, starting over without any that can't be read.
-
-    Spark's own `ignoreCorruptFiles` would count the readable part of such a file, and for good.
-    """
-    undecided = F.isnull("outcome")
-    while not (new := found.where(undecided).drop("outcome")).isEmpty():
-        try:
-            checked = _ingest(transaction, new, arrival, now)
-            return found.where(~undecided).unionByName(checked, allowMissingColumns=True)
-        except (Py4JJavaError, PySparkException) as error:
-            if new.where(blamed_by(error)).isEmpty():
-                raise
-            outcome = F.when(blamed_by(error), "unreadable").otherwise(F.col("outcome"))
-            found = pin_listing(found.withColumn("outcome", outcome))
-    return found
-
-
-def _ingest(
-    transaction: Transaction, new: DataFrame, arrival: Sequence[str], now: datetime | None
-) -> DataFrame:
-    """Parse the `new` captures once, merge the sound ones, and return every file's outcome."""
-    files = read_listed_files(new, captures.CAPTURE_LAYOUT)
-    rollup = materialize(captures.roll_up_rows(files.rows))
-    checked = captures.check_files(files.headers, rollup, [*arrival, "file_name"])
-    checked = pin_listing(checked.withColumn("recency", _recency(arrival)).drop("positions"))
-    taken = checked.where(F.col("outcome") == "ingested")
-    if not taken.isEmpty():
-        totals = flows.total_flows(captures.ingested_flows(taken, rollup, "recency"), "recency")
-        _merge(transaction, totals, ledger_entries(taken, now))
-    return checked
-
-
 def _recency(arrival: Sequence[str]) -> Column:
     """A number that is greatest for the file that decides a flow's last seen.
 

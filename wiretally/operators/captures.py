@@ -18,7 +18,7 @@ from wiretally.sources.csv_files import Layout
 CAPTURE_LAYOUT = Layout({column: [title] for column, title in CAPTURE_TITLES.items()})
 
 # Outcomes of files that a later run tries again.
-FAILURES = ("unreadable", "missing_columns", "overlong_line", "wide_port")
+FAILURES = ("unreadable", "changed_while_read", "missing_columns", "overlong_line", "wide_port")
 
 
 def discover(listing: DataFrame) -> DataFrame:

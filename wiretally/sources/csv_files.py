@@ -3,7 +3,7 @@
 Spark's CSV reader binds all files by position, so it silently misreads a file whose columns are in
 another order, and it can't say which file has a line with too many fields. Here files are read as
 splittable text, and every line is joined to the column positions of its file's header. A record is
-one line: a quoted field can't hold a line feed.
+one line: a quoted field can't hold a line feed. Bytes that aren't UTF-8 read as U+FFFD.
 """
 
 import operator
@@ -111,7 +111,7 @@ class CsvFiles:
 def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
     """Open the files of a listing, which scans them once to find their headers."""
     paths = [literal_path(file.path) for file in listing.select("path").collect()]
-    value = F.col("value")
+    value = F.make_valid_utf8("value")
     line_text = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r\z", "")).otherwise(value)
     scan = listing.sparkSession.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),

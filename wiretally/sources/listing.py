@@ -8,7 +8,7 @@ from wiretally.storage.filesystem import FileSystem
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in or below `folder`, named by its relative path.
+    """Every file in or below `folder`, named by its relative path, with its `stamp`.
 
     Spark's own file sources hide empty files and names that begin with a dot or an underscore,
     but an import has to account for those too.
@@ -17,7 +17,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not files.is_folder(folder):
         raise FileNotFoundError(f"No such folder: {folder}")
     folder = files.absolute(folder)
-    names = pa.table({"file_name": pa.array(files.walk(folder), pa.string())})
+    stamps = dict(files.walk(folder))
+    columns = [pa.array(list(values), pa.string()) for values in (stamps, stamps.values())]
+    names = pa.table(columns, names=["file_name", "stamp"])
     path = F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name")
     return spark.createDataFrame(names).withColumn("path", path)
 

@@ -43,14 +43,14 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def walk(self, folder: str) -> Iterator[str]:
-        """The relative paths of all files in and below `folder`."""
+    def walk(self, folder: str, prefix: str = "") -> Iterator[tuple[str, str]]:
+        """Every file in and below `folder`: its relative path, and a stamp that changes with it."""
         for entry in self._fs.listStatus(self._path(folder)):
             name = entry.getPath().getName()
             if entry.isDirectory():
-                yield from (f"{name}/{inner}" for inner in self.walk(f"{folder}/{name}"))
+                yield from self.walk(f"{folder}/{name}", f"{prefix}{name}/")
             else:
-                yield name
+                yield prefix + name, f"{entry.getLen()}@{entry.getModificationTime()}"
 
     def read_text(self, path: str) -> str:
         if not self.is_file(path):

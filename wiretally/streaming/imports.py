@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wiretally.jobs.imports import import_files, import_flows
+from wiretally.jobs.imports import import_deliveries, import_flows
 from wiretally.jobs.tables import TOTALS
 from wiretally.operators.flows import stamp_run, total_flows, valid_flows
 from wiretally.sources.streams import watch_folder
@@ -36,7 +36,7 @@ def start_folder_import(
     """
 
     def process(listing: DataFrame, _: int) -> None:
-        import_files(store, listing, arrival=["arrived_at", "path"])
+        import_deliveries(store, listing, arrival=["arrived_at", "path"])
 
     arrivals = watch_folder(store.spark, pattern, max_files)
     return start_query(arrivals, store, "folder_import", process, trigger)
