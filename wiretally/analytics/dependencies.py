@@ -19,7 +19,8 @@ def server_groups(flows: DataFrame, services: DataFrame) -> DataFrame:
     """Servers that call each other, directly or not, and so have to be moved or fenced together."""
     servers = materialize(services.select(F.col("dest_address").alias("src")).distinct())
     calls = _service_calls(flows.where(~F.col("dport").isin(*INFRASTRUCTURE_PORTS)), services)
-    return _groups(graph.connected_components(_edges(calls.join(servers, "src"))))
+    links = _edges(calls.join(servers, "src", "left_semi"))
+    return _groups(graph.connected_components(links))
 
 
 def cycles(flows: DataFrame, services: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def importance(flows: DataFrame, services: DataFrame, iterations: int = 20) -> D
 
 
 def _service_calls(flows: DataFrame, services: DataFrame) -> DataFrame:
+    """Spark runs a semi-join before the aggregation if it can broadcast, and otherwise after it."""
     contacts = flows.where(F.col("src") != F.col("dst")).select("src", "dst", "dport").distinct()
-    return with_service(contacts, services, "inner").select("src", "dst")
+    return with_service(contacts, services, "left_semi").select("src", "dst")
 
 
 def _edges(calls: DataFrame) -> DataFrame:

@@ -36,9 +36,11 @@ def score_flows(flows: DataFrame) -> DataFrame:
         "time_score": _time_score(),
     }
     logs = {f"log_{direction}": log_scale(direction) for direction in _DIRECTIONS}
+    own, common = learn_habits(flows)
     return (
         flows.withColumns({**logs, "band": _band()})
-        .join(learn_habits(flows), _HABIT_KEY)
+        .join(own, _HABIT_KEY)
+        .join(common, "application")
         .select(
             windows.token_in(F.col("file_name")).alias("file_token"),
             *FLOW_FIELDS,
@@ -48,8 +50,8 @@ def score_flows(flows: DataFrame) -> DataFrame:
     )
 
 
-def learn_habits(flows: DataFrame) -> DataFrame:
-    """Per source, application and port: its `own` and the application's `common` tallies."""
+def learn_habits(flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `own` tallies per source, application and port, and the `common` per application."""
     tallies = {"flows": F.count("*")}
     tallies |= {name: F.count_if(_band() == band) for band, name in enumerate(_BANDS)}
     for direction in _DIRECTIONS:
@@ -57,14 +59,17 @@ def learn_habits(flows: DataFrame) -> DataFrame:
         tallies[f"{direction}_squares"] = F.sum(log_scale(direction) ** 2)
     ports = materialize(flows.groupBy(_HABIT_KEY).agg(*named(tallies)))
 
-    habits = ports.select(*_HABIT_KEY, F.col("flows").alias("own_on_port"))
-    for keys, total in (
-        (["src", "application"], F.struct(*sums(*tallies)).alias("own")),
-        (["application", "dport"], F.sum("flows").alias("common_on_port")),
-        (["application"], F.struct(*sums(*tallies)).alias("common")),
-    ):
-        habits = habits.join(materialize(ports.groupBy(keys).agg(total)), keys)
-    return materialize(habits)
+    def total(keys: list[str], tally: Column, name: str) -> DataFrame:
+        return materialize(ports.groupBy(keys).agg(tally.alias(name)))
+
+    all_tallies = F.struct(*sums(*tallies))
+    per_source, per_port = ["src", "application"], ["application", "dport"]
+    own = (
+        ports.select(*_HABIT_KEY, F.col("flows").alias("own_on_port"))
+        .join(total(per_port, F.sum("flows"), "common_on_port"), per_port)
+        .join(total(per_source, all_tallies, "own"), per_source)
+    )
+    return materialize(own), total(["application"], all_tallies, "common")
 
 
 def _band() -> Column:

@@ -25,5 +25,9 @@ def enrich(totals: DataFrame, hosts: HostIndex, services: DataFrame) -> DataFram
 
 
 def as_published(report: DataFrame) -> DataFrame:
-    """The report in its published order and under its published titles."""
-    return report.orderBy(*REPORT_ORDER).select(*REPORT_TITLES).withColumnsRenamed(REPORT_TITLES)
+    """The report in its published order and under its published titles.
+
+    The fingerprint is computed after the sort, which would else sample and shuffle it.
+    """
+    ordered = report.orderBy(*REPORT_ORDER).withColumn("unique_key", fingerprint())
+    return ordered.select(*REPORT_TITLES).withColumnsRenamed(REPORT_TITLES)

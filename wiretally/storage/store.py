@@ -29,7 +29,8 @@ class Table:
 
     name: str
     schema: str
-    # Merges rows that separate runs added into one row per key. It must be associative.
+    # Merges rows that separate runs added into one row per key, and must be associative. By
+    # default upserted rows are simply appended.
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     # A date or integer column whose values are read and rewritten separately.
     partition_by: str | None = None

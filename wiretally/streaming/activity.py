@@ -10,6 +10,7 @@ from wiretally.jobs.tables import SERVICES, host_index
 from wiretally.operators.flows import valid_flows
 from wiretally.operators.ordering import with_island
 from wiretally.operators.services import with_service
+from wiretally.storage.scratch import materialize
 from wiretally.storage.store import Store, Table, Transaction
 from wiretally.streaming.sink import Trigger, start_updates
 
@@ -65,8 +66,8 @@ SESSIONS = Table(
     combine=_join_sessions,
 )
 
-# Every pair of addresses per window; the volume of a direction that hasn't been seen is null.
-DIRECTIONS = Table("directions", _PAIR_SCHEMA, combine=_sum_directions, partition_by="flow_day")
+# Every pair of addresses per window and batch; the volume of a direction without flows is null.
+DIRECTIONS = Table("directions", _PAIR_SCHEMA, partition_by="flow_day", rewrite_ratio=1)
 
 TWO_WAY_PAIRS = Table("two_way_pairs", f"{_PAIR_SCHEMA}, run bigint", combine=_newest_pairs)
 
@@ -116,14 +117,15 @@ def start_two_way_pairs(
     """Keep `TWO_WAY_PAIRS`: addresses with flows in both directions within one window.
 
     Flows are summed per direction rather than joined to each other, so each counts once and a busy
-    pair costs no more than a quiet one. A batch reads back only the days that it touches.
+    pair costs no more than a quiet one. A batch sums again only the windows that it touches.
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         seen = transaction.upsert(DIRECTIONS, _sum_directions(_oriented(valid_flows(batch))))
-        matched = transaction.read(DIRECTIONS, seen.partitions).dropna(subset=_PAIR_VOLUMES)
-        changed = matched.join(seen.rows, _PAIR_KEY, "left_semi")
-        transaction.upsert(TWO_WAY_PAIRS, changed.withColumn("run", F.lit(transaction.run)))
+        tokens = materialize(seen.rows.select("file_token").distinct())
+        touched = transaction.read(DIRECTIONS, seen.partitions).join(tokens, "file_token")
+        matched = _sum_directions(touched).dropna(subset=_PAIR_VOLUMES)
+        transaction.upsert(TWO_WAY_PAIRS, matched.withColumn("run", F.lit(transaction.run)))
 
     return start_updates(records, store, "two_way_pairs", update, trigger)
 

@@ -32,6 +32,7 @@ CONTACTS = Table(
     "contacts",
     "flow_day date, slot bigint, src string, dst string, dport int",
     partition_by="flow_day",
+    rewrite_ratio=1,
 )
 
 FANOUT_ALERTS = Table(
