@@ -1,11 +1,12 @@
 """Communities of a weighted graph, by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring community that raises modularity most; then every community becomes
-one node, and the smaller graph is treated alike. Modularity discounts the links that a node would
-have by its size alone, so a resolver that everybody talks to doesn't pull everybody together.
+one node, and the smaller graph is treated alike. At the end the original nodes may move once more.
+Modularity discounts the links that a node would have by its size alone, so a resolver that
+everybody talks to doesn't pull everybody together.
 """
 
-import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,67 +22,84 @@ def louvain(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """
     both_ways = rows_of(record(src="src", dst="dst"), record(src="dst", dst="src"))
     links = ScratchTable(edges.select(both_ways, "weight"), weight=F.sum("weight"))
-    graph, all_weight = links.rows, links.metrics["weight"] or 1
-    levels = []
-    while True:
-        level, gain = _move_nodes(graph, all_weight, tolerance)
-        levels.append(level)
-        if gain < tolerance:
-            break
-        graph = materialize(
-            graph.join(level.toDF("src", "from"), "src")
-            .join(level.toDF("dst", "to"), "dst")
-            .groupBy(F.col("from").alias("src"), F.col("to").alias("dst"))
+    search = _LocalSearch(links.metrics["weight"] or 1, tolerance)
+    graph = links.rows
+    level, gain = search.improve(graph, _each_on_its_own(graph))
+    nodes = level
+    while gain >= tolerance:
+        graph = materialize(_merge_communities(graph, level))
+        level, gain = search.improve(graph, _each_on_its_own(graph))
+        coarser = _communities(level, "via", "community")
+        nodes = nodes.withColumnRenamed("community", "via").join(coarser, "via").drop("via")
+    refined, _ = search.improve(links.rows, nodes)
+    return refined.select("node", "community")
+
+
+@dataclass(frozen=True)
+class _LocalSearch:
+    """Moves nodes between communities. A state has each `node`, its `degree` and `community`."""
+
+    all_weight: int
+    tolerance: float
+
+    def improve(self, graph: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
+        """The best state that sweeps from `state` reach, and its gain in modularity."""
+        links, state = graph.where(F.col("src") != F.col("dst")), materialize(state)
+        scores, best = [], state
+        while len(scores) < 3 or max(scores) - max(scores[:-2]) >= self.tolerance:
+            moves = self._best_moves(links, state, to_larger=len(scores) % 2 == 0)
+            moves = ScratchTable(moves, fit=F.sum("fit"))
+            scores.append(round((moves.metrics["fit"] or 0) / self.all_weight, 9))
+            if scores[-1] == max(scores):
+                best = state
+            state = moves.rows.select("node", "degree", F.col("target").alias("community"))
+        return best, max(scores) - scores[0]
+
+    def _best_moves(self, links: DataFrame, state: DataFrame, to_larger: bool) -> DataFrame:
+        """Each node's `fit` to its community, and the `target` community that it fits best.
+
+        Nodes move at the same time, and would often just swap places. A sweep therefore allows
+        only moves to larger communities, or only to smaller ones.
+        """
+        sizes = materialize(state.groupBy("community").agg(F.sum("degree")))
+        ties = (
+            links.join(_communities(state, "dst", "target"), "dst")
+            .select(F.col("src").alias("node"), "target", "weight")
+            .union(state.select("node", "community", F.lit(0)))
+            .groupBy("node", "target")
             .agg(*sums("weight"))
         )
-    communities = levels.pop()
-    for finer in reversed(levels):
-        coarser = communities.toDF("via", "community")
-        communities = finer.toDF("node", "via").join(coarser, "via").drop("via")
-    return communities
-
-
-def _move_nodes(graph: DataFrame, all_weight: int, tolerance: float) -> tuple[DataFrame, float]:
-    """Improve on one community per node; return the best assignment and its gain in modularity."""
-    state = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = materialize(state.withColumn("community", F.col("node")))
-    links = graph.where(F.col("src") != F.col("dst"))
-    scores, best = [], None
-    for sweep in itertools.count():
-        options = ScratchTable(_best_moves(links, state, all_weight, sweep), fit=F.sum("fit"))
-        scores.append(round((options.metrics["fit"] or 0) / all_weight, 9))
-        if scores[-1] >= max(scores):
-            best = options
-        if sweep >= 2 and max(scores) - max(scores[:-2]) < tolerance:
-            return best.rows.select("node", "community"), max(scores) - scores[0]
-        state = options.rows.select("node", "degree", F.col("target").alias("community"))
-
-
-def _best_moves(links: DataFrame, state: DataFrame, all_weight: int, sweep: int) -> DataFrame:
-    """Each node's `fit` to its community, and the `target` community that it fits best.
-
-    Nodes move at the same time, and would often just swap places. A sweep therefore allows moves
-    in only one direction along a random order of the communities; the next allows the other.
-    """
-    sizes = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("size"))
-    neighbours = links.join(state.select("node", "community").toDF("dst", "target"), "dst")
-    ties = (
-        neighbours.select(F.col("src").alias("node"), "target", "weight")
-        .union(state.select("node", "community", F.lit(0)))
-        .groupBy("node", "target")
-        .agg(*sums("weight"))
-    )
-    stays = F.col("target") == F.col("community")
-    others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
-    fit = F.col("weight") - F.col("degree") * (others / all_weight)
-    here, there = (F.xxhash64(F.lit(sweep // 2), column) for column in ("community", "target"))
-    return (
-        ties.join(state, "node")
-        .where(there <= here if sweep % 2 else there >= here)
-        .join(materialize(sizes), "target")
-        .groupBy("node", "degree", "community")
-        .agg(
-            F.max(F.when(stays, fit)).alias("fit"),
-            F.max(F.struct(fit, stays, "target"))["target"].alias("target"),
+        stays = F.col("target") == F.col("community")
+        others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
+        fit = F.col("weight") - F.col("degree") * (others / self.all_weight)
+        here = record(size="own_size", order=F.xxhash64("community"))
+        there = record(size="size", order=F.xxhash64("target"))
+        return (
+            ties.join(state, "node")
+            .join(sizes.toDF("community", "own_size"), "community")
+            .join(sizes.toDF("target", "size"), "target")
+            .where(there >= here if to_larger else there <= here)
+            .groupBy("node", "degree")
+            .agg(
+                F.max(F.when(stays, fit)).alias("fit"),
+                F.max(F.struct(fit, stays, "target"))["target"].alias("target"),
+            )
         )
+
+
+def _each_on_its_own(graph: DataFrame) -> DataFrame:
+    nodes = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    return nodes.withColumn("community", F.col("node"))
+
+
+def _merge_communities(graph: DataFrame, state: DataFrame) -> DataFrame:
+    return (
+        graph.join(_communities(state, "src", "from"), "src")
+        .join(_communities(state, "dst", "to"), "dst")
+        .groupBy(F.col("from").alias("src"), F.col("to").alias("dst"))
+        .agg(*sums("weight"))
     )
+
+
+def _communities(state: DataFrame, node: str, community: str) -> DataFrame:
+    return state.select("node", "community").toDF(node, community)
