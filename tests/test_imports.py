@@ -70,6 +70,7 @@ def test_every_file_is_accounted_for_and_only_sound_ones_count(store, mixed_inbo
     }
     counts = report.new_files, report.ingested_files, report.failed_files, report.merged_rows
     assert counts == (7, 2, 4, 1)
+    assert report.dropped_rows == 2
     assert only_total(store) == (4, token(0))
     assert mapping(store.read(LEDGER), "file_token", "merged_rows") == {token(0): 1, token(60): 0}
     assert f"{capture_name(15)}: missing_columns Application" in caplog.text

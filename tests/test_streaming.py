@@ -1,4 +1,4 @@
-"""Streaming jobs under late rows, restarts and repeated batches."""
+"""Streaming jobs under late rows, restarts and repeated batches. All faults are made up."""
 
 import os
 from collections import Counter
@@ -109,6 +109,7 @@ def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path):
             store, f"{tmp_path}/in/*", trigger=UNTIL_DONE
         ).awaitTermination()
 
+    write_lines(tmp_path / "in" / "stray.txt", "not in any delivery")
     deliver(10**9 + 1, capture_name(15), "broken", 100)
     deliver(10**9 + 2, capture_name(15).lower(), HEADER, 1)
     deliver(10**9 + 3, capture_name(15), HEADER, 100)

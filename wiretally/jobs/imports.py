@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 _OUTCOMES_SCHEMA = (
     "file_path string, file_token string, outcome string, missing_titles string, "
-    "valid_rows bigint, merged_rows bigint"
+    "valid_rows bigint, merged_rows bigint, dropped_rows bigint"
 )
 
 
@@ -45,6 +45,8 @@ class ImportReport:
     failed_files: int
     # Distinct flow keys per ingested file, added up.
     merged_rows: int
+    # Rows of ingested files that couldn't be counted.
+    dropped_rows: int
 
 
 def import_flows(store: Store, folder: str, *, now: datetime | None = None) -> ImportReport:
@@ -184,6 +186,7 @@ def _report(outcomes: DataFrame) -> ImportReport:
         ingested_files=sum(file.outcome == "ingested" for file in files),
         failed_files=sum(file.outcome in captures.FAILURES for file in files),
         merged_rows=sum(file.merged_rows or 0 for file in files),
+        dropped_rows=sum(file.dropped_rows or 0 for file in files),
     )
     log.info("%s", report)
     return report

@@ -93,6 +93,7 @@ def check_files(
     figures = {
         "valid_rows": sum_if(counted, "rows"),
         "merged_rows": F.count_if(counted),
+        "dropped_rows": sum_if(~counted, "rows"),
         "total_volume": sum_if(counted, "total_volume"),
     }
     per_file = rollup.groupBy("file_id").agg(

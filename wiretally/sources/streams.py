@@ -19,7 +19,7 @@ def watch_folder(spark: SparkSession, pattern: str, max_files: int | None = None
     depth = pattern.count("/") + 1
     files = _reader(spark, _BINARY_FILE_SCHEMA, max_files).format("binaryFile").load(pattern)
     return files.select(
-        F.split("path", "/", depth + 1)[depth].alias("file_name"),
+        F.get(F.split("path", "/", depth + 1), depth).alias("file_name"),
         "path",
         F.col("modificationTime").alias("arrived_at"),
     )
