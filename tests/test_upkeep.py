@@ -56,6 +56,15 @@ def test_retracting_refuses_to_delete_history_that_it_was_not_shown(spark, store
     assert store.snapshot().version == 1
 
 
+def test_retracting_refuses_to_subtract_a_file_that_was_never_counted(spark, store):
+    name, *fields = record(minute=30)
+    rows = [record(), (name, *fields), (name.lower(), *fields)]
+    imported(store, rows)
+    with pytest.raises(ValueError, match="hold more"):
+        maintenance.retract(store, flows_frame(spark, rows), F.col("basename") == name)
+    assert store.snapshot().version == 1
+
+
 def test_expiry_moves_only_flows_that_are_silent_for_longer_than_the_limit(spark, store):
     imported(store, [record(port=1, minute=-1), record(port=2), record(port=3, minute=-9 * DAY)])
     not_imported_yet = flows_frame(spark, [record(port=3, minute=21 * DAY)])

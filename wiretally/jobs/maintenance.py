@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions import clock, windows
-from wiretally.functions.columns import sum_if
+from wiretally.functions.columns import sum_if, sums
 from wiretally.jobs.tables import LEDGER, SERVICES, TOTALS, host_index
 from wiretally.operators.services import with_service
 from wiretally.schemas import FLOW_KEY, TOTALS_SCHEMA, VOLUMES, conform
@@ -24,9 +24,9 @@ _SECONDS_PER_DAY = 60 * clock.DAY
 def retract(store: Store, flows: DataFrame, which: Column) -> DataFrame:
     """Withdraw the ledger's captures that meet `which`, as if they had never been imported.
 
-    `flows` are the valid flows that the store has counted; those of the other captures say when a
-    key was last seen before. Returns the affected keys with the `action` taken, the
-    `withdrawn_volume` and their new totals.
+    `flows` are the valid flows that the store has counted, and must add up to the totals of every
+    affected key; those of the other captures say when it was last seen before. Returns those keys
+    with the `action` taken, the `withdrawn_volume` and their new totals.
     """
     with store.transaction() as transaction:
         totals = transaction.read(TOTALS)
@@ -36,7 +36,7 @@ def retract(store: Store, flows: DataFrame, which: Column) -> DataFrame:
             return changes.select(_CHANGE_COLUMNS).limit(0)
         written = ScratchTable(changes, unexplained=F.count_if("unexplained"))
         if written.metrics["unexplained"]:
-            raise ValueError("The flows lack traffic that the store has counted; nothing changed.")
+            raise ValueError("The flows lack traffic that the store has counted, or hold more.")
         corrected = conform(written.rows.where(F.col("action") == "corrected"), TOTALS.schema)
         untouched = totals.join(written.rows, FLOW_KEY, "left_anti")
         transaction.replace(TOTALS, untouched.unionByName(corrected))
@@ -70,6 +70,7 @@ def _corrections(totals: DataFrame, flows: DataFrame, ledger: DataFrame) -> Data
         .groupBy(*FLOW_KEY)
         .agg(
             F.bool_or(withdrawn).alias("affected"),
+            F.struct(*sums(*VOLUMES)).alias("explained"),
             F.max(F.when(~withdrawn, F.col("window"))).alias("latest_remaining"),
             *(sum_if(withdrawn, volume).alias(f"withdrawn_{volume}") for volume in VOLUMES),
         )
@@ -86,7 +87,7 @@ def _corrections(totals: DataFrame, flows: DataFrame, ledger: DataFrame) -> Data
         windows.end_ts(latest).alias("last_seen_ts"),
         "first_run",
         "last_run",
-        (~remains & F.exists(F.array(*left.values()), lambda v: v != 0)).alias("unexplained"),
+        (F.struct(*VOLUMES) != F.col("explained")).alias("unexplained"),
     )
 
 

@@ -92,7 +92,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     base, inflows = 1 / count, None
     for _ in range(iterations):
-        sent = _with_score(links, base, inflows).groupBy(F.col("dst").alias("node"))
+        from_clients = _with_score(links.where(F.isnull("node")), base, None)
+        from_servers = _with_score(links.where(F.isnotnull("node")), base, inflows)
+        sent = from_clients.unionByName(from_servers).groupBy(F.col("dst").alias("node"))
         received = sent.agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
         earlier, inflows = inflows, ScratchTable(received, total=F.sum("inflow"))
         base = (1 - inflows.metrics["total"]) / count
