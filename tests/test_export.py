@@ -70,8 +70,9 @@ def test_the_everyday_commands_give_the_worked_report(spark, tmp_path):
     assert part.read_bytes().decode() == WORKED_REPORT
 
 
-def test_a_command_with_a_missing_input_fails(spark, tmp_path):
-    assert main(["import-flows", "--store", str(tmp_path), "--folder", str(tmp_path / "no")]) == 1
+@pytest.mark.parametrize("command", ["import-flows", "watch"])
+def test_a_command_with_a_missing_input_fails(spark, tmp_path, command):
+    assert main([command, "--store", str(tmp_path), "--folder", str(tmp_path / "no")]) == 1
 
 
 @pytest.mark.parametrize("format", ["csv", "Parquet"])

@@ -68,6 +68,11 @@ def test_a_missing_file_is_an_error(store, tmp_path, load):
         load(store, str(tmp_path / "nowhere.csv"))
 
 
+def test_a_file_that_spark_would_hide_is_not_mistaken_for_an_empty_one(store, tmp_path):
+    with pytest.raises(OSError, match="underscore"):
+        load_hosts(store, write_lines(tmp_path / "_names.csv", "Address,Hostname"))
+
+
 def test_a_reload_relabels_the_view_without_rewriting_totals(spark, store, tmp_path):
     entries = frame(spark, [("10.0.0.1", "old")], "address string, hostname string")
     restore(store, totals=total_flows(flows_frame(spark, [record()])), host_entries=entries)

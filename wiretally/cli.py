@@ -6,6 +6,8 @@ import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from wiretally.jobs.export import export
 from wiretally.jobs.imports import import_flows
 from wiretally.jobs.lookups import LoadReport, LookupRefusedError, load_hosts, load_services
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(args)
-    except (OSError, LookupRefusedError, ConcurrentWriteError) as error:
+    except (OSError, AnalysisException, LookupRefusedError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
     except KeyboardInterrupt:

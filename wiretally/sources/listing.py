@@ -30,7 +30,10 @@ def list_file(spark: SparkSession, path: str) -> DataFrame:
     if not files.is_file(path):
         raise FileNotFoundError(f"No such file: {path}")
     path = files.absolute(path)
-    return spark.createDataFrame(pa.table({"file_name": [path.rpartition("/")[2]], "path": [path]}))
+    name = path.rpartition("/")[2]
+    if name.startswith((".", "_")):
+        raise OSError(f"Spark skips files whose names begin with a dot or an underscore: {path}")
+    return spark.createDataFrame(pa.table({"file_name": [name], "path": [path]}))
 
 
 def pin_listing(per_file: DataFrame) -> DataFrame:
