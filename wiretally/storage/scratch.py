@@ -9,7 +9,7 @@ import atexit
 import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -28,12 +28,16 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, for jobs that run often."""
-    folder = scratch_folder(spark, "job")
+def scratch_scope(spark: SparkSession) -> Iterator[Context]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    A result that must outlast the block is made in the context that this yields:
+    `outside.run(materialize, result)`.
+    """
+    folder, outside = scratch_folder(spark, "job"), copy_context()
     token = _scope.set(folder)
     try:
-        yield
+        yield outside
     finally:
         _scope.reset(token)
         folder.remove()
