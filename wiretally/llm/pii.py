@@ -14,7 +14,7 @@ from wiretally.functions.columns import record
 from wiretally.llm.identifiers import find_identifiers
 from wiretally.llm.spans import find_all, replace_spans
 from wiretally.llm.tables import side_table, with_looked_up
-from wiretally.storage.scratch import materialize
+from wiretally.storage.scratch import materialize, scratch_scope
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 3
@@ -35,11 +35,12 @@ def sanitise(
     Documents without an identifier are left alone. A null text has no spans and stays null. Rows
     are told apart by their text alone, so ids may be null or repeated; every row is returned.
     """
-    terms = _term_spans(documents.select("text"), max_disclosure, min_texts, context)
-    by_text = terms.groupBy(F.col("digest").alias("key")).agg(
-        F.sort_array(F.collect_list("span")).alias("value")
-    )
-    lookup = side_table(by_text, 4 + 6 * F.size("value"))
+    with scratch_scope(documents.sparkSession) as outside:
+        terms = _term_spans(documents.select("text"), max_disclosure, min_texts, context)
+        by_text = terms.groupBy(F.col("digest").alias("key")).agg(
+            F.sort_array(F.collect_list("span")).alias("value")
+        )
+        lookup = outside.run(side_table, by_text, 4 + 6 * F.size("value"))
     identifiers = F.transform(
         find_identifiers(F.col("text")),
         lambda found: _span(found["kind"], found, F.format_string("[%S]", found["kind"])),

@@ -6,6 +6,8 @@ as `<name>.parquet`. Bulky outputs are reported as counts and digests.
 """
 
 import hashlib
+from collections.abc import Sequence
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +15,22 @@ from pyspark.sql import functions as F
 
 from wiretally.llm import bpe, identifiers
 from wiretally.llm.batches import batch_column, text_or_empty
+from wiretally.llm.embeddings import link_embeddings
+from wiretally.llm.jaccard import jaccard_join
+from wiretally.llm.lines import dedup_lines
+from wiretally.llm.mixing import MixPlan, plan_mix, word_count
 from wiretally.llm.pii import sanitise
+from wiretally.llm.quotas import Source
 from wiretally.llm.token_counts import count_tokens
+from wiretally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from wiretally.llm.vocabulary import tokenizer_path
+from wiretally.storage.scratch import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
+# Dealt to the sources in the order of their names, again and again.
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +84,58 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.95, its group, and whether it stands for the group."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def shingle_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its links at a Jaccard index of 0.9 on three-word shingles, and its group."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words, its source's size and target, and the words that the mix takes."""
+    documents = read_table(spark, data_dir, "documents")
+    sized = materialize(documents.select("doc_id", "source", word_count().alias("size")))
+    plan = training_mix(sized, F.col("size"))
+    sources = plan.sources.withColumnRenamed("source", "name")
+    return (
+        plan.with_copies(sized)
+        .join(sources, F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("taken", F.col("size") * F.col("copies"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is toxic and how severely."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", "toxic", "p_toxic", "expected_severity", "grade")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the text without the lines that are within two edits of an earlier one."""
+    removed = F.size("removed_lines").cast("long").alias("n_removed")
+    shortened = dedup_lines(read_table(spark, data_dir, "documents"), max_edits=2)
+    return shortened.select("doc_id", "text", removed, "removed_lines")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labelled documents teach."""
+    return train_toxicity(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def training_mix(documents: DataFrame, size: Column | None = None) -> MixPlan:
+    """A mix of 150% of the corpus, with at most two passes over any document."""
+
+    def weigh(sources: Sequence[Source]) -> dict[Source, float]:
+        return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+
+    return plan_mix(documents, weigh, scale=1.5, max_repeats=2, size=size)
+
+
 def _digest_ids(id_lists: pa.Array) -> pa.Array:
     packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
     return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())

@@ -1,9 +1,14 @@
 """Bringing decisions made on slim tables back to the wide rows that they are about."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wiretally.storage.scratch import ScratchTable
+from wiretally.storage.scratch import ScratchTable, materialize
 
 # Up to this many numbers are broadcast, some tens of megabytes as a hash table.
 BROADCAST_VALUES = 4_000_000
@@ -43,5 +48,30 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     return rows.join(repeated.rows, is_repeated, "left_anti").union(chosen.select("row.*"))
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` from 0 in an `order` without ties.
+
+    A range shuffle spreads any distribution evenly. Rows are numbered within their partitions, and
+    only the partitions' sizes are collected.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(places))
+    ranges = numbered.groupBy("range").agg(F.min("position"), F.count("*")).collect()
+    shifts, before = [], 0
+    for number, first, size in sorted(ranges):
+        shifts.append((number, before - first))
+        before += size
+    joined = numbered.join(small_table(rows.sparkSession, shifts, "range int, shift long"), "range")
+    return joined.select(*rows.columns, (F.col("position") + F.col("shift")).alias("position"))
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Local `rows`, which the caller has bounded, as a table to be broadcast."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
