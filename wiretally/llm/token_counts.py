@@ -1,5 +1,6 @@
 """Token counts without token ids: a word's symbols minus the merges that it allows."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,18 +21,20 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _counter(vocabulary: Vocabulary) -> BatchFunction:
+    id_of = vocabulary.ids.__getitem__
+
     def in_word(word: str) -> int:
-        spelled = [*word[:-1], word[-1] + vocabulary.word_end]
-        symbols = [vocabulary.ids[symbol] for symbol in spelled]
+        symbols = [*map(id_of, word[:-1]), id_of(word[-1] + vocabulary.word_end)]
         return len(symbols) - vocabulary.merge(symbols)
 
     def in_chunk(chunk: str) -> int:
-        if chunk in vocabulary.special_ids:
-            return 1
-        return sum(map(words.__getitem__, vocabulary.words(chunk)))
+        pieces = vocabulary.pieces(chunk)
+        return sum([words[piece] if isinstance(piece, str) else 1 for piece in pieces])
 
-    def in_text(text: str) -> int:
-        return sum(map(chunks.__getitem__, vocabulary.chunks(text)))
+    def in_texts(texts: pa.Array) -> pa.Array:
+        distinct, numbers, bounds = vocabulary.cut(texts)
+        counts = np.fromiter(map(chunks.__getitem__, distinct), np.int64)[numbers]
+        return pa.array(np.diff(np.r_[0, np.cumsum(counts)][bounds]))
 
     words, chunks = Memo(in_word), Memo(in_chunk)
-    return lambda texts: pa.array(map(in_text, texts.to_pylist()), pa.int64())
+    return in_texts

@@ -9,8 +9,12 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import product
+from string import ascii_letters
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -21,9 +25,12 @@ from wiretally.storage.filesystem import FileSystem
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 
-_MEMO_ENTRIES = 300_000
+MERGED_AWAY = -1
+
+# The bytes with which the UTF-8 form of a white space character can begin.
+_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 64
-_MERGED_AWAY = -1
 
 
 def tokenizer_path(file_name: str) -> str:
@@ -41,8 +48,8 @@ def byte_alphabet() -> list[str]:
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Read and check a tokenizer file, and broadcast the few megabytes that `Vocabulary` needs.
 
-    A path without a scheme is a file on the submitting machine. The tokenizer must be a byte-level
-    BPE none of whose words has white space after another character.
+    A path without a scheme is a file on the submitting machine. A tokenizer that isn't a byte-level
+    BPE, or has options that would be misread, is refused.
     """
     location = path if "://" in path else f"file://{os.path.abspath(path)}"
     definition = json.loads(FileSystem(spark, location).read_text(location))
@@ -51,15 +58,16 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     ids = model["vocab"]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     without_model = {**definition, "model": {**model, "vocab": {}, "merges": []}}
-    return spark.sparkContext.broadcast(
-        {
-            "ids": ids,
-            "merges": {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
-            "special_ids": {each["content"]: each["id"] for each in definition["added_tokens"]},
-            "word_end": model.get("end_of_word_suffix") or "",
-            "splitter": json.dumps(without_model),
-        }
-    )
+    parts = {
+        "ids": ids,
+        "merges": [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
+        "special_ids": {each["content"]: each["id"] for each in definition["added_tokens"]},
+        "word_end": model.get("end_of_word_suffix") or "",
+        "splitter": json.dumps(without_model),
+    }
+    shared = spark.sparkContext.broadcast(parts)
+    _check_chunking(Vocabulary(shared), path)
+    return shared
 
 
 class Vocabulary:
@@ -69,7 +77,12 @@ class Vocabulary:
         self.ids: dict[str, int] = shared.value["ids"]
         self.special_ids: dict[str, int] = shared.value["special_ids"]
         self.word_end: str = shared.value["word_end"]
-        self._merges: dict[tuple[int, int], tuple[int, int]] = shared.value["merges"]
+        # The left, right and merged symbol of each rank.
+        self.merges: list[tuple[int, int, int]] = shared.value["merges"]
+        # By left and right symbol. The last entry is empty, and is that of `MERGED_AWAY`.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(self.ids.values()) + 2)]
+        for rank, (left, right, _) in enumerate(self.merges):
+            self._ranks[left][right] = rank
         splitter = Tokenizer.from_str(shared.value["splitter"])
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
@@ -83,9 +96,39 @@ class Vocabulary:
             chunks += [part] if position % 2 else _CHUNK.findall(part)
         return chunks
 
-    def words(self, chunk: str) -> list[str]:
-        """The pieces of `chunk` that merging stays within, one character for each byte."""
-        return [word for word, _ in self._split(self._normalize(chunk))]
+    def cut(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Cut a batch into *chunks*, wherever the bytes alone show that a word ends.
+
+        That is before the last white space ahead of a word, and between a letter and punctuation.
+        Returns the distinct chunks, each chunk's number among them, and where each text's begin.
+        """
+        texts = texts.cast(pa.large_binary())
+        _, offsets, content = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+        data = np.frombuffer(content, np.uint8)[: bounds[-1]]
+        unsafe = _SPACE_STARTS + b"".join(token.encode()[:1] for token in self.special_ids)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _is_in(data[:-1], ascii_letters.encode()) & _is_in(data[1:], b".,:;!?")
+        is_cut[:-2] |= _is_in(data[:-1], b" \n") & ~_is_in(data[1:], unsafe)
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), content]
+        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        encoded = chunks.dictionary_encode()
+        return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), cuts.searchsorted(bounds)
+
+    def pieces(self, chunk: str) -> list[str | int]:
+        """The ids of the special tokens in `chunk`, and between them its `words`."""
+        pieces = []
+        for position, part in enumerate(self._special.split(chunk)):
+            pieces += [self.special_ids[part]] if position % 2 else self.words(part)
+        return pieces
+
+    def words(self, text: str) -> list[str]:
+        """The parts of `text` that merging stays within, one character for each byte."""
+        return [word for word, _ in self._split(self._normalize(text))]
 
     def merge(self, symbols: list[int]) -> int:
         """Merge `symbols` in place, lowest rank and then leftmost first; return how often.
@@ -93,32 +136,37 @@ class Vocabulary:
         A heap holds the adjacent pairs and a linked list the live symbols, so a word of n bytes
         takes O(n log n). Heap entries that a merge has overtaken are skipped when they come up.
         """
-        rule_for, end = self._merges.get, len(symbols)
-        rules = map(rule_for, zip(symbols, symbols[1:]))
-        heap = [(rule, left) for left, rule in enumerate(rules) if rule]
+        ranks, size, merges = self._ranks, len(symbols), 0
+        # This stands both after the last symbol and, at index -1, before the first.
+        symbols.append(MERGED_AWAY)
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
+        heap = [
+            rank * size + left
+            for left in range(size)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
         heapify(heap)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        merges = 0
         while heap:
-            rule, left = heappop(heap)
+            rank, left = divmod(heappop(heap), size)
             right = after[left]
-            if right == end or rule_for((symbols[left], symbols[right])) is not rule:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
             merges += 1
-            merged = symbols[left] = rule[1]
-            symbols[right] = _MERGED_AWAY
+            merged = symbols[left] = self.merges[rank][2]
+            symbols[right] = MERGED_AWAY
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if previous >= 0 and (rule := rule_for((symbols[previous], merged))):
-                heappush(heap, (rule, previous))
-            if following < end and (rule := rule_for((merged, symbols[following]))):
-                heappush(heap, (rule, left))
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                heappush(heap, rank * size + previous)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(heap, rank * size + left)
+        symbols.pop()
         return merges
 
     def merged(self, symbols: list[int]) -> list[int]:
         """The tokens that `symbols` merge into."""
         self.merge(symbols)
-        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+        return [symbol for symbol in symbols if symbol != MERGED_AWAY]
 
 
 class Memo(dict):
@@ -137,6 +185,20 @@ class Memo(dict):
         return value
 
 
+def _is_in(data: np.ndarray, values: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(values))[data]
+
+
+def _check_chunking(vocabulary: Vocabulary, path: str) -> None:
+    """Try on all short runs of telling characters that no word reaches across a cut."""
+    kinds = [*"s1 \n.'\xe9\xa0", *list(vocabulary.special_ids)[:1]]
+    probe = "".join([*map("".join, product(kinds, repeat=4)), *vocabulary.special_ids])
+    distinct, numbers, _ = vocabulary.cut(pa.array([probe]))
+    pieces = [vocabulary.pieces(chunk) for chunk in distinct]
+    if [piece for number in numbers for piece in pieces[number]] != vocabulary.pieces(probe):
+        raise ValueError(f"{path} has words that reach across white space or into punctuation")
+
+
 def _check_supported(definition: dict, path: str) -> None:
     model = definition["model"]
     steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
