@@ -2,12 +2,10 @@
 
 Two bytes that stand next to each other in no token of the vocabulary can never end up in one
 token, whatever is merged around them. Text is cut between all such pairs, as well as between the
-tokenizer's words. The fragments are merged independently and their ids concatenated. Fragments are
-shorter than words and repeat more often, so most are looked up rather than merged.
+tokenizer's words. The fragments are independent, so all those of a batch are merged side by side,
+and their ids are then concatenated.
 """
 
-from array import array
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.llm.batches import BatchFunction, as_lists, batch_column, text_or_empty
-from wiretally.llm.vocabulary import Memo, Vocabulary, byte_alphabet, share_vocabulary
+from wiretally.llm.vocabulary import MERGED_AWAY, Memo, Vocabulary, byte_alphabet, share_vocabulary
+
+# Merging side by side takes a step for each merge, so longer fragments use a heap instead.
+_LONG_FRAGMENT = 48
+# The characters of the byte alphabet lie below this code point; special tokens are given the next.
+_FIRST_SPECIAL = 0x200
 
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -29,7 +32,9 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = documents.sparkSession
     shared = _share_reversible(spark, tokenizer_file)
-    ids = batch_column(spark, text_or_empty(), "array<int>", lambda: _encoder(Vocabulary(shared)))
+    ids = batch_column(
+        spark, text_or_empty(), "array<int>", lambda: FragmentEncoder(Vocabulary(shared))
+    )
     return documents.withColumn("token_ids", ids)
 
 
@@ -45,19 +50,68 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("decoded", texts)
 
 
-def joinable_pairs(tokens: Iterable[str]) -> set[tuple[str, str]]:
-    """The pairs of bytes that are adjacent inside some token."""
-    return {pair for token in tokens for pair in pairwise(token)}
-
-
-def fragments(word: str, joinable: set[tuple[str, str]]) -> Iterator[str]:
-    """`word`, cut at every forced boundary."""
-    start = 0
-    for end, pair in enumerate(pairwise(word), 1):
-        if pair not in joinable:
-            yield word[start:end]
-            start = end
-    yield word[start:]
+class FragmentEncoder:
+    """Encodes batches of texts within one task."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        specials = vocabulary.special_ids.values()
+        self._stand_ins = {number: chr(at) for at, number in enumerate(specials, _FIRST_SPECIAL)}
+        alphabet = [vocabulary.ids.get(chr(at), MERGED_AWAY) for at in range(_FIRST_SPECIAL)]
+        self._id_of = np.array([*alphabet, *specials])
+        self._joinable = np.zeros((len(self._id_of),) * 2, bool)
+        for one, other in {pair for token in vocabulary.ids for pair in pairwise(token)}:
+            self._joinable[ord(one), ord(other)] = True
+        left, right, self._merged = np.array(vocabulary.merges).T
+        self._pairs = pa.array(left << 32 | right)
+        self._spellings = Memo(self._spell)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        distinct, numbers, bounds = self._vocabulary.cut(texts)
+        ids = self._encode([self._spellings[chunk] for chunk in distinct]).take(numbers)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def fragment_starts(self, letters: np.ndarray) -> np.ndarray:
+        """Where the fragments of `letters`, code points of the byte alphabet, begin."""
+        is_start = np.ones(len(letters), bool)
+        is_start[1:] = ~self._joinable[letters[:-1], letters[1:]]
+        return np.flatnonzero(is_start)
+
+    def _spell(self, chunk: str) -> str:
+        """The alphabet has no plain space, so one between words forces a boundary and has no id."""
+        pieces = self._vocabulary.pieces(chunk)
+        return " ".join([self._stand_ins.get(piece, piece) for piece in pieces]) + " "
+
+    def _encode(self, spellings: list[str]) -> pa.ListArray:
+        letters = np.frombuffer("".join(spellings).encode("utf-32-le"), "<u4")
+        symbols, starts = self._id_of[letters], self.fragment_starts(letters)
+        lengths = np.diff(starts, append=len(symbols))
+        is_long = lengths > _LONG_FRAGMENT
+        for start, end in zip(starts[is_long], (starts + lengths)[is_long]):
+            self._vocabulary.merge(fragment := symbols[start:end].tolist())
+            symbols[start:end] = fragment
+        fragments = np.repeat(np.arange(len(starts)), lengths)
+        self._merge_side_by_side(symbols, fragments, np.flatnonzero(~is_long[fragments]))
+        is_token = symbols != MERGED_AWAY
+        bounds = np.cumsum([0, *map(len, spellings)])
+        counts = np.diff(np.r_[0, np.cumsum(is_token)][bounds])
+        return as_lists(symbols[is_token].astype(np.int32), counts)
+
+    def _merge_side_by_side(
+        self, symbols: np.ndarray, fragments: np.ndarray, live: np.ndarray
+    ) -> None:
+        """Each step merges the leftmost pair of lowest rank in every fragment that has a pair."""
+        while len(live):
+            inner = np.flatnonzero(np.diff(fragments[live]) == 0)
+            left, right = live[inner], live[inner + 1]
+            found = pc.index_in(symbols[left] << 32 | symbols[right], self._pairs)
+            pairs = np.flatnonzero(found.is_valid())
+            ranked = found.drop_null().to_numpy().astype(np.int64) << 32 | pairs
+            firsts = np.flatnonzero(np.diff(fragments[left[pairs]], prepend=-1))
+            ranks, best = np.divmod(np.minimum.reduceat(ranked, firsts), 1 << 32)
+            symbols[left[best]], symbols[right[best]] = self._merged[ranks], MERGED_AWAY
+            has_merged = np.isin(fragments[live], fragments[left[best]], kind="table")
+            live = live[has_merged & (symbols[live] != MERGED_AWAY)]
 
 
 def _share_reversible(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -67,32 +121,6 @@ def _share_reversible(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return shared
 
 
-def _encoder(vocabulary: Vocabulary) -> BatchFunction:
-    """Ids are kept as packed 32-bit integers, so that concatenating them is a copy of bytes."""
-    joinable = joinable_pairs(vocabulary.ids)
-
-    def of_fragment(fragment: str) -> bytes:
-        symbols = [vocabulary.ids[symbol] for symbol in fragment]
-        return array("i", vocabulary.merged(symbols)).tobytes()
-
-    def of_chunk(chunk: str) -> bytes:
-        if chunk in vocabulary.special_ids:
-            return array("i", [vocabulary.special_ids[chunk]]).tobytes()
-        words = vocabulary.words(chunk)
-        return b"".join([merged[each] for word in words for each in fragments(word, joinable)])
-
-    def of_text(text: str) -> bytes:
-        return b"".join(map(chunks.__getitem__, vocabulary.chunks(text)))
-
-    def of_batch(texts: pa.Array) -> pa.Array:
-        packed = [of_text(text) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return as_lists(ids, [len(each) // ids.itemsize for each in packed])
-
-    merged, chunks = Memo(of_fragment), Memo(of_chunk)
-    return of_batch
-
-
 def _decoder(vocabulary: Vocabulary) -> BatchFunction:
     byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}
     spelled = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.ids.items()}

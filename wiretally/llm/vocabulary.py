@@ -21,10 +21,6 @@ from tokenizers import Tokenizer
 
 from wiretally.storage.filesystem import FileSystem
 
-# The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-
 MERGED_AWAY = -1
 
 # The bytes with which the UTF-8 form of a white space character can begin.
@@ -89,13 +85,6 @@ class Vocabulary:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def chunks(self, text: str) -> list[str]:
-        """`text` as special tokens and runs of visible characters with the space before them."""
-        chunks = []
-        for position, part in enumerate(self._special.split(text)):
-            chunks += [part] if position % 2 else _CHUNK.findall(part)
-        return chunks
-
     def cut(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Cut a batch into *chunks*, wherever the bytes alone show that a word ends.
 
@@ -163,11 +152,6 @@ class Vocabulary:
         symbols.pop()
         return merges
 
-    def merged(self, symbols: list[int]) -> list[int]:
-        """The tokens that `symbols` merge into."""
-        self.merge(symbols)
-        return [symbol for symbol in symbols if symbol != MERGED_AWAY]
-
 
 class Memo(dict):
     """The results of `compute` for recent short keys, in bounded memory."""
