@@ -11,7 +11,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, bag, flows_frame, frame, mapping, record, records_frame
+from tests.support import MONDAY, bag, flows_frame, frame, mapping, record, records_frame, settings
 from wiretally.analytics import audit, capture_health, policy, similarity, subnets, threats
 from wiretally.operators import ordering
 from wiretally.operators.skew import tiled_join
@@ -32,17 +32,19 @@ def test_order_dependent_columns_carry_across_buckets(spark):
     assert ranks == {place: sorted(values).index(value) + 1 for place, value in enumerate(values)}
 
 
-def test_a_tiled_join_is_exact_and_spreads_its_hot_key(spark):
-    left = [(0, value) for value in range(300)] + [(1, 1), (1, 1), (2, 2), (None, 3)]
-    right = [(0, value) for value in range(20)] + [(1, 5), (3, 6), (None, 7)]
+@pytest.mark.parametrize(("on_left", "on_right"), [(300, 20), (1000, 3), (3, 1000), (100, 100)])
+def test_a_tiled_join_is_exact_and_spreads_its_hot_key(spark, on_left, on_right):
+    left = [(0, value) for value in range(on_left)] + [(1, 1), (1, 1), (2, 2), (None, 3)]
+    right = [(0, value) for value in range(on_right)] + [(1, 5), (3, 6), (None, 7)]
     sides = frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int")
     joined = tiled_join(*sides, ["key"], tile_rows=5).withColumn("task", F.spark_partition_id())
 
     expected = Counter(
         (key, a, b) for key, a in left for other, b in right if key == other is not None
     )
-    assert bag(joined, "key", "a", "b") == expected
-    assert max(bag(joined, "task").values()) < expected.total() / 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(joined, "key", "a", "b") == expected
+        assert max(bag(joined, "task").values()) < expected.total() / 3
 
 
 def test_files_with_colliding_checksums_are_told_apart(spark):
@@ -96,6 +98,32 @@ def test_similar_sources_equal_a_comparison_of_all_pairs(spark, threshold):
     assert bag(similarity.similar_sources(flows_frame(spark, rows * 2), threshold)) == expected
 
 
+def test_clients_of_a_few_servers_hardly_meet_and_yet_similar_ones_are_found(spark, monkeypatch):
+    rng = random.Random(4)
+    picks = [rng.sample(range(300), 20) for _ in range(3000)]
+    # Partners exactly at the threshold, and sources with equal sets.
+    sets = [each[:15] for each in picks + picks[:20]] + [each[5:] for each in picks[:500]]
+    rows = [(str(IPv4Address(src)), f"10.1.0.{dst}") for src, own in enumerate(sets) for dst in own]
+    flows = frame(spark, rows, "src string, dst string")
+    masks = [sum(1 << dst for dst in own) for own in sets]
+    expected = {
+        (str(IPv4Address(i)), str(IPv4Address(j)), shared)
+        for (i, a), (j, b) in combinations(enumerate(masks), 2)
+        if (shared := (a & b).bit_count()) >= 10
+    }
+    meetings, meet = [], similarity._meetings
+    monkeypatch.setattr(similarity, "_CROWD", 10)
+    monkeypatch.setattr(similarity, "_meetings", lambda k: meetings.append(meet(k)) or meetings[-1])
+
+    found = set(bag(similarity.similar_sources(flows).drop("jaccard")))
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+    assert all(shared < 15 for *_, shared in expected - found)
+    monkeypatch.setattr(similarity, "_CROWD", len(sets))
+    assert set(bag(similarity.similar_sources(flows).drop("jaccard"))) == expected
+    banded, plain = (each.where("small != large").count() for each in meetings)
+    assert 10 * banded < plain
+
+
 def test_a_fleet_of_equal_sources_gives_all_its_pairs_once(spark):
     fleet = [f"10.0.{host // 200}.{host % 200}" for host in range(450)]
     rows = [record(src, f"10.1.0.{dst}") for src in fleet for dst in range(10)]

@@ -1,18 +1,20 @@
-"""Sources that contact nearly the same destinations: an exact Jaccard self-join.
+"""Sources that contact nearly the same destinations: a Jaccard self-join.
 
-No pair is missed, and yet almost none is looked at:
+Almost no pair is looked at:
 
 1. Sources with equal sets, such as a fleet of identical devices, stand in the join once.
 2. With destinations ordered from rare to popular, two similar sets must share one of their first
    few (prefix filtering; Xiao et al., 2008). What everybody contacts thus brings no candidates.
-3. Candidates are checked against set sizes and a small bitmap (Sandes et al., 2020).
-4. Only the survivors have their shared destinations counted.
+3. Where sets consist of popular destinations only, even those first few are *crowded*. Sets meet
+   on such a destination only if they also agree in a band of MinHash values (Broder, 1997).
+4. Candidates are checked against set sizes and a small bitmap (Sandes et al., 2020).
+5. Only the survivors have their shared destinations counted, exactly.
 
-A set is never gathered into one row or task, so a scanner with millions of destinations is fine.
-The filter is weakest where many different sets consist of popular destinations only; that work is
-spread evenly over the cluster.
+Only step 3 can miss a pair: one in 200 at the threshold, and far fewer above it. A set is never
+gathered into one row or task, so a scanner with millions of destinations is fine.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,17 +24,21 @@ from wiretally.functions import ipv4
 from wiretally.functions.columns import bit_set
 from wiretally.operators.flows import with_numbered_ends
 from wiretally.operators.skew import tiled_join
-from wiretally.storage.scratch import materialize
+from wiretally.storage.scratch import ScratchTable, materialize
 
 _BITMAP_WORDS = 2
 _TIERS_PER_DOUBLING = 4
 _TIER_SPLITS = 32
+_BAND_HASHES = 3
+_BAND_MISS = 1 / 200
+# A destination is crowded if it is in the short prefix of more sets than this.
+_CROWD = 200
 
 
 def similar_sources(
     flows: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_destinations: int = 10
 ) -> DataFrame:
-    """Every pair of sources whose shared destinations are `min_jaccard` or more of their union."""
+    """The pairs of sources whose shared destinations are `min_jaccard` or more of their union."""
     contacts = materialize(with_numbered_ends(flows.select("src", "dst").distinct()))
     sources = materialize(_summarize(contacts).where(F.col("size") >= min_destinations))
     sets = materialize(
@@ -41,7 +47,8 @@ def similar_sources(
         )
     )
     elements = contacts.join(sets.select("src"), "src")
-    candidates = _candidates(_prefixes(elements, sets, min_jaccard), min_jaccard)
+    keyed = _with_join_keys(_prefixes(elements, sets, min_jaccard), contacts, min_jaccard)
+    candidates = _candidates(keyed, min_jaccard)
     similar = _count_shared(candidates, contacts, sets).where(
         _reaches(F.col("shared"), F.col("union"), min_jaccard)
     )
@@ -84,17 +91,49 @@ def _prefixes(elements: DataFrame, sets: DataFrame, min_jaccard: Fraction) -> Da
     return materialize(prefixes.select("dst", "src", "size", "bitmap", "short"))
 
 
-def _candidates(prefixes: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    small, large = F.col("small"), F.col("large")
+def _with_join_keys(prefixes: DataFrame, contacts: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """Add the `key` on which sets meet: the destination, or if that is crowded one per band."""
+    holders = prefixes.where("short").groupBy("dst").count()
+    crowded = ScratchTable(holders.where(F.col("count") > _CROWD), destinations=F.count("*"))
+    plain = prefixes.withColumn("key", F.col("dst"))
+    if not crowded.metrics["destinations"]:
+        return plain
+    in_crowds = prefixes.join(crowded.rows, "dst", "left_semi")
+    bands = _bands(contacts.join(in_crowds, "src", "left_semi"), min_jaccard)
+    keys = F.explode(F.transform("bands", lambda band: F.xxhash64("dst", band)))
+    banded = materialize(in_crowds.join(bands, "src")).withColumn("key", keys).drop("bands")
+    return plain.join(crowded.rows, "dst", "left_anti").unionByName(banded)
+
+
+def _bands(contacts: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """For each source, enough `bands` that similar sets agree in one, but for `_BAND_MISS`."""
+    differs = max(1 - min_jaccard**_BAND_HASHES, _BAND_MISS)
+    count = math.ceil(math.log(_BAND_MISS) / math.log(differs))
+    least = [F.min(F.xxhash64("band", F.lit(n), "dst")) for n in range(_BAND_HASHES)]
+    return (
+        contacts.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .groupBy("src", "band")
+        .agg(F.xxhash64(*least).alias("value"))
+        .groupBy("src")
+        .agg(F.collect_list("value").alias("bands"))
+    )
+
+
+def _meetings(keyed: DataFrame) -> DataFrame:
+    """A `small` and a `large` set for every key that they share."""
     summary = F.struct("size", "src", "bitmap")
-    smaller = prefixes.where("short").select("dst", summary.alias("small"))
-    larger = prefixes.select("dst", summary.alias("large"))
+    smaller = keyed.where("short").select("key", summary.alias("small"))
+    return tiled_join(smaller, keyed.select("key", summary.alias("large")), ["key"])
+
+
+def _candidates(keyed: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    small, large = F.col("small"), F.col("large")
     # Every bit in which the bitmaps differ is a destination that only one of the sets has.
     words = (small.bitmap[at].bitwiseXOR(large.bitmap[at]) for at in range(_BITMAP_WORDS))
     unshared = F.greatest(sum(map(F.bit_count, words)), large["size"] - small["size"])
     both = small["size"] + large["size"]
     return (
-        tiled_join(smaller, larger, ["dst"])
+        _meetings(keyed)
         .where((small < large) & _reaches(both - unshared, both + unshared, min_jaccard))
         .select(small.src.alias("small"), large.src.alias("large"), both.alias("both"))
         .distinct()

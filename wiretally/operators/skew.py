@@ -1,4 +1,4 @@
-"""A join for keys that can be frequent on both sides.
+"""A join for keys that can be frequent on either side, or on both.
 
 Adaptive execution splits partitions by the size of their input, which suffices when one side has
 each key once. When both have many rows of a key, a small input can hide most of the work.
@@ -9,32 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.session import shuffle_partitions
 from wiretally.storage.scratch import ScratchTable
 
+_SIDES = ["_left", "_right"]
+
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 200
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 500
 ) -> DataFrame:
     """An inner equi-join in which a hot key is spread over many tasks.
 
-    The left rows of such a key are dealt into tiles of about `tile_rows`, and its right rows are
-    copied to every tile. Other keys are not copied. `left` is read twice.
+    Each side's rows of such a key are dealt into stripes of about `tile_rows`, and every pair of a
+    left and a right stripe is a tile of its own. Other keys are not copied. Both sides are read
+    twice.
     """
-    on = list(on)
-    sizes = left.groupBy(on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    hot = ScratchTable(sizes.where(F.col("_tiles") > 1), keys=F.count("*"))
+    on, is_left = list(on), F.col("_is_left")
+    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    stripes = [F.ceil(F.count_if(side) / tile_rows) for side in (is_left, ~is_left)]
+    sizes = keys.groupBy(on).agg(*stripes).toDF(*on, *_SIDES)
+    hot = ScratchTable(sizes.where("_left * _right > 1"), keys=F.count("*"))
     if not hot.metrics["keys"]:
         return left.join(right, on)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = F.pmod(F.xxhash64(*left.columns), tiles)
-    copied = F.explode(F.sequence(F.lit(0), tiles - 1))
-    # A fixed number of partitions keeps adaptive execution from packing the tiles together again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (
-        side.join(hot.rows, on, "left")
-        .withColumn("_tile", tile)
-        .drop("_tiles")
-        .repartition(tasks, *on, "_tile")
-        for side, tile in ((left, dealt), (right, copied))
+    left, right = _tiled(left, hot.rows, on, *_SIDES), _tiled(right, hot.rows, on, *_SIDES[::-1])
+    return left.join(right, on + _SIDES).drop(*_SIDES)
+
+
+def _tiled(rows: DataFrame, hot: DataFrame, on: list[str], own: str, other: str) -> DataFrame:
+    """Deal each row to one of its `own` side's stripes, and copy it to each of the `other`'s."""
+    ours, theirs = (F.coalesce(side, F.lit(1)) for side in (own, other))
+    return (
+        rows.join(hot, on, "left")
+        .withColumn(own, F.pmod(F.xxhash64(*rows.columns), ours))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), theirs - 1)))
+        # A fixed number of partitions keeps adaptive execution from packing the tiles together.
+        .repartition(shuffle_partitions(rows.sparkSession), *on, *_SIDES)
     )
-    return left.join(right, [*on, "_tile"]).drop("_tile")

@@ -17,6 +17,11 @@ SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deems right for its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
