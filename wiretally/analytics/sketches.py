@@ -13,6 +13,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # 2^13 hashes of 8 bytes: exact up to 8,192 clients, and beyond that a standard error of 1.1%.
 _CLIENT_SKETCH_BITS = 13
 _SKETCHES_PER_MERGE = 1000
+_COPIES_PER_STEP = 100_000
 
 
 def daily_client_sketches(flows: DataFrame) -> DataFrame:
@@ -21,15 +22,8 @@ def daily_client_sketches(flows: DataFrame) -> DataFrame:
     A Theta sketch keeps the smallest hashes it has met, so unlike HyperLogLog's running estimate
     it doesn't depend on the order or repetition of rows.
     """
-    return (
-        flows.groupBy("dst", measures.flow_day(), "src")
-        .count()
-        .groupBy("dst", "flow_day")
-        .agg(
-            F.sum("count").alias("flows"),
-            F.theta_sketch_agg("src", _CLIENT_SKETCH_BITS).alias("clients"),
-        )
-    )
+    clients = F.theta_sketch_agg("src", _CLIENT_SKETCH_BITS).alias("clients")
+    return flows.groupBy("dst", measures.flow_day()).agg(measures.flow_count(), clients)
 
 
 def distinct_clients(sketches: DataFrame) -> DataFrame:
@@ -104,15 +98,20 @@ def heavy_endpoints(flows: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def sample_by_volume(flows: DataFrame, identity: Column, threshold: int = 1_000_000) -> DataFrame:
+def sample_by_volume(flows: DataFrame, threshold: int = 1_000_000, seed: int = 0) -> DataFrame:
     """Keep each flow with probability volume / `threshold` (Duffield, Lund and Thorup, 2001).
 
-    Sums of `estimated_volume` are unbiased. The draw is a hash of the flow and of `identity`,
-    which must tell repeated rows apart; it needs no shuffle, and a retried task draws the same.
+    Sums of `estimated_volume` are unbiased. The draw is a hash of the flow and of its number among
+    equal flows, so the sample doesn't depend on how the rows lie in files or tasks.
     """
-    volume = F.col("total_volume")
-    draw = F.pmod(F.xxhash64("file_name", *FLOW_KEY, volume, identity), F.lit(threshold))
-    return flows.where(draw < volume).select(
+    volume, content = F.col("total_volume"), ["file_name", *FLOW_KEY, "total_volume"]
+    # Copies are numbered in two steps, so that a flow repeated without end makes no huge array.
+    firsts = F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_STEP))
+    copies = F.sequence("first", F.least("count", F.col("first") + (_COPIES_PER_STEP - 1)))
+    counted = flows.where(volume > 0).groupBy(content).count()
+    numbered = counted.withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(copies))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *content, "copy"), F.lit(threshold))
+    return numbered.where(draw < volume).select(
         windows.token_in(F.col("file_name")).alias("file_token"),
         *FLOW_KEY,
         volume,

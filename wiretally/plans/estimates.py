@@ -1,11 +1,9 @@
 """Sketches, samples and learned models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiretally.analytics import sketches
 from wiretally.models import access, anomalies, applications, forecast, roles, segments
-from wiretally.operators.flows import valid_flows
 from wiretally.plans.inputs import Inputs
 from wiretally.storage.parquet import write_table
 
@@ -30,9 +28,7 @@ def approx_heavy_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a sample with every large flow and unbiased volumes."""
     data = Inputs(spark, data_dir)
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    flows = valid_flows(data["flow_records"].withColumn("place", place))
-    return write_table(sketches.sample_by_volume(flows, F.col("place")), data.new_path("sample"))
+    return write_table(sketches.sample_by_volume(data.flows()), data.new_path("sample"))
 
 
 def application_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
