@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import frame, mapping
 from wiretally.operators import graph
 from wiretally.operators.communities import louvain
+from wiretally.storage import scratch
+from wiretally.storage.scratch import ScratchTable
 
 EDGES = "src bigint, dst bigint"
 
@@ -91,9 +93,21 @@ def test_pagerank_equals_power_iteration(spark):
     assert mapping(found, "node", "score") == pytest.approx(scores, rel=1e-12)
 
 
-def test_louvain_separates_cliques_that_share_a_hub(spark):
+def test_louvain_separates_cliques_that_share_a_hub(spark, tmp_path, monkeypatch):
     cliques = [frozenset(range(start, start + 8)) for start in range(0, 48, 8)]
     edges = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)]
     edges += [(node, 99, 4) for node in range(48)] + [(0, 8, 1), (16, 24, 1)]
+    at_once, write = [], ScratchTable.__init__
+
+    def tables():
+        return len(list(tmp_path.rglob("table-*")))
+
+    def count_and_write(*arguments, **metrics):
+        at_once.append(tables())
+        write(*arguments, **metrics)
+
+    monkeypatch.setattr(ScratchTable, "__init__", count_and_write)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
     found = louvain(frame(spark, edges, f"{EDGES}, weight bigint"))
+    assert tables() == 1 and max(at_once) < min(15, len(at_once) / 2)
     assert groups(found.where("node != 99"), "community") == set(cliques)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.columns import record, rows_of, sums
-from wiretally.storage.scratch import ScratchTable, materialize
+from wiretally.operators.frames import union_all
+from wiretally.storage.scratch import ScratchTable, materialize, scratch_scope
 
 
 def louvain(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -21,18 +22,19 @@ def louvain(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     Weights are positive integers. The search ends when modularity rises by less than `tolerance`.
     """
     both_ways = rows_of(record(src="src", dst="dst"), record(src="dst", dst="src"))
-    links = ScratchTable(edges.select(both_ways, "weight"), weight=F.sum("weight"))
-    search = _LocalSearch(links.metrics["weight"] or 1, tolerance)
-    graph = links.rows
-    level, gain = search.improve(graph, _each_on_its_own(graph))
-    nodes = level
-    while gain >= tolerance:
-        graph = materialize(_merge_communities(graph, level))
+    with scratch_scope(edges.sparkSession) as outside:
+        links = ScratchTable(edges.select(both_ways, "weight"), weight=F.sum("weight"))
+        search = _LocalSearch(links.metrics["weight"] or 1, tolerance)
+        graph = links.rows
         level, gain = search.improve(graph, _each_on_its_own(graph))
-        coarser = _communities(level, "via", "community")
-        nodes = nodes.withColumnRenamed("community", "via").join(coarser, "via").drop("via")
-    refined, _ = search.improve(links.rows, nodes)
-    return refined.select("node", "community")
+        nodes = level
+        while gain >= tolerance:
+            graph = materialize(_merge_communities(graph, level))
+            level, gain = search.improve(graph, _each_on_its_own(graph))
+            coarser = _communities(level, "via", "community")
+            nodes = nodes.withColumnRenamed("community", "via").join(coarser, "via").drop("via")
+        refined, _ = search.improve(links.rows, nodes)
+        return outside.run(materialize, refined.select("node", "community"))
 
 
 @dataclass(frozen=True)
@@ -43,48 +45,72 @@ class _LocalSearch:
     tolerance: float
 
     def improve(self, graph: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
-        """The best state that sweeps from `state` reach, and its gain in modularity."""
+        """The best state that sweeps from `state` reach, and its gain in modularity.
+
+        The search keeps each node's *ties*: the weight of its links to each `target` community.
+        They are summed from all links once, and after that corrected by those of the nodes that
+        have moved. Only the tables of the last and of the best sweep are kept.
+        """
         links, state = graph.where(F.col("src") != F.col("dst")), materialize(state)
-        scores, best = [], state
-        while len(scores) < 3 or max(scores) - max(scores[:-2]) >= self.tolerance:
-            moves = self._best_moves(links, state, to_larger=len(scores) % 2 == 0)
-            moves = ScratchTable(moves, fit=F.sum("fit"))
+        ties = ScratchTable(_ties(links, state.withColumn("sign", F.lit(1))))
+        scores, best, tables = [], None, []
+        while True:
+            moves = self._best_moves(ties.rows, state, to_larger=len(scores) % 2 == 0)
             scores.append(round((moves.metrics["fit"] or 0) / self.all_weight, 9))
-            if scores[-1] == max(scores):
-                best = state
+            best = moves if scores[-1] == max(scores) else best
+            for table in set(tables) - {best}:
+                table.drop()
+            if len(scores) >= 3 and max(scores) - max(scores[:-2]) < self.tolerance:
+                for table in {ties, moves} - {best}:
+                    table.drop()
+                return best.rows.select("node", "degree", "community"), max(scores) - scores[0]
             state = moves.rows.select("node", "degree", F.col("target").alias("community"))
-        return best, max(scores) - scores[0]
-
-    def _best_moves(self, links: DataFrame, state: DataFrame, to_larger: bool) -> DataFrame:
+            tables = [best, moves]
+            if moves.metrics["moved"]:
+                left = record(community="community", sign=F.lit(-1))
+                joined = record(community="target", sign=F.lit(1))
+                moved = moves.rows.where("community != target")
+                tables.append(ties)
+                changes = moved.select("node", rows_of(left, joined))
+                ties = ScratchTable(_ties(links, changes, ties.rows))
+
+    def _best_moves(self, ties: DataFrame, state: DataFrame, to_larger: bool) -> ScratchTable:
         """Each node's `fit` to its community, and the `target` community that it fits best.
 
         Nodes move at the same time, and would often just swap places. A sweep therefore allows
         only moves to larger communities, or only to smaller ones.
         """
-        sizes = materialize(state.groupBy("community").agg(F.sum("degree")))
-        ties = (
-            links.join(_communities(state, "dst", "target"), "dst")
-            .select(F.col("src").alias("node"), "target", "weight")
-            .union(state.select("node", "community", F.lit(0)))
-            .groupBy("node", "target")
-            .agg(*sums("weight"))
-        )
+        sizes = ScratchTable(state.groupBy("community").agg(F.sum("degree")))
         stays = F.col("target") == F.col("community")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         fit = F.col("weight") - F.col("degree") * (others / self.all_weight)
         here = record(size="own_size", order=F.xxhash64("community"))
         there = record(size="size", order=F.xxhash64("target"))
-        return (
+        staying = state.withColumns({"target": F.col("community"), "weight": F.lit(0)})
+        choices = (
             ties.join(state, "node")
-            .join(sizes.toDF("community", "own_size"), "community")
-            .join(sizes.toDF("target", "size"), "target")
+            .unionByName(staying)
+            .join(sizes.rows.toDF("community", "own_size"), "community")
+            .join(sizes.rows.toDF("target", "size"), "target")
             .where(there >= here if to_larger else there <= here)
-            .groupBy("node", "degree")
+            .groupBy("node", "degree", "community")
             .agg(
                 F.max(F.when(stays, fit)).alias("fit"),
                 F.max(F.struct(fit, stays, "target"))["target"].alias("target"),
             )
         )
+        moves = ScratchTable(choices, fit=F.sum("fit"), moved=F.count_if(~stays))
+        sizes.drop()
+        return moves
+
+
+def _ties(links: DataFrame, changes: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The ties after each `node` of `changes` has joined a `community`, or by `sign` left it."""
+    weight = (F.col("weight") * F.col("sign")).alias("weight")
+    affected = links.join(changes.withColumnRenamed("node", "dst"), "dst")
+    added = affected.select(F.col("src").alias("node"), F.col("community").alias("target"), weight)
+    summed = union_all([added, *earlier]).groupBy("node", "target").agg(*sums("weight"))
+    return summed.where("weight > 0")
 
 
 def _each_on_its_own(graph: DataFrame) -> DataFrame:
