@@ -1,5 +1,7 @@
 """Reading CSV files by their headers. The malformed ones are made up for the tests."""
 
+import csv
+import random
 from collections import Counter
 
 import pytest
@@ -37,9 +39,29 @@ def test_lines_keep_their_text_and_their_faults(spark, tmp_path):
     )
 
 
-def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
-    (tmp_path / "f").write_text("Alpha,Beta,R\xe9sum\xe9\ncaf\xe9,2\n", encoding="latin-1")
-    assert read(spark, tmp_path).rows.toArrow()["a"].to_pylist() == ["caf\ufffd"]
+def test_a_file_with_bytes_that_are_not_utf8_has_a_defect_and_no_rows(spark, tmp_path):
+    (tmp_path / "header").write_text("Alpha,Beta,R\xe9sum\xe9\n1,2\n", encoding="latin-1")
+    (tmp_path / "body").write_text('Alpha\n"1\n"\ncaf\xe9\n', encoding="latin-1")
+    write_lines(tmp_path / "fine", "Alpha,Beta", "caf\ufffd,2")
+    files = read(spark, tmp_path)
+    defects = mapping(files.headers, "file_name", "defect")
+    assert defects == {"header": "not_utf8", "body": "not_utf8", "fine": None}
+    assert bag(files.rows, "a") == {("caf\ufffd",): 1}
+
+
+@pytest.mark.parametrize("split_bytes", ["97", "1m"])
+def test_quoted_line_feeds_stay_in_their_fields_wherever_splits_fall(spark, tmp_path, split_bytes):
+    chance, pieces = random.Random(1), ["\n", "\n", "\r\n", ",", '"', "x", "Alpha,Beta"]
+    fields = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(400)]
+    rows = [*zip(fields[::2], fields[1::2]), ("\n" * 300, "y" * 300)]
+    for name, ending in (("unix", "\n"), ("windows", "\r\n")):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=ending)
+            writer.writerows([("my\nnote", "Alpha", "Beta"), *(("", *row) for row in rows)])
+            file.write(',5" disk,"a\nb"')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = bag(read(spark, tmp_path).rows.where("not overlong"), "a", "b")
+    assert found == Counter([*rows, ('5" disk', "a\nb")] * 2)
 
 
 def test_only_the_first_line_can_be_the_header(spark, tmp_path):

@@ -2,16 +2,34 @@
 
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from unittest.mock import create_autospec
 
 import pytest
-
-from tests.support import HEADER, MONDAY, bag, capture_name, mapping, write_lines
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
+
+from tests.support import (
+    HEADER,
+    MONDAY,
+    bag,
+    capture_name,
+    flows_frame,
+    frame,
+    mapping,
+    record,
+    write_lines,
+)
 from wiretally import Store, import_flows, import_records, read_totals
 from wiretally.jobs import imports
 from wiretally.jobs.landing import land_captures
 from wiretally.jobs.recovery import restart_drill
-from wiretally.jobs.tables import LEDGER
+from wiretally.jobs.sensors import delivered_flows
+from wiretally.jobs.tables import LEDGER, restore
+from wiretally.operators.flows import total_flows
+from wiretally.sources.dataset import SCHEMAS
 from wiretally.sources.listing import list_folder
+from wiretally.storage.filesystem import FileSystem
+from wiretally.streaming.imports import start_folder_import
 
 
 def line(volume, port=443, application="WEB"):
@@ -161,11 +179,88 @@ def test_late_windows_add_up_but_move_last_seen_only_to_a_later_end(store, inbox
 def test_a_total_beyond_64_bits_fails_the_run_and_commits_nothing(store, inbox):
     write_lines(inbox / capture_name(0), HEADER, line(2**62))
     write_lines(inbox / capture_name(15), HEADER, line(2**62))
-    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+    with pytest.raises(ArithmeticException, match="OVERFLOW"):
         import_flows(store, str(inbox))
     assert store.snapshot().version == 0
 
 
+@pytest.mark.parametrize("stored_keys", [1, 50_000])
+def test_a_store_of_any_size_refuses_what_would_overflow_a_total(spark, store, inbox, stored_keys):
+    one = total_flows(flows_frame(spark, [record(sent=2**62, received=0)]))
+    ports = F.explode(F.sequence(F.lit(443), F.lit(442 + stored_keys)))
+    restore(store, totals=one.withColumn("dport", ports))
+    write_lines(inbox / capture_name(15), HEADER, line(2**62))
+    with pytest.raises(ArithmeticException, match="OVERFLOW"):
+        import_flows(store, str(inbox))
+    assert store.snapshot().version == 1
+    assert bag(read_totals(store), "total_volume") == {(2**62,): stored_keys}
+
+
+@pytest.mark.parametrize("way", ["folder", "stream", "archive"])
+def test_sums_that_no_total_needs_stop_nothing(spark, store, inbox, way):
+    files = {
+        capture_name(0): [line(2**62), line(2**62), line(1) + ","],
+        capture_name(15): [line(2**63 - 1), line(1, port=80)],
+        capture_name(15).lower(): [line(2**62), line(2**62)],
+    }
+    for name, lines in files.items():
+        write_lines(inbox / name, HEADER, *lines)
+    if way == "archive":
+        deliveries = [(i, name, HEADER, MONDAY) for i, name in enumerate(files)]
+        lines = [(0, i, text) for i, texts in enumerate(files.values()) for text in texts]
+        tables = (deliveries, SCHEMAS["inbox_files"]), (lines, SCHEMAS["inbox_lines"])
+        totals = delivered_flows(*(frame(spark, *table) for table in tables))
+    elif way == "stream":
+        start_folder_import(store, str(inbox), trigger={"availableNow": True}).awaitTermination()
+        totals = read_totals(store)
+    else:
+        assert import_flows(store, str(inbox)).failed_files == 1
+        assert bag(store.read(LEDGER), "merged_rows", "total_volume") == {(2, None): 1}
+        totals = read_totals(store)
+    assert mapping(totals, "dport", "total_volume") == {443: 2**63 - 1, 80: 1}
+
+
+def test_a_quoted_line_feed_starts_no_flow(store, inbox):
+    rows = line(1, application='"SSH\ntunnel"') + f',"see\n{line(500)}\n"', line(2)
+    write_lines(inbox / capture_name(0), f"{HEADER},Remark", *rows)
+    write_lines(inbox / capture_name(15), f"{HEADER},Remark", line(100) + ',"cut off', line(100))
+    outcomes = mapping(import_flows(store, str(inbox)).outcomes, "file_token", "outcome")
+    assert outcomes == {token(0): "ingested", token(15): "unclosed_quote"}
+    totals = mapping(read_totals(store), "application", "total_volume")
+    assert totals == {"SSH\ntunnel": 1, "WEB": 2}
+
+
+def test_a_file_that_is_not_utf8_counts_only_once_it_is_repaired(store, inbox):
+    file, content = inbox / capture_name(0), f"{HEADER}\n{line(1)}\n{line(2, application='é')}\n"
+    file.write_text(content, encoding="latin-1")
+    assert bag(import_flows(store, str(inbox)).outcomes, "outcome") == {("not_utf8",): 1}
+    assert store.snapshot().version == 0
+    file.write_text(content, encoding="utf-8")
+    import_flows(store, str(inbox))
+    assert mapping(read_totals(store), "application", "total_volume") == {"WEB": 1, "é": 2}
+
+
+def test_an_import_looks_neither_at_known_files_nor_into_subfolders(store, inbox, monkeypatch):
+    write_lines(inbox / capture_name(0), HEADER, line(1))
+    write_lines(inbox / "old" / "2025" / capture_name(15), HEADER, line(100))
+    write_lines(inbox / capture_name(30) / "inner", HEADER, line(100))
+    import_flows(store, str(inbox))
+    with monkeypatch.context() as patch:
+        asked = []
+        for name in ("names", "stamp"):
+            method = getattr(FileSystem, name)
+            asked.append(create_autospec(method, side_effect=method))
+            patch.setattr(FileSystem, name, asked[-1])
+        report = import_flows(store, str(inbox))
+    paths = [call.args[1].rpartition("/")[2] for each in asked for call in each.call_args_list]
+    assert paths == ["inbox", capture_name(30)]
+    assert mapping(report.outcomes, "file_path", "outcome") == {
+        capture_name(0): "already_ingested",
+        f"old/2025/{capture_name(15)}": "ignored",
+        f"{capture_name(30)}/inner": "ignored",
+    }
+
+
 def test_landed_rows_replay_to_the_same_totals(spark, store, mixed_inbox, tmp_path):
     import_flows(store, mixed_inbox)
     landed = land_captures(spark, mixed_inbox, str(tmp_path / "records"))

@@ -51,6 +51,8 @@ def test_service_rows_are_kept_as_typed_and_the_right_port_title_is_preferred(st
         (load_hosts, ["IP,Hostname", "10.0.0.1,a"], "missing_columns"),
         (load_hosts, [], "missing_columns"),
         (load_hosts, ["Address,Hostname", "10.0.0.1,a,b"], "overlong_line"),
+        (load_hosts, ["Address,Hostname", '10.0.0.1,"a', "10.0.0.2,b"], "unclosed_quote"),
+        (load_services, [SERVICE_HEADER, "10.0.0.1,443,a,", "x,1,a", "x,1,a"], "overlong_line"),
         (load_services, [SERVICE_HEADER, f"10.0.0.1,{2**31},a"], "wide_port"),
         (load_services, [SERVICE_HEADER, "10.0.0.1,443,a", "10.0.0.1,0443,a"], "repeated_key"),
     ],
@@ -62,6 +64,12 @@ def test_a_refused_file_leaves_the_store_as_it_was(store, tmp_path, load, lines,
     assert store.snapshot().version == 0
 
 
+def test_a_file_that_is_not_utf8_is_refused(store, tmp_path):
+    (tmp_path / "hosts.csv").write_text("Address,Hostname\n10.0.0.1,caf\xe9\n", encoding="latin-1")
+    with pytest.raises(LookupRefusedError, match="not_utf8"):
+        load_hosts(store, str(tmp_path / "hosts.csv"))
+
+
 @pytest.mark.parametrize("load", [load_hosts, load_services])
 def test_a_missing_file_is_an_error(store, tmp_path, load):
     with pytest.raises(FileNotFoundError):

@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, record, records_frame, settings
+from tests.support import flows_frame, frame, record, records_frame, settings
+from wiretally.analytics.sketches import daily_client_sketches
 from wiretally.functions import ipv4
+from wiretally.jobs.tables import TOTALS, add_totals, restore
+from wiretally.operators.flows import merge_totals, stamp_run, total_flows
 from wiretally.operators.hosts import HostIndex, host_ranges
-from wiretally.operators.report import with_names
-from wiretally.plans import reports
+from wiretally.operators.report import enrich, with_names
 from wiretally.plans.inputs import Inputs
 from wiretally.schemas import SERVICES_SCHEMA
 from wiretally.sources.listing import records_of
 from wiretally.sources.streams import stream_records
+from wiretally.streaming.alerts import NEW_FLOW_ALERTS, unknown_keys
 from wiretally.streaming.sink import start_updates
 
 # A cluster on which no lookup is small enough to broadcast, scaled down to kilobytes.
@@ -37,13 +40,34 @@ def plan_of(capsys):
 
 
 def test_the_report_scans_and_shuffles_flows_once(spark, datasets, plan_of):
-    plan = plan_of(reports.enriched_flows(spark, datasets["sf0.001"]))
+    data = Inputs(spark, datasets["sf0.001"])
+    plan = plan_of(enrich(total_flows(data.flows()), data.hosts(), data["service_map"]))
     assert plan.count("FileScan parquet [file_name") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in plan
     assert not re.search("Python|NestedLoop|Cartesian|SortAggregate|Window", plan)
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_history(spark, store, plan_of):
+    batch = total_flows(flows_frame(spark, [record(port=port) for port in range(300)]))
+    restore(store, totals=batch.where("dport < 100"))
+    with settings(spark, NOTHING_FITS), store.transaction() as transaction:
+        for ports in ("100 and 149", "150 and 199"):
+            transaction.append(NEW_FLOW_ALERTS, batch.where(f"dport between {ports}"))
+        unknown = unknown_keys(transaction, batch)
+        merged = merge_totals(transaction.read_by_key(TOTALS), stamp_run(batch, 2))
+        assert (len(unknown.collect()), len(merged.collect())) == (100, 300)
+        assert [plan_of(each).count("Exchange") for each in (unknown, merged)] == [1, 1]
+        add_totals(transaction, batch)
+    assert len(store.read(TOTALS).inputFiles()) == store.snapshot().parts["totals"][0].buckets
+
+
+def test_client_sketches_are_made_before_their_only_shuffle(spark, plan_of):
+    plan = plan_of(daily_client_sketches(flows_frame(spark, [record()])))
+    assert plan.count("Exchange") == 1
+    assert "partial_theta_sketch_agg" in plan.partition("Exchange")[2]
+
+
 def test_an_import_pushes_the_names_of_its_files_into_the_scan(spark, datasets, plan_of):
     records = Inputs(spark, datasets["sf0.001"])["flow_records"]
     new = frame(spark, [record()[:1]], "file_name string")

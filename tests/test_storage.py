@@ -1,4 +1,3 @@
-import math
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,21 +5,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, mapping
+from tests.support import bag, frame, mapping, settings
 from wiretally import Store
 from wiretally.functions.columns import sums
 from wiretally.storage import scratch
+from wiretally.storage import store as store_module
 from wiretally.storage.store import ConcurrentWriteError, Table
 
-COUNTS = Table("counts", "key bigint, n bigint", lambda rows: rows.groupBy("key").agg(*sums("n")))
+COUNTS = Table("counts", "key bigint, n bigint", bucket_by=["key"])
 NOTES = Table("notes", "key bigint, n bigint")
-DAILY = Table(
-    "daily",
-    "on_day date, n bigint",
-    lambda rows: rows.groupBy("on_day").agg(*sums("n")),
-    partition_by="on_day",
-    rewrite_ratio=math.inf,
-)
+DAILY = Table("daily", "on_day date, n bigint", partition_by="on_day")
+
+
+def add_up(stored, new):
+    return stored.union(new).groupBy(stored.columns[0]).agg(*sums("n"))
 
 
 def counts(spark, *rows):
@@ -29,7 +27,7 @@ def counts(spark, *rows):
 
 def upsert(store, table, rows):
     with store.transaction() as transaction:
-        return transaction.upsert(table, rows).partitions
+        return transaction.upsert(table, rows, add_up)
 
 
 def local(uri):
@@ -81,19 +79,24 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert mapping(store.read(COUNTS), "key", "n") == {1: 1}
 
 
-def test_small_upserts_leave_a_large_table_in_place(spark, store):
-    large = spark.range(50_000).select(F.xxhash64("id").alias("key"), F.lit(1).alias("n"))
-    upsert(store, COUNTS, large.union(counts(spark, (7, 1))))
-    (base,) = store.snapshot().parts["counts"]
-    for _ in range(4):
-        upsert(store, COUNTS, counts(spark, (7, 10)))
-    assert store.snapshot().parts["counts"][0] == base
-    assert len(store.snapshot().parts["counts"]) == 2
-    assert mapping(store.read(COUNTS).where("n > 1"), "key", "n") == {7: 41}
+def test_keys_are_merged_whatever_number_of_partitions_each_run_uses(spark, store):
+    rows = spark.range(100).select(F.col("id").alias("key"), F.lit(1).alias("n"))
+    for partitions, buckets in ((3, 3), (2, 3), (5, 5)):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            upsert(store, COUNTS, rows)
+        assert [part.buckets for part in store.snapshot().parts["counts"]] == [buckets]
+    by_key = store.snapshot().read_by_key(COUNTS)
+    assert bag(by_key.join(rows.select("key").hint("merge"), "key"), "n") == {(3,): 100}
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
-    upsert(store, COUNTS, large)
-    assert len(store.snapshot().parts["counts"]) == 1
-    assert tuple(store.read(COUNTS).agg(F.count("*"), F.sum("n")).first()) == (50_001, 100_041)
+
+def test_appended_folders_do_not_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "_MAX_FOLDERS", 2)
+    for key in range(4):
+        with store.transaction() as transaction:
+            transaction.append(COUNTS, counts(spark, (key, 1)))
+    assert len(store.snapshot().parts["counts"]) == 2
+    assert mapping(store.snapshot().read_by_key(COUNTS), "key", "n") == dict.fromkeys(range(4), 1)
 
 
 def test_only_the_days_that_an_upsert_touches_are_rewritten(spark, store):
@@ -112,9 +115,10 @@ def test_only_the_days_that_an_upsert_touches_are_rewritten(spark, store):
 
 
 def test_a_store_may_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "a=1 [b]{c}*+%20"))
-    upsert(store, COUNTS, counts(spark, (1, 1)))
-    assert store.read(COUNTS).count() == 1
+    store = Store(spark, str(tmp_path / "a=1 [b]{c}*+%20'"))
+    for _ in range(2):
+        upsert(store, COUNTS, counts(spark, (1, 1)))
+    assert mapping(store.read(COUNTS), "key", "n") == {1: 2}
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -1,6 +1,8 @@
 """Streaming jobs under late rows, restarts and repeated batches. All faults are made up."""
 
 import os
+import re
+import time
 from collections import Counter
 from datetime import timedelta
 from functools import partial
@@ -23,7 +25,8 @@ from tests.support import (
     write_lines,
 )
 from wiretally import read_report, read_totals
-from wiretally.jobs.tables import LEDGER, restore
+from wiretally.jobs.imports import DELIVERIES
+from wiretally.jobs.tables import LEDGER, TOTALS, restore
 from wiretally.operators.flows import total_flows
 from wiretally.schemas import RECORDS_SCHEMA, SERVICES_SCHEMA
 from wiretally.sources.streams import stream_records
@@ -99,7 +102,7 @@ def test_a_batch_that_another_writer_overtakes_is_processed_again(spark, store,
     assert bag(read_report(store), "app_name", "total_volume") == {("shop", 2): 1}
 
 
-def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path):
+def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path, caplog):
     def deliver(turn, name, header, volume):
         line = f"10.0.0.1,10.0.0.2,WEB,443,{volume},0,0"
         os.utime(write_lines(tmp_path / "in" / str(turn) / name, header, line), (turn, turn))
@@ -119,9 +122,14 @@ def test_the_first_sound_delivery_of_a_window_counts(store, tmp_path):
     deliver(10**9 + 6, capture_name(15), HEADER, 100)
     deliver(1, capture_name(-DAY), HEADER, 4)
     catch_up()
+    write_lines(tmp_path / "in" / "last" / capture_name(45))
+    catch_up()
 
     assert bag(read_totals(store), "total_volume", "last_seen") == {(7, token(15)): 1}
     assert store.read(LEDGER).count() == 3
+    failed = store.read(DELIVERIES).where("outcome = 'missing_columns'")
+    assert bag(failed, "file_token") == {(token(15),): 1, (token(45),): 1}
+    assert f"{capture_name(45)}: missing_columns" in caplog.text
 
 
 def test_syncing_a_folder_picks_up_a_file_that_was_repaired_in_place(store, tmp_path):
@@ -129,9 +137,26 @@ def test_syncing_a_folder_picks_up_a_file_that_was_repaired_in_place(store, tmp_
     write_lines(inbox / capture_name(0), "broken")
     imports.start_folder_sync(store, str(inbox), UNTIL_DONE).awaitTermination()
     write_lines(inbox / capture_name(0), HEADER, line)
-    write_lines(inbox / capture_name(15), HEADER, line)
     imports.start_folder_sync(store, str(inbox), UNTIL_DONE).awaitTermination()
-    assert bag(read_totals(store), "total_volume") == {(2,): 1}
+    assert bag(read_totals(store), "total_volume") == {(1,): 1}
+
+
+def test_a_running_sync_picks_up_a_repair_without_any_other_arrival(store, tmp_path):
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    write_lines(tmp_path / "in" / capture_name(0), "broken")
+    query = imports.start_folder_sync(store, str(tmp_path / "in"), {"processingTime": "1 second"})
+    try:
+        wait_for(lambda: query.lastProgress)
+        write_lines(tmp_path / "in" / capture_name(0), HEADER, "10.0.0.1,10.0.0.2,WEB,443,1,0,0")
+        wait_for(lambda: store.snapshot().version)
+    finally:
+        query.stop()
+    assert bag(read_totals(store), "total_volume") == {(1,): 1}
 
 
 def test_a_late_row_corrects_its_own_hour(store, lookups, feed):
@@ -155,13 +180,42 @@ def test_a_late_row_joins_two_sessions(store, feed):
     )
 
 
+def test_a_session_continues_past_midnight_and_older_days_stay_in_place(store, feed):
+    before = [record(minute=-3 * DAY), record(minute=-30), record("10.0.0.9", minute=-30)]
+    feed(activity.start_sessions, before)
+    oldest = store.snapshot().parts["sessions"][0]
+    feed(activity.start_sessions, [record(minute=30)])
+    assert oldest in store.snapshot().parts["sessions"]
+    assert sorted(bag(store.read(activity.SESSIONS), "src", "session_start", "last_ts")) == [
+        ("10.0.0.1", at(-3 * DAY), at(-3 * DAY)),
+        ("10.0.0.1", at(-30), at(30)),
+        ("10.0.0.9", at(-30), at(-30)),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (imports.start_flow_totals, TOTALS),
+        (activity.start_service_hourly, activity.SERVICE_HOURLY),
+        (activity.start_sessions, activity.SESSIONS),
+    ],
+)
+def test_reading_after_a_small_batch_is_a_plain_scan(store, lookups, feed, capsys, start, table):
+    feed(start, [record(f"10.1.{n // 250}.{n % 250}") for n in range(5000)] + [record()])
+    feed(start, [record()])
+    store.read(table).explain()
+    assert not re.search("Exchange|Sort|Aggregate|Window|Join", capsys.readouterr().out)
+    assert bag(store.read(table), "total_volume") == {(2,): 5000, (4,): 1}
+
+
 def test_directions_are_paired_across_restarts_and_each_flow_counts_once(store, feed):
     there, back = partial(record, "10.0.0.9", "10.0.0.10"), partial(record, "10.0.0.10", "10.0.0.9")
     feed(activity.start_two_way_pairs, [there(), there(), back(minute=15), record(dst="10.0.0.1")])
     assert store.read(activity.TWO_WAY_PAIRS).isEmpty()
     feed(activity.start_two_way_pairs, [back(port=1), back(port=2)])
     feed(activity.start_two_way_pairs, [back(sent=-5)])
-    assert bag(store.read(activity.TWO_WAY_PAIRS).drop("flow_day", "run")) == {
+    assert bag(store.read(activity.TWO_WAY_PAIRS).drop("flow_day")) == {
         (token(), "10.0.0.9", "10.0.0.10", 4, 0): 1
     }
 

@@ -1,16 +1,21 @@
 """Totals, names and analyses for network flow captures, on Apache Spark."""
 
-from wiretally.jobs.export import create_report_view, export, read_export, read_report
+from wiretally.jobs.export import export, read_export, read_report
 from wiretally.jobs.imports import ImportReport, import_flows, import_records
 from wiretally.jobs.lookups import LoadReport, LookupRefusedError, load_hosts, load_services
+from wiretally.jobs.migration import RestoreRefusedError, RestoreReport, restore_from_report
+from wiretally.jobs.report_view import create_report_view
 from wiretally.jobs.tables import read_totals
 from wiretally.session import build_session
 from wiretally.storage.store import Store
+from wiretally.storage.views import open_views
 
 __all__ = [
     "ImportReport",
     "LoadReport",
     "LookupRefusedError",
+    "RestoreRefusedError",
+    "RestoreReport",
     "Store",
     "build_session",
     "create_report_view",
@@ -19,7 +24,9 @@ __all__ = [
     "import_records",
     "load_hosts",
     "load_services",
+    "open_views",
     "read_export",
     "read_report",
     "read_totals",
+    "restore_from_report",
 ]

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from wiretally.jobs.export import export
 from wiretally.jobs.imports import import_flows
 from wiretally.jobs.lookups import LoadReport, LookupRefusedError, load_hosts, load_services
+from wiretally.jobs.migration import RestoreRefusedError, restore_from_report
 from wiretally.plans.catalog import PLANS
 from wiretally.session import build_session
 from wiretally.storage.store import ConcurrentWriteError, Store
@@ -18,10 +19,17 @@ from wiretally.streaming.imports import start_folder_sync
 
 log = logging.getLogger("wiretally")
 
+_REFUSALS = LookupRefusedError, RestoreRefusedError, ConcurrentWriteError
+
+# The log says how many rows a load has skipped, and shows this many of them.
+_LOGGED_REJECTS = 100
+
 _PATH_HELP = {
     "--store": "the store's folder",
     "--folder": "the folder to which the sensor delivers",
     "--file": "the CSV file",
+    "--report": "the CSV export: one file or a folder of parts",
+    "--ledger": "the ledger as a Parquet table",
     "--data": "the folder of landed Parquet tables",
     "--out": "the folder to write",
 }
@@ -34,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(args)
-    except (OSError, AnalysisException, LookupRefusedError, ConcurrentWriteError) as error:
+    except (OSError, AnalysisException, *_REFUSALS) as error:
         log.error("%s", error)
         return 1
     except KeyboardInterrupt:
@@ -76,6 +84,12 @@ def _export(args: Namespace) -> None:
     export(_store(args), args.out, args.format, single_file=args.single_file)
 
 
+def _restore(args: Namespace) -> None:
+    """Fill an empty store from a CSV export and the ledger that belongs to it."""
+    store = _store(args)
+    restore_from_report(store, args.report, store.spark.read.parquet(args.ledger))
+
+
 def _list_obsolete(args: Namespace) -> None:
     """Print the folders that the store no longer needs."""
     for folder in _store(args).obsolete_folders():
@@ -93,7 +107,7 @@ def _store(args: Namespace) -> Store:
 
 def _log_rejects(report: LoadReport) -> None:
     if report.dropped_rows:
-        for row in report.rejects.toLocalIterator():
+        for row in report.rejects.take(min(report.dropped_rows, _LOGGED_REJECTS)):
             log.warning("Skipped %s", row.asDict())
 
 
@@ -116,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add("export", _export, "--store", "--out")
     report.add_argument("--format", type=str.lower, choices=["csv", "parquet"], default="csv")
     report.add_argument("--single-file", action="store_true", help="for small reports only")
+    add("restore", _restore, "--store", "--report", "--ledger")
     add("list-obsolete", _list_obsolete, "--store")
     query = add("query", _query, "--data", "--out")
     query.add_argument("name", choices=PLANS, metavar="name", help=", ".join(PLANS))

@@ -41,6 +41,12 @@ def parse(text: Column) -> Column:
     return F.when(is_address(text), number(text))
 
 
+def parse_sql(column: str) -> str:
+    """`parse` as SQL text, for stored views."""
+    octets = (f"bigint(split_part({column}, '.', {n})) * {256 ** (4 - n)}" for n in range(1, 5))
+    return f"CASE WHEN {column} RLIKE r'{_ADDRESS}' THEN {' + '.join(octets)} END"
+
+
 def dotted(address_number: Column) -> Column:
     """The text of an address number; null for null."""
     first, second, third, fourth = (

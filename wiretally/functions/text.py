@@ -12,6 +12,9 @@ _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = rf'"(?={_QUOTED_TEXT}",)'
 _FIELD_AND_COMMA = rf'(?:{_OPENING_QUOTE})?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
+_OPEN_FIELD = rf'"{_QUOTED_TEXT}\z'
+_CLOSED_FIELD = rf'(?>"{_QUOTED_TEXT}"(?=,|\r?\z)|[^,]*+)'
+_FIELDS_THEN_OPEN = rf"(?:(?!{_OPEN_FIELD}){_CLOSED_FIELD},)*+{_OPEN_FIELD}"
 
 
 def is_integer(text: Column, sql_type: str = "bigint") -> Column:
@@ -48,6 +51,21 @@ def split_csv_line(line: Column) -> Column:
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A\uFEFF?+{_FIELDS_THEN_OPEN}")
+
+
+def stays_quoted(line: Column) -> Column:
+    """Whether a line that begins inside a quoted field also ends inside one."""
+    return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_FIELDS_THEN_OPEN})')
+
+
+def sql_string(value: str) -> str:
+    """`value` as a literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def csv_value(field: Column) -> Column:
     """The value of a field from `split_csv_line`: doubled quotes undone, and null if empty."""
     return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))

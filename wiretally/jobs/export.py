@@ -1,4 +1,4 @@
-"""Read a store's enriched report, offer it as a view, or export it as sorted CSV or Parquet."""
+"""Read a store's enriched report, or export it as sorted CSV or Parquet."""
 
 import uuid
 from datetime import UTC, datetime
@@ -11,11 +11,9 @@ from wiretally.operators.report import as_published, enrich
 from wiretally.schemas import REPORT_TITLES, VOLUMES
 from wiretally.sources.listing import pin_listing
 from wiretally.storage.filesystem import FileSystem, literal_path
-from wiretally.storage.scratch import materialize
+from wiretally.storage.scratch import materialize, scratch_scope
 from wiretally.storage.store import Store
 
-REPORT_VIEW = "enriched_flows"
-
 _OPTIONS = {
     # Spark's defaults would trim values and escape quotes with a backslash.
     "csv": {
@@ -38,11 +36,6 @@ def read_report(store: Store) -> DataFrame:
     return enrich(snapshot.read(TOTALS), host_index(snapshot), snapshot.read(SERVICES))
 
 
-def create_report_view(store: Store, name: str = REPORT_VIEW) -> None:
-    """Offer the report to SQL. Later loads and imports through `store` show in it at once."""
-    store.create_view(name, read_report)
-
-
 def export(store: Store, out: str, format: str = "csv", *, single_file: bool = False) -> None:
     """Write the report to the folder `out`, in files that taken in name order are sorted.
 
@@ -60,9 +53,11 @@ def export(store: Store, out: str, format: str = "csv", *, single_file: bool = F
 
     run = f"{out}.history/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     folder = f"{run}-draft"
-    report = as_published(read_report(store))
-    report = report.coalesce(1) if single_file else report
-    report.write.format(format).options(**_OPTIONS[format]).save(folder)
+    with scratch_scope(store.spark):
+        # A sort reads its input twice, first for a sample, which would repeat the naming joins.
+        report = as_published(materialize(read_report(store).drop("unique_key")))
+        report = report.coalesce(1) if single_file else report
+        report.write.format(format).options(**_OPTIONS[format]).save(folder)
     files.publish_text(f"{folder}/{_MARKER}", format)
     if replacing:
         files.move(out, f"{run}-replaced")

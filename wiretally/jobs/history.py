@@ -1,6 +1,5 @@
 """A per-day history of flow totals that late captures correct."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,13 +20,14 @@ def _sum_by_day(rows: DataFrame) -> DataFrame:
     )
 
 
-# History is read far more often than written, so a day that is touched is always rewritten whole.
+def _add_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return _sum_by_day(stored.unionByName(new))
+
+
 DAILY_TOTALS = Table(
     "daily_totals",
     f"flow_day date, {FLOW_KEY_SCHEMA}, flows bigint, {VOLUMES_SCHEMA}, updated_week date",
-    combine=_sum_by_day,
     partition_by="flow_day",
-    rewrite_ratio=math.inf,
 )
 
 DAILY_FILES = Table("daily_files", "file_name string")
@@ -48,6 +48,6 @@ def update_daily_totals(store: Store, listing: DataFrame, records: DataFrame) ->
             return []
         flows = valid_flows(records_of(new, records)).join(new, "file_name")
         flows = flows.withColumns({"flow_day": clock.date_at(F.col("minute")), "flows": F.lit(1)})
-        days = transaction.upsert(DAILY_TOTALS, _sum_by_day(flows)).partitions
+        days = transaction.upsert(DAILY_TOTALS, _sum_by_day(flows), _add_days)
         transaction.replace(DAILY_FILES, counted.union(new.select("file_name")).hint("rebalance"))
     return [date.fromisoformat(day) for day in days]

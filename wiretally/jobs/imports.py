@@ -6,10 +6,10 @@ A file that fails is reported, adds nothing, and is tried again by the next run.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,28 +17,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions import clock, windows
-from wiretally.jobs.tables import LEDGER, TOTALS, ledger_entries
+from wiretally.jobs.tables import LEDGER, add_totals, ledger_entries
 from wiretally.operators import captures, flows
 from wiretally.schemas import conform
 from wiretally.sources.csv_files import blamed_by, read_listed_files
-from wiretally.sources.listing import list_folder, pin_listing, records_of
+from wiretally.sources.listing import list_folder, pin_listing, records_of, text_table
+from wiretally.storage.filesystem import FileSystem, Stamp
 from wiretally.storage.scratch import materialize, scratch_scope
-from wiretally.storage.store import Store, Transaction
+from wiretally.storage.store import Store, Table, Transaction
 
 log = logging.getLogger(__name__)
 
 _OUTCOMES_SCHEMA = (
     "file_path string, file_token string, outcome string, missing_titles string, "
-    "valid_rows bigint, merged_rows bigint, dropped_rows bigint"
+    "valid_rows bigint, merged_rows bigint, dropped_rows bigint, total_volume bigint"
 )
 
+# What became of every file that `import_deliveries` has been given.
+DELIVERIES = Table("deliveries", f"path string, {_OUTCOMES_SCHEMA}")
+
 
 @dataclass(frozen=True)
 class ImportReport:
     """What one import did."""
 
-    # One row per file found, saying what became of it.
-    outcomes: DataFrame = field(repr=False)
     # Captures whose window the ledger didn't hold.
     new_files: int
     ingested_files: int
@@ -47,25 +49,52 @@ class ImportReport:
     merged_rows: int
     # Rows of ingested files that couldn't be counted.
     dropped_rows: int
+    _all_files: Callable[[], DataFrame] = field(repr=False)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One row per file found, saying what became of it. Only this looks into subfolders."""
+        return conform(_as_outcomes(self._all_files()), _OUTCOMES_SCHEMA)
 
 
 def import_flows(store: Store, folder: str, *, now: datetime | None = None) -> ImportReport:
     """Import the capture files at the top level of `folder`, at the UTC time `now`.
 
     Of several sound files for one window, the smallest name is taken. A file that grows or is
-    replaced in the meantime is left for the next run.
+    replaced in the meantime is left for the next run. Files of known windows cost only their names.
     """
-    relist = partial(list_folder, store.spark, folder)
+    files, listing = FileSystem(store.spark, folder), list_folder(store.spark, folder)
     with scratch_scope(store.spark), store.transaction() as transaction:
-        outcomes = _FileImport(transaction, relist=relist, now=now).run(relist())
-    return _report(outcomes)
+        entries = _sort_out(listing, transaction.read(LEDGER))
+        notable = pin_listing(entries.where("outcome is null or outcome = 'bad_name'"))
+        stamps = {entry.path: files.stamp(entry.path) for entry in notable.select("path").collect()}
+        folders = [path for path, stamp in stamps.items() if not stamp and files.is_folder(path)]
+        run = _FileImport(transaction, stamps=stamps, now=now)
+        judged = run.judge(notable.where(~F.col("path").isin(folders)))
+
+    def all_files() -> DataFrame:
+        is_known = F.col("outcome").eqNullSafe("already_ingested")
+        strays = entries.where(~is_known).join(judged, "path", "left_anti").collect()
+        names = (name for stray in strays for name in files.files_at(folder, stray.file_name))
+        ignored = text_table(store.spark, file_name=names).withColumn("outcome", F.lit("ignored"))
+        passed_over = entries.where(is_known).unionByName(ignored, allowMissingColumns=True)
+        return judged.unionByName(passed_over, allowMissingColumns=True)
+
+    return _report(judged, all_files)
 
 
 def import_deliveries(store: Store, listing: DataFrame, arrival: Sequence[str]) -> ImportReport:
-    """Import listed files that never change, as if one by one in the order of `arrival`."""
+    """Import listed files that never change, as if one by one in the order of `arrival`.
+
+    Their outcomes are committed to `DELIVERIES`, and a path that it holds is not looked at again.
+    """
     with scratch_scope(store.spark), store.transaction() as transaction:
-        outcomes = _FileImport(transaction, arrival=arrival).run(listing)
-    return _report(outcomes)
+        new = listing.join(transaction.read(DELIVERIES), "path", "left_anti")
+        found = pin_listing(_sort_out(new, transaction.read(LEDGER)))
+        judged = _FileImport(transaction, arrival=arrival).judge(found)
+        if not found.isEmpty():
+            transaction.append(DELIVERIES, _as_outcomes(judged).coalesce(1))
+    return _report(judged, lambda: judged)
 
 
 def import_records(
@@ -94,16 +123,15 @@ class _FileImport:
     transaction: Transaction
     # The listing's columns that decide between files before their names do.
     arrival: Sequence[str] = ()
-    # Lists the files afresh, if they can change.
-    relist: Callable[[], DataFrame] | None = None
+    # The state of each file before it is read, if files can change.
+    stamps: Mapping[str, Stamp | None] = field(default_factory=dict)
     now: datetime | None = None
 
-    def run(self, listing: DataFrame) -> DataFrame:
-        """Return every file's outcome, starting over without any file that can't be read.
+    def judge(self, found: DataFrame) -> DataFrame:
+        """Import the files that lack an outcome, starting over without any that can't be read.
 
         Spark's own `ignoreCorruptFiles` would count the readable part of such a file, and for good.
         """
-        found = pin_listing(_sort_out(listing, self.transaction.read(LEDGER)))
         undecided = F.isnull("outcome")
         while not (new := found.where(undecided).drop("outcome")).isEmpty():
             try:
@@ -130,16 +158,17 @@ class _FileImport:
 
     def _check(self, files: DataFrame, rollup: DataFrame) -> DataFrame:
         preference = [*self.arrival, "file_name"]
-        if self.relist is None:
-            return captures.check_files(files, rollup, preference)
-        present = self.relist().select("path", "stamp", F.lit(True).alias("unchanged"))
-        files = files.join(present, ["path", "stamp"], "left")
-        changed = files.where(F.isnull("unchanged")).withColumn(
-            "outcome", F.lit("changed_while_read")
-        )
-        checked = captures.check_files(files.where("unchanged"), rollup, preference)
+        has_changed = F.col("path").isin(self._changed_paths())
+        changed = files.where(has_changed).withColumn("outcome", F.lit("changed_while_read"))
+        checked = captures.check_files(files.where(~has_changed), rollup, preference)
         return checked.unionByName(changed, allowMissingColumns=True)
 
+    def _changed_paths(self) -> list[str]:
+        if not self.stamps:
+            return []
+        files = FileSystem(self.transaction.store.spark, next(iter(self.stamps)))
+        return [path for path, stamp in self.stamps.items() if files.stamp(path) != stamp]
+
 
 def _sort_out(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give an `outcome` to the files that needn't be opened."""
@@ -170,23 +199,27 @@ def _recency(arrival: Sequence[str]) -> Column:
 
 
 def _merge(transaction: Transaction, totals: DataFrame, entries: DataFrame) -> None:
-    transaction.upsert(TOTALS, flows.stamp_run(totals, transaction.run))
+    add_totals(transaction, totals)
     transaction.replace(LEDGER, transaction.read(LEDGER).unionByName(entries).hint("rebalance"))
 
 
-def _report(outcomes: DataFrame) -> ImportReport:
-    outcomes = conform(outcomes.withColumnRenamed("file_name", "file_path"), _OUTCOMES_SCHEMA)
+def _as_outcomes(files: DataFrame) -> DataFrame:
+    return files.withColumnRenamed("file_name", "file_path")
+
+
+def _report(judged: DataFrame, all_files: Callable[[], DataFrame]) -> ImportReport:
+    outcomes = conform(_as_outcomes(judged), _OUTCOMES_SCHEMA)
     files = outcomes.where(~F.col("outcome").isin("ignored", "already_ingested")).collect()
     for file in files:
         if file.outcome != "ingested":
             log.warning("%s: %s %s", file.file_path, file.outcome, file.missing_titles or "")
     report = ImportReport(
-        outcomes,
         new_files=sum(file.outcome != "bad_name" for file in files),
         ingested_files=sum(file.outcome == "ingested" for file in files),
         failed_files=sum(file.outcome in captures.FAILURES for file in files),
         merged_rows=sum(file.merged_rows or 0 for file in files),
         dropped_rows=sum(file.dropped_rows or 0 for file in files),
+        _all_files=all_files,
     )
     log.info("%s", report)
     return report

@@ -43,13 +43,13 @@ class CleaningReport:
 def land_captures(spark: SparkSession, folder: str, out: str) -> LandingReport:
     """Copy the rows of a folder's captures into one raw table, whatever their column order.
 
-    Fields are neither checked nor converted. Files with a missing title or an overlong line are
-    left out, since their fields can't be told apart.
+    Fields are neither checked nor converted. Files that are damaged, lack a title or have an
+    overlong line are left out, since their fields can't be told apart.
     """
     listing = captures.only_captures(list_folder(spark, folder)).select("file_name", "path")
     files = read_listed_files(listing, captures.CAPTURE_LAYOUT)
     outcome = (
-        F.when(F.isnotnull("missing_titles"), "missing_columns")
+        F.when(F.isnotnull("defect"), F.col("defect"))
         .when(F.col("overlong"), "overlong_line")
         .otherwise("landed")
     )
@@ -70,7 +70,7 @@ def write_clean_flows(records: DataFrame, out: str) -> CleaningReport:
     read, kept, rows = Observation(), Observation(), F.count("*").alias("rows")
     typed = flows.typed_flow_table(flows.valid_flows(records.observe(read, rows)))
     by_day = typed.observe(kept, rows).withColumn("flow_day", F.to_date("start_ts"))
-    table = write_table(by_day, out, partition_by="flow_day")
+    table = write_table(by_day.hint("rebalance", "flow_day"), out, partition_by="flow_day")
     rows_read, rows_kept = read.get["rows"], kept.get["rows"]
     report = CleaningReport(table, rows_read, rows_kept, rows_read - rows_kept)
     log.info("%s", report)

@@ -1,26 +1,27 @@
 """Replace a store's host list or service table.
 
-A file is checked as a whole before anything changes, so a refused file leaves the old table in
-force. Totals hold no names: a load relabels all history without touching them.
+A file is checked as a whole before the commit, so a refused file leaves the old table in force.
+Totals hold no names: a load relabels all history without touching them.
 """
 
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wiretally.jobs.tables import SERVICES, TOTALS, host_index, replace_hosts, replace_services
+from wiretally.jobs.tables import HOSTS, SERVICES, TOTALS, host_index, index_hosts
 from wiretally.operators.lookups import HOST_LOOKUP, SERVICE_LOOKUP, Lookup
 from wiretally.operators.report import NAME_COLUMNS, with_names
 from wiretally.schemas import FLOW_KEY
 from wiretally.sources.csv_files import CsvFiles, read_listed_files
 from wiretally.sources.listing import list_file
+from wiretally.storage.scratch import materialize
 from wiretally.storage.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
-_REPLACE = {HOST_LOOKUP: replace_hosts, SERVICE_LOOKUP: replace_services}
+_TABLES = {HOST_LOOKUP: HOSTS, SERVICE_LOOKUP: SERVICES}
 
 
 class LookupRefusedError(ValueError):
@@ -57,7 +58,8 @@ def load_latest_edition(store: Store, lookup: Lookup, editions: CsvFiles) -> Loa
     outcomes = lookup.outcomes(editions).collect()
     for file in sorted(outcomes, key=lambda file: (file.arrived_at, file.file_id), reverse=True):
         if file.outcome == "loadable":
-            return _replace(store, lookup, editions, file)
+            rows = editions.rows.where(F.col("file_id") == file.file_id)
+            return _replace(store, lookup, materialize(rows), f"edition {file.file_id}")
         log.warning("%s file %s was refused: %s", lookup.kind, file.file_id, file.outcome)
     return None
 
@@ -75,16 +77,24 @@ def relabelled_flows(before: Snapshot, after: Snapshot) -> DataFrame:
 
 def _load_file(store: Store, lookup: Lookup, path: str) -> LoadReport:
     edition = read_listed_files(list_file(store.spark, path), lookup.layout)
-    (file,) = lookup.outcomes(edition).collect()
-    if file.outcome != "loadable":
-        raise LookupRefusedError(path, file.outcome, file.missing_titles)
-    return _replace(store, lookup, edition, file)
+    (file,) = edition.headers.select("defect", "missing_titles").collect()
+    if file.defect:
+        raise LookupRefusedError(path, file.defect, file.missing_titles)
+    return _replace(store, lookup, edition.rows, path)
 
 
-def _replace(store: Store, lookup: Lookup, editions: CsvFiles, file: Row) -> LoadReport:
-    rows = editions.rows.where(F.col("file_id") == file.file_id)
+def _replace(store: Store, lookup: Lookup, rows: DataFrame, origin: str) -> LoadReport:
+    """Parse `rows` once, checking them while they are written, and commit only if they pass."""
+    table, read, kept, count = _TABLES[lookup], Observation(), Observation(), F.count("*")
+    watched = rows.observe(read, count.alias("rows"), F.bool_or("overlong").alias("overlong"))
     with store.transaction() as transaction:
-        _REPLACE[lookup](transaction, lookup.entries(rows))
-    report = LoadReport(lookup.kind, file.loaded_rows, file.dropped_rows, lookup.rejects(rows))
+        transaction.replace(table, lookup.entries(watched).observe(kept, count.alias("rows")))
+        entries = transaction.read(table)
+        if fault := "overlong_line" if read.get["overlong"] else lookup.fault_in(entries):
+            raise LookupRefusedError(origin, fault)
+        if table is HOSTS:
+            index_hosts(transaction)
+    loaded = kept.get["rows"]
+    report = LoadReport(lookup.kind, loaded, read.get["rows"] - loaded, lookup.rejects(rows))
     log.log(logging.WARNING if report.dropped_rows else logging.INFO, "%s", report)
     return report

@@ -57,7 +57,7 @@ def expire(store: Store, flows: DataFrame, idle_days: int = 21) -> DataFrame:
         named = with_service(named, transaction.read(SERVICES))
         named = materialize(conform(named, ARCHIVE.schema))
         if not named.isEmpty():
-            transaction.upsert(ARCHIVE, named)
+            transaction.append(ARCHIVE, named)
             transaction.replace(TOTALS, totals.join(named, FLOW_KEY, "left_anti"))
     return named
 

@@ -39,6 +39,7 @@ def combine_sensors(out: str, **flows_by_sensor: DataFrame) -> DataFrame:
         .groupBy(*FLOW_KEY)
         .agg(*sums(*volumes), F.max("window").alias("window"))
         .withColumns({"seen_by": seen_by, "last_seen": windows.token(F.col("window"))})
+        .withColumns({volume: F.col(volume).cast("bigint") for volume in volumes})
         .drop("window")
     )
     return write_table(combined, out)

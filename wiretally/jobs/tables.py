@@ -9,13 +9,14 @@ from wiretally.functions import windows
 from wiretally.operators.captures import with_bounds
 from wiretally.operators.flows import merge_totals, stamp_run, with_derived_keys
 from wiretally.operators.hosts import LEVELS, HostIndex, host_ranges, winning_blocks
-from wiretally.schemas import SERVICES_SCHEMA, TOTALS_SCHEMA, conform
+from wiretally.schemas import FLOW_KEY, SERVICES_SCHEMA, TOTALS_SCHEMA, conform
 from wiretally.storage.store import Snapshot, Store, Table, Transaction
 
 # `first_run` and `last_run` are the store versions that inserted a key and last added to it.
-TOTALS = Table("totals", f"{TOTALS_SCHEMA}, first_run bigint, last_run bigint", merge_totals)
+TOTALS = Table("totals", f"{TOTALS_SCHEMA}, first_run bigint, last_run bigint", bucket_by=FLOW_KEY)
 
-# `merged_rows` and `total_volume` are known for windows that were imported from CSV files.
+# `merged_rows` and `total_volume` are known for windows that were imported from CSV files, the
+# latter only if it fits into 64 bits.
 LEDGER = Table(
     "ledger",
     "file_token string, basename string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
@@ -32,14 +33,15 @@ HOST_BLOCKS = Table("host_blocks", "level int, block bigint, name string", parti
 SERVICES = Table("services", SERVICES_SCHEMA)
 
 
-def replace_hosts(transaction: Transaction, ranges: DataFrame) -> None:
-    """Replace the host list, and with it the blocks that are prepared from it."""
-    transaction.replace(HOSTS, ranges)
-    transaction.replace(HOST_BLOCKS, winning_blocks(transaction.read(HOSTS)))
+def add_totals(transaction: Transaction, totals: DataFrame, run: int | None = None) -> None:
+    """Add `totals`, with one row per flow key, to the stored ones as the work of `run`."""
+    stamped = stamp_run(totals, transaction.run if run is None else run)
+    transaction.upsert(TOTALS, stamped, merge_totals)
 
 
-def replace_services(transaction: Transaction, services: DataFrame) -> None:
-    transaction.replace(SERVICES, services)
+def index_hosts(transaction: Transaction) -> None:
+    """Prepare the blocks of a host list that has just been replaced."""
+    transaction.replace(HOST_BLOCKS, winning_blocks(transaction.read(HOSTS)))
 
 
 def host_index(snapshot: Snapshot) -> HostIndex:
@@ -72,6 +74,11 @@ def ledger_entries(captures: DataFrame, now: datetime | None = None) -> DataFram
     return conform(entries.withColumn("ingested_at", ingested_at), LEDGER.schema)
 
 
+def with_token_bounds(ledger: DataFrame) -> DataFrame:
+    """Add `start_ts` and `end_ts` to ledger rows that have only their `file_token`."""
+    return with_bounds(ledger.withColumn("window", windows.window_of_token(F.col("file_token"))))
+
+
 def restore(
     store: Store,
     *,
@@ -85,10 +92,10 @@ def restore(
         if totals is not None:
             transaction.replace(TOTALS, stamp_run(totals, transaction.run))
         if ledger is not None:
-            window = windows.window_of_token(F.col("file_token"))
-            transaction.replace(LEDGER, with_bounds(ledger.withColumn("window", window)))
+            transaction.replace(LEDGER, with_token_bounds(ledger))
         if host_entries is not None:
-            replace_hosts(transaction, host_ranges(host_entries))
+            transaction.replace(HOSTS, host_ranges(host_entries))
+            index_hosts(transaction)
         if services is not None:
-            replace_services(transaction, services)
+            transaction.replace(SERVICES, services)
     return store

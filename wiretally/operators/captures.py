@@ -1,7 +1,7 @@
 """Decisions about whole capture files: which are captures, which are new, and which are taken.
 
-A file is *sound* if it has all seven titles, no overlong line and no wide port. Of the sound files
-of one window, exactly one is taken.
+A file is *sound* if it is CSV in UTF-8 with all seven titles, no overlong line and no wide port. Of
+the sound files of one window, exactly one is taken.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,15 @@ from wiretally.sources.csv_files import Layout
 CAPTURE_LAYOUT = Layout({column: [title] for column, title in CAPTURE_TITLES.items()})
 
 # Outcomes of files that a later run tries again.
-FAILURES = ("unreadable", "changed_while_read", "missing_columns", "overlong_line", "wide_port")
+FAILURES = (
+    "unreadable",
+    "changed_while_read",
+    "not_utf8",
+    "unclosed_quote",
+    "missing_columns",
+    "overlong_line",
+    "wide_port",
+)
 
 
 def discover(listing: DataFrame) -> DataFrame:
@@ -69,10 +77,12 @@ def roll_up_rows(rows: DataFrame) -> DataFrame:
     """Reduce the CSV rows of capture files to sums per file and flow key, in one pass.
 
     Rows that can't be counted shrink to one row per file and `fault`, so the result both vets
-    the files and holds their traffic.
+    the files and holds their traffic. The sums are wide decimals, so that only a total which is
+    actually stored can overflow, never that of a file which is refused.
     """
     fault = F.when(F.col("overlong"), "overlong_line").otherwise(field_fault())
     fields = {name: F.col(name) for name in FLOW_FIELDS} | typed_numbers()
+    fields |= {name: fields[name].cast("decimal(22, 0)") for name in VOLUMES}
     return (
         rows.withColumn("fault", fault)
         .withColumns({name: F.when(F.isnull("fault"), field) for name, field in fields.items()})
@@ -86,8 +96,8 @@ def check_files(
 ) -> DataFrame:
     """Give every capture its `outcome`, and ingested ones their row counts and volume.
 
-    `captures` has `file_id`, `file_token` and `missing_titles`. Of the sound files of one token,
-    the first by `preference` is ingested.
+    `captures` has `file_id`, `file_token` and `defect`. Of the sound files of one token, the first
+    by `preference` is ingested. A file's volume is null if it exceeds 64 bits.
     """
     counted = F.isnull("fault")
     figures = {
@@ -102,7 +112,7 @@ def check_files(
         *named(figures),
     )
     failure = (
-        F.when(F.isnotnull("missing_titles"), "missing_columns")
+        F.when(F.isnotnull("defect"), F.col("defect"))
         .when(F.col("overlong"), "overlong_line")
         .when(F.col("wide"), "wide_port")
     )
@@ -113,6 +123,7 @@ def check_files(
         captures.join(per_file, "file_id", "left")
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(ingested, F.zeroifnull(name)) for name in figures})
+        .withColumn("total_volume", F.col("total_volume").try_cast("bigint"))
         .drop("overlong", "wide")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions import clock, ipv4, text, windows
-from wiretally.functions.columns import sums
+from wiretally.functions.columns import named, sums
 from wiretally.schemas import FLOW_FIELDS, FLOW_KEY, VOLUMES
 
 
@@ -130,25 +130,29 @@ def stamp_run(totals: DataFrame, run: int) -> DataFrame:
     return totals.withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
 
 
-def merge_totals(totals: DataFrame) -> DataFrame:
-    """Fold the totals of several runs into one row per flow key.
+def merge_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the `new` totals of a run to the `stored` ones, without regrouping those.
 
-    Volumes add up. Last seen goes to the latest window end, then to the earliest run, then to the
-    earliest start. No key is more frequent than the runs, so combining before the shuffle would
-    gain nothing.
+    Volumes add up. Last seen goes to the latest window end, then to the earlier run, then to the
+    earliest start.
     """
-    latest_first = -clock.since_epoch(F.col("last_seen_ts"))
-    seen = F.min(F.struct(latest_first, "last_run", "last_seen", "last_seen_ts"))
-    return (
-        totals.repartition(*FLOW_KEY)
-        .groupBy(*FLOW_KEY)
-        .agg(
-            *sums(*VOLUMES),
-            seen["last_seen"].alias("last_seen"),
-            seen["last_seen_ts"].alias("last_seen_ts"),
-            F.min("first_run").alias("first_run"),
-            F.max("last_run").alias("last_run"),
-        )
+
+    def both(column: str) -> tuple[Column, Column]:
+        return F.col(f"stored.{column}"), F.col(f"new.{column}")
+
+    def rank(side: str) -> Column:
+        age = -clock.since_epoch(F.col(f"{side}.last_seen_ts"))
+        return F.when(age.isNotNull(), F.struct(age, f"{side}.last_run", f"{side}.last_seen"))
+
+    volumes = {name: operator.add(*map(F.zeroifnull, both(name))) for name in VOLUMES}
+    joined = stored.alias("stored").join(new.alias("new"), FLOW_KEY, "full")
+    return joined.select(
+        *FLOW_KEY,
+        *named(volumes),
+        F.least(rank("stored"), rank("new"))["last_seen"].alias("last_seen"),
+        F.greatest(*both("last_seen_ts")).alias("last_seen_ts"),
+        F.least(*both("first_run")).alias("first_run"),
+        F.greatest(*both("last_run")).alias("last_run"),
     )
 
 

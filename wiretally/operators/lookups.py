@@ -22,9 +22,7 @@ class Lookup(ABC):
 
     def outcomes(self, editions: CsvFiles) -> DataFrame:
         """One row per file, with its `outcome` and the rows it has, would load and would drop."""
-        outcome = F.coalesce(
-            F.when(F.isnotnull("missing_titles"), "missing_columns"), "fault", F.lit("loadable")
-        )
+        outcome = F.coalesce("defect", "fault", F.lit("loadable"))
         return (
             editions.headers
             .join(self._profile(editions.rows), "file_id", "left")
@@ -39,6 +37,10 @@ class Lookup(ABC):
             .drop("fault", "width", "positions")
         )
 
+    def fault_in(self, entries: DataFrame) -> str | None:
+        """Why the `entries` of one file can't be the store's table, if they can't."""
+        return None
+
     @abstractmethod
     def entries(self, rows: DataFrame) -> DataFrame:
         """What CSV `rows` put into the store's table, with their `file_id`."""
@@ -94,6 +96,11 @@ class ServiceLookup(Lookup):
         complete = services.with_port_number(rows).where(services.is_complete())
         return complete.withColumn("dest_port", F.col("dest_port").try_cast("int")).drop("overlong")
 
+    def fault_in(self, entries: DataFrame) -> str | None:
+        is_wide, is_repeated = F.bool_or(F.isnull("dest_port")), F.max("count") > 1
+        fault = F.when(is_wide, "wide_port").when(is_repeated, "repeated_key")
+        return entries.groupBy(services.SERVICE_KEY).count().agg(fault).first()[0]
+
     def rejects(self, rows: DataFrame) -> DataFrame:
         reason = (
             F.when(F.isnull("dest_address"), "no_address")

@@ -1,23 +1,47 @@
 """The enriched flow report and its exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiretally.jobs.export import REPORT_VIEW, export, read_export
+from wiretally.jobs.export import export, read_export
+from wiretally.jobs.imports import import_records
 from wiretally.jobs.lookups import load_latest_edition, relabelled_flows
+from wiretally.jobs.report_view import REPORT_VIEW, create_report_view
 from wiretally.jobs.tables import restore
 from wiretally.operators.flows import total_flows
 from wiretally.operators.lookups import HOST_LOOKUP, SERVICE_LOOKUP
-from wiretally.operators.report import enrich
 from wiretally.plans.inputs import Inputs
+from wiretally.schemas import REPORT_TITLES
+from wiretally.storage.filesystem import literal_path
 from wiretally.storage.store import Store
+from wiretally.storage.views import open_views
 
 
 def enriched_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time totals per flow with host names, service and last seen, also offered as a view."""
+    """All-time totals per flow with host names, service and last seen, through a store's view."""
     data = Inputs(spark, data_dir)
-    report = enrich(total_flows(data.flows()), data.hosts(), data["service_map"])
-    report.createOrReplaceTempView(REPORT_VIEW)
-    return report
+    create_report_view(_store_with_lookups(data, total_flows(data.flows())))
+    return spark.table(REPORT_VIEW)
+
+
+def stored_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session reads from a store's view at each `stage` of loading and importing."""
+    data = Inputs(spark, data_dir)
+    store = restore(data.new_store(), totals=data["stored_totals"], ledger=data["stored_ledger"])
+    stages = {
+        "opened": lambda own: create_report_view(own, published=True),
+        "hosts": lambda own: restore(own, host_entries=data["host_entries"]),
+        "services": lambda own: restore(own, services=data["service_map"]),
+        "imported": lambda own: import_records(own, data["capture_files"], data["flow_records"]),
+    }
+    readings = data.new_path("readings")
+    for stage, change in stages.items():
+        change(Store(spark, store.root))
+        reader = spark.newSession()
+        open_views(Store(reader, store.root))
+        report = reader.table(REPORT_VIEW).select(*REPORT_TITLES.values()).toDF(*REPORT_TITLES)
+        report.select(F.lit(stage).alias("stage"), "*").write.parquet(readings, mode="append")
+    return spark.read.parquet(literal_path(readings))
 
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Spark's CSV reader binds all files by position, so it silently misreads a file whose columns are in
 another order, and it can't say which file has a line with too many fields. Here files are read as
-splittable text, and every line is joined to the column positions of its file's header. A record is
-one line: a quoted field can't hold a line feed. Bytes that aren't UTF-8 read as U+FFFD.
+splittable text, and every record is joined to the column positions of its file's header.
 """
 
 import operator
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions import text
 from wiretally.functions.columns import evaluated_once
+from wiretally.sources.csv_records import join_records
 from wiretally.sources.listing import pin_listing
 from wiretally.storage.filesystem import literal_path
 
@@ -62,14 +62,20 @@ class CsvFiles:
     """CSV files of one layout, whether read from a file system or kept in tables."""
 
     layout: Layout
-    # One row per file: `file_id`, `header_text` (null for an empty file) and any other columns.
+    # One row per file: `file_id`, `header_text` (null for an empty file) and any other columns,
+    # among them the `defect` of a file that couldn't be read as CSV.
     files: DataFrame
-    # One row per line below a header: `file_id`, `line_text`.
+    # One row per record below a header: `file_id`, `line_text`.
     lines: DataFrame
 
     @cached_property
     def headers(self) -> DataFrame:
-        """The files, with `width`, the `positions` of the columns and `missing_titles`."""
+        """The files, with `width`, the `positions` of the columns and `missing_titles`.
+
+        Their `defect` is `not_utf8`, `unclosed_quote`, `missing_columns` or null.
+        """
+        found = [name for name in self.files.columns if name == "defect"]
+        defect = F.coalesce(*found, F.when(F.isnotnull("missing_titles"), "missing_columns"))
         titles = self.layout.titles
         cells = text.split_csv_line(F.regexp_replace("header_text", _BYTE_ORDER_MARK, ""))
         header = F.col("header")
@@ -79,6 +85,7 @@ class CsvFiles:
             self.files.withColumn("header", F.transform(cells, text.csv_value))
             .withColumns({"width": F.zeroifnull(F.size(header)), "positions": F.struct(*positions)})
             .withColumn("missing_titles", F.nullif(F.concat_ws(",", *missing), F.lit("")))
+            .withColumn("defect", defect)
             .drop("header")
         )
 
@@ -109,27 +116,22 @@ class CsvFiles:
 
 
 def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
-    """Open the files of a listing, which scans them once to find their headers."""
-    paths = [literal_path(file.path) for file in listing.select("path").collect()]
-    value = F.make_valid_utf8("value")
-    line_text = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r\z", "")).otherwise(value)
-    scan = listing.sparkSession.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        line_text.alias("line_text"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-    )
-    file_id = F.xxhash64("uri").alias("file_id")
+    """Open the files of a listing.
+
+    A first scan, which splits no fields, finds their headers, any bytes that aren't UTF-8, and the
+    files in which a quoted field holds a line feed. Only those have their lines joined to records.
+    """
+    survey = _survey(_scan(listing), layout)
     scanned_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     same_file = _without_host(F.col("path")) == _without_host(scanned_path)
-    files = listing.join(_first_lines(scan, layout), same_file, "left")
-    files = pin_listing(files.select(*listing.columns, file_id, "header_text", "copies"))
-
-    # A later scan can't tell the header from a copy of it further down. It drops them all, and the
-    # copies are put back from their count.
-    headers = files.select("file_id", F.col("header_text").alias("line_text"), "copies").dropna()
-    others = scan.select(file_id, "line_text").join(headers, ["file_id", "line_text"], "left_anti")
-    copies = F.explode(F.array_repeat("line_text", (F.col("copies") - 1).cast("int")))
-    return CsvFiles(layout, files.drop("copies"), others.union(headers.select("file_id", copies)))
+    files = pin_listing(listing.join(survey, same_file, "left").withColumn("file_id", _file_id()))
+    spans_lines = F.isnull("defect") & F.col("spans_lines").eqNullSafe(True)
+    lines = _lines_below_headers(files.where(F.isnull("defect") & ~spans_lines))
+    if not (spanning := files.where(spans_lines)).isEmpty():
+        spanning, records = _records_below_headers(spanning)
+        files = pin_listing(files.where(~spans_lines).unionByName(spanning))
+        lines = lines.union(records)
+    return CsvFiles(layout, files.drop("uri", "copies", "spans_lines"), lines)
 
 
 def blamed_by(error: Exception) -> Column:
@@ -143,25 +145,69 @@ def blamed_by(error: Exception) -> Column:
     return _without_host(F.col("path")) == _without_host(F.lit(path))
 
 
-def _first_lines(scan: DataFrame, layout: Layout) -> DataFrame:
-    """Each file's first line, null if it holds no title, and how often that line occurs.
+def _scan(listing: DataFrame) -> DataFrame:
+    paths = [literal_path(file.path) for file in listing.select("path").collect()]
+    return listing.sparkSession.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "value",
+    )
+
+
+def _survey(scan: DataFrame, layout: Layout) -> DataFrame:
+    """Per file: its first line if that holds a title, its `copies`, `defect` and `spans_lines`.
 
     Lines without a title collapse into one group per file before anything is shuffled.
     """
     line = F.col("line_text")
     return (
         scan.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("line_text", _without_return(F.make_valid_utf8("value")))
         .groupBy("uri", F.when(layout.mentions_title(line), line).alias("header_text"))
         .agg(
-            F.min(F.when(F.col("in_first_split"), F.col("place"))).alias("place"),
+            F.min(F.when(F.col("split") == 0, F.col("place"))).alias("place"),
             F.count("*").alias("copies"),
+            F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+            F.bool_or(text.opens_quote(line)).alias("spans_lines"),
         )
         .groupBy("uri")
-        .agg(F.min_by(F.struct("header_text", "copies"), "place").alias("first"))
-        .select("uri", "first.*")
+        .agg(
+            F.min_by(F.struct("header_text", "copies"), "place").alias("first"),
+            F.when(~F.bool_and("is_utf8"), "not_utf8").alias("defect"),
+            F.bool_or("spans_lines").alias("spans_lines"),
+        )
+        .select("uri", "first.*", "defect", "spans_lines")
     )
 
 
+def _lines_below_headers(files: DataFrame) -> DataFrame:
+    """A scan can't tell the header from a copy further down, so all go and the copies return."""
+    headers = files.select("file_id", F.col("header_text").alias("line_text"), "copies").dropna()
+    lines = _scan(files).select(_file_id(), _without_return(F.col("value")).alias("line_text"))
+    copies = F.explode(F.array_repeat("line_text", (F.col("copies") - 1).cast("int")))
+    others = lines.join(headers, ["file_id", "line_text"], "left_anti")
+    return others.union(headers.where("copies > 1").select("file_id", copies))
+
+
+def _records_below_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Files whose records span lines, with their headers and defects found anew, and the rest."""
+    records = join_records(_scan(files).withColumn("place", F.monotonically_increasing_id()))
+    whole = _without_return(F.col("value"))
+    headers = records.rows.where("number = 0").select("uri", whole.alias("header_text"))
+    unclosed = records.unclosed.withColumn("defect", F.lit("unclosed_quote"))
+    found = headers.unionByName(unclosed, allowMissingColumns=True)
+    body = records.rows.where("number > 0").select(_file_id(), whole.alias("line_text"))
+    return files.drop("header_text", "defect").join(found, "uri", "left"), body
+
+
+def _file_id() -> Column:
+    return F.xxhash64("uri").alias("file_id")
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+
+
 def _without_host(path: Column) -> Column:
     """Listings and scans spell the scheme and host of one file in different ways."""
     return F.regexp_replace(path, _SCHEME_AND_HOST, "")

@@ -1,4 +1,6 @@
-"""Folder listings, as tables with one row per file: `file_name` and `path`."""
+"""Folder listings, as tables with one row per entry: `file_name` and `path`."""
+
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -6,9 +8,12 @@ from pyspark.sql import functions as F
 
 from wiretally.storage.filesystem import FileSystem
 
+# Up to this many names are pushed into a scan one by one.
+_PUSHED_NAMES = 10_000
+
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in or below `folder`, named by its relative path, with its `stamp`.
+    """The entries at the top level of `folder`, subfolders among them, listed in one call.
 
     Spark's own file sources hide empty files and names that begin with a dot or an underscore,
     but an import has to account for those too.
@@ -16,12 +21,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
         raise FileNotFoundError(f"No such folder: {folder}")
-    folder = files.absolute(folder)
-    stamps = dict(files.walk(folder))
-    columns = [pa.array(list(values), pa.string()) for values in (stamps, stamps.values())]
-    names = pa.table(columns, names=["file_name", "stamp"])
-    path = F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name")
-    return spark.createDataFrame(names).withColumn("path", path)
+    path = F.concat(F.lit(f"{files.absolute(folder).rstrip('/')}/"), "file_name")
+    return text_table(spark, file_name=files.names(folder)).withColumn("path", path)
 
 
 def list_file(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +34,13 @@ def list_file(spark: SparkSession, path: str) -> DataFrame:
     name = path.rpartition("/")[2]
     if name.startswith((".", "_")):
         raise OSError(f"Spark skips files whose names begin with a dot or an underscore: {path}")
-    return spark.createDataFrame(pa.table({"file_name": [name], "path": [path]}))
+    return text_table(spark, file_name=[name], path=[path])
+
+
+def text_table(spark: SparkSession, **columns: Iterable[str | None]) -> DataFrame:
+    """Local lists of names or paths as a table."""
+    arrays = {name: pa.array(list(values), pa.string()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
 
 
 def pin_listing(per_file: DataFrame) -> DataFrame:
@@ -48,7 +55,10 @@ def records_of(captures: DataFrame, records: DataFrame) -> DataFrame:
     """The landed `records` of the listed `captures`, whose names need no quoting.
 
     Unlike a join, a list of names reaches the Parquet scan, which then skips the row groups of all
-    other files.
+    other files. A backfill of very many files is joined instead.
     """
-    names = ", ".join(f"'{file.file_name}'" for file in captures.select("file_name").collect())
-    return records.where(f"file_name IN ({names})") if names else records.limit(0)
+    files = captures.select("file_name").take(_PUSHED_NAMES + 1)
+    if not 0 < len(files) <= _PUSHED_NAMES:
+        return records.join(captures, "file_name", "left_semi")
+    names = ", ".join(f"'{file.file_name}'" for file in files)
+    return records.where(f"file_name IN ({names})")

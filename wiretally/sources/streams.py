@@ -1,10 +1,12 @@
 """Streams of arriving files and of landed records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wiretally.functions import windows
 from wiretally.schemas import RECORDS_SCHEMA
+from wiretally.sources.listing import text_table
 from wiretally.storage.filesystem import FileSystem
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -16,13 +18,28 @@ def watch_folder(spark: SparkSession, pattern: str, max_files: int | None = None
     Contents are not read. `arrived_at` is the modification time.
     """
     pattern = FileSystem(spark, pattern).absolute(pattern)
-    depth = pattern.count("/") + 1
     files = _reader(spark, _BINARY_FILE_SCHEMA, max_files).format("binaryFile").load(pattern)
-    return files.select(
-        F.get(F.split("path", "/", depth + 1), depth).alias("file_name"),
-        "path",
-        F.col("modificationTime").alias("arrived_at"),
-    )
+    return files.select(_name_below(pattern), "path", F.col("modificationTime").alias("arrived_at"))
+
+
+def empty_arrivals(pattern: str, known: DataFrame) -> DataFrame:
+    """The captures without a byte, for which `watch_folder` has no row, unless `known` by path."""
+    spark = known.sparkSession
+    files = FileSystem(spark, pattern)
+    pattern = files.absolute(pattern)
+    listed = text_table(spark, path=files.matches(f"{pattern}/*"))
+    captures = listed.where(windows.is_capture_name(_name_below(pattern)))
+    new = captures.join(known, "path", "left_anti")
+    stamps = {file.path: files.stamp(file.path) for file in new.collect()}
+    empty = {path: each.modified_ms for path, each in stamps.items() if each and not each.length}
+    arrived_at = F.timestamp_millis(F.col("modified").cast("bigint")).alias("arrived_at")
+    table = text_table(spark, path=empty, modified=map(str, empty.values()))
+    return table.select(_name_below(pattern), "path", arrived_at)
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream that has a micro-batch for every trigger."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
 def stream_records(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
@@ -30,6 +47,12 @@ def stream_records(spark: SparkSession, pattern: str, max_files: int | None = No
     return _reader(spark, RECORDS_SCHEMA, max_files).parquet(pattern)
 
 
+def _name_below(pattern: str) -> Column:
+    """What follows, in `path`, the folder that matches `pattern`."""
+    depth = pattern.count("/") + 1
+    return F.get(F.split("path", "/", depth + 1), depth).alias("file_name")
+
+
 def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
     """By default Spark would silently skip a file that is a week older than the newest one."""
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)

@@ -4,10 +4,19 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class Stamp(NamedTuple):
+    """What changes when a file is written to."""
+
+    length: int
+    modified_ms: int
+
+
 def literal_path(path: str) -> str:
     """Escape `path` for Spark's readers, which treat every path as a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -17,6 +26,7 @@ class FileSystem:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,25 +42,34 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
-    def size(self, folder: str) -> int:
-        """The bytes in and below `folder`."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
+    def stamp(self, path: str) -> Stamp | None:
+        """The state of the file at `path`; none if it is a folder or doesn't exist."""
+        try:
+            status = self._fs.getFileStatus(self._path(path))
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None
+        return Stamp(status.getLen(), status.getModificationTime()) if status.isFile() else None
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder`; none if it doesn't exist."""
         if not self.is_folder(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def walk(self, folder: str, prefix: str = "") -> Iterator[tuple[str, str]]:
-        """Every file in and below `folder`: its relative path, and a stamp that changes with it."""
-        for entry in self._fs.listStatus(self._path(folder)):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                yield from self.walk(f"{folder}/{name}", f"{prefix}{name}/")
-            else:
-                yield prefix + name, f"{entry.getLen()}@{entry.getModificationTime()}"
+        paths = self._paths_of(self._fs.listStatus(self._path(folder)))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob `pattern`."""
+        return self._paths_of(self._fs.globStatus(self._path(pattern)))
+
+    def files_at(self, parent: str, name: str) -> Iterator[str]:
+        """`name` if it is a file, and else all files below it, relative to `parent`."""
+        if not self.is_folder(f"{parent}/{name}"):
+            yield name
+            return
+        for child in self.names(f"{parent}/{name}"):
+            yield from self.files_at(parent, f"{name}/{child}")
 
     def read_text(self, path: str) -> str:
         if not self.is_file(path):
@@ -59,10 +78,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a new file that appears whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
+        """Create a new file that appears whole or not at all. Readers skip the draft's name."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
@@ -75,6 +97,13 @@ class FileSystem:
         """Reserve a folder name below `parent` that nothing else can be using."""
         return OwnFolder(self, parent, label)
 
+    def _paths_of(self, statuses: object) -> list[str]:
+        """Joined in the JVM, since a call for each of a year's files would take many seconds."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if not paths:
+            return []
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
 
 class OwnFolder:
     """A folder that this run named and fills. Nothing else can be removed through this module."""

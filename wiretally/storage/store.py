@@ -5,37 +5,48 @@ become visible in one step. A transaction therefore only ever writes new folders
 publishes a numbered manifest that lists the folders of each table:
 
     <root>/manifests/0000000007.json
-    <root>/tables/totals/v7-<unique>/part-*.parquet
+    <root>/tables/totals/write=v7-<unique>/part-*.parquet
 
-Readers follow the newest manifest, so whatever a failed run leaves behind is never seen. A store
-has one writer at a time.
+Readers follow the newest manifest, so whatever a failed run leaves behind is never seen. Rows are
+merged before they are committed, so a read is a plain scan. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.schemas import conform
+from wiretally.session import shuffle_partitions
+from wiretally.storage.buckets import scan_bucketed, write_bucketed
 from wiretally.storage.filesystem import FileSystem, literal_path
+from wiretally.storage.scratch import ScratchTable
+
+# Appended folders are copied into one when there are more than this, to keep manifests short.
+_MAX_FOLDERS = 100
+
+
+class Merge(Protocol):
+    """Makes one row per key of the `stored` rows and the `new` ones."""
+
+    def __call__(self, stored: DataFrame, new: DataFrame) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a table in a store."""
+    """The declaration of a table in a store. It may be partitioned or bucketed, but not both."""
 
     name: str
     schema: str
-    # Merges rows that separate runs added into one row per key, and must be associative. By
-    # default upserted rows are simply appended.
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    # A date or integer column whose values are read and rewritten separately.
+    # A SQL expression for a date or integer whose values are read and rewritten separately.
     partition_by: str | None = None
-    # An upsert rewrites stored rows only while they are at most this many times its own size.
-    rewrite_ratio: float = 4
+    # The key on which the table can be joined without being shuffled.
+    bucket_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -43,13 +54,13 @@ class Part:
     """One folder of a table, relative to the store."""
 
     folder: str
-    size: int
     partition: str | None = None
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
-class Upserted:
-    """A scan of the rows that an upsert was given, and the partitions that they touch."""
+class Appended:
+    """A scan of the rows that were appended, and the partitions that they are in."""
 
     rows: DataFrame
     partitions: list[str]
@@ -66,7 +77,6 @@ class Store:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
-        self._views: dict[str, Callable[[Store], DataFrame]] = {}
 
     def snapshot(self) -> "Snapshot":
         """The tables as last committed."""
@@ -91,13 +101,6 @@ class Store:
             self.files.publish_text(self.manifest_path(transaction.run), transaction.manifest())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
-        for name, query in self._views.items():
-            query(self).createOrReplaceTempView(name)
-
-    def create_view(self, name: str, query: Callable[["Store"], DataFrame]) -> None:
-        """Offer `query` as a temporary view that follows the commits made through this object."""
-        self._views[name] = query
-        query(self).createOrReplaceTempView(name)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded and failed runs, for a retention job to remove.
@@ -109,7 +112,8 @@ class Store:
         partly_live = {folder.rpartition("/")[0] for folder in live}
         obsolete = []
         for table in self.files.names(f"{self.root}/tables"):
-            for write in self.files.names(f"{self.root}/tables/{table}"):
+            writes = self.files.names(f"{self.root}/tables/{table}")
+            for write in (name for name in writes if name.startswith("write=v")):
                 folder = f"tables/{table}/{write}"
                 folders = self.partition_folders(folder) if folder in partly_live else [folder]
                 obsolete += [f"{self.root}/{each}" for each in folders if each not in live]
@@ -149,21 +153,23 @@ class Snapshot:
         self.batches: dict[str, int] = manifest.get("batches", {})
 
     def read(self, table: Table, partitions: Collection[object] | None = None) -> DataFrame:
-        """The rows of `table`, or only those with the given values of its partition column."""
-        stored = self._parts_by_partition(table)
-        wanted = stored if partitions is None else set(map(str, partitions))
-        groups = [parts for partition, parts in stored.items() if partition in wanted]
-        settled = self._scan(table, [parts[0] for parts in groups if len(parts) == 1])
-        layered = [part for parts in groups if len(parts) > 1 for part in parts]
-        if not layered:
-            return settled
-        return settled.unionByName(table.combine(self._scan(table, layered)))
-
-    def _parts_by_partition(self, table: Table) -> dict[str | None, list[Part]]:
-        grouped: dict[str | None, list[Part]] = {}
-        for part in self.parts.get(table.name, []):
-            grouped.setdefault(part.partition, []).append(part)
-        return grouped
+        """The rows of `table`, or only those of the given `partitions`."""
+        parts = self.parts.get(table.name, [])
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            parts = [part for part in parts if part.partition in wanted]
+        return self._scan(table, parts)
+
+    def read_by_key(self, table: Table) -> DataFrame:
+        """The rows of a bucketed `table`, such that a join on its key doesn't shuffle them."""
+        if not (parts := self.parts.get(table.name)):
+            return self.read(table)
+        store, writes = self.store, ",".join(part.folder.rpartition("/")[2] for part in parts)
+        pattern = f"{literal_path(store.root)}/tables/{table.name}/{{{writes}}}"
+        return scan_bucketed(store.spark, pattern, table.schema, table.bucket_by, parts[0].buckets)
+
+    def partitions(self, table: Table) -> list[str]:
+        return sorted({part.partition for part in self.parts.get(table.name, [])})
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         paths = [literal_path(f"{self.store.root}/{part.folder}") for part in parts]
@@ -184,50 +190,68 @@ class Transaction(Snapshot):
         """Make `rows` the whole of `table`."""
         self.parts[table.name] = self._write(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> Upserted:
-        """Merge `rows`, which hold each key once, into `table`.
+    def replace_partitions(
+        self, table: Table, partitions: Collection[object], rows: DataFrame
+    ) -> None:
+        """Put `rows` in the place of all rows of those `partitions`."""
+        replaced = set(map(str, partitions))
+        kept = [part for part in self.parts.get(table.name, []) if part.partition not in replaced]
+        self.parts[table.name] = kept + self._write(table, rows)
+
+    def upsert(self, table: Table, rows: DataFrame, merge: Merge) -> list[str]:
+        """Merge `rows`, which hold each key once, into `table`; return the partitions rewritten.
 
-        Stored parts that dwarf the new rows are left in place and combined with them on read,
-        until enough has been added to be worth a rewrite. A quarter of an hour of traffic thus
-        doesn't rewrite years of totals, and the number of parts stays logarithmic.
+        Whatever can go wrong in merging, such as a sum that overflows, does so before the commit.
         """
-        added = self._write(table, rows)
-        self.parts[table.name] = self.parts.get(table.name, []) + added
-        stored = self._parts_by_partition(table)
-        due = [part for new in added for part in _due_for_rewrite(table, stored[new.partition])]
-        if due:
-            kept = [part for part in self.parts[table.name] if part not in due]
-            merged = self._write(table, table.combine(self._scan(table, due)))
-            self.parts[table.name] = kept + merged
+        if table.partition_by:
+            new = ScratchTable(rows, touched=F.collect_set(F.expr(table.partition_by)))
+            touched = sorted(map(str, new.metrics["touched"]))
+            self.replace_partitions(table, touched, merge(self.read(table, touched), new.rows))
+            new.drop()
+            return touched
+        if table.bucket_by and (parts := self.parts.get(table.name)):
+            merged = merge(self.read_by_key(table), rows)
+            # The join leaves each bucket in a task of its own. Only when the session has come to
+            # use more partitions than the table has buckets are the stored rows dealt anew.
+            buckets = max(parts[0].buckets, shuffle_partitions(self.store.spark))
+            self.parts[table.name] = self._write(table, merged, buckets, buckets > parts[0].buckets)
+        else:
+            self.replace(table, merge(self.read(table), rows))
+        return []
+
+    def append(self, table: Table, rows: DataFrame) -> Appended:
+        """Add `rows` to `table` as they are."""
+        stored = self.parts.get(table.name, [])
+        added = self._write(table, rows, stored[0].buckets if stored else None)
+        parts = stored + added
+        folders = Counter(part.partition for part in parts)
+        if crowded := [part for part in parts if folders[part.partition] > _MAX_FOLDERS]:
+            parts = [part for part in parts if folders[part.partition] <= _MAX_FOLDERS]
+            parts += self._write(table, self._scan(table, crowded))
+        self.parts[table.name] = parts
         touched = [part.partition for part in added if part.partition]
-        return Upserted(self._scan(table, added), touched)
+        return Appended(self._scan(table, added), touched)
 
     def manifest(self) -> str:
         tables = {name: [asdict(part) for part in parts] for name, parts in self.parts.items()}
-        return json.dumps({"tables": tables, "batches": self.batches}, indent=1)
+        return json.dumps({"tables": tables, "batches": self.batches})
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
+    def _write(
+        self, table: Table, rows: DataFrame, buckets: int | None = None, shuffle: bool = True
+    ) -> list[Part]:
         store = self.store
-        target = store.files.new_folder(f"{store.root}/tables/{table.name}", f"v{self.run}")
+        target = store.files.new_folder(f"{store.root}/tables/{table.name}", f"write=v{self.run}")
         folder = f"tables/{table.name}/{target.name}"
         rows = conform(rows, table.schema)
-        if table.partition_by is None:
-            rows.write.parquet(target.path)
-            return [Part(folder, store.files.size(target.path))]
-        # The column itself stays in the files, so that folders of different runs scan as one.
-        partitioned = rows.withColumn("partition", F.col(table.partition_by))
-        partitioned.write.partitionBy("partition").parquet(target.path)
-        return [
-            Part(each, store.files.size(f"{store.root}/{each}"), each.rpartition("=")[2])
-            for each in store.partition_folders(folder)
-        ]
-
-
-def _due_for_rewrite(table: Table, oldest_first: list[Part]) -> list[Part]:
-    """The newest parts that are close enough in size to be merged now, if there are several."""
-    due = [oldest_first[-1]]
-    for part in reversed(oldest_first[:-1]):
-        if part.size > table.rewrite_ratio * sum(each.size for each in due):
-            break
-        due.append(part)
-    return due if len(due) > 1 else []
+        if table.bucket_by:
+            buckets = buckets or shuffle_partitions(store.spark)
+            dealt = rows.repartition(buckets, *table.bucket_by) if shuffle else rows
+            write_bucketed(dealt, target.path, table.bucket_by, buckets)
+            return [Part(folder, buckets=buckets)]
+        if table.partition_by:
+            # The rows keep all their columns, so that folders of different runs scan as one.
+            dated = rows.withColumn("partition", F.expr(table.partition_by))
+            dated.hint("rebalance", "partition").write.partitionBy("partition").parquet(target.path)
+            return [Part(each, each.rpartition("=")[2]) for each in store.partition_folders(folder)]
+        rows.write.parquet(target.path)
+        return [Part(folder)]

@@ -10,7 +10,7 @@ from wiretally.jobs.tables import SERVICES, host_index
 from wiretally.operators.flows import valid_flows
 from wiretally.operators.ordering import with_island
 from wiretally.operators.services import with_service
-from wiretally.storage.scratch import materialize
+from wiretally.storage.scratch import ScratchTable, materialize
 from wiretally.storage.store import Store, Table, Transaction
 from wiretally.streaming.sink import Trigger, start_updates
 
@@ -28,8 +28,12 @@ def _sum_hours(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start", "app_name", "src_label").agg(*sums("flows", "total_volume"))
 
 
+def _add_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return _sum_hours(stored.unionByName(new))
+
+
 def _join_sessions(pieces: DataFrame) -> DataFrame:
-    """A source has at most one piece per minute and table part, however many flows it sends."""
+    """A source has at most two pieces per minute, however many flows it sends."""
     start, last = (clock.first_minute_from(F.col(c)) for c in ("session_start", "last_ts"))
     return (
         with_island(pieces, ["src"], start, last, SESSION_GAP_MINUTES)
@@ -47,29 +51,28 @@ def _sum_directions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_PAIR_KEY).agg(*sums(*_PAIR_VOLUMES))
 
 
-def _newest_pairs(rows: DataFrame) -> DataFrame:
-    newest = (F.max_by(column, "run").alias(column) for column in [*_PAIR_VOLUMES, "run"])
-    return rows.groupBy(_PAIR_KEY).agg(*newest)
+def _newest_pairs(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.join(new, _PAIR_KEY, "left_anti").unionByName(new)
 
 
 SERVICE_HOURLY = Table(
     "service_hourly",
     "hour_start timestamp_ntz, app_name string, src_label string, "
     "flows bigint, total_volume bigint",
-    combine=_sum_hours,
+    partition_by="to_date(hour_start)",
 )
 
 SESSIONS = Table(
     "sessions",
     "src string, session_start timestamp_ntz, last_ts timestamp_ntz, "
     "flows bigint, total_volume bigint",
-    combine=_join_sessions,
+    partition_by="to_date(last_ts)",
 )
 
 # Every pair of addresses per window and batch; the volume of a direction without flows is null.
-DIRECTIONS = Table("directions", _PAIR_SCHEMA, partition_by="flow_day", rewrite_ratio=1)
+DIRECTIONS = Table("directions", _PAIR_SCHEMA, partition_by="flow_day")
 
-TWO_WAY_PAIRS = Table("two_way_pairs", f"{_PAIR_SCHEMA}, run bigint", combine=_newest_pairs)
+TWO_WAY_PAIRS = Table("two_way_pairs", _PAIR_SCHEMA, partition_by="flow_day")
 
 
 def start_service_hourly(
@@ -90,23 +93,35 @@ def start_service_hourly(
         )
         named = hosts.name(with_service(contacts, services, "inner"), hostname="src")
         labelled = named.withColumn("src_label", F.coalesce("hostname", "src"))
-        transaction.upsert(SERVICE_HOURLY, _sum_hours(labelled))
+        transaction.upsert(SERVICE_HOURLY, _sum_hours(labelled), _add_hours)
 
     return start_updates(records, store, "service_hourly", update, trigger)
 
 
 def start_sessions(records: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
-    """Keep `SESSIONS`: each source's periods of activity. A late flow can join two of them."""
+    """Keep `SESSIONS`: each source's periods of activity. A late flow can join two of them.
+
+    A batch reads only the days on which a session that it could extend may have ended, and in
+    them recomputes only the sessions of its own sources.
+    """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         moment = clock.timestamp_at(F.col("minute"))
-        moments = (
+        gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+        moments = ScratchTable(
             valid_flows(batch)
-            .groupBy("src", "minute")
+            .groupBy("src", moment.alias("session_start"))
             .agg(F.count("*").alias("flows"), *sums("total_volume"))
-            .withColumns({"session_start": moment, "last_ts": moment})
+            .withColumn("last_ts", F.col("session_start")),
+            first_day=F.min(F.to_date(F.col("last_ts") - gap)).cast("string"),
         )
-        transaction.upsert(SESSIONS, _join_sessions(moments))
+        if not (first_day := moments.metrics["first_day"]):
+            return
+        days = [day for day in transaction.partitions(SESSIONS) if day >= first_day]
+        recent, sources = transaction.read(SESSIONS, days), moments.rows.select("src")
+        touched = _join_sessions(recent.join(sources, "src", "left_semi").unionByName(moments.rows))
+        others = recent.join(sources, "src", "left_anti")
+        transaction.replace_partitions(SESSIONS, days, others.unionByName(touched))
 
     return start_updates(records, store, "sessions", update, trigger)
 
@@ -121,11 +136,11 @@ def start_two_way_pairs(
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        seen = transaction.upsert(DIRECTIONS, _sum_directions(_oriented(valid_flows(batch))))
+        seen = transaction.append(DIRECTIONS, _sum_directions(_oriented(valid_flows(batch))))
         tokens = materialize(seen.rows.select("file_token").distinct())
         touched = transaction.read(DIRECTIONS, seen.partitions).join(tokens, "file_token")
         matched = _sum_directions(touched).dropna(subset=_PAIR_VOLUMES)
-        transaction.upsert(TWO_WAY_PAIRS, matched.withColumn("run", F.lit(transaction.run)))
+        transaction.upsert(TWO_WAY_PAIRS, matched, _newest_pairs)
 
     return start_updates(records, store, "two_way_pairs", update, trigger)
 

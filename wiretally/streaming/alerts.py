@@ -9,22 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from wiretally.functions import clock, windows
 from wiretally.jobs.tables import TOTALS, host_index
 from wiretally.operators.flows import valid_flows
-from wiretally.operators.frames import union_all
 from wiretally.schemas import FLOW_KEY, FLOW_KEY_SCHEMA
 from wiretally.storage.scratch import materialize
-from wiretally.storage.store import Store, Table, Transaction
+from wiretally.storage.store import Snapshot, Store, Table, Transaction
 from wiretally.streaming.sink import Trigger, start_updates
 
 
-def _highest_counts(rows: DataFrame) -> DataFrame:
-    """Distinct counts only grow, so the highest are the newest."""
-    counts = (F.max(column).alias(column) for column in ("endpoints", "destinations"))
-    return rows.groupBy("period_start", "src").agg(*counts)
+def _newest_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.join(new, ["period_start", "src"], "left_anti").unionByName(new)
 
 
 NEW_FLOW_ALERTS = Table(
     "new_flow_alerts",
     f"{FLOW_KEY_SCHEMA}, src_hostname string, dst_hostname string, seen_token string",
+    bucket_by=FLOW_KEY,
 )
 
 # Who contacted which endpoint in which quarter-hour `slot`; once per batch that says so.
@@ -32,13 +30,12 @@ CONTACTS = Table(
     "contacts",
     "flow_day date, slot bigint, src string, dst string, dport int",
     partition_by="flow_day",
-    rewrite_ratio=1,
 )
 
 FANOUT_ALERTS = Table(
     "fanout_alerts",
     "period_start timestamp_ntz, src string, endpoints bigint, destinations bigint",
-    combine=_highest_counts,
+    partition_by="to_date(period_start)",
 )
 
 
@@ -49,17 +46,20 @@ def start_new_flow_alerts(
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         token = windows.token(F.min("window")).alias("seen_token")
-        seen = materialize(valid_flows(batch).groupBy(*FLOW_KEY).agg(token))
-        history = [transaction.read(table).select(FLOW_KEY) for table in (TOTALS, NEW_FLOW_ALERTS)]
-        # History is cut down to the batch's keys first, so a small batch doesn't shuffle all of it.
-        known = union_all(history).join(seen, FLOW_KEY, "left_semi")
-        new = seen.join(known, FLOW_KEY, "left_anti")
+        new = unknown_keys(transaction, valid_flows(batch).groupBy(*FLOW_KEY).agg(token))
         named = host_index(transaction).name(new, src_hostname="src", dst_hostname="dst")
-        transaction.upsert(NEW_FLOW_ALERTS, named)
+        transaction.append(NEW_FLOW_ALERTS, named)
 
     return start_updates(records, store, "new_flow_alerts", update, trigger)
 
 
+def unknown_keys(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """The `rows` whose flow key has neither totals nor an alert. That history is not shuffled."""
+    for table in (TOTALS, NEW_FLOW_ALERTS):
+        rows = rows.join(snapshot.read_by_key(table), FLOW_KEY, "left_anti")
+    return rows
+
+
 def start_fanout_alerts(
     records: DataFrame, store: Store, min_endpoints: int = 20, trigger: Trigger = None
 ) -> StreamingQuery:
@@ -73,7 +73,7 @@ def start_fanout_alerts(
         slot = clock.floor_to(F.col("minute"), clock.QUARTER_HOUR).alias("slot")
         contacts = valid_flows(batch).select(slot, "src", "dst", "dport").distinct()
         dated = contacts.withColumn("flow_day", clock.date_at(F.col("slot")))
-        seen = transaction.upsert(CONTACTS, dated)
+        seen = transaction.append(CONTACTS, dated)
         days = map(date.fromisoformat, seen.partitions)
         around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
         alerts = (
@@ -84,7 +84,7 @@ def start_fanout_alerts(
             .agg(F.sum("ports").alias("endpoints"), F.count("*").alias("destinations"))
             .where(F.col("endpoints") >= min_endpoints)
         )
-        transaction.upsert(FANOUT_ALERTS, alerts)
+        transaction.upsert(FANOUT_ALERTS, alerts, _newest_counts)
 
     return start_updates(records, store, "fanout_alerts", update, trigger)
 

@@ -3,27 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wiretally.jobs.imports import import_deliveries, import_flows
-from wiretally.jobs.tables import TOTALS
-from wiretally.operators.flows import stamp_run, total_flows, valid_flows
-from wiretally.sources.streams import watch_folder
-from wiretally.storage.filesystem import literal_path
+from wiretally.jobs.imports import DELIVERIES, import_deliveries, import_flows
+from wiretally.jobs.tables import add_totals
+from wiretally.operators.flows import total_flows, valid_flows
+from wiretally.sources.listing import list_folder
+from wiretally.sources.streams import empty_arrivals, ticks, watch_folder
 from wiretally.storage.store import Store, Transaction
 from wiretally.streaming.sink import Trigger, start_query, start_updates
 
+_EVERY_MINUTE = {"processingTime": "1 minute"}
+
 # All micro-batches count as one run, so that their boundaries can't decide a tie for last seen.
 _STREAM_RUN = 0
 
 
 def start_folder_sync(store: Store, folder: str, trigger: Trigger = None) -> StreamingQuery:
-    """Run `import_flows` on `folder` whenever a file lands in it.
+    """Run `import_flows` on `folder` at once and then on every trigger, by default each minute.
 
-    This suits a sensor that repairs files in place, since every run tries failed files again.
+    This suits a sensor that repairs files in place. Spark's file source would never offer such a
+    file again, whereas every import tries it anew, and one with nothing to do is cheap.
     """
-    arrivals = watch_folder(store.spark, literal_path(folder))
-    return start_query(
-        arrivals, store, "folder_sync", lambda *_: import_flows(store, folder), trigger
-    )
+    list_folder(store.spark, folder)
+
+    def process(*_: object) -> None:
+        import_flows(store, folder)
+
+    return start_query(ticks(store.spark), store, "folder_sync", process, trigger or _EVERY_MINUTE)
 
 
 def start_folder_import(
@@ -32,11 +37,13 @@ def start_folder_import(
     """Import deliveries, which never change, as they land in the folders matching `pattern`.
 
     Of each window, the first sound file to arrive counts; a repair comes as a new delivery in
-    another folder. Faulty files are logged, and the ledger makes a repeated micro-batch harmless.
+    another folder. What became of each is kept in `DELIVERIES`, which also makes a repeated
+    micro-batch harmless.
     """
 
     def process(listing: DataFrame, _: int) -> None:
-        import_deliveries(store, listing, arrival=["arrived_at", "path"])
+        empty = empty_arrivals(pattern, known=store.read(DELIVERIES))
+        import_deliveries(store, empty.unionByName(listing), arrival=["arrived_at", "path"])
 
     arrivals = watch_folder(store.spark, pattern, max_files)
     return start_query(arrivals, store, "folder_import", process, trigger)
@@ -46,6 +53,6 @@ def start_flow_totals(records: DataFrame, store: Store, trigger: Trigger = None)
     """Add every valid flow of a stream of `records` to the totals, however late it is."""
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.upsert(TOTALS, stamp_run(total_flows(valid_flows(batch)), _STREAM_RUN))
+        add_totals(transaction, total_flows(valid_flows(batch)), _STREAM_RUN)
 
     return start_updates(records, store, "flow_totals", update, trigger)
