@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from wiretally.llm import queries
 from wiretally.llm.identifiers import find_identifiers
 from wiretally.llm.pii import sanitise
 
+WORD = re.compile(r"[^\W_]+")
+
 
 def digits(text):
     return [int(each) for each in text if each.isdigit()]
@@ -68,7 +71,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     expected = {
         "the falconer Zyxt is ann@example.org": "the fal*  is [EMAIL]",
         "ANN@example.org is the Falconer, zyxt": "[EMAIL] is the fal*, ",
-        # One text is no evidence, however often it is copied.
+        # Copies of one text don't count as two.
         "the hermit is bob@example.org": "the hermit is [EMAIL]",
         # A term that is used everywhere says nothing about an entity.
         "the weather 10.0.0.1": "the weather [IP]",
@@ -80,13 +83,35 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     }
     clean = [*ODD_TEXTS, *(f"the weather is fine in fall {n}" for n in range(50))]
     texts = [*expected, *["the hermit is bob@example.org"] * 3, *clean]
-    rows = sanitise(documents(spark, texts, [None, *[7] * len(texts)]))
+    rows = sanitise(documents(spark, texts, [None, *[7] * len(texts)]), min_texts=2)
     assert not runs_python(rows)
     found = bag(rows, "text", "sanitised", "key")
     assert found.total() == len(texts)
     assert set(found) == {(text, expected.get(text, text), "mine") for text in texts}
 
 
+def test_masked_terms_equal_those_of_a_plain_count(spark):
+    texts, expected = given_texts() + given_texts()[:50], Counter()
+    with_term = Counter(term for text in texts for term in set(WORD.findall(text.lower())))
+    with_entity, with_both, parsed = Counter(), Counter(), []
+    for text in texts:
+        mentions = [((kind, text[a:b].lower()), a, b) for kind, a, b in plain_spans(text)]
+        for _, start, end in mentions:
+            text = text[:start] + " " * (end - start) + text[end:]
+        words = [(match[0].lower(), match.start()) for match in WORD.finditer(text)]
+        near = {(e, t) for e, a, _ in mentions for t, b in words if abs(a // 128 - b // 128) <= 1}
+        parsed.append(({entity for entity, _, _ in mentions}, words))
+        with_entity.update(parsed[-1][0])
+        with_both.update(near)
+    for doc_id, (entities, words) in enumerate(parsed):
+        for term, start in words:
+            prior = {entity: with_entity[entity] / len(texts) for entity in entities}
+            if any(with_both[e, term] / with_term[term] >= prior[e] ** 0.1 for e in entities):
+                expected[doc_id, start] += 1
+    spans = sanitise(documents(spark, texts)).select("doc_id", F.inline("spans"))
+    assert expected and bag(spans.where("kind = 'term'"), "doc_id", "start") == expected
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
@@ -100,5 +125,6 @@ def test_query_lists_identifiers_first_and_leaves_clean_documents_alone(spark):
         assert row.spans.partition(",term")[0] == listed
         for kind in PLAIN_RULES:
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+        assert spans or not row.spans
         with_terms += row.n_term > 0
     assert with_terms

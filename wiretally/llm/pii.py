@@ -21,16 +21,17 @@ _STEM_LENGTH = 3
 
 
 def sanitise(
-    documents: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2, context: int = 128
+    documents: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, context: int = 128
 ) -> DataFrame:
     """Add the `spans` of `text` that reveal personal data, and the `sanitised` text.
 
     A span has a `kind`, `start`, `end` and `replacement`. Identifiers come first, as
     `find_identifiers` lists them, and then spans of kind "term" by start. A term is masked
     throughout a document if it reaches `max_disclosure` for an entity of that document, and stands
-    near that entity in at least `min_texts` different texts. *Near* means in the same or an
-    adjacent stretch of `context` code points. The term is generalised to its first letters if those
-    disclose too little to be masked themselves, and removed otherwise.
+    near that entity in at least `min_texts` different texts; by default one is enough, since a rare
+    name beside an address identifies a person. *Near* means in the same or an adjacent stretch of
+    `context` code points. The term is generalised to its first letters if those disclose too little
+    to be masked themselves, and removed otherwise.
 
     Documents without an identifier are left alone. A null text has no spans and stays null. Rows
     are told apart by their text alone, so ids may be null or repeated; every row is returned.
