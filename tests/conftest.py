@@ -34,6 +34,8 @@ def datasets(tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
     awkward_network.write(folders["awkward"], awkward_network.tables(seed=1))
     awkward_network.write(folders["empty"], {})
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     for scale in ("sf0.001", "sf0.01"):
         folders[scale] = Path(os.environ["TEST_DATA_DIR"]) / scale
     return {name: str(folder) for name, folder in folders.items()}

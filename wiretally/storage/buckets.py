@@ -11,6 +11,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.functions.text import sql_string
+from wiretally.session import shuffle_partitions
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket for each task of a large join."""
+    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(spark), limit)
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:

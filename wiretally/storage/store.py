@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.schemas import conform
-from wiretally.session import shuffle_partitions
-from wiretally.storage.buckets import scan_bucketed, write_bucketed
+from wiretally.storage.buckets import default_buckets, scan_bucketed, write_bucketed
 from wiretally.storage.filesystem import FileSystem, literal_path
 from wiretally.storage.scratch import ScratchTable
 
@@ -213,7 +212,7 @@ class Transaction(Snapshot):
             merged = merge(self.read_by_key(table), rows)
             # The join leaves each bucket in a task of its own. Only when the session has come to
             # use more partitions than the table has buckets are the stored rows dealt anew.
-            buckets = max(parts[0].buckets, shuffle_partitions(self.store.spark))
+            buckets = max(parts[0].buckets, default_buckets(self.store.spark))
             self.parts[table.name] = self._write(table, merged, buckets, buckets > parts[0].buckets)
         else:
             self.replace(table, merge(self.read(table), rows))
@@ -244,7 +243,7 @@ class Transaction(Snapshot):
         folder = f"tables/{table.name}/{target.name}"
         rows = conform(rows, table.schema)
         if table.bucket_by:
-            buckets = buckets or shuffle_partitions(store.spark)
+            buckets = buckets or default_buckets(store.spark)
             dealt = rows.repartition(buckets, *table.bucket_by) if shuffle else rows
             write_bucketed(dealt, target.path, table.bucket_by, buckets)
             return [Part(folder, buckets=buckets)]
