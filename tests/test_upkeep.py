@@ -95,6 +95,11 @@ def test_a_late_file_corrects_only_its_own_day(spark, store):
     }
 
 
+def test_cleaning_counts_its_rows_even_if_it_keeps_none(spark, tmp_path):
+    report = write_clean_flows(records_frame(spark, []), str(tmp_path / "flows"))
+    assert (report.rows_read, report.rows_kept) == (5, 0)
+
+
 def test_cleaning_counts_its_rows_and_divides_them_by_day(spark, tmp_path):
     records = records_frame(spark, [record(), record(), record(minute=DAY)])
     report = write_clean_flows(records, str(tmp_path / "flows"))

@@ -69,9 +69,11 @@ def write_clean_flows(records: DataFrame, out: str) -> CleaningReport:
     """Write the valid flows of `records` as a typed table, divided by `flow_day`."""
     read, kept, rows = Observation(), Observation(), F.count("*").alias("rows")
     typed = flows.typed_flow_table(flows.valid_flows(records.observe(read, rows)))
-    by_day = typed.observe(kept, rows).withColumn("flow_day", F.to_date("start_ts"))
-    table = write_table(by_day.hint("rebalance", "flow_day"), out, partition_by="flow_day")
-    rows_read, rows_kept = read.get["rows"], kept.get["rows"]
+    by_day = typed.withColumn("flow_day", F.to_date("start_ts")).hint("rebalance", "flow_day")
+    table = write_table(by_day.observe(kept, rows), out, partition_by="flow_day")
+    rows_kept = kept.get["rows"]
+    # Adaptive execution drops a stage that yields nothing from the plan, and its count with it.
+    rows_read = read.get["rows"] if rows_kept else records.count()
     report = CleaningReport(table, rows_read, rows_kept, rows_read - rows_kept)
     log.info("%s", report)
     return report

@@ -27,7 +27,7 @@ def empty_arrivals(pattern: str, known: DataFrame) -> DataFrame:
     spark = known.sparkSession
     files = FileSystem(spark, pattern)
     pattern = files.absolute(pattern)
-    listed = text_table(spark, path=files.matches(f"{pattern}/*"))
+    listed = text_table(spark, path=files.paths_in(pattern))
     captures = listed.where(windows.is_capture_name(_name_below(pattern)))
     new = captures.join(known, "path", "left_anti")
     stamps = {file.path: files.stamp(file.path) for file in new.collect()}

@@ -27,6 +27,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
+        self._util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -59,9 +60,10 @@ class FileSystem:
         paths = self._paths_of(self._fs.listStatus(self._path(folder)))
         return sorted(path.rpartition("/")[2] for path in paths)
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths that match a glob `pattern`."""
-        return self._paths_of(self._fs.globStatus(self._path(pattern)))
+    def paths_in(self, pattern: str) -> list[str]:
+        """The entries of all folders that match a glob `pattern`."""
+        folders = self._util.stat2Paths(self._fs.globStatus(self._path(pattern)))
+        return self._paths_of(self._fs.listStatus(folders)) if folders else []
 
     def files_at(self, parent: str, name: str) -> Iterator[str]:
         """`name` if it is a file, and else all files below it, relative to `parent`."""
@@ -99,7 +101,7 @@ class FileSystem:
 
     def _paths_of(self, statuses: object) -> list[str]:
         """Joined in the JVM, since a call for each of a year's files would take many seconds."""
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        paths = self._util.stat2Paths(statuses)
         if not paths:
             return []
         return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
