@@ -9,13 +9,18 @@ from tests.support import flows_frame, frame, record, records_frame, settings
 from wiretally.analytics.sketches import daily_client_sketches
 from wiretally.functions import ipv4
 from wiretally.jobs.tables import TOTALS, add_totals, restore
+from wiretally.models.access import with_likelihood
+from wiretally.models.anomalies import score_flows
+from wiretally.operators import graph
+from wiretally.operators.communities import louvain
 from wiretally.operators.flows import merge_totals, stamp_run, total_flows
 from wiretally.operators.hosts import HostIndex, host_ranges
 from wiretally.operators.report import enrich, with_names
 from wiretally.plans.inputs import Inputs
-from wiretally.schemas import SERVICES_SCHEMA
+from wiretally.schemas import SERVICES_SCHEMA, VOLUMES
 from wiretally.sources.listing import records_of
 from wiretally.sources.streams import stream_records
+from wiretally.storage import scratch
 from wiretally.streaming.alerts import NEW_FLOW_ALERTS, unknown_keys
 from wiretally.streaming.sink import start_updates
 
@@ -91,6 +96,55 @@ def test_naming_splits_a_hot_address_when_lookups_are_too_large_to_broadcast(spa
     assert plan_of(named).count("skew=true") == 4
 
 
+@pytest.fixture
+def split_keys(spark, plan_of, monkeypatch):
+    """The keys of the joins in which a job, scratch tables included, has a hot partition split."""
+    plans, write = [], scratch.write_table
+
+    def run(rows):
+        rows.toArrow()
+        plans.append(plan_of(rows))
+
+    def split_keys(job):
+        monkeypatch.setattr(scratch, "write_table", lambda rows, to: run(rows) or write(rows, to))
+        with settings(spark, NOTHING_FITS):
+            run(job())
+        keys = re.findall(r"Join\(skew=true\) \[(.*?)\]", "".join(plans))
+        return {re.sub(r"#\w+", "", each) for each in keys}
+
+    return split_keys
+
+
+def with_hot_values(spark, *names):
+    """Rows in which each column is 0 in two of three cases, and otherwise nearly unique."""
+    draws = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(3 << 28)) - 2**29 for name in names}
+    rows = spark.range(20_000, numPartitions=8)
+    return rows.select(*(F.greatest(draw, F.lit(0)).alias(name) for name, draw in draws.items()))
+
+
+def test_anomaly_scores_split_hot_sources_applications_and_ports(spark, split_keys):
+    anything = F.xxhash64(F.monotonically_increasing_id())
+    others = dict.fromkeys(["dst", "minute", *VOLUMES], anything) | {"file_name": F.lit("")}
+    flows = with_hot_values(spark, "src", "application", "dport").withColumns(others)
+    keys = {"src, application, dport", "application", "application, dport", "src, application"}
+    assert split_keys(lambda: score_flows(flows)) == keys
+
+
+def test_access_likelihoods_split_popular_services_and_large_groups(spark, split_keys):
+    anyone = ipv4.dotted(F.xxhash64(F.monotonically_increasing_id()))
+    uses = with_hot_values(spark, "app_name").withColumn("src", anyone)
+    found = split_keys(lambda: with_likelihood(uses, uses, groupings=2))
+    assert found >= {"app_name", "group", "group, app_name"}
+
+
+def test_graph_algorithms_split_hubs_and_large_groups(spark, split_keys, monkeypatch):
+    monkeypatch.setattr(graph, "_BROADCAST_LABELS", 0)
+    edges = with_hot_values(spark, "src", "dst").where("src != dst")
+    assert "src" in split_keys(lambda: graph.connected_components(edges))
+    found = split_keys(lambda: louvain(edges.withColumn("weight", F.lit(1)), tolerance=2))
+    assert found >= {"dst", "node", "target", "community"}
+
+
 def test_micro_batches_are_planned_adaptively(spark, store, tmp_path, plan_of):
     records_frame(spark, [record()]).write.parquet(str(tmp_path / "landing"))
     plans = []
