@@ -112,6 +112,12 @@ def test_masked_terms_equal_those_of_a_plain_count(spark):
     assert expected and bag(spans.where("kind = 'term'"), "doc_id", "start") == expected
 
 
+def test_a_term_that_reveals_thousands_of_entities_in_one_text(spark):
+    log = " ".join(f"zyxt 10.1.{n // 250}.{n % 250}" for n in range(20_000))
+    sanitised = by_id(sanitise(documents(spark, [log, "other"])), "sanitised")
+    assert sanitised == {0: " ".join([" [IP]"] * 20_000), 1: "other"}
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).collect() == []
 

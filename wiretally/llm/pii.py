@@ -60,15 +60,17 @@ def _term_spans(texts: DataFrame, max_disclosure: float, min_texts: int, context
     occurrences = _term_occurrences(texts, mentions)
     together = _co_occurrences(mentions, occurrences, context).where(F.col("texts") >= min_texts)
     revealing = materialize(_revealing_terms(texts, materialize(together), max_disclosure))
-    span = _span(F.lit("term"), F.struct("start", "end"), F.col("replacement"))
+    span = _span(F.lit("term"), F.struct("start", "end"), F.col("replacement")).alias("span")
     # The empty replacement sorts first: a term is removed if any of its entities demands that.
-    return (
-        occurrences.join(revealing, "term")
+    masked = (
+        occurrences.select("digest", "term")
+        .distinct()
+        .join(revealing, "term")
         .join(mentions, ["digest", "entity"], "left_semi")
-        .groupBy("digest", "start", "end")
+        .groupBy("digest", "term")
         .agg(F.min("replacement").alias("replacement"))
-        .select("digest", span.alias("span"))
     )
+    return occurrences.join(materialize(masked), ["digest", "term"]).select("digest", span)
 
 
 def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
