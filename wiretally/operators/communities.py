@@ -48,8 +48,9 @@ class _LocalSearch:
         """The best state that sweeps from `state` reach, and its gain in modularity.
 
         The search keeps each node's *ties*: the weight of its links to each `target` community.
-        They are summed from all links once, and after that corrected by those of the nodes that
-        have moved. Only the tables of the last and of the best sweep are kept.
+        The tie without a node is the community's size. Ties are summed from all links once, and
+        after that corrected by those of the nodes that have moved. Only the tables of the last and
+        of the best sweep are kept.
         """
         links, state = graph.where(F.col("src") != F.col("dst")), materialize(state)
         ties = ScratchTable(_ties(links, state.withColumn("sign", F.lit(1))))
@@ -71,7 +72,7 @@ class _LocalSearch:
                 joined = record(community="target", sign=F.lit(1))
                 moved = moves.rows.where("community != target")
                 tables.append(ties)
-                changes = moved.select("node", rows_of(left, joined))
+                changes = moved.select("node", "degree", rows_of(left, joined))
                 ties = ScratchTable(_ties(links, changes, ties.rows))
 
     def _best_moves(self, ties: DataFrame, state: DataFrame, to_larger: bool) -> ScratchTable:
@@ -80,7 +81,7 @@ class _LocalSearch:
         Nodes move at the same time, and would often just swap places. A sweep therefore allows
         only moves to larger communities, or only to smaller ones.
         """
-        sizes = ScratchTable(state.groupBy("community").agg(F.sum("degree")))
+        sizes = ties.where(F.isnull("node")).select("target", "weight")
         stays = F.col("target") == F.col("community")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         fit = F.col("weight") - F.col("degree") * (others / self.all_weight)
@@ -90,8 +91,8 @@ class _LocalSearch:
         choices = (
             ties.join(state, "node")
             .unionByName(staying)
-            .join(sizes.rows.toDF("community", "own_size"), "community")
-            .join(sizes.rows.toDF("target", "size"), "target")
+            .join(sizes.toDF("community", "own_size"), "community")
+            .join(sizes.toDF("target", "size"), "target")
             .where(there >= here if to_larger else there <= here)
             .groupBy("node", "degree", "community")
             .agg(
@@ -99,16 +100,17 @@ class _LocalSearch:
                 F.max(F.struct(fit, stays, "target"))["target"].alias("target"),
             )
         )
-        moves = ScratchTable(choices, fit=F.sum("fit"), moved=F.count_if(~stays))
-        sizes.drop()
-        return moves
+        return ScratchTable(choices, fit=F.sum("fit"), moved=F.count_if(~stays))
 
 
 def _ties(links: DataFrame, changes: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The ties after each `node` of `changes` has joined a `community`, or by `sign` left it."""
-    weight = (F.col("weight") * F.col("sign")).alias("weight")
-    affected = links.join(changes.withColumnRenamed("node", "dst"), "dst")
-    added = affected.select(F.col("src").alias("node"), F.col("community").alias("target"), weight)
+    neighbours = links.join(changes.withColumnRenamed("node", "dst"), "dst")
+    added = (
+        neighbours.select("src", "community", F.col("weight") * F.col("sign"))
+        .union(changes.select(F.lit(None), "community", F.col("degree") * F.col("sign")))
+        .toDF("node", "target", "weight")
+    )
     summed = union_all([added, *earlier]).groupBy("node", "target").agg(*sums("weight"))
     return summed.where("weight > 0")
 
