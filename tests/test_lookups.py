@@ -7,7 +7,7 @@ from ipaddress import IPv4Address, IPv4Network
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, bag, flows_frame, frame, mapping, record, write_lines
+from tests.support import HEADER, bag, flows_frame, frame, mapping, record, settings, write_lines
 from wiretally import (
     LookupRefusedError,
     create_report_view,
@@ -64,8 +64,18 @@ def test_a_refused_file_leaves_the_store_as_it_was(store, tmp_path, load, lines,
     assert store.snapshot().version == 0
 
 
+@pytest.mark.parametrize("name", ["desk", "front\r\ndesk"])
+def test_a_list_that_is_read_in_many_splits_loses_only_its_header(spark, store, tmp_path, name):
+    lines = ["Address,Hostname", f'10.0.0.1,"{name}"'] * 100
+    path = write_lines(tmp_path / "hosts.csv", *lines, end="\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        report = load_hosts(store, path)
+    assert report.dropped_rows == 99
+    assert bag(store.read(HOSTS), "hostname") == {(name,): 100}
+
+
 def test_a_file_that_is_not_utf8_is_refused(store, tmp_path):
-    (tmp_path / "hosts.csv").write_text("Address,Hostname\n10.0.0.1,caf\xe9\n", encoding="latin-1")
+    (tmp_path / "hosts.csv").write_bytes(b"Address,Hostname\r\n10.0.0.1,caf\xe9\r\n")
     with pytest.raises(LookupRefusedError, match="not_utf8"):
         load_hosts(store, str(tmp_path / "hosts.csv"))
 

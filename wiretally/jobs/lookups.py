@@ -14,8 +14,7 @@ from wiretally.jobs.tables import HOSTS, SERVICES, TOTALS, host_index, index_hos
 from wiretally.operators.lookups import HOST_LOOKUP, SERVICE_LOOKUP, Lookup
 from wiretally.operators.report import NAME_COLUMNS, with_names
 from wiretally.schemas import FLOW_KEY
-from wiretally.sources.csv_files import CsvFiles, read_listed_files
-from wiretally.sources.listing import list_file
+from wiretally.sources.csv_files import CsvFiles, read_file
 from wiretally.storage.scratch import materialize
 from wiretally.storage.store import Snapshot, Store
 
@@ -39,8 +38,13 @@ class LoadReport:
     kind: str
     loaded_rows: int
     dropped_rows: int
-    # The dropped rows as typed, each with its reason. They are read from the file on demand.
-    rejects: DataFrame = field(repr=False)
+    _lookup: Lookup = field(repr=False)
+    _rows: DataFrame = field(repr=False)
+
+    @property
+    def rejects(self) -> DataFrame:
+        """The dropped rows as typed, each with its reason. They are read from the file anew."""
+        return self._lookup.rejects(self._rows)
 
 
 def load_hosts(store: Store, path: str) -> LoadReport:
@@ -76,7 +80,7 @@ def relabelled_flows(before: Snapshot, after: Snapshot) -> DataFrame:
 
 
 def _load_file(store: Store, lookup: Lookup, path: str) -> LoadReport:
-    edition = read_listed_files(list_file(store.spark, path), lookup.layout)
+    edition = read_file(store.spark, path, lookup.layout)
     (file,) = edition.headers.select("defect", "missing_titles").collect()
     if file.defect:
         raise LookupRefusedError(path, file.defect, file.missing_titles)
@@ -95,6 +99,6 @@ def _replace(store: Store, lookup: Lookup, rows: DataFrame, origin: str) -> Load
         if table is HOSTS:
             index_hosts(transaction)
     loaded = kept.get["rows"]
-    report = LoadReport(lookup.kind, loaded, read.get["rows"] - loaded, lookup.rejects(rows))
+    report = LoadReport(lookup.kind, loaded, read.get["rows"] - loaded, lookup, rows)
     log.log(logging.WARNING if report.dropped_rows else logging.INFO, "%s", report)
     return report

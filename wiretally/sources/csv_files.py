@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions import text
 from wiretally.functions.columns import evaluated_once
 from wiretally.sources.csv_records import join_records
-from wiretally.sources.listing import pin_listing
+from wiretally.sources.listing import list_file, pin_listing
 from wiretally.storage.filesystem import literal_path
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
@@ -134,6 +134,22 @@ def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
     return CsvFiles(layout, files.drop("uri", "copies", "spans_lines"), lines)
 
 
+def read_file(spark: SparkSession, path: str, layout: Layout) -> CsvFiles:
+    """Open one file. Its header is simply the first row of the scan, so nothing is shuffled."""
+    listing, value, survey = list_file(spark, path), F.col("value"), Observation()
+    lines = _scan(listing).withColumn("is_header", F.monotonically_increasing_id() == 0)
+    first_line = F.max(F.when(F.col("is_header"), F.make_valid_utf8(value)))
+    header = _without_return(first_line).alias("header")
+    is_unusual = F.bool_or(~F.is_valid_utf8(value) | text.opens_quote(value)).alias("is_unusual")
+    lines.observe(survey, header, is_unusual).write.format("noop").mode("overwrite").save()
+    if survey.get["is_unusual"]:
+        return read_listed_files(listing, layout)
+    file_id, header_text = F.lit(0).alias("file_id"), F.lit(survey.get["header"]).cast("string")
+    files = listing.select("*", file_id, header_text.alias("header_text"))
+    body = lines.where("not is_header").select(file_id, _without_return(value).alias("line_text"))
+    return CsvFiles(layout, files, body)
+
+
 def blamed_by(error: Exception) -> Column:
     """Whether a listed file is the one that `error`, raised while reading, says is unreadable."""
     if failed := _READ_FAILED.search(str(error)):
