@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code on batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 BatchFunction = Callable[[pa.Array], pa.Array]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -29,6 +30,9 @@ def batch_column(
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(start(), batches)
+        # The worker lives on, and shouldn't carry this task's peak into others.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     bound_batches(spark)
     # The result is deterministic, but Catalyst would otherwise compute it once for each use.

@@ -46,7 +46,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = encoded.sparkSession
     shared = _share_reversible(spark, tokenizer_file)
-    texts = batch_column(spark, F.col("token_ids"), "string", lambda: _decoder(Vocabulary(shared)))
+    texts = batch_column(spark, F.col("token_ids"), "string", lambda: _decoder(shared.value))
     return encoded.withColumn("decoded", texts)
 
 
@@ -121,10 +121,10 @@ def _share_reversible(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return shared
 
 
-def _decoder(vocabulary: Vocabulary) -> BatchFunction:
+def _decoder(parts: dict) -> BatchFunction:
     byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}
-    spelled = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.ids.items()}
-    spelled |= {number: token.encode() for token, number in vocabulary.special_ids.items()}
+    spelled = {number: bytes(map(byte_of.get, token)) for token, number in parts["ids"].items()}
+    spelled |= {number: token.encode() for token, number in parts["special_ids"].items()}
     unknown = max(spelled) + 1
     spellings = pa.array([spelled.get(number, b"") for number in range(unknown + 1)])
 
