@@ -64,11 +64,13 @@ def test_odd_rows_are_read_back_in_order(spark):
         1: [(0, "user", "b"), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "a")],
         2: [(0, None, "x"), (5, "assistant", None), (None, "assistant", "late")],
         3: [(turn, "assistant", f"<|{turn}|>") for turn in range(-200, 400)],
+        4: [(None, "assistant", f"{number:05d}") for number in range(20_000)],
         None: [(turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     samples = chat.format_conversations(with_clashes(table(spark, rows[::-1], SCHEMA)))
-    assert samples.where("conv_id = 3").count() == 5
+    sequels = by_id(samples.where("conv_id = 3"), "sequel", key="part")
+    assert sequels == dict.fromkeys(range(-2, 4), 0)
     columns = "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     found = by_id(read_back(samples), *columns, key="conv_id")
     for conv_id, turns in conversations.items():

@@ -1,12 +1,15 @@
 """Running NumPy and Arrow code on batches of bounded size."""
 
 import gc
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
@@ -39,6 +42,26 @@ def batch_column(
     return F.arrow_udf(compute, result_type).asNondeterministic()(values)
 
 
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows through `transform`, holding a batch or two at a time."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, size = [], 0
+        for result in transform(row for batch in batches for row in batch.to_pylist()):
+            results.append(result)
+            size += sum(map(sys.getsizeof, result.values()))
+            if size > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(results, fields)
+                results, size = [], 0
+        yield pa.RecordBatch.from_pylist(results, fields)
+
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(stream, schema)
+
+
 def text_or_empty() -> Column:
     """The column `text`, with null as the empty text and bytes that aren't UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))

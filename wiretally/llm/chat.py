@@ -7,27 +7,23 @@ is reported, since the model would be trained on a context that it never sees wh
 """
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from wiretally.functions.columns import record
-from wiretally.llm.batches import batch_column, text_or_empty
+from wiretally.llm.batches import map_rows, text_or_empty
 
 # A role and a text.
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
-_RENDERED = """struct<
-    formatted: string,
-    turns: array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>,
-    loss_spans: array<struct<start: int, end: int>>,
-    rewrites_history: boolean>"""
+_SAMPLE = """conv_id long, part long, sequel long, formatted string,
+    turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>,
+    loss_spans array<struct<start: int, end: int>>, rewrites_history boolean"""
 
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -61,31 +57,35 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as training samples.
 
-    Returns `conv_id`, `part`, the `formatted` text, the span of each of its `turns` and of their
-    texts, the `loss_spans` that hold the texts of `loss_roles`, and `rewrites_history`. Spans count
-    code points and exclude their end.
+    Returns `conv_id`, `part`, `sequel`, the `formatted` text, the span of each of its `turns` and
+    of their texts, the `loss_spans` that hold the texts of `loss_roles`, and `rewrites_history`.
+    Spans count code points and exclude their end.
 
     A conversation continues in a new `part` every `turns_per_part` turn numbers. That spreads an
-    endless conversation over many tasks and bounds the cost of rendering all its prefixes.
+    endless conversation over many tasks and bounds the cost of rendering all its prefixes. Where
+    repeated numbers give a part more rows than that, it goes on in a `sequel` above 0.
 
     Rows are ordered by turn, role and text; a repeated row is another turn. A null role or text is
     empty. Rows without a turn number form a last part, which is null, and rows without `conv_id`
     form one conversation. Other columns are ignored.
     """
-    rendered_type = to_arrow_type(DataType.fromDDL(_RENDERED))
-
-    def render_batch(conversations: pa.Array) -> pa.Array:
-        samples = [
-            render([(row["role"], row["text"]) for row in rows], template, loss_roles)
-            for rows in conversations.to_pylist()
-        ]
-        return pa.array(samples, rendered_type)
-
-    row = record(turn="turn", role=F.coalesce("role", F.lit("")), text=text_or_empty())
-    part = F.expr(f"turn div {turns_per_part:d}").alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    sample = batch_column(turns.sparkSession, F.col("rows"), _RENDERED, lambda: render_batch)
-    return parts.withColumn("sample", sample).select("conv_id", "part", "sample.*")
+
+    def render_all(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
+            for sequel, some in groupby(enumerate(own), lambda each: each[0] // turns_per_part):
+                said = [(row["role"], row["text"]) for _, row in some]
+                sample = render(said, template, loss_roles)
+                yield {"conv_id": conv_id, "part": part, "sequel": sequel, **sample}
+
+    rows = turns.select(
+        F.col("conv_id").cast("long"),
+        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        text_or_empty().alias("text"),
+    )
+    in_order = rows.repartition("conv_id", "part").sortWithinPartitions(rows.columns)
+    return map_rows(in_order, render_all, _SAMPLE)
 
 
 def render(turns: Sequence[Turn], template: Template, loss_roles: Collection[str]) -> dict:

@@ -2,28 +2,17 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, starmap
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from wiretally.llm.batches import bound_batches
+from wiretally.llm.batches import map_rows
 from wiretally.llm.chat import parse_chatml, unescape
 
-_SUMMARY = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "rewrites_history": pa.bool_(),
-    }
-)
+_SUMMARY = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long, rewrites_history boolean"""
 
 
 def read_back(samples: DataFrame) -> DataFrame:
@@ -33,20 +22,16 @@ def read_back(samples: DataFrame) -> DataFrame:
     `loss_sha256` and `loss_chars` cover the unescaped text under the loss mask. A digest has to see
     its input in order, so the parts of a conversation stream through one task, one at a time.
     """
-    bound_batches(samples.sparkSession)
-    return (
-        samples.select("conv_id", "part", "formatted", "loss_spans", "rewrites_history")
+    in_order = (
+        samples.select("conv_id", "part", "sequel", "formatted", "loss_spans", "rewrites_history")
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-        .mapInArrow(_summarise_all, from_arrow_schema(_SUMMARY))
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "sequel")
     )
+    return map_rows(in_order, _summarise_all, _SUMMARY)
 
 
-def _summarise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in batch.to_pylist())
-    summaries = (_summarise(*each) for each in groupby(parts, itemgetter("conv_id")))
-    while some := list(islice(summaries, 10_000)):
-        yield pa.RecordBatch.from_pylist(some, _SUMMARY)
+def _summarise_all(parts: Iterator[dict]) -> Iterator[dict]:
+    return starmap(_summarise, groupby(parts, itemgetter("conv_id")))
 
 
 def _summarise(conv_id: int | None, parts: Iterable[dict]) -> dict:

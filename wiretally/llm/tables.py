@@ -71,7 +71,3 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     fields = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
     return F.broadcast(spark.createDataFrame(table))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
