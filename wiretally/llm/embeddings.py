@@ -25,11 +25,14 @@ from wiretally.functions.columns import record
 from wiretally.llm import links
 from wiretally.llm.batches import as_lists, batch_column
 from wiretally.llm.tables import one_row_per_id, side_table, with_position
+from wiretally.operators.frames import union_all
 from wiretally.storage.scratch import materialize, scratch_scope
 
 _SKETCH_BITS = 256
 _KEY_BITS = 62
 _WINDOWS_PER_SITTING = 8
+# This many passes are sorted together, which bounds the space that they take at any time.
+_PASSES_AT_ONCE = 20
 # The chance that a pair at the threshold has sketches too far apart to be verified.
 _SKETCH_MISS = 1e-6
 
@@ -67,10 +70,16 @@ def link_embeddings(
         originals = links.originals(members)
         # About half a window of evenly spread vectors shares this many leading bits.
         run_bits = (2 * originals.count() // window).bit_length()
-        keyed = _with_keys(originals, passes_needed(threshold, recall, run_bits), seed)
+        passes = passes_needed(threshold, recall, run_bits)
         first_run = F.shiftright(F.col("keys")[0], _KEY_BITS - run_bits)
-        blocked = links.with_blocks(keyed, first_run, F.lit(1))
-        visits = _visits(_windows(blocked, run_bits, window), _max_distance(threshold))
+        blocked = links.with_blocks(_with_keys(originals, passes, seed), first_run, F.lit(1))
+        found = []
+        for first in range(1, passes + 1, _PASSES_AT_ONCE):
+            some = blocked.withColumn("keys", F.slice("keys", first, _PASSES_AT_ONCE))
+            with scratch_scope(spark) as lasting:
+                visits = _visits(_windows(some, run_bits, window), _max_distance(threshold))
+                found.append(lasting.run(materialize, visits))
+        visits = union_all(found).distinct()
         rows = blocked.select("id", "block", "copies").join(vectors, "id")
         compared = links.compare_tiles(rows, visits, partial(_reach_threshold, threshold))
         result = links.with_links(members, compared).select(
