@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -99,7 +100,11 @@ def test_masked_terms_equal_those_of_a_plain_count(spark):
         for _, start, end in mentions:
             text = text[:start] + " " * (end - start) + text[end:]
         words = [(match[0].lower(), match.start()) for match in WORD.finditer(text)]
-        near = {(e, t) for e, a, _ in mentions for t, b in words if abs(a // 128 - b // 128) <= 1}
+        near = {
+            (entity, term)
+            for (entity, start, end), (term, at) in product(mentions, words)
+            if start - 128 <= at <= end + 128 - len(term)
+        }
         parsed.append(({entity for entity, _, _ in mentions}, words))
         with_entity.update(parsed[-1][0])
         with_both.update(near)

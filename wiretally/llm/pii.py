@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.columns import record
+from wiretally.llm.arrays import code_points, let, points_to_text, slice_points
 from wiretally.llm.identifiers import find_identifiers
 from wiretally.llm.spans import find_all, replace_spans
 from wiretally.llm.tables import side_table, with_looked_up
 from wiretally.storage.scratch import materialize, scratch_scope
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_TERM = f"[{_LETTERS}]++"
 _STEM_LENGTH = 3
 
 
@@ -29,9 +31,9 @@ def sanitise(
     `find_identifiers` lists them, and then spans of kind "term" by start. A term is masked
     throughout a document if it reaches `max_disclosure` for an entity of that document, and stands
     near that entity in at least `min_texts` different texts; by default one is enough, since a rare
-    name beside an address identifies a person. *Near* means in the same or an adjacent stretch of
-    `context` code points. The term is generalised to its first letters if those disclose too little
-    to be masked themselves, and removed otherwise.
+    name beside an address identifies a person. *Near* means wholly within `context` code points.
+    The term is generalised to its first letters if those disclose too little to be masked
+    themselves, and removed otherwise.
 
     Documents without an identifier are left alone. A null text has no spans and stays null. Rows
     are told apart by their text alone, so ids may be null or repeated; every row is returned.
@@ -39,7 +41,7 @@ def sanitise(
     with scratch_scope(documents.sparkSession) as outside:
         terms = _term_spans(documents.select("text"), max_disclosure, min_texts, context)
         by_text = terms.groupBy(F.col("digest").alias("key")).agg(
-            F.sort_array(F.collect_list("span")).alias("value")
+            F.sort_array(F.collect_set("span")).alias("value")
         )
         lookup = outside.run(side_table, by_text, 4 + 6 * F.size("value"))
     identifiers = F.transform(
@@ -56,66 +58,67 @@ def sanitise(
 
 def _term_spans(texts: DataFrame, max_disclosure: float, min_texts: int, context: int) -> DataFrame:
     """The `digest` of a text and a `span` in it, for every term to be masked."""
-    mentions = _recurring_mentions(texts, min_texts)
-    occurrences = _term_occurrences(texts, mentions)
-    together = _co_occurrences(mentions, occurrences, context).where(F.col("texts") >= min_texts)
-    revealing = materialize(_revealing_terms(texts, materialize(together), max_disclosure))
-    span = _span(F.lit("term"), F.struct("start", "end"), F.col("replacement")).alias("span")
+    mentions = _mentions(texts, context)
+    revealing = _revealing_terms(texts, _co_occurrences(mentions, min_texts), max_disclosure)
     # The empty replacement sorts first: a term is removed if any of its entities demands that.
-    masked = (
-        occurrences.select("digest", "term")
-        .distinct()
-        .join(revealing, "term")
+    replacements = (
+        _texts_in(texts, mentions)
+        .select("digest", _each_term())
+        .join(side_table(revealing, _values_in("entity", "term", "replacement")), "term")
         .join(mentions, ["digest", "entity"], "left_semi")
         .groupBy("digest", "term")
         .agg(F.min("replacement").alias("replacement"))
     )
-    return occurrences.join(materialize(masked), ["digest", "term"]).select("digest", span)
-
-
-def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
-    """Where each distinct text names the entities that enough different texts name."""
-    identifiers = F.inline(find_identifiers(F.col("text")))
-    found = texts.withColumn("digest", _digest()).select("digest", identifiers)
-    mentions = materialize(
-        found.groupBy("digest", "entity", "start")
-        .count()
-        .groupBy("digest", "entity")
-        .agg(F.collect_list("start").alias("starts"), F.max("count").alias("copies"))
-    )
-    entities = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
+    masked = side_table(replacements, _values_in("digest", "term", "replacement"))
+    span = _span(F.lit("term"), F.struct("start", "end"), F.col("replacement"))
+    return (
+        _texts_in(texts, masked)
+        .select("digest", F.inline(find_all(_blanked(find_identifiers(F.col("text"))), _TERM)))
+        .withColumn("term", F.lower("value"))
+        .join(masked, ["digest", "term"])
+        .select("digest", span.alias("span"))
     )
-    recurring = materialize(entities.where(F.col("texts") >= min_texts).drop("texts"))
-    return materialize(mentions.join(recurring, "entity"))
 
 
-def _term_occurrences(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Every term outside the identifiers, in each distinct text that has one of the `mentions`."""
-    wanted = side_table(mentions.select("digest").distinct(), 4)
-    distinct = texts.join(wanted, _digest() == F.col("digest"), "left_semi").distinct()
-    text = F.col("text")
-    blanked = replace_spans(text, find_identifiers(text), lambda _, n: F.repeat(F.lit(" "), n))
-    terms = F.inline(find_all(blanked, _TERM))
-    found = distinct.withColumn("digest", _digest()).select("digest", terms)
-    return materialize(found.select("digest", "start", "end", F.lower("value").alias("term")))
+def _mentions(texts: DataFrame, context: int) -> DataFrame:
+    """For each distinct text and `entity` in it, the text's `copies` and the `terms` nearby."""
 
+    def with_terms(found: Column, padded: Column) -> Column:
+        # With one more code point on either side, whatever touches an edge isn't wholly near.
+        length = found["end"] - found["start"] + 2 * (context + 1)
+        nearby = points_to_text(slice_points(padded, found["start"], length))
+        words = F.split(nearby, f"[^{_LETTERS}]+")
+        inner = let(words, lambda each: F.slice(each, 2, F.size(each) - 2))
+        return found.withField("terms", _distinct_terms(inner))
 
-def _co_occurrences(mentions: DataFrame, occurrences: DataFrame, context: int) -> DataFrame:
-    """For each `entity` and `term`, the documents and distinct `texts` that have them close."""
+    def in_context(identifiers: Column) -> Column:
+        margin = F.lit(" " * (context + 1))
+        padded = code_points(F.concat(margin, _blanked(identifiers), margin))
+        each = let(padded, lambda points: F.transform(identifiers, lambda i: with_terms(i, points)))
+        return F.when(F.size(identifiers) > 0, each)
 
-    def around(start: Column) -> Column:
-        return F.sequence(F.floor(start / context) - 1, F.floor(start / context) + 1)
+    return materialize(
+        texts.withColumn("digest", _digest())
+        .select("digest", F.inline(let(find_identifiers(F.col("text")), in_context)))
+        .groupBy("digest", "entity", "start", "terms")
+        .count()
+        .groupBy("digest", "entity")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"),
+            F.max("count").alias("copies"),
+        )
+    )
 
-    stretches = F.explode(F.array_distinct(F.flatten(F.transform("starts", around))))
-    placed = occurrences.withColumn("stretch", F.floor(F.col("start") / context))
-    return (
-        mentions.withColumn("stretch", stretches)
-        .join(placed, ["digest", "stretch"])
-        .select("entity", "with_entity", "term", "digest", "copies")
-        .distinct()
+
+def _co_occurrences(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """For each `entity` and `term`, the documents with the entity and those with both close."""
+    entities = materialize(mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
+    return materialize(
+        mentions.join(entities, "entity")
+        .withColumn("term", F.explode("terms"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_texts)
     )
 
 
@@ -128,10 +131,8 @@ def _revealing_terms(texts: DataFrame, together: DataFrame, max_disclosure: floa
         mutual = F.log(with_both / with_term) + information
         return (information > 0) & (mutual >= max_disclosure * information)
 
-    words = F.regexp_extract_all("text", F.lit(_TERM), 0)
-    terms = F.explode(F.array_distinct(F.transform(words, lambda word: F.lower(word))))
     stem = F.left(F.col("term"), F.lit(_STEM_LENGTH))
-    counted = texts.select(terms.alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
     vocabulary = materialize(counted).withColumn("stem", stem)
     # A stem is in at least as many documents as its commonest term, and can't meet an entity in
     # more documents than the entity has, so this can only overstate what the stem discloses.
@@ -146,6 +147,30 @@ def _revealing_terms(texts: DataFrame, together: DataFrame, max_disclosure: floa
     )
 
 
+def _texts_in(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """The `texts` whose `digest` occurs in `table`."""
+    digests = side_table(table.select("digest").distinct(), 5)
+    return texts.withColumn("digest", _digest()).join(digests, "digest")
+
+
+def _each_term() -> Column:
+    return F.explode(_distinct_terms(F.regexp_extract_all("text", F.lit(_TERM), 0))).alias("term")
+
+
+def _distinct_terms(words: Column) -> Column:
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+
+
+def _blanked(identifiers: Column) -> Column:
+    """The text with spaces for its `identifiers`, whose parts are no terms."""
+    return replace_spans(F.col("text"), identifiers, lambda _, length: F.repeat(F.lit(" "), length))
+
+
+def _values_in(*columns: str) -> Column:
+    """How many 64-bit values a row of these strings is worth."""
+    return sum(2 + F.octet_length(column) / 8 for column in columns)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
