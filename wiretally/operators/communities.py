@@ -87,6 +87,8 @@ class _LocalSearch:
         fit = F.col("weight") - F.col("degree") * (others / self.all_weight)
         here = record(size="own_size", order=F.xxhash64("community"))
         there = record(size="size", order=F.xxhash64("target"))
+        # Folding the tie-break into the number keeps this a hash aggregation, without a sort.
+        tie_break = 1e-6 * F.when(stays, 1).otherwise(F.hash("target") / 2**32)
         staying = state.withColumns({"target": F.col("community"), "weight": F.lit(0)})
         choices = (
             ties.join(state, "node")
@@ -97,7 +99,7 @@ class _LocalSearch:
             .groupBy("node", "degree", "community")
             .agg(
                 F.max(F.when(stays, fit)).alias("fit"),
-                F.max(F.struct(fit, stays, "target"))["target"].alias("target"),
+                F.max_by("target", fit + tie_break).alias("target"),
             )
         )
         return ScratchTable(choices, fit=F.sum("fit"), moved=F.count_if(~stays))

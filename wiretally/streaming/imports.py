@@ -23,6 +23,7 @@ def start_folder_sync(store: Store, folder: str, trigger: Trigger = None) -> Str
     This suits a sensor that repairs files in place. Spark's file source would never offer such a
     file again, whereas every import tries it anew, and one with nothing to do is cheap.
     """
+    # A missing folder is an error now, not in the stream's own thread.
     list_folder(store.spark, folder)
 
     def process(*_: object) -> None:
