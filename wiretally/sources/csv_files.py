@@ -121,10 +121,10 @@ def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
     A first scan, which splits no fields, finds their headers, any bytes that aren't UTF-8, and the
     files in which a quoted field holds a line feed. Only those have their lines joined to records.
     """
-    survey = _survey(_scan(listing), layout)
+    found = _inspect(_scan(listing), layout)
     scanned_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     same_file = _without_host(F.col("path")) == _without_host(scanned_path)
-    files = pin_listing(listing.join(survey, same_file, "left").withColumn("file_id", _file_id()))
+    files = pin_listing(listing.join(found, same_file, "left").withColumn("file_id", _file_id()))
     spans_lines = F.isnull("defect") & F.col("spans_lines").eqNullSafe(True)
     lines = _lines_below_headers(files.where(F.isnull("defect") & ~spans_lines))
     if not (spanning := files.where(spans_lines)).isEmpty():
@@ -136,15 +136,15 @@ def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
 
 def read_file(spark: SparkSession, path: str, layout: Layout) -> CsvFiles:
     """Open one file. Its header is simply the first row of the scan, so nothing is shuffled."""
-    listing, value, survey = list_file(spark, path), F.col("value"), Observation()
+    listing, value, found = list_file(spark, path), F.col("value"), Observation()
     lines = _scan(listing).withColumn("is_header", F.monotonically_increasing_id() == 0)
     first_line = F.max(F.when(F.col("is_header"), F.make_valid_utf8(value)))
     header = _without_return(first_line).alias("header")
     is_unusual = F.bool_or(~F.is_valid_utf8(value) | text.opens_quote(value)).alias("is_unusual")
-    lines.observe(survey, header, is_unusual).write.format("noop").mode("overwrite").save()
-    if survey.get["is_unusual"]:
+    lines.observe(found, header, is_unusual).write.format("noop").mode("overwrite").save()
+    if found.get["is_unusual"]:
         return read_listed_files(listing, layout)
-    file_id, header_text = F.lit(0).alias("file_id"), F.lit(survey.get["header"]).cast("string")
+    file_id, header_text = F.lit(0).alias("file_id"), F.lit(found.get["header"]).cast("string")
     files = listing.select("*", file_id, header_text.alias("header_text"))
     body = lines.where("not is_header").select(file_id, _without_return(value).alias("line_text"))
     return CsvFiles(layout, files, body)
@@ -170,7 +170,7 @@ def _scan(listing: DataFrame) -> DataFrame:
     )
 
 
-def _survey(scan: DataFrame, layout: Layout) -> DataFrame:
+def _inspect(scan: DataFrame, layout: Layout) -> DataFrame:
     """Per file: its first line if that holds a title, its `copies`, `defect` and `spans_lines`.
 
     Lines without a title collapse into one group per file before anything is shuffled.
