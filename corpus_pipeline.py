@@ -30,7 +30,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines within two edits of an earlier one, and drop documents that this empties."""
+    """Cut out lines within 5% or two edits of an earlier one; drop documents that this empties."""
     shortened = dedup_lines(docs.select(COLUMNS))
     rows = shortened.select(evaluated_once(**{name: F.col(name) for name in shortened.columns}))
     kept = rows.where((F.size("removed_lines") == 0) | has_content("text"))

@@ -116,7 +116,7 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the text without the lines that are within two edits of an earlier one."""
+    """Per document, the text without the lines within 5% or two edits of an earlier one."""
     removed = F.size("removed_lines").cast("long").alias("n_removed")
     shortened = dedup_lines(read_table(spark, data_dir, "documents"), max_edits=2)
     return shortened.select("doc_id", "text", removed, "removed_lines")

@@ -1,6 +1,7 @@
 """Bringing decisions made on slim tables back to the wide rows that they are about."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,18 @@ from wiretally.storage.scratch import ScratchTable, materialize
 
 # Up to this many numbers are broadcast, some tens of megabytes as a hash table.
 BROADCAST_VALUES = 4_000_000
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle when it ends, not at a garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def side_table(rows: DataFrame, values_per_row: Column | int) -> DataFrame:
