@@ -5,6 +5,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, table, with_clashes
 from wiretally.llm import chat
@@ -59,6 +60,38 @@ def test_a_template_that_rewrites_history_is_reported_and_still_masked(spark):
     assert masked(sample) == ["because", "<think>so</think>that's all"]
 
 
+def long_conversation(spark):
+    # Made-up turns, of which the last has no number.
+    turns = [(("user", "assistant")[n % 2], f"<think>{n}</think>said {n}") for n in range(140)]
+    rows = [(1, number, *turn) for number, turn in zip([*range(139), None], turns)]
+    return turns, table(spark, rows[::-1], SCHEMA)
+
+
+def test_a_long_conversation_has_one_header_and_no_past_reasoning(spark):
+    def forgetful(turns):
+        past = [(role, re.sub("<think>.*</think>", "", text)) for role, text in turns[:-1]]
+        return "HEADER\n" + chat.chatml([*past, turns[-1]])
+
+    turns, rows = long_conversation(spark)
+    (sample,) = chat.format_conversations(rows, forgetful).collect()
+    assert sample.formatted == forgetful(turns)
+    assert masked(sample) == [*(f"said {n}" for n in range(1, 139, 2)), turns[-1][1]]
+
+
+def test_a_template_that_rewrites_only_late_is_reported(spark):
+    _, rows = long_conversation(spark)
+    (sample,) = chat.format_conversations(rows, lambda turns: chat.chatml(turns[-130:])).collect()
+    assert sample.rewrites_history
+
+
+def test_chatml_pieces_join_to_the_whole_sample(spark):
+    turns, rows = long_conversation(spark)
+    (whole,) = chat.format_conversations(rows, turns_per_part=None).collect()
+    pieces = chat.format_conversations(rows).orderBy(F.asc_nulls_last("part")).collect()
+    assert "".join(piece.formatted for piece in pieces) == whole.formatted == chat.chatml(turns)
+    assert [text for piece in pieces for text in masked(piece)] == masked(whole)
+
+
 def test_odd_rows_are_read_back_in_order(spark):
     conversations = {
         1: [(0, "user", "b"), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "a")],

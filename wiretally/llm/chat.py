@@ -53,7 +53,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = chatml,
     loss_roles: Collection[str] = ("assistant",),
-    turns_per_part: int = 128,
+    turns_per_part: int | None = 128,
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as training samples.
 
@@ -61,30 +61,39 @@ def format_conversations(
     of their texts, the `loss_spans` that hold the texts of `loss_roles`, and `rewrites_history`.
     Spans count code points and exclude their end.
 
-    A conversation continues in a new `part` every `turns_per_part` turn numbers. That spreads an
-    endless conversation over many tasks and bounds the cost of rendering all its prefixes. Where
-    repeated numbers give a part more rows than that, it goes on in a `sequel` above 0.
+    A conversation is one sample, with `part` and `sequel` 0, and all its prefixes are compared.
+    That takes one task, and time by the square of its turns.
+
+    Only `chatml` is split, since it is known to render each turn by itself; no trial could show
+    that of a black box. It continues in a new `part` every `turns_per_part` turn numbers, and in a
+    `sequel` above 0 where repeated numbers give a part more rows than that. Joined in order, these
+    pieces are exactly the whole sample. With `turns_per_part=None` it is one row as well.
 
     Rows are ordered by turn, role and text; a repeated row is another turn. A null role or text is
-    empty. Rows without a turn number form a last part, which is null, and rows without `conv_id`
-    form one conversation. Other columns are ignored.
+    empty. Rows without a turn number come last, in a null part if there are parts, and rows without
+    `conv_id` form one conversation. Other columns are ignored.
     """
+    is_split = template is chatml and turns_per_part is not None
+
+    def sequel_of(numbered: tuple[int, dict]) -> int:
+        return numbered[0] // turns_per_part if is_split else 0
 
     def render_all(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
-            for sequel, some in groupby(enumerate(own), lambda each: each[0] // turns_per_part):
+            for sequel, some in groupby(enumerate(own), sequel_of):
                 said = [(row["role"], row["text"]) for _, row in some]
                 sample = render(said, template, loss_roles)
                 yield {"conv_id": conv_id, "part": part, "sequel": sequel, **sample}
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        (F.floor(F.col("turn") / turns_per_part) if is_split else F.lit(0)).alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    in_order = rows.repartition("conv_id", "part").sortWithinPartitions(rows.columns)
+    order = "conv_id", "part", F.asc_nulls_last("turn"), "role", "text"
+    in_order = rows.repartition("conv_id", "part").sortWithinPartitions(*order)
     return map_rows(in_order, render_all, _SAMPLE)
 
 
