@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -91,11 +91,30 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert set(found) == {(text, expected.get(text, text), "mine") for text in texts}
 
 
+def test_a_recurring_term_is_masked_however_far_from_its_entity(spark):
+    # Made-up letters with a name in the heading and an address in the signature.
+    body = " the weather is fine" * 20
+    expected = {
+        f"Zyxt{body} ann@example.org": f"{body} [EMAIL]",
+        f"ZYXT,{body} ann@example.org": f",{body} [EMAIL]",
+        # Near in only one of its texts.
+        f"Qwop{body} bob@example.org": f"{body} [EMAIL]",
+        "Qwop is bob@example.org": " is [EMAIL]",
+        # Copies of one text are no recurrence.
+        f"Vrill{body} ann@example.org": f"Vrill{body} [EMAIL]",
+    }
+    texts = [*expected, *expected, *(f"the weather is fine {n}" for n in range(50))]
+    sanitised = by_id(sanitise(documents(spark, texts)), "sanitised")
+    assert sanitised == {doc_id: expected.get(text, text) for doc_id, text in enumerate(texts)}
+
+
 def test_masked_terms_equal_those_of_a_plain_count(spark):
     texts, expected = given_texts() + given_texts()[:50], Counter()
     with_term = Counter(term for text in texts for term in set(WORD.findall(text.lower())))
     with_entity, with_both, parsed = Counter(), Counter(), []
-    for text in texts:
+    shared = defaultdict(list)
+    for original in texts:
+        text = original
         mentions = [((kind, text[a:b].lower()), a, b) for kind, a, b in plain_spans(text)]
         for _, start, end in mentions:
             text = text[:start] + " " * (end - start) + text[end:]
@@ -108,6 +127,9 @@ def test_masked_terms_equal_those_of_a_plain_count(spark):
         parsed.append(({entity for entity, _, _ in mentions}, words))
         with_entity.update(parsed[-1][0])
         with_both.update(near)
+        for pair in product(parsed[-1][0], {term for term, _ in words}):
+            shared[pair].append(original)
+    with_both |= Counter({pair: len(own) for pair, own in shared.items() if len(set(own)) > 1})
     for doc_id, (entities, words) in enumerate(parsed):
         for term, start in words:
             prior = {entity: with_entity[entity] / len(texts) for entity in entities}

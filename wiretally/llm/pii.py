@@ -3,7 +3,7 @@
 The protected entities are the identifiers in the corpus. An entity e carries the information
 -log p(e). A term t gives away log p(e|t) - log p(e) of it, their pointwise mutual information; the
 ratio of the two is the term's *disclosure* (Sánchez and Batet, "C-sanitized", 2016). It is 1 for a
-term that only ever stands near that entity, and 0 or less for one that says nothing about it. All
+term that only ever occurs with that entity, and 0 or less for one that says nothing about it. All
 probabilities are shares of the documents of the corpus. Only built-in functions are used.
 """
 
@@ -29,9 +29,11 @@ def sanitise(
 
     A span has a `kind`, `start`, `end` and `replacement`. Identifiers come first, as
     `find_identifiers` lists them, and then spans of kind "term" by start. A term is masked
-    throughout a document if it reaches `max_disclosure` for an entity of that document, and stands
-    near that entity in at least `min_texts` different texts; by default one is enough, since a rare
-    name beside an address identifies a person. *Near* means wholly within `context` code points.
+    throughout a document if it reaches `max_disclosure` for an entity of that document, and occurs
+    with that entity in at least `min_texts` different texts. If they share two texts or more, their
+    distance doesn't matter. If they share only one, the term must lie wholly within `context` code
+    points of the entity: a rare name beside an address identifies a person, but one text is no
+    evidence against every rare word in it.
     The term is generalised to its first letters if those disclose too little to be masked
     themselves, and removed otherwise.
 
@@ -59,7 +61,8 @@ def sanitise(
 def _term_spans(texts: DataFrame, max_disclosure: float, min_texts: int, context: int) -> DataFrame:
     """The `digest` of a text and a `span` in it, for every term to be masked."""
     mentions = _mentions(texts, context)
-    revealing = _revealing_terms(texts, _co_occurrences(mentions, min_texts), max_disclosure)
+    together = _co_occurrences(texts, mentions, min_texts)
+    revealing = _revealing_terms(texts, together, max_disclosure)
     # The empty replacement sorts first: a term is removed if any of its entities demands that.
     replacements = (
         _texts_in(texts, mentions)
@@ -110,16 +113,35 @@ def _mentions(texts: DataFrame, context: int) -> DataFrame:
     )
 
 
-def _co_occurrences(mentions: DataFrame, min_texts: int) -> DataFrame:
-    """For each `entity` and `term`, the documents with the entity and those with both close."""
-    entities = materialize(mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    return materialize(
-        mentions.join(entities, "entity")
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+def _co_occurrences(texts: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
+    """For each `entity` and `term`, the documents with the entity and those with both.
+
+    A pair that recurs in distinct texts counts at any distance, and any other only if it is close.
+    """
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), (F.count("*") > 1).alias("recurs")
     )
+    near = materialize(mentions.join(materialize(entities), "entity"))
+    recurring = near.where("recurs").drop("terms")
+    words = F.regexp_extract_all(_blanked(find_identifiers(F.col("text"))), F.lit(_TERM), 0)
+    all_terms = materialize(
+        _texts_in(texts, recurring)
+        .select("digest", _distinct_terms(words).alias("terms"))
+        .dropDuplicates(["digest"])
+    )
+    pair = "entity", "with_entity", "term"
+
+    def counted(rows: DataFrame, least: int) -> DataFrame:
+        return (
+            rows.withColumn("term", F.explode("terms"))
+            .groupBy(*pair)
+            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+            .where(F.col("texts") >= least)
+        )
+
+    anywhere = counted(recurring.join(all_terms, "digest"), max(min_texts, 2))
+    both = anywhere.union(counted(near, min_texts))
+    return materialize(both.groupBy(*pair).agg(F.max("with_both").alias("with_both")))
 
 
 def _revealing_terms(texts: DataFrame, together: DataFrame, max_disclosure: float) -> DataFrame:
