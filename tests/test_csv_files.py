@@ -4,11 +4,13 @@ import csv
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, mapping, settings, write_lines
 from wiretally.sources.csv_files import Layout, read_listed_files
 from wiretally.sources.listing import list_folder
+from wiretally.storage import scratch
 
 EXACT = Layout({"a": ["Alpha"], "b": ["Beta"]})
 HAND_TYPED = Layout({"a": ["Alpha"], "b": ["Beta", "B\u00eata"]}, hand_typed=True)
@@ -64,6 +66,16 @@ def test_quoted_line_feeds_stay_in_their_fields_wherever_splits_fall(spark, tmp_
     assert found == Counter([*rows, ('5" disk', "a\nb")] * 2)
 
 
+def test_multi_line_records_are_written_once_wherever_batches_end(spark, tmp_path, monkeypatch):
+    rows = [(str(number), "a\nb\nc") for number in range(1000)] + [("long", "\n" * 250)]
+    write_lines(tmp_path / "in" / "f", "Alpha,Beta", *(f'{a},"{b}"' for a, b in rows))
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert bag(read(spark, tmp_path / "in").rows, "a", "b") == Counter(rows)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written < 1.1 * len(rows)
+
+
 def test_only_the_first_line_can_be_the_header(spark, tmp_path):
     write_lines(tmp_path / "late", "comment", "Alpha,Beta", "1,2")
     write_lines(tmp_path / "padded", "Alpha, Beta")

@@ -207,13 +207,13 @@ def _lines_below_headers(files: DataFrame) -> DataFrame:
 
 def _records_below_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Files whose records span lines, with their headers and defects found anew, and the rest."""
-    records = join_records(_scan(files).withColumn("place", F.monotonically_increasing_id()))
+    records = join_records(_scan(files).select(_file_id(), "split", "value"))
     whole = _without_return(F.col("value"))
-    headers = records.rows.where("number = 0").select("uri", whole.alias("header_text"))
+    headers = records.first.select("file_id", whole.alias("header_text"))
     unclosed = records.unclosed.withColumn("defect", F.lit("unclosed_quote"))
     found = headers.unionByName(unclosed, allowMissingColumns=True)
-    body = records.rows.where("number > 0").select(_file_id(), whole.alias("line_text"))
-    return files.drop("header_text", "defect").join(found, "uri", "left"), body
+    body = records.others.select("file_id", whole.alias("line_text"))
+    return files.drop("header_text", "defect").join(found, "file_id", "left"), body
 
 
 def _file_id() -> Column:

@@ -3,58 +3,108 @@
 Whether a line feed ends a record depends on all quotes before it, which is why Spark's multi-line
 reader gives a whole file to one task. Here every split is read on its own under both assumptions:
 that it begins outside a quoted field, and that it begins inside one. One summary per split then
-settles which of the two holds.
+settles which of the two holds, and a second scan joins the lines where they are read. Only the
+records that cross the edge of a batch of lines are shuffled.
 """
 
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wiretally.functions import text
-from wiretally.storage.scratch import materialize
+from wiretally.storage.parquet import write_table
+from wiretally.storage.scratch import materialize, scratch_folder
+
+# Tasks carry the little code they need, so the package doesn't have to be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Whether a stretch of text ends inside a quoted field, if it begins outside one and inside one.
 _CASES = ("if_outside", "if_inside")
+_SPLIT = ["file_id", "split"]
+# As much of a record as one batch holds, and whether the record `begins` and `ends` in it.
+_PIECES_SCHEMA = (
+    "file_id long, split long, batch long, is_first boolean, begins boolean, ends boolean, "
+    "value string"
+)
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Records:
     """What `join_records` found."""
 
-    # `uri`, the `number` of the record in its file from 0, and its `value`.
-    rows: DataFrame
-    # The `uri` of each file that ends inside a quoted field. Such a file has no rows.
+    # `file_id` and `value` of each file's first record, and of all others.
+    first: DataFrame
+    others: DataFrame
+    # The `file_id` of each file that ends inside a quoted field. Such a file has no records.
     unclosed: DataFrame
 
 
 def join_records(lines: DataFrame) -> Records:
-    """Put together lines of `uri`, the offset of their `split`, their `place` in it and `value`."""
-    value = F.col("value")
+    """Put together lines of `file_id`, the offset of their `split` and `value`, as scanned."""
+    spark, value = lines.sparkSession, F.col("value")
     alone = dict(zip(_CASES, (text.opens_quote(value), text.stays_quoted(value))))
-    in_split = _so_far(Window.partitionBy("uri", "split").orderBy("place"))
-    ended = {f"ended_{case}": F.count_if(~F.col(case)).over(in_split) for case in _CASES}
-    lines = materialize(_accumulated(lines.withColumns(alone), in_split).withColumns(ended))
-
-    in_file = _so_far(Window.partitionBy("uri").orderBy("split"))
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    last_lines = (F.max_by(name, "place").alias(name) for name in [*_CASES, *ended])
-    splits = materialize(
-        _accumulated(lines.groupBy("uri", "split").agg(*last_lines), in_file)
-        .withColumn("begins_inside", F.last("if_outside").over(earlier))
-        .withColumn("ended_before", F.zeroifnull(F.sum(_settled("ended_")).over(earlier)))
-        .withColumn("is_unclosed", F.max_by("if_outside", "split").over(Window.partitionBy("uri")))
-        .drop(*_CASES, *ended)
+    lines = lines.withColumns(alone)
+    is_unclosed = F.coalesce("is_unclosed", F.raise_error("Files were split anew between scans"))
+    with _steady_splits(spark):
+        splits = materialize(_settled_splits(lines.select(*_SPLIT, *_CASES)))
+        # A broadcast keeps the lines in order. Spark holds as many rows anyway to plan the scan.
+        settled = lines.join(F.broadcast(splits), _SPLIT, "left").where(~is_unclosed)
+        joined = settled.mapInArrow(_pieces, _PIECES_SCHEMA)
+        pieces = write_table(joined, scratch_folder(spark, "table").path, compression="zstd")
+
+    is_plain = F.col("begins") & F.col("ends") & ~F.col("is_first")
+    place = ["split", "batch", "begins"]
+    number = F.count_if("begins").over(_so_far(Window.partitionBy("file_id").orderBy(place)))
+    in_order = F.sort_array(F.collect_list(F.struct(*place, "value")))["value"]
+    rest = materialize(
+        pieces.where(~is_plain)
+        .withColumn("number", number)
+        .groupBy("file_id", "number")
+        .agg(F.array_join(in_order, "\n").alias("value"))
     )
+    plain = pieces.where(is_plain).select("file_id", "value")
+    return Records(
+        first=rest.where("number = 1").drop("number"),
+        others=plain.union(rest.where("number > 1").drop("number")),
+        unclosed=splits.where("is_unclosed and split = 0").select("file_id"),
+    )
+
 
-    number = F.col("ended_before") + _settled("ended_") - (~_settled("")).cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
-    records = (
-        lines.join(splits.where("not is_unclosed"), ["uri", "split"])
-        .groupBy("uri", number.alias("number"))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, files are split alike even if executors come or go."""
+    is_chosen = spark.conf.get(_SPLITS_SETTING, None) is not None
+    if not is_chosen:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_SPLITS_SETTING)
+
+
+def _settled_splits(cases: DataFrame) -> DataFrame:
+    """Whether each split `begins_inside` a quoted field, and whether its file `is_unclosed`."""
+    file = Window.partitionBy("file_id")
+    in_file = file.orderBy("split")
+    return (
+        _accumulated(cases.mapInArrow(_summaries, cases.schema.toNullable()), _so_far(in_file))
+        .withColumn("begins_inside", F.lag("if_outside", default=False).over(in_file))
+        .withColumn("is_unclosed", F.max_by("if_outside", "split").over(file))
+        .drop(*_CASES)
     )
-    return Records(materialize(records), splits.where("is_unclosed and split = 0").select("uri"))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -78,6 +128,49 @@ def _accumulated(stretches: DataFrame, so_far: WindowSpec) -> DataFrame:
     )
 
 
-def _settled(prefix: str) -> Column:
-    outside, inside = (F.col(prefix + case) for case in _CASES)
-    return F.when(F.col("begins_inside"), inside).otherwise(outside)
+def _summaries(batches: _Batches) -> _Batches:
+    """The `_CASES` of each split as a whole."""
+    for split, runs in _by_split(batches):
+        states = [False, True]
+        for lines in runs:
+            states = [bool(_ends_inside(lines, state)[-1]) for state in states]
+        yield pa.RecordBatch.from_pylist([split | dict(zip(_CASES, states))])
+
+
+def _pieces(batches: _Batches) -> _Batches:
+    """Join the lines of each record, as far as they lie in one batch."""
+    for split, runs in _by_split(batches):
+        inside = None
+        for number, lines in enumerate(runs):
+            continues = bool(inside[-1]) if number else lines["begins_inside"][0].as_py()
+            inside, values = _ends_inside(lines, continues), lines["value"]
+            offsets = np.flatnonzero(np.concatenate([[True], ~inside[:-1], [True]]))
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+            leads, place = offsets[:-1] == 0, split | {"batch": number}
+            yield pa.RecordBatch.from_pydict(
+                {
+                    **{name: np.full(len(lists), each, np.int64) for name, each in place.items()},
+                    "is_first": leads & (split["split"] == number == 0),
+                    "begins": ~(leads & continues),
+                    "ends": ~inside[offsets[1:] - 1],
+                    "value": pc.binary_join(lists, pa.scalar("\n", values.type)),
+                }
+            )
+
+
+def _by_split(batches: _Batches) -> Iterator[tuple[dict[str, int], _Batches]]:
+    def runs() -> _Batches:
+        for batch in batches:
+            splits = np.column_stack([batch[name].to_numpy() for name in _SPLIT])
+            cuts = np.flatnonzero((splits[1:] != splits[:-1]).any(axis=1)) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+    return groupby(runs(), lambda lines: {name: lines[name][0].as_py() for name in _SPLIT})
+
+
+def _ends_inside(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """Whether each of some consecutive lines ends inside a quoted field, as in `_accumulated`."""
+    outside, inside = (lines[case].to_numpy(zero_copy_only=False) for case in _CASES)
+    flipped, forces = np.logical_xor.accumulate(outside & ~inside), outside == inside
+    forced = np.append(begins_inside, (outside != flipped)[forces])
+    return forced[np.cumsum(forces)] != flipped
