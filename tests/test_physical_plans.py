@@ -145,6 +145,20 @@ def test_graph_algorithms_split_hubs_and_large_groups(spark, split_keys, monkeyp
     assert found >= {"dst", "node", "target", "community"}
 
 
+def test_the_search_for_communities_broadcasts_nothing(spark, plan_of, monkeypatch):
+    plans, write = [], scratch.write_table
+
+    def run_and_write(rows, path):
+        rows.toArrow()
+        plans.append(plan_of(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", run_and_write)
+    edges = frame(spark, [(1, 2, 1), (3, 4, 1)], "src bigint, dst bigint, weight bigint")
+    assert louvain(edges).select("community").distinct().count() == 2
+    assert "Join" in "".join(plans) and "Broadcast" not in "".join(plans)
+
+
 def test_micro_batches_are_planned_adaptively(spark, store, tmp_path, plan_of):
     records_frame(spark, [record()]).write.parquet(str(tmp_path / "landing"))
     plans = []

@@ -81,7 +81,7 @@ class _LocalSearch:
         Nodes move at the same time, and would often just swap places. A sweep therefore allows
         only moves to larger communities, or only to smaller ones.
         """
-        sizes = ties.where(F.isnull("node")).select("target", "weight")
+        sizes = _shuffled(ties.where(F.isnull("node")).select("target", "weight"))
         stays = F.col("target") == F.col("community")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         fit = F.col("weight") - F.col("degree") * (others / self.all_weight)
@@ -89,12 +89,13 @@ class _LocalSearch:
         there = record(size="size", order=F.xxhash64("target"))
         # Folding the tie-break into the number keeps this a hash aggregation, without a sort.
         tie_break = 1e-6 * F.when(stays, 1).otherwise(F.hash("target") / 2**32)
-        staying = state.withColumns({"target": F.col("community"), "weight": F.lit(0)})
+        placed = state.join(sizes.toDF("community", "own_size"), "community")
+        own = {"target": F.col("community"), "size": F.col("own_size"), "weight": F.lit(0)}
         choices = (
-            ties.join(state, "node")
-            .unionByName(staying)
-            .join(sizes.toDF("community", "own_size"), "community")
-            .join(sizes.toDF("target", "size"), "target")
+            ties.join(sizes.toDF("target", "size"), "target")
+            # Joined last, a node's ties lie together and shrink to one row before the next shuffle.
+            .join(_shuffled(placed), "node")
+            .unionByName(placed.withColumns(own))
             .where(there >= here if to_larger else there <= here)
             .groupBy("node", "degree", "community")
             .agg(
@@ -107,7 +108,7 @@ class _LocalSearch:
 
 def _ties(links: DataFrame, changes: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The ties after each `node` of `changes` has joined a `community`, or by `sign` left it."""
-    neighbours = links.join(changes.withColumnRenamed("node", "dst"), "dst")
+    neighbours = links.join(_shuffled(changes.withColumnRenamed("node", "dst")), "dst")
     added = (
         neighbours.select("src", "community", F.col("weight") * F.col("sign"))
         .union(changes.select(F.lit(None), "community", F.col("degree") * F.col("sign")))
@@ -132,4 +133,9 @@ def _merge_communities(graph: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def _communities(state: DataFrame, node: str, community: str) -> DataFrame:
-    return state.select("node", "community").toDF(node, community)
+    return _shuffled(state.select("node", "community").toDF(node, community))
+
+
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Never broadcast `side`: sweep after sweep, that would gather all nodes in one place."""
+    return side.hint("merge")
