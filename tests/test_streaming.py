@@ -240,3 +240,17 @@ def test_fanout_adds_up_across_batches_and_midnight(store, feed):
     assert bag(store.read(alerts.FANOUT_ALERTS).drop("src")) == Counter(
         [(at(-75), 3, 1), (at(-60), 3, 1), (at(-45), 4, 2), (at(-30), 3, 2)]
     )
+
+
+def test_fanout_gives_each_task_a_bounded_share_of_a_scan(spark, store, feed, monkeypatch):
+    monkeypatch.setattr(alerts, "_CONTACTS_PER_TASK", 20, raising=False)
+    scan = [record(dst=f"10.0.1.{n // 2}", port=n % 2) for n in range(500)]
+    feed(alerts.start_fanout_alerts, scan + scan[:10])
+    assert bag(store.read(alerts.FANOUT_ALERTS), "endpoints", "destinations") == {(500, 250): 4}
+
+    contacts = store.read(alerts.CONTACTS)
+    written = bag(contacts.selectExpr("input_file_name()"))
+    assert written.total() == 500 and max(written.values()) <= 2 * 20
+    recounted = alerts._worth_recounting(contacts, contacts, 20)
+    grouped = bag(recounted.selectExpr("spark_partition_id()"))
+    assert grouped.total() == 4 * 500 and max(grouped.values()) <= 2 * 4 * 20

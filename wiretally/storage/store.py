@@ -218,10 +218,14 @@ class Transaction(Snapshot):
             self.replace(table, merge(self.read(table), rows))
         return []
 
-    def append(self, table: Table, rows: DataFrame) -> Appended:
-        """Add `rows` to `table` as they are."""
+    def append(self, table: Table, rows: DataFrame, shuffle: bool = True) -> Appended:
+        """Add `rows` to `table` as they are.
+
+        Without `shuffle`, each task writes the rows that it holds, which suits rows that already
+        lie together by partition or bucket.
+        """
         stored = self.parts.get(table.name, [])
-        added = self._write(table, rows, stored[0].buckets if stored else None)
+        added = self._write(table, rows, stored[0].buckets if stored else None, shuffle)
         parts = stored + added
         folders = Counter(part.partition for part in parts)
         if crowded := [part for part in parts if folders[part.partition] > _MAX_FOLDERS]:
@@ -250,7 +254,8 @@ class Transaction(Snapshot):
         if table.partition_by:
             # The rows keep all their columns, so that folders of different runs scan as one.
             dated = rows.withColumn("partition", F.expr(table.partition_by))
-            dated.hint("rebalance", "partition").write.partitionBy("partition").parquet(target.path)
+            dealt = dated.hint("rebalance", "partition") if shuffle else dated
+            dealt.write.partitionBy("partition").parquet(target.path)
             return [Part(each, each.rpartition("=")[2]) for each in store.partition_folders(folder)]
         rows.write.parquet(target.path)
         return [Part(folder)]

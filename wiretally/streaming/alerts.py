@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,10 +10,13 @@ from wiretally.functions import clock, windows
 from wiretally.jobs.tables import TOTALS, host_index
 from wiretally.operators.flows import valid_flows
 from wiretally.schemas import FLOW_KEY, FLOW_KEY_SCHEMA
-from wiretally.storage.scratch import materialize
+from wiretally.storage.scratch import ScratchTable, materialize
 from wiretally.storage.store import Snapshot, Store, Table, Transaction
 from wiretally.streaming.sink import Trigger, start_updates
 
+# Most contacts are distinct, so a task that groups them holds about as many as it is given.
+_CONTACTS_PER_TASK = 250_000
+
 
 def _newest_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.join(new, ["period_start", "src"], "left_anti").unionByName(new)
@@ -67,20 +70,25 @@ def start_fanout_alerts(
 
     An hour starts on every quarter, and counts are exact. A batch recounts only the hours that it
     touches, and in them only the sources that have a quarter of `min_endpoints` in some quarter.
+    Contacts are dealt to tasks before they are grouped, and more contacts make more tasks.
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
         slot = clock.floor_to(F.col("minute"), clock.QUARTER_HOUR).alias("slot")
-        contacts = valid_flows(batch).select(slot, "src", "dst", "dport").distinct()
+        flows = valid_flows(batch).select(slot, "src", "dst", "dport")
+        written = ScratchTable(flows, size=F.count("*"))
+        tasks = _tasks_for(store.spark, written.metrics["size"])
+        # Ranges of time keep a day together, so that each task writes only a few files.
+        contacts = written.rows.repartitionByRange(tasks, *flows.columns).distinct()
         dated = contacts.withColumn("flow_day", clock.date_at(F.col("slot")))
-        seen = transaction.append(CONTACTS, dated)
+        seen = transaction.append(CONTACTS, dated, shuffle=False)
         days = map(date.fromisoformat, seen.partitions)
         around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
         alerts = (
             _worth_recounting(transaction.read(CONTACTS, around), seen.rows, min_endpoints)
-            .groupBy(clock.timestamp_at(F.col("period")).alias("period_start"), "src", "dst")
+            .groupBy("period", "src", "dst")
             .agg(F.count_distinct("dport").alias("ports"))
-            .groupBy("period_start", "src")
+            .groupBy(clock.timestamp_at(F.col("period")).alias("period_start"), "src")
             .agg(F.sum("ports").alias("endpoints"), F.count("*").alias("destinations"))
             .where(F.col("endpoints") >= min_endpoints)
         )
@@ -89,20 +97,31 @@ def start_fanout_alerts(
     return start_updates(records, store, "fanout_alerts", update, trigger)
 
 
+def _tasks_for(spark: SparkSession, contacts: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-contacts // _CONTACTS_PER_TASK))
+
+
 def _worth_recounting(contacts: DataFrame, new: DataFrame, min_endpoints: int) -> DataFrame:
-    """The `contacts` of every `period` and source in which `new` ones may have caused an alert."""
+    """The `contacts` of every `period` and source in which `new` ones may have caused an alert.
+
+    They are dealt by period, source and destination, so that a scan is spread over all tasks.
+    """
     quarters = range(0, clock.HOUR, clock.QUARTER_HOUR)
     periods_of_slot = F.explode(F.array(*(F.col("slot") - quarter for quarter in quarters)))
     slots_of_period = F.explode(F.array(*(F.col("period") + quarter for quarter in quarters)))
     periods = new.select("slot").distinct().select(periods_of_slot.alias("period")).distinct()
     calendar = materialize(periods.withColumn("slot", slots_of_period))
+    touched = contacts.join(calendar, "slot", "left_semi")
+    tasks, key = _tasks_for(contacts.sparkSession, touched.count()), ["src", "slot"]
+    touched = touched.repartition(tasks, *key)
     busy = materialize(
-        contacts.join(calendar, "slot", "left_semi")
-        .groupBy("src", "slot")
+        touched.groupBy(key)
         .count()
         .where(F.col("count") * len(quarters) >= min_endpoints)
         .join(calendar, "slot")
         .select("period", "src")
         .distinct()
     )
-    return contacts.join(calendar, "slot").join(busy, ["period", "src"], "left_semi")
+    # The contacts stream past a share of the busy quarters; a merge join would sort them all.
+    wanted = busy.join(calendar, "period").repartition(tasks, *key).hint("shuffle_hash")
+    return touched.join(wanted, key).repartition(tasks, "period", "src", "dst")
