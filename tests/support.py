@@ -4,6 +4,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 
 import duckdb
 import pyarrow as pa
@@ -131,3 +132,19 @@ def _split(table):
     rows = [([row.pop(name) for name in floats], repr(row)) for row in table.to_pylist()]
     rows.sort(key=lambda row: row[1])
     return Counter(exact for _, exact in rows), [value for values, _ in rows for value in values]
+
+
+@contextmanager
+def rows_read(spark):
+    """A list that, after the block, holds the rows which each stage in it read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, quantiles, None)
+        return (newest_first.apply(at) for at in range(newest_first.size()))
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    yield counts
+    counts += [stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > last, stages())]

@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, mapping, settings, write_lines
+from tests.support import bag, mapping, rows_read, settings, write_lines
 from wiretally.sources.csv_files import Layout, read_listed_files
 from wiretally.sources.listing import list_folder
 from wiretally.storage import scratch
@@ -76,6 +76,41 @@ def test_multi_line_records_are_written_once_wherever_batches_end(spark, tmp_pat
     assert written < 1.1 * len(rows)
 
 
+@pytest.mark.parametrize(("split_bytes", "scans_of_large"), [("1m", 2), ("8k", 3)])
+def test_only_files_of_several_splits_are_scanned_for_their_quotes(
+    spark, tmp_path, split_bytes, scans_of_large
+):
+    sizes = {"small": 500, "large": 2000}
+    for name, size in sizes.items():
+        write_lines(tmp_path / name, "Alpha,Beta", *['1,"a\nb"'] * size)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with rows_read(spark) as counts:
+            files = read(spark, tmp_path)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert bag(files.rows, "a", "b") == {("1", "a\nb"): sum(sizes.values())}
+    lines = 2 * (2 * sizes["small"] + scans_of_large * sizes["large"])
+    assert lines <= sum(counts) < lines + 100
+
+
+@pytest.mark.parametrize("split_bytes", ["97", "1m"])
+def test_an_unclosed_file_gives_no_rows_and_odd_rows_of_others_stay(spark, tmp_path, split_bytes):
+    body = ['1,"a\nb"', "", ",", '"",', '1,"a\nb"']
+    for name, repeats in (("small", 1), ("large", 30)):
+        write_lines(tmp_path / name, "Alpha,Beta", *body * repeats)
+        write_lines(tmp_path / f"{name} cut", "Alpha,Beta", *body * repeats, '2,"c', "3,4")
+    write_lines(tmp_path / "header cut", 'Alpha,Beta,"Note', "1,2")
+    write_lines(tmp_path / "empty")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        files = read(spark, tmp_path)
+    assert mapping(files.headers, "file_name", "defect") == {
+        **dict.fromkeys(["small", "large"]),
+        **dict.fromkeys(["small cut", "large cut", "header cut"], "unclosed_quote"),
+        "empty": "missing_columns",
+    }
+    assert bag(files.rows, "a", "b") == {("1", "a\nb"): 62, (None, None): 62}
+
+
 def test_only_the_first_line_can_be_the_header(spark, tmp_path):
     write_lines(tmp_path / "late", "comment", "Alpha,Beta", "1,2")
     write_lines(tmp_path / "padded", "Alpha, Beta")

@@ -131,7 +131,7 @@ def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
         spanning, records = _records_below_headers(spanning)
         files = pin_listing(files.where(~spans_lines).unionByName(spanning))
         lines = lines.union(records)
-    return CsvFiles(layout, files.drop("uri", "copies", "spans_lines"), lines)
+    return CsvFiles(layout, files.drop("uri", "file_size", "copies", "spans_lines"), lines)
 
 
 def read_file(spark: SparkSession, path: str, layout: Layout) -> CsvFiles:
@@ -165,13 +165,14 @@ def _scan(listing: DataFrame) -> DataFrame:
     paths = [literal_path(file.path) for file in listing.select("path").collect()]
     return listing.sparkSession.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         "value",
     )
 
 
 def _inspect(scan: DataFrame, layout: Layout) -> DataFrame:
-    """Per file: its first line if that holds a title, its `copies`, `defect` and `spans_lines`.
+    """Per file: its size, its first line if that holds a title, `copies`, `defect`, `spans_lines`.
 
     Lines without a title collapse into one group per file before anything is shuffled.
     """
@@ -183,16 +184,18 @@ def _inspect(scan: DataFrame, layout: Layout) -> DataFrame:
         .agg(
             F.min(F.when(F.col("split") == 0, F.col("place"))).alias("place"),
             F.count("*").alias("copies"),
+            F.max("file_size").alias("file_size"),
             F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
             F.bool_or(text.opens_quote(line)).alias("spans_lines"),
         )
         .groupBy("uri")
         .agg(
             F.min_by(F.struct("header_text", "copies"), "place").alias("first"),
+            F.max("file_size").alias("file_size"),
             F.when(~F.bool_and("is_utf8"), "not_utf8").alias("defect"),
             F.bool_or("spans_lines").alias("spans_lines"),
         )
-        .select("uri", "first.*", "defect", "spans_lines")
+        .select("uri", "file_size", "first.*", "defect", "spans_lines")
     )
 
 
@@ -207,7 +210,8 @@ def _lines_below_headers(files: DataFrame) -> DataFrame:
 
 def _records_below_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Files whose records span lines, with their headers and defects found anew, and the rest."""
-    records = join_records(_scan(files).select(_file_id(), "split", "value"))
+    sizes = [file.file_size for file in files.select("file_size").collect()]
+    records = join_records(_scan(files).select(_file_id(), "file_size", "split", "value"), sizes)
     whole = _without_return(F.col("value"))
     headers = records.first.select("file_id", whole.alias("header_text"))
     unclosed = records.unclosed.withColumn("defect", F.lit("unclosed_quote"))
