@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, mapping, rows_read, settings, write_lines
-from wiretally.sources.csv_files import Layout, read_listed_files
+from wiretally.sources.csv_files import Layout, read_file, read_listed_files
 from wiretally.sources.listing import list_folder
 from wiretally.storage import scratch
 
@@ -111,6 +111,51 @@ def test_an_unclosed_file_gives_no_rows_and_odd_rows_of_others_stay(spark, tmp_p
     assert bag(files.rows, "a", "b") == {("1", "a\nb"): 62, (None, None): 62}
 
 
+@pytest.mark.parametrize(("field", "scans"), [("a\nb", 1.25), ("ab", 1.01)])
+def test_opening_many_files_scans_only_a_few_of_them_twice(spark, tmp_path, field, scans):
+    for number in range(40):
+        write_lines(tmp_path / str(number), "Alpha,Beta", *[f'1,"{field}"'] * 200)
+    with rows_read(spark) as counts:
+        files = read(spark, tmp_path)
+    assert bag(files.rows, "a", "b") == {("1", field): 40 * 200}
+    assert sum(counts) < scans * 40 * 200 * len(field.splitlines())
+
+
+def test_a_single_multi_line_file_is_inspected_once(spark, tmp_path):
+    path = write_lines(tmp_path / "f", "Alpha,Beta", *['1,"a\nb"'] * 500)
+    with rows_read(spark) as counts:
+        file = read_file(spark, path, EXACT)
+    assert bag(file.rows, "a", "b") == {("1", "a\nb"): 500}
+    assert sum(counts) < 2.1 * 1000
+
+
+@pytest.mark.parametrize("split_bytes", ["97", "1m"])
+def test_odd_files_read_the_same_whether_or_not_they_are_inspected(spark, tmp_path, split_bytes):
+    contents = {
+        "plain": b"Alpha,Beta\n" + b'1,2\n1,2\n\n,\nAlpha,Beta\n1,2,3\n5" disk\n' * 20,
+        "windows \xe9": b'\xef\xbb\xbf"Beta",Alpha\r\n"a\r\nb",1\r\n7,8',
+        "header only": b"Alpha,Beta",
+        "narrow": b"Alpha\n1\n",
+        "empty": b"",
+        "cut": b"Alpha,Beta\n" + b"1,2\n" * 50 + b'1,"a\n',
+        "latin-1 header": b"Alpha,R\xe9sum\xe9\r\n1,2\r\n",
+        "latin-1 body": b"Alpha,Beta\n" + b'1,"a\nb"\n' * 50 + b"caf\xe9,2\n1,2\n",
+        "latin-1 and cut": b'Beta,"my\nnote",Alpha\n1,"caf\xe9\n',
+    }
+    folder = tmp_path / "day=1 [a]{b}*+%20#?"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        inspected = read(spark, folder)
+        joined = read_listed_files(list_folder(spark, str(folder)), EXACT, multi_line=True)
+    defects = {(None,): 3, ("missing_columns",): 2, ("unclosed_quote",): 1, ("not_utf8",): 3}
+    assert bag(joined.headers, "defect") == defects
+    columns = ["file_name", "header_text", "defect", "missing_titles"]
+    assert bag(joined.headers, *columns) == bag(inspected.headers, *columns)
+    assert bag(joined.rows) == bag(inspected.rows)
+
+
 def test_only_the_first_line_can_be_the_header(spark, tmp_path):
     write_lines(tmp_path / "late", "comment", "Alpha,Beta", "1,2")
     write_lines(tmp_path / "padded", "Alpha, Beta")

@@ -135,6 +135,22 @@ def test_files_that_cannot_be_read_are_set_aside(spark, store, tmp_path):
     assert only_total(store) == (1, token(30))
 
 
+def test_faulty_files_among_many_multi_line_ones_are_set_aside(store, inbox):
+    names = [capture_name(15 * number) for number in range(10)]
+    damaged, latin_1, headless, plain = names[1:9:2]
+    store.files.publish_text(str(inbox / damaged), f"{HEADER}\n{line(100)}\n")
+    for name in names:
+        write_lines(inbox / name, f"{HEADER},Remark", f'{line(1)},"a\nb"')
+    (inbox / latin_1).write_text(f"{HEADER},Remark\n{line(100)},caf\xe9\n", encoding="latin-1")
+    write_lines(inbox / headless, line(100), HEADER, line(100))
+    write_lines(inbox / plain, HEADER, line(10), line(10), line(""))
+
+    outcomes = mapping(import_flows(store, str(inbox)).outcomes, "file_path", "outcome")
+    failures = {damaged: "unreadable", latin_1: "not_utf8", headless: "missing_columns"}
+    assert outcomes == dict.fromkeys(names, "ingested") | failures
+    assert only_total(store) == (26, token(135))
+
+
 def test_a_file_that_is_still_being_written_waits_for_the_next_run(store, inbox, monkeypatch):
     write_lines(inbox / capture_name(0), HEADER, line(1))
     write_lines(inbox / capture_name(15), HEADER, line(2))

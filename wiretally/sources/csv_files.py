import_multiline_fields: spare multi-line CSV files a scan

Symptom: CSV files with line feeds in quoted fields were read in full to inspect them and again to join their lines; lookup files were read three times.
Evidence: On 3.5 million flows the query read 39,850,944 rows, with two text scans of 10,569,877 lines each.
Fix: Joining lines now also tests for UTF-8, so the inspection is left out for a lookup known to span lines, and for a folder once a few of its files show that most do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2123 -> 1606 s, shuffle 5.96 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 6.10 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 10922 -> 9466 s, shuffle 46.42 -> 46.39 GB, spill 10.38 -> 11.18 GB, read 78.47 -> 37.10 GB, longest task 60 -> 74 s, peak JVM execution memory of a task 1309 -> 1107 MB; with hot keys, at 1 GB of input CPU 2174 -> 2151 s, shuffle 5.95 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 6.06 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 from wiretally.functions import text
 from wiretally.functions.columns import evaluated_once
 from wiretally.sources.csv_records import join_records
-from wiretally.sources.listing import list_file, pin_listing
+from wiretally.sources.listing import list_file, pin_listing, text_table
 from wiretally.storage.filesystem import literal_path
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
+# So many files of a listing are inspected ahead of the others. Joining lines costs about twice as
+# much as inspecting them, so it pays to join them uninspected only if this share of files needs it.
+_FIRST_FILES = 8
+_MULTI_LINE_SHARE = 0.75
+
 # How Spark names the culprit when a task can't read a file, and when a listed file has vanished.
 _READ_FAILED = re.compile(r"\[FAILED_READ_FILE[.\w]*\] .*? while reading file (\S+)\.\s")
 _VANISHED = re.compile(r"\[PATH_NOT_FOUND\] Path does not exist: (.+?)\. SQLSTATE")
@@ -115,23 +120,23 @@ class CsvFiles:
         )
 
 
-def read_listed_files(listing: DataFrame, layout: Layout) -> CsvFiles:
+def read_listed_files(listing: DataFrame, layout: Layout, multi_line: bool = False) -> CsvFiles:
     """Open the files of a listing.
 
     A first scan, which splits no fields, finds their headers, any bytes that aren't UTF-8, and the
-    files in which a quoted field holds a line feed. Only those have their lines joined to records.
+    files in which a quoted field holds a line feed. Those have their lines joined to records.
+
+    Joining is right for any file, and finds headers and defects too. So the first scan is left out
+    if the files are known to be `multi_line`, or once a few of them have shown that most are.
     """
-    found = _inspect(_scan(listing), layout)
-    scanned_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    same_file = _without_host(F.col("path")) == _without_host(scanned_path)
-    files = pin_listing(listing.join(found, same_file, "left").withColumn("file_id", _file_id()))
+    files = _uninspected(listing) if multi_line else _inspected_as_needed(listing, layout)
     spans_lines = F.isnull("defect") & F.col("spans_lines").eqNullSafe(True)
     lines = _lines_below_headers(files.where(F.isnull("defect") & ~spans_lines))
     if not (spanning := files.where(spans_lines)).isEmpty():
         spanning, records = _records_below_headers(spanning)
         files = pin_listing(files.where(~spans_lines).unionByName(spanning))
         lines = lines.union(records)
-    return CsvFiles(layout, files.drop("uri", "file_size", "copies", "spans_lines"), lines)
+    return CsvFiles(layout, files.drop("copies", "spans_lines"), lines)
 
 
 def read_file(spark: SparkSession, path: str, layout: Layout) -> CsvFiles:
@@ -140,10 +145,12 @@ def read_file(spark: SparkSession, path: str, layout: Layout) -> CsvFiles:
     lines = _scan(listing).withColumn("is_header", F.monotonically_increasing_id() == 0)
     first_line = F.max(F.when(F.col("is_header"), F.make_valid_utf8(value)))
     header = _without_return(first_line).alias("header")
-    is_unusual = F.bool_or(~F.is_valid_utf8(value) | text.opens_quote(value)).alias("is_unusual")
-    lines.observe(found, header, is_unusual).write.format("noop").mode("overwrite").save()
-    if found.get["is_unusual"]:
-        return read_listed_files(listing, layout)
+    is_damaged = F.bool_or(~F.is_valid_utf8(value)).alias("is_damaged")
+    spans_lines = F.bool_or(text.opens_quote(value)).alias("spans_lines")
+    watched = lines.observe(found, header, is_damaged, spans_lines)
+    watched.write.format("noop").mode("overwrite").save()
+    if found.get["is_damaged"] or found.get["spans_lines"]:
+        return read_listed_files(listing, layout, multi_line=not found.get["is_damaged"])
     file_id, header_text = F.lit(0).alias("file_id"), F.lit(found.get["header"]).cast("string")
     files = listing.select("*", file_id, header_text.alias("header_text"))
     body = lines.where("not is_header").select(file_id, _without_return(value).alias("line_text"))
@@ -171,8 +178,32 @@ def _scan(listing: DataFrame) -> DataFrame:
     )
 
 
+def _inspected_as_needed(listing: DataFrame, layout: Layout) -> DataFrame:
+    """Inspect a few files from all over `listing`, then the others unless most span lines."""
+
+    def inspected(files: DataFrame) -> DataFrame:
+        return _with_file_id(files, _inspect(_scan(files), layout))
+
+    paths = sorted(file.path for file in listing.select("path").collect())
+    if len(paths) <= _FIRST_FILES:
+        return pin_listing(inspected(listing))
+    is_first = F.col("path").isin(paths[:: -(-len(paths) // _FIRST_FILES)])
+    first, others = pin_listing(inspected(listing.where(is_first))), listing.where(~is_first)
+    spanning = [file.spans_lines for file in first.select("spans_lines").collect()]
+    are_multi_line = spanning.count(True) >= _MULTI_LINE_SHARE * len(spanning)
+    others = _uninspected(others) if are_multi_line else inspected(others)
+    return pin_listing(first.unionByName(others))
+
+
+def _uninspected(listing: DataFrame) -> DataFrame:
+    """Files whose lines are to be joined, and of which nothing else is known yet."""
+    kinds = {"file_id": "bigint", "header_text": "string", "copies": "bigint", "defect": "string"}
+    unknown = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    return listing.withColumns(unknown | {"spans_lines": F.lit(True)})
+
+
 def _inspect(scan: DataFrame, layout: Layout) -> DataFrame:
-    """Per file: its size, its first line if that holds a title, `copies`, `defect`, `spans_lines`.
+    """Per file: its first line if that holds a title, `copies`, `defect` and `spans_lines`.
 
     Lines without a title collapse into one group per file before anything is shuffled.
     """
@@ -184,18 +215,16 @@ def _inspect(scan: DataFrame, layout: Layout) -> DataFrame:
         .agg(
             F.min(F.when(F.col("split") == 0, F.col("place"))).alias("place"),
             F.count("*").alias("copies"),
-            F.max("file_size").alias("file_size"),
             F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
             F.bool_or(text.opens_quote(line)).alias("spans_lines"),
         )
         .groupBy("uri")
         .agg(
             F.min_by(F.struct("header_text", "copies"), "place").alias("first"),
-            F.max("file_size").alias("file_size"),
             F.when(~F.bool_and("is_utf8"), "not_utf8").alias("defect"),
             F.bool_or("spans_lines").alias("spans_lines"),
         )
-        .select("uri", "file_size", "first.*", "defect", "spans_lines")
+        .select("uri", "first.*", "defect", "spans_lines")
     )
 
 
@@ -209,17 +238,27 @@ def _lines_below_headers(files: DataFrame) -> DataFrame:
 
 
 def _records_below_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Files whose records span lines, with their headers and defects found anew, and the rest."""
-    sizes = [file.file_size for file in files.select("file_size").collect()]
-    records = join_records(_scan(files).select(_file_id(), "file_size", "split", "value"), sizes)
-    whole = _without_return(F.col("value"))
-    headers = records.first.select("file_id", whole.alias("header_text"))
-    unclosed = records.unclosed.withColumn("defect", F.lit("unclosed_quote"))
-    found = headers.unionByName(unclosed, allowMissingColumns=True)
+    """Files whose records may span lines, with their ids, headers and defects, and the rest."""
+    scan = _scan(files)
+    records = join_records(scan.select(_file_id(), "file_size", "split", "value"))
+    whole, defect = _without_return(F.col("value")), F.col("defect")
+    first_line = _without_return(F.substring_index("value", "\n", 1))
+    header = F.when(defect.isNull(), whole).when(defect == "not_utf8", first_line)
+    found = records.first.select("file_id", header.alias("header_text"), "defect")
     body = records.others.select("file_id", whole.alias("line_text"))
+    # A scan's `uri` leaves out an empty host.
+    uris = {uri.replace(":///", ":/", 1) for uri in scan.inputFiles()}
+    files = _with_file_id(files, text_table(files.sparkSession, uri=uris))
     return files.drop("header_text", "defect").join(found, "file_id", "left"), body
 
 
+def _with_file_id(listing: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Add to each listed file its id, and whatever `scanned` holds under its `uri`."""
+    scanned_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    same_file = _without_host(F.col("path")) == _without_host(scanned_path)
+    return listing.join(scanned, same_file, "left").withColumn("file_id", _file_id()).drop("uri")
+
+
 def _file_id() -> Column:
     return F.xxhash64("uri").alias("file_id")
 

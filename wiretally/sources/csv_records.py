@@ -11,7 +11,7 @@ begins inside one. One summary per split then settles which of the two holds.
 
 import sys
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -35,9 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CASES = ("if_outside", "if_inside")
 _SPLIT = ["file_id", "split"]
 # As much of a record as one batch holds, and whether the record `begins` and `ends` in it.
+# The first piece of a batch `is_damaged` if any line of the batch isn't UTF-8.
 _PIECES_SCHEMA = (
     "file_id long, split long, batch long, is_first boolean, begins boolean, ends boolean, "
-    "value string"
+    "is_damaged boolean, value string"
 )
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 # Threads share a session's settings, so only one at a time changes and restores them.
@@ -50,39 +51,39 @@ _Batches = Iterator[pa.RecordBatch]
 class Records:
     """What `join_records` found."""
 
-    # `file_id` and `value` of each file's first record, and of all others.
+    # `file_id` and `value` of each file's first record, and the file's `defect`: `not_utf8`,
+    # `unclosed_quote` or null. With a defect, `value` may be only the beginning of that record.
     first: DataFrame
+    # `file_id` and `value` of all other records of the files without a defect.
     others: DataFrame
-    # The `file_id` of each file that ends inside a quoted field. Such a file has no records.
-    unclosed: DataFrame
 
 
-def join_records(lines: DataFrame, file_sizes: Sequence[int]) -> Records:
+def join_records(lines: DataFrame) -> Records:
     """Put together lines of `file_id`, `file_size`, the offset of their `split` and `value`.
 
-    The lines must be as scanned. `file_sizes` only decide how large a split is.
+    The lines must be as scanned.
     """
     with _settings_lock:
-        pieces = _written_pieces(lines, _split_size(lines.sparkSession, file_sizes))
+        pieces = _written_pieces(lines, _split_size(lines))
     edges = pieces.where("not is_plain")
-    is_open = (F.count_if("begins") > F.count_if("ends")).alias("is_open")
-    unclosed = pin_listing(edges.groupBy("file_id").agg(is_open).where("is_open").drop("is_open"))
-    closed = pieces.join(F.broadcast(unclosed), "file_id", "left_anti")
+    is_open = F.count_if("begins") > F.count_if("ends")
+    defect = F.when(F.bool_or("is_damaged"), "not_utf8").when(is_open, "unclosed_quote")
+    defects = pin_listing(edges.groupBy("file_id").agg(defect.alias("defect")).dropna())
+    judged = pieces.join(F.broadcast(defects), "file_id", "left")
 
     place = ["split", "batch", "begins"]
     number = F.count_if("begins").over(_so_far(Window.partitionBy("file_id").orderBy(place)))
     in_order = F.sort_array(F.collect_list(F.struct(*place, "value")))["value"]
     rest = materialize(
-        closed.where("not is_plain")
+        judged.where("not is_plain and (defect is null or is_first)")
         .withColumn("number", number)
-        .groupBy("file_id", "number")
+        .groupBy("file_id", "number", "defect")
         .agg(F.array_join(in_order, "\n").alias("value"))
     )
-    plain = closed.where("is_plain").select("file_id", "value")
+    plain = judged.where("is_plain and defect is null").select("file_id", "value")
     return Records(
         first=rest.where("number = 1").drop("number"),
-        others=plain.union(rest.where("number > 1").drop("number")),
-        unclosed=unclosed,
+        others=plain.union(rest.where("number > 1").select("file_id", "value")),
     )
 
 
@@ -90,7 +91,8 @@ def _written_pieces(lines: DataFrame, split_size: int) -> DataFrame:
     """The `_pieces` of all lines, with the whole records below a header, `is_plain`, kept apart."""
     spark, value = lines.sparkSession, F.col("value")
     alone = dict(zip(_CASES, (text.opens_quote(value), text.stays_quoted(value))))
-    lines = lines.withColumns(alone)
+    decoded = {"is_utf8": F.is_valid_utf8(value), "value": F.make_valid_utf8(value)}
+    lines = lines.withColumns(alone | decoded)
     # Spark tests the size when it lists the files, and doesn't open the smaller ones.
     splits = _settled_splits(lines.where(F.col("file_size") > split_size).select(*_SPLIT, *_CASES))
     settled = F.coalesce("begins_inside", F.raise_error("Files were split anew between scans"))
@@ -98,9 +100,9 @@ def _written_pieces(lines: DataFrame, split_size: int) -> DataFrame:
     # A broadcast keeps the lines in order. Spark holds as many rows anyway to plan the scan.
     pieces = (
         lines.join(F.broadcast(splits), _SPLIT, "left")
-        .select(*_SPLIT, *_CASES, "value", begins_inside)
+        .select(*_SPLIT, *_CASES, *decoded, begins_inside)
         .mapInArrow(_pieces, _PIECES_SCHEMA)
-        .withColumn("is_plain", F.col("begins") & F.col("ends") & ~F.col("is_first"))
+        .withColumn("is_plain", F.expr("begins and ends and not is_first and not is_damaged"))
     )
     settings = {
         # Both scans cut a file alike, whichever others they read and even if executors come or go.
@@ -113,12 +115,14 @@ def _written_pieces(lines: DataFrame, split_size: int) -> DataFrame:
         return write_table(pieces, scratch_folder(spark, "table").path, "is_plain", "zstd")
 
 
-def _split_size(spark: SparkSession, file_sizes: Sequence[int]) -> int:
-    """The bytes at which Spark would cut these files: a share for each core, within its limits."""
+def _split_size(lines: DataFrame) -> int:
+    """The bytes at which Spark would cut the files: a share for each core, within its limits."""
+    spark = lines.sparkSession
     limits = spark._jsparkSession.sessionState().conf()
     open_cost = limits.filesOpenCostInBytes()
     tasks = int(spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
-    share = sum(size + open_cost for size in file_sizes) // tasks
+    files = lines._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
+    share = (files.sizeInBytes() + open_cost * len(files.inputFiles())) // tasks
     return min(limits.filesMaxPartitionBytes(), max(open_cost, share))
 
 
@@ -193,6 +197,7 @@ def _pieces(batches: _Batches) -> _Batches:
                     "is_first": leads & (split["split"] == number == 0),
                     "begins": ~(leads & continues),
                     "ends": ~inside[offsets[1:] - 1],
+                    "is_damaged": leads & (not pc.all(lines["is_utf8"]).as_py()),
                     "value": pc.binary_join(lists, pa.scalar("\n", values.type)),
                 }
             )
