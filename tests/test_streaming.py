@@ -22,6 +22,8 @@ from tests.support import (
     frame,
     mapping,
     record,
+    rows_read,
+    settings,
     write_lines,
 )
 from wiretally import read_report, read_totals
@@ -193,6 +195,30 @@ def test_a_session_continues_past_midnight_and_older_days_stay_in_place(store, f
     ]
 
 
+@pytest.mark.parametrize(("size", "scans_of_batch"), [(4000, 2), (10, 3)])
+def test_a_batch_scans_the_stored_sessions_once(spark, store, feed, size, scans_of_batch):
+    sources = [f"10.1.{n // 250}.{n % 250}" for n in range(5000)]
+    feed(activity.start_sessions, [record(src) for src in sources])
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), rows_read(spark) as counts:
+        feed(activity.start_sessions, [record(src, minute=60) for src in sources[:size]])
+    assert bag(store.read(activity.SESSIONS), "flows") == {(2,): size, (1,): 5000 - size}
+    assert sum(counts) <= 5000 + scans_of_batch * size + len(JUNK)
+
+
+@pytest.mark.parametrize("bystanders", [1, 5000])
+def test_odd_rows_and_empty_batches_leave_other_sessions_alone(store, feed, bystanders):
+    sources = [f"10.1.{n // 250}.{n % 250}" for n in range(bystanders)]
+    others = [record(src, minute=minute) for src in sources for minute in (0, 60, 121)]
+    feed(activity.start_sessions, [*others, record(), record()])
+    feed(activity.start_sessions, [])
+    feed(activity.start_sessions, [record(), record(minute=60), record(None, minute=90)] * 2)
+    kept = [(at(0), at(60), 2, 4), (at(121), at(121), 1, 2)]
+    assert bag(store.read(activity.SESSIONS)) == Counter(
+        [("10.0.0.1", at(0), at(60), 6, 12), *((src, *each) for src in sources for each in kept)]
+    )
+
+
 @pytest.mark.parametrize(
     ("start", "table"),
     [

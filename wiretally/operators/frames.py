stream_source_sessions: merge a large batch in one pass

Symptom: Each batch scanned the stored sessions and its own rows twice to pick out its sources, then sorted them twice to join sessions.
Evidence: On 3.5 million flows the query read 24,417,991 rows in 25 stages, with 4 merge joins and 17 sorts; 10,500,000 of the rows are read to lay out the stream.
Fix: A batch of at least half the size of the stored sessions is merged with them directly, in one sort. Smaller batches keep the joins, which now share one shuffle of the sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1475 -> 1278 s, shuffle 4.27 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.67 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 7437 -> 5753 s, shuffle 25.97 -> 19.01 GB, spill 0.00 -> 0.00 GB, read 24.46 -> 22.27 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1666 -> 1235 s, shuffle 3.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.50 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -11,6 +11,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda all_rows, more: all_rows.unionByName(more), frames)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which runs no job. For a plain scan it is the size of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def group_by_each(rows: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
     """Group by `keys` and one of `columns` at a time, in one scan; the other columns are null.
 

@@ -8,6 +8,7 @@ from wiretally.functions import clock, ipv4, windows
 from wiretally.functions.columns import sums
 from wiretally.jobs.tables import SERVICES, host_index
 from wiretally.operators.flows import valid_flows
+from wiretally.operators.frames import size_in_bytes
 from wiretally.operators.ordering import with_island
 from wiretally.operators.services import with_service
 from wiretally.storage.scratch import ScratchTable, materialize
@@ -35,8 +36,10 @@ def _add_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
 def _join_sessions(pieces: DataFrame) -> DataFrame:
     """A source has at most two pieces per minute, however many flows it sends."""
     start, last = (clock.first_minute_from(F.col(c)) for c in ("session_start", "last_ts"))
+    # Ordered by expressions instead of columns, each window would compute them and sort anew.
+    pieces = pieces.withColumns({"start": start, "last": last})
     return (
-        with_island(pieces, ["src"], start, last, SESSION_GAP_MINUTES)
+        with_island(pieces, ["src"], F.col("start"), F.col("last"), SESSION_GAP_MINUTES)
         .groupBy("src", "island")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -47,6 +50,20 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _add_moments(stored: DataFrame, moments: DataFrame) -> DataFrame:
+    """Merge a batch's `moments` into `stored` sessions.
+
+    Picking out the sessions of the batch's sources takes two joins and further scans. That pays
+    only if the batch is much the smaller side; otherwise all are merged in one pass.
+    """
+    if size_in_bytes(stored) <= 2 * size_in_bytes(moments):
+        return _join_sessions(stored.unionByName(moments))
+    # Spark would add this filter to only one of the joins, which then couldn't share a shuffle.
+    stored, sources = stored.where(F.isnotnull("src")), moments.select("src")
+    touched = _join_sessions(stored.join(sources, "src", "left_semi").unionByName(moments))
+    return stored.join(sources, "src", "left_anti").unionByName(touched)
+
+
 def _sum_directions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_PAIR_KEY).agg(*sums(*_PAIR_VOLUMES))
 
@@ -101,8 +118,8 @@ def start_service_hourly(
 def start_sessions(records: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
     """Keep `SESSIONS`: each source's periods of activity. A late flow can join two of them.
 
-    A batch reads only the days on which a session that it could extend may have ended, and in
-    them recomputes only the sessions of its own sources.
+    A batch reads only the days on which a session that it could extend may have ended. In them,
+    a small batch recomputes only the sessions of its own sources.
     """
 
     def update(transaction: Transaction, batch: DataFrame) -> None:
@@ -118,10 +135,8 @@ def start_sessions(records: DataFrame, store: Store, trigger: Trigger = None) ->
         if not (first_day := moments.metrics["first_day"]):
             return
         days = [day for day in transaction.partitions(SESSIONS) if day >= first_day]
-        recent, sources = transaction.read(SESSIONS, days), moments.rows.select("src")
-        touched = _join_sessions(recent.join(sources, "src", "left_semi").unionByName(moments.rows))
-        others = recent.join(sources, "src", "left_anti")
-        transaction.replace_partitions(SESSIONS, days, others.unionByName(touched))
+        merged = _add_moments(transaction.read(SESSIONS, days), moments.rows)
+        transaction.replace_partitions(SESSIONS, days, merged)
 
     return start_updates(records, store, "sessions", update, trigger)
 
