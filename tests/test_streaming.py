@@ -280,3 +280,33 @@ def test_fanout_gives_each_task_a_bounded_share_of_a_scan(spark, store, feed, mo
     recounted = alerts._worth_recounting(contacts, contacts, 20)
     grouped = bag(recounted.selectExpr("spark_partition_id()"))
     assert grouped.total() == 4 * 500 and max(grouped.values()) <= 2 * 4 * 20
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_fanout_recounts_from_one_scan_of_nearby_contacts(spark, store, feed, broadcast_bytes):
+    def scans(minute):
+        with rows_read(spark) as counts:
+            feed(alerts.start_fanout_alerts, [record(port=n, minute=minute) for n in range(2000)])
+        return sum(counts) // 2000
+
+    cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism + 1,
+    }
+    # Three scans store a batch, and one recounts. Earlier contacts are counted and recounted.
+    with settings(spark, cluster):
+        assert [scans(0), scans(60), scans(105)] == [4, 4, 6]
+    assert bag(store.read(alerts.FANOUT_ALERTS), "endpoints") == {(2000,): 11}
+
+
+def test_fanout_reaches_both_ends_of_an_hour_and_ignores_repeated_and_odd_rows(store, feed):
+    start = partial(alerts.start_fanout_alerts, min_endpoints=2)
+    feed(start, [])
+    feed(start, [record(port=1, minute=minute) for minute in (-60, -45, 45, 60)] * 2)
+    feed(start, [record(port=1, minute=45), record(None, port=2), record(dst=None, port=3)])
+    assert store.read(alerts.FANOUT_ALERTS).isEmpty()
+    feed(start, [record(port=2)] * 2)
+    feed(start, [])
+    assert bag(store.read(alerts.FANOUT_ALERTS).drop("src")) == Counter(
+        [(at(-45), 2, 1), (at(0), 2, 1)]
+    )

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from wiretally.functions import clock, windows
 from wiretally.jobs.tables import TOTALS, host_index
 from wiretally.operators.flows import valid_flows
 from wiretally.schemas import FLOW_KEY, FLOW_KEY_SCHEMA
+from wiretally.session import shuffle_partitions
 from wiretally.storage.scratch import ScratchTable, materialize
 from wiretally.storage.store import Snapshot, Store, Table, Transaction
 from wiretally.streaming.sink import Trigger, start_updates
@@ -76,16 +78,18 @@ def start_fanout_alerts(
     def update(transaction: Transaction, batch: DataFrame) -> None:
         slot = clock.floor_to(F.col("minute"), clock.QUARTER_HOUR).alias("slot")
         flows = valid_flows(batch).select(slot, "src", "dst", "dport")
-        written = ScratchTable(flows, size=F.count("*"))
+        written = ScratchTable(flows, size=F.count("*"), slots=F.collect_set("slot"))
+        if not (slots := written.metrics["slots"]):
+            return
+        size = written.metrics["size"] + _contacts_near(transaction, slots).count()
         tasks = _tasks_for(store.spark, written.metrics["size"])
         # Ranges of time keep a day together, so that each task writes only a few files.
         contacts = written.rows.repartitionByRange(tasks, *flows.columns).distinct()
         dated = contacts.withColumn("flow_day", clock.date_at(F.col("slot")))
-        seen = transaction.append(CONTACTS, dated, shuffle=False)
-        days = map(date.fromisoformat, seen.partitions)
-        around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+        transaction.append(CONTACTS, dated, shuffle=False)
+        new = store.spark.createDataFrame(pa.table({"slot": slots})).coalesce(1)
         alerts = (
-            _worth_recounting(transaction.read(CONTACTS, around), seen.rows, min_endpoints)
+            _worth_recounting(_contacts_near(transaction, slots), new, min_endpoints, size)
             .groupBy("period", "src", "dst")
             .agg(F.count_distinct("dport").alias("ports"))
             .groupBy(clock.timestamp_at(F.col("period")).alias("period_start"), "src")
@@ -101,27 +105,41 @@ def _tasks_for(spark: SparkSession, contacts: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-contacts // _CONTACTS_PER_TASK))
 
 
-def _worth_recounting(contacts: DataFrame, new: DataFrame, min_endpoints: int) -> DataFrame:
-    """The `contacts` of every `period` and source in which `new` ones may have caused an alert.
+def _contacts_near(snapshot: Snapshot, slots: list[int]) -> DataFrame:
+    """A scan that holds all contacts which share an hour with one of the `slots`."""
+    reach, epoch = clock.HOUR - clock.QUARTER_HOUR, date(1970, 1, 1)
+    ends = [slot + shift for slot in slots for shift in (-reach, reach)]
+    days = {epoch + timedelta(days=end // clock.DAY) for end in ends}
+    return snapshot.read(CONTACTS, days).where(F.col("slot").between(min(ends), max(ends)))
+
+
+def _worth_recounting(
+    contacts: DataFrame, new: DataFrame, min_endpoints: int, size: int | None = None
+) -> DataFrame:
+    """The `contacts` of every `period` and source in which `new` slots may have caused an alert.
 
     They are dealt by period, source and destination, so that a scan is spread over all tasks.
+    `size` is an upper bound on the number of `contacts`; without it they are counted first.
     """
     quarters = range(0, clock.HOUR, clock.QUARTER_HOUR)
     periods_of_slot = F.explode(F.array(*(F.col("slot") - quarter for quarter in quarters)))
     slots_of_period = F.explode(F.array(*(F.col("period") + quarter for quarter in quarters)))
-    periods = new.select("slot").distinct().select(periods_of_slot.alias("period")).distinct()
+    periods = new.select(periods_of_slot.alias("period")).distinct()
     calendar = materialize(periods.withColumn("slot", slots_of_period))
     touched = contacts.join(calendar, "slot", "left_semi")
-    tasks, key = _tasks_for(contacts.sparkSession, touched.count()), ["src", "slot"]
-    touched = touched.repartition(tasks, *key)
-    busy = materialize(
+    tasks, key = _tasks_for(contacts.sparkSession, size or touched.count()), ["src", "slot"]
+    # The count and the join share one scan and shuffle as long as they take the same columns and
+    # the same partitions. Spark gives a join at least the session's number of those.
+    shares = max(tasks, shuffle_partitions(contacts.sparkSession))
+    touched = touched.repartition(shares, *key)
+    busy = (
         touched.groupBy(key)
-        .count()
+        .agg(F.expr("count(dst, dport)").alias("count"))
         .where(F.col("count") * len(quarters) >= min_endpoints)
         .join(calendar, "slot")
         .select("period", "src")
         .distinct()
     )
     # The contacts stream past a share of the busy quarters; a merge join would sort them all.
-    wanted = busy.join(calendar, "period").repartition(tasks, *key).hint("shuffle_hash")
+    wanted = busy.withColumn("slot", slots_of_period).repartition(shares, *key).hint("shuffle_hash")
     return touched.join(wanted, key).repartition(tasks, "period", "src", "dst")
